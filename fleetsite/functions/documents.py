@@ -13,33 +13,32 @@ from pyspark.sql import functions as F
 from fleetsite.functions.numeric import as_column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-SEAL_FIELD = "_seal BIGINT"
 
 # The kind of a JSON value by its first character. Anything else starts a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def sealed(text: Column | str) -> Column:
-    """The text of a JSON array holding ``text`` and then its seal."""
-    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), _seal(text).cast("string"), F.lit("}]"))
+def seal(text: Column | str) -> Column:
+    """A number that the text cannot contain by accident."""
+    return F.xxhash64(text)
 
 
-def is_intact(parsed: Column, text: Column | str) -> Column:
-    """Whether ``parsed``, read from ``sealed(text)`` with ``SEAL_FIELD``, has its seal in place."""
-    return F.coalesce(F.get(parsed, 1)["_seal"] == _seal(text), F.lit(False))
+def sealed(text: Column | str) -> Column:
+    """The text of a JSON array holding ``text`` and then an object whose ``_seal`` is its seal."""
+    return F.concat(F.lit("["), text, F.lit(","), _seal_object(text), F.lit("]"))
 
 
-def _seal(text: Column | str) -> Column:
-    return F.xxhash64(text)
+def _seal_object(text: Column | str) -> Column:
+    return F.concat(F.lit('{"_seal":'), seal(text).cast("string"), F.lit("}"))
 
 
 def json_kind(text: Column | str) -> Column:
     """object, array, string, number, boolean or null; SQL null unless the text is one JSON value."""
-    parsed = F.from_json(sealed(text), f"ARRAY<STRUCT<{SEAL_FIELD}>>", STRICT_JSON)
+    elements = F.from_json(sealed(text), "ARRAY<STRING>", STRICT_JSON)
     first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
     kinds = F.create_map(*[F.lit(word) for pair in _KINDS.items() for word in pair])
     kind = F.coalesce(F.try_element_at(kinds, first), F.lit("number"))
-    return F.when(is_intact(parsed, text), kind)
+    return F.when(F.get(elements, 1) == _seal_object(text), kind)
 
 
 def pick_string(value: Column | str, path: str) -> Column:

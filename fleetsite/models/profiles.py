@@ -25,16 +25,17 @@ def cluster_cell_profiles(
         located_and_timed(reports)
         .groupBy(*CELL)
         .agg(F.count("*").alias("report_count"), hourly.alias("hourly"))
-        .where(F.col("report_count") >= min_reports)
+        .where(F.col("report_count") >= min_reports),
+        distinct=F.approx_count_distinct(F.xxhash64(shares)),
     ).select(
         *CELL,
         "report_count",
         (F.array_position("hourly", F.array_max("hourly")) - 1).cast("int").alias("peak_hour"),
         array_to_vector(shares).alias("features"),
     )
-    if profiles.rows:
-        kmeans = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-4, predictionCol="profile_group")
-        grouped = kmeans.fit(profiles.frame).transform(profiles.frame)
-    else:
-        grouped = profiles.frame.withColumn("profile_group", F.lit(0))
-    return grouped.drop("features")
+    # KMeans fails unless its seeding finds as many distinct points as it has groups to make.
+    groups = min(groups, profiles.metrics["distinct"])
+    if groups < 2:
+        return profiles.frame.withColumn("profile_group", F.lit(0)).drop("features")
+    kmeans = KMeans(k=groups, initSteps=groups, seed=seed, maxIter=100, predictionCol="profile_group")
+    return kmeans.fit(profiles.frame).transform(profiles.frame).drop("features")

@@ -80,8 +80,9 @@ def schedule_charging(needs: DataFrame, demand: DataFrame, setup: ChargingSetup)
         booked = _book(members, load, setup)
         if wave < waves - 1:
             booked = materialize(booked)
-            added = booked.select("day_start", "slot", F.col("energy_kwh") / SLOT_HOURS / 1000)
-            combined = load.union(added.dropna()).groupBy("day_start", "slot")
+            added_mw = F.col("energy_kwh") / SLOT_HOURS / 1000
+            added = booked.where("slot IS NOT NULL").select("day_start", "slot", added_mw)
+            combined = load.union(added).groupBy("day_start", "slot")
             load = materialize(combined.agg(F.sum("demand_mw").alias("demand_mw")))
         schedule = booked if schedule is None else schedule.unionByName(booked)
     return schedule.join(grid, ["day_start", "slot"], "left").select(

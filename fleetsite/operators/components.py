@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsite.workspace import materialize, stage
+from fleetsite.workspace import spool, stage
 
 
 def connected_components(edges: DataFrame, tile: Column) -> DataFrame:
@@ -42,7 +42,7 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014).
     """
-    edges = materialize(edges)
+    edges = spool(edges)
     while not _are_stars(edges):
         lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
         large = edges.join(lowest, F.col("low") == F.col("node"), "left").select(
@@ -51,7 +51,7 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
         lowest = large.groupBy("high").agg(F.min("low").alias("lowest"))
         leaf = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
         small = large.join(lowest, "high").select(leaf.alias("high"), F.col("lowest").alias("low"))
-        edges = materialize(small.distinct())
+        edges = spool(small.distinct())
     return edges
 
 

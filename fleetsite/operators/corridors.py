@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetsite.functions.geo import AREA_PLACES, POSITION, distance_m, geo_bin, lattice_id
 from fleetsite.operators.ordering import first_ranked
 from fleetsite.operators.reports import tracked
-from fleetsite.workspace import materialize
+from fleetsite.workspace import materialize, spool
 
 MAX_DETOUR_M = 1000
 
@@ -24,7 +24,7 @@ def infer_route_corridors(reports: DataFrame, points: int = 51) -> DataFrame:
     and resampled at equal fractions of their length. A vertex is the median over the runs, which
     ignores the stray positions of single vehicles; ``spread_m`` is their interquartile scatter.
     """
-    legs = materialize(_run_legs(reports))
+    legs = spool(_run_legs(reports))
     pattern = ["route_id", "low_end", "high_end"]
     driven = legs.groupBy(*pattern).agg(F.sum(F.round("leg_m")).alias("metres"))
     main = first_ranked(driven, [F.negative("metres"), "low_end", "high_end"], 1, "rank", ["route_id"])

@@ -14,7 +14,6 @@ from fleetsite.operators.hubs import named_position
 from fleetsite.operators.spatial import Place
 from fleetsite.workspace import materialize, stage
 
-_AREAS_PER_POOL = 50_000
 _ITERATIONS_PER_PLAN = 5
 _UNREACHED = 2**62
 
@@ -28,7 +27,9 @@ def _links(flows: DataFrame) -> DataFrame:
     )
 
 
-def area_flow_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def area_flow_rank(
+    flows: DataFrame, iterations: int = 20, damping: float = 0.85, areas_per_pool: int = 50_000
+) -> DataFrame:
     """Weighted PageRank of the areas: how central each is to where the fleet drives.
 
     A dead end shares its rank among all areas, which would take a global sum in every iteration.
@@ -51,7 +52,7 @@ def area_flow_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85
     dead_end_share = areas.metrics["dead_ends"] * even_share
 
     # Pools have negative ids. All hold the same value, and each serves a bounded set of areas.
-    pool_count = areas.rows // _AREAS_PER_POOL + 1
+    pool_count = areas.rows // areas_per_pool + 1
     pools = flows.sparkSession.range(-pool_count, 0, numPartitions=1).toDF("node")
     # A leg is at most 11 km long, which limits the number of links that leave an area.
     driven = links.select(

@@ -78,15 +78,17 @@ def squared_chords(places: Sequence[Place]) -> Column:
 
 
 def with_nearest(rows: DataFrame, position: Sequence[str], places: Sequence[Place]) -> DataFrame:
-    """Add ``nearest``, the number from 1 of the closest of a few places, and ``nearest_m``.
+    """Add to located rows ``nearest``, the closest of a few places (from 1), and ``nearest_m``.
 
     Distances count in whole metres, and the earlier place wins a tie.
     """
     # The straight distance from which a place would be one more metre away, once rounded.
     too_far = F.pow(2 * F.sin((F.col("nearest_m") + 0.5) / (2 * EARTH_RADIUS_M)), 2)
-    ties = ", ".join(f"IF(_chords[{n}] <= _limit, {n + 1}, NULL)" for n in range(len(places)))
+    ties = ", ".join(f"IF(GET(_chords, {n}) <= _limit, {n + 1}, NULL)" for n in range(len(places)))
+    # Without null checks the generated method stays short enough for the JVM to compile.
+    vector = {axis: F.coalesce(part, F.lit(math.nan)) for axis, part in unit_vector(*position).items()}
     return (
-        rows.withColumns(unit_vector(*position))
+        rows.withColumns(vector)
         .withColumn("_chords", squared_chords(places))
         .withColumn("nearest_m", F.floor(metres_of_squared_chord(F.array_min("_chords")) + 0.5))
         .withColumn("_limit", F.greatest(too_far, F.array_min("_chords")))

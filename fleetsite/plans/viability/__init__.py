@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +21,12 @@ from fleetsite.sinks.jdbc import Database, configured_database, embedded_databas
 from fleetsite.sinks.landing import LandingZone
 from fleetsite.sinks.parquet import ParquetStore
 from fleetsite.sources.protobuf import vehicle_feed_layout
-from fleetsite.workspace import materialize, new_folder
+from fleetsite.workspace import new_folder, spool
 
 
 def ev_viability_hubs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every report of the raw folder with its trust, local density and charger viability."""
-    reports = materialize(flatten_vehicle_positions(spark, data_dir))
+    reports = spool(flatten_vehicle_positions(spark, data_dir))
     return _stored(density.ev_viability_hubs(reports), HUBS, output)
 
 
@@ -80,7 +81,8 @@ def run_counts(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Rebuild the three result tables as Parquet, and report the rows counted while writing."""
     store = ParquetStore(output or new_folder(spark, "results"))
     run = results.transform_and_load(spark, raw_vehicle_folder(spark, data_dir), store, "overwrite")
-    return spark.createDataFrame(list(run.row_counts.items()), "table_name STRING, row_count BIGINT")
+    names, counts = zip(*run.row_counts.items())
+    return spark.createDataFrame(pa.table({"table_name": names, "row_count": counts}))
 
 
 def ingest_then_transform(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from fleetsite.functions.numeric import is_finite
+from fleetsite.sinks.parquet import empty_frame
 from fleetsite.storage import Folder
 from fleetsite.workspace import new_folder
 
@@ -34,16 +35,27 @@ class Database:
         if not self.url:
             raise ValueError("A database needs a JDBC URL")
 
-    def write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
-        """Create the table, add to it or replace it. NaN and infinities are stored as null."""
+    def write(self, rows: DataFrame, table: str, mode: str = "append") -> int:
+        """Create the table, add to it or replace it, and return how many rows the database gained.
+
+        NaN and the infinities, which not every database can hold, are stored as null.
+        """
         storable = {
             column.name: F.when(is_finite(column.name), F.col(column.name))
             for column in rows.schema
             if isinstance(column.dataType, (DoubleType, FloatType))
         }
+        spark, options = rows.sparkSession, dict(self.options)
+        # Writing no rows creates or empties the table, so that it can be counted.
+        empty_frame(spark, rows.schema).write.jdbc(self.url, table, mode, options)
+        before = self._count(spark, table)
         writer = rows.withColumns(storable).write
         writer = writer.options(numPartitions=self.connections, batchsize=self.batch_size)
-        writer.jdbc(self.url, table, mode, dict(self.options))
+        writer.jdbc(self.url, table, "append", options)
+        return self._count(spark, table) - before
+
+    def _count(self, spark: SparkSession, table: str) -> int:
+        return int(self.read(spark, f"(SELECT COUNT(*) AS stored FROM {table}) counted").first()[0])
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """The table's rows, read in parallel if ``split_by`` names a whole-number column."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetsite.sinks.files import write_raw_snapshots
 from fleetsite.sinks.parquet import read_or_empty
 from fleetsite.sources.polls import ACCEPTED, is_accepted
-from fleetsite.workspace import stage
+from fleetsite.workspace import spool, stage
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,7 @@ class LandingZone:
             checked_polls.withColumn("entity_count", F.array_size(entities).cast("long")).select(
                 *earlier.columns, "document"
             ),
+            spool,
             skipped=F.count_if(~is_accepted()),
             first_name=F.min("file_name"),
             last_name=F.max("file_name"),

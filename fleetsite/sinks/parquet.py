@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetsite.storage import Folder
+from fleetsite.workspace import observed
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -56,9 +57,11 @@ class ParquetStore:
         if not self.folder:
             raise ValueError("A Parquet store needs a folder")
 
-    def write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
-        """Create the table, add to it or replace it."""
-        rows.write.mode(mode).parquet(f"{self.folder}/{table}")
+    def write(self, rows: DataFrame, table: str, mode: str = "append") -> int:
+        """Create the table, add to it or replace it, and return how many rows were written."""
+        counted, measured = observed(rows, written=F.count("*"))
+        counted.write.mode(mode).parquet(f"{self.folder}/{table}")
+        return measured()["written"]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table's stored rows."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +18,29 @@ _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, c
 _ANY_FILE_AGE = "36500d"
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES) -> DataFrame:
-    """Every file of ``folder`` whose name matches, including those that Spark's scans pass over."""
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    overlooked = read_overlooked_files(spark, folder, pattern)
-    return _as_text(scan).unionByName(overlooked)
+def read_files(
+    spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES, keep_empty: bool = True
+) -> DataFrame:
+    """Every file of ``folder`` whose name matches.
+
+    Spark's scans pass over empty files and names that start with ``_`` or ``.``, so those are
+    added from a listing of the folder.
+    """
+    files = _as_text(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
+    source = Folder.at(spark, folder)
+    overlooked = [
+        info
+        for name, info in source.entries().items()
+        if info.is_file and fnmatchcase(name, pattern)
+        if (name[0] in "_." if info.size else keep_empty)
+    ]
+    return files.union(_read_listed(spark, source, overlooked)) if overlooked else files
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the snapshot files landing in ``folder``, each once however late it is.
 
-    Spark's file stream never delivers the files that ``read_overlooked_files`` lists.
+    Spark's file stream delivers neither empty files nor names that start with ``_`` or ``.``.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(pathGlobFilter=SNAPSHOT_FILES, maxFileAge=_ANY_FILE_AGE)
@@ -36,25 +49,13 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _as_text(reader.load(folder))
 
 
-def read_overlooked_files(
-    spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES
-) -> DataFrame:
-    """The files that no Spark scan returns: empty ones, and names starting with ``_`` or ``.``."""
-    source = Folder.at(spark, folder)
-    found = {
-        name: info
-        for name, info in source.entries().items()
-        if info.is_file and (info.size == 0 or name[0] in "_.") and fnmatchcase(name, pattern)
+def _read_listed(spark: SparkSession, source: Folder, listed: list[fs.FileInfo]) -> DataFrame:
+    listing = {
+        "file_name": [info.base_name for info in listed],
+        "modified_at": pa.array([info.mtime_ns // 1000 for info in listed], pa.timestamp("us")),
     }
-    times = [info.mtime_ns // 1000 for info in found.values()]
-    listing = pa.table(
-        {
-            "file_name": pa.array(list(found), pa.string()),
-            "modified_at": pa.array(times, pa.timestamp("us")),
-        }
-    )
-    files = spark.createDataFrame(listing, "file_name STRING, modified_at TIMESTAMP_NTZ")
-    if not any(info.size for info in found.values()):
+    files = spark.createDataFrame(pa.table(listing), "file_name STRING, modified_at TIMESTAMP_NTZ")
+    if not any(info.size for info in listed):
         return files.withColumn("body", F.lit(""))
 
     @F.arrow_udf("binary")

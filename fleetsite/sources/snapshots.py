@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsite.functions.documents import SEAL_FIELD, STRICT_JSON, is_intact, json_kind, sealed
+from fleetsite.functions.documents import STRICT_JSON, json_kind, seal, sealed
 from fleetsite.functions.names import GRID_PREFIX, VEHICLE_PREFIX, capture_time
 from fleetsite.sources.files import read_files
 
@@ -35,19 +35,20 @@ def parse_snapshots(
     A document that fits the schema is parsed once. One that does not, say with a number among its
     entities, is parsed again as a variant, which nulls the misfit and keeps everything around it.
     """
-    envelope = f"_sealed ARRAY<STRUCT<{schema}, {SEAL_FIELD}>>, _misfit STRING"
+    envelope = f"_sealed ARRAY<STRUCT<{schema}, _seal BIGINT>>, _misfit STRING"
     parsed = F.from_json(
         F.concat(F.lit('{"_sealed":'), sealed(text), F.lit("}")),
         envelope,
         {**STRICT_JSON, "columnNameOfCorruptRecord": "_misfit"},
     )
-    fits = F.isnull("_parsed._misfit") & is_intact(F.col("_parsed._sealed"), text)
+    first, second = F.get("_parsed._sealed", 0), F.get("_parsed._sealed", 1)
+    fits = F.isnull("_parsed._misfit") & F.isnotnull(first) & second["_seal"].eqNullSafe(seal(text))
     is_object = json_kind(text).eqNullSafe("object")
     salvaged = F.coalesce(
         F.try_variant_get(F.try_parse_json(text), "$", f"STRUCT<{schema}>"),
         F.from_json(text, schema),
     )
-    document = F.when(fits, F.get("_parsed._sealed", 0).dropFields("_seal"))
+    document = F.when(fits, first.dropFields("_seal"))
     return (
         rows.withColumn("_parsed", parsed)
         .withColumns(

@@ -47,6 +47,10 @@ class Folder:
         filesystem, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
         return cls(filesystem, root.rstrip("/"))
 
+    def holds(self, other: Folder) -> bool:
+        """Whether ``other`` lies inside this folder."""
+        return other.root.startswith(f"{self.root}/")
+
     def exists(self, name: str | None = None) -> bool:
         """Whether the folder, or the given entry in it, exists."""
         path = self.root if name is None else self._path(name)

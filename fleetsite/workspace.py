@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, ``spark.checkpoint.dir``.
 
-A result that is read more than once, or that an iteration builds on, is written there as Parquet.
-It then survives the loss of any executor, and later plans know its true size.
+A result that is read more than once, or that an iteration builds on, is stored there. It is then
+computed once and survives the loss of any executor.
 """
 
 from __future__ import annotations
@@ -25,14 +25,17 @@ _open_scopes: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors can reach. Only a one-machine session may leave it unset."""
+    """This application's part of the shared folder. Only a one-machine session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetsite-"))
+    configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        # Spark applies the setting when it starts, but not if it is set afterwards.
+        if not in_use or not Folder.at(spark, configured).holds(Folder.at(spark, in_use)):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetsite-"))
     return context.getCheckpointDir()
 
 
@@ -44,7 +47,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the process's intermediate tables in one new folder, and remove it on leaving.
+    """Make a folder for all that ``new_folder`` hands out, and remove that one folder on leaving.
 
     DataFrames made inside the scope must not be used after it.
     """
@@ -60,7 +63,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, and return its stored rows without their lineage."""
+    """Compute ``frame`` now, and return its rows from a reliable checkpoint, without lineage."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def spool(frame: DataFrame) -> DataFrame:
+    """As ``materialize``, but in Parquet: for large or wide tables, and where true sizes matter."""
     spark = frame.sparkSession
     path = new_folder(spark, "table")
     frame.write.parquet(path)
@@ -69,7 +78,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Staged:
-    """A materialized table, with its row count and other figures measured while writing it."""
+    """A stored table, with its row count and other figures measured while storing it."""
 
     frame: DataFrame
     rows: int
@@ -88,12 +97,14 @@ def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[
     observation = Observation()
     # As JSON, because an observation hands arrays to Python as opaque JVM objects.
     values = F.struct(*[metric.alias(name) for name, metric in metrics.items()])
-    watched = frame.observe(observation, F.to_json(values, {"ignoreNullFields": "false"}).alias("json"))
-    return watched, lambda: json.loads(observation.get["json"])
+    as_json = F.to_json(values, {"ignoreNullFields": "false"}).alias("json")
+    return frame.observe(observation, as_json), lambda: json.loads(observation.get["json"])
 
 
-def stage(frame: DataFrame, **metrics: Column) -> Staged:
-    """Materialize ``frame`` and evaluate the aggregates in ``metrics`` in the same pass."""
+def stage(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **metrics: Column
+) -> Staged:
+    """Store ``frame``, and evaluate the aggregates in ``metrics`` in the same pass."""
     watched, measured = observed(frame, _rows=F.count("*"), **metrics)
-    stored, values = materialize(watched), measured()
+    stored, values = store(watched), measured()
     return Staged(stored, values.pop("_rows"), values)
