@@ -7,7 +7,7 @@ made from the text's own hash. The seal is found in that place only if the text
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsite.functions.numeric import as_column
@@ -41,6 +41,16 @@ def json_kind(text: Column | str) -> Column:
     return F.when(F.get(elements, 1) == _seal_object(text), kind)
 
 
+def with_variant(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the JSON in column ``text`` as a variant, null unless it is exactly one value.
+
+    Variants refuse a repeated member name unless ``spark.sql.variant.allowDuplicateKeys`` is set.
+    """
+    is_intact = F.try_variant_get(name, "$[1]._seal", "BIGINT") == seal(text)
+    parsed = rows.withColumn(name, F.try_parse_json(sealed(text)))
+    return parsed.withColumn(name, F.when(is_intact, F.try_variant_get(name, "$[0]", "VARIANT")))
+
+
 def pick_string(value: Column | str, path: str) -> Column:
     """The string at a JSON path of a variant, null if it is absent or of another kind."""
     return _pick(value, path, "STRING")

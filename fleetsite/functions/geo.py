@@ -53,6 +53,11 @@ def lattice_position(identifier: Column | str, places: int = CELL_PLACES) -> tup
     return (row - 90 * 10**places) / 10**places, (column - 180 * 10**places) / 10**places
 
 
+def named_position(identifier: Column | str, names: tuple[str, str], places: int) -> list[Column]:
+    """A ``lattice_position`` as two columns with the given names."""
+    return [value.alias(name) for value, name in zip(lattice_position(identifier, places), names)]
+
+
 def lattice_tile(identifier: Column | str, side: int, places: int = CELL_PLACES) -> Column:
     """One number for each square of ``side`` by ``side`` lattice positions."""
     row, column = _row_and_column(identifier, places)

@@ -17,6 +17,7 @@ from fleetsite.operators.grid import (
     demand_series,
 )
 from fleetsite.operators.reports import annotate, flatten_vehicle_positions, located_and_timed, tracked
+from fleetsite.session import tuned_for_small_files
 from fleetsite.sinks.parquet import read_or_empty, replace_partitions
 from fleetsite.sinks.versioned import Load, VersionedTable
 from fleetsite.sources.files import watch_files
@@ -51,7 +52,8 @@ def merge_new_snapshots(spark: SparkSession, raw_folder: str, folder: str) -> No
         reports = annotate(flatten_vehicle_positions(parse_snapshots(files)))
         table.replace(add_totals(table.read(), cell_hour_totals(reports)), load)
 
-    for_each_batch(watch_files(spark, raw_folder), merge, folder, interval=None).awaitTermination()
+    with tuned_for_small_files(spark):
+        for_each_batch(watch_files(spark, raw_folder), merge, folder, interval=None).awaitTermination()
 
 
 def stored_snapshot_totals(spark: SparkSession, folder: str) -> DataFrame:

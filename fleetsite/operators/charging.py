@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetsite.functions.epochs import DAY_S, QUARTER_HOUR_S
 from fleetsite.functions.geo import AREA, AREA_PLACES, geo_bin
 from fleetsite.functions.numeric import floor_to
+from fleetsite.operators.joins import join_lookup
 from fleetsite.operators.movement import fixes, steps
 from fleetsite.operators.stays import parkings
 from fleetsite.workspace import materialize, stage
@@ -19,7 +20,7 @@ from fleetsite.workspace import materialize, stage
 SLOTS_PER_DAY = DAY_S // QUARTER_HOUR_S
 SLOT_HOURS = QUARTER_HOUR_S / 3600
 
-_BOOKINGS = pa.list_(pa.struct([("slot", pa.int32()), ("charger", pa.int32())]))
+_BOOKINGS = pa.list_(pa.list_(pa.struct({"slot": pa.int32(), "charger": pa.int32()})))
 _SESSION = ("vehicle_id", "parked_from", "parked_until", *AREA, "site_chargers", "need_kwh")
 
 
@@ -68,15 +69,21 @@ def schedule_charging(needs: DataFrame, demand: DataFrame, setup: ChargingSetup)
     fleet is large enough to raise a peak of its own, banks are planned in waves, and each wave
     sees the load of those before it.
     """
-    sessions = stage(_in_banks(materialize(_with_slots(needs, setup)), setup))
-    banks = sessions.frame.groupBy(*AREA, "bank").agg(F.max("chargers").alias("chargers"))
-    installed_mw = (banks.agg(F.sum("chargers")).first()[0] or 0) * setup.charger_kw / 1000
+    parked = materialize(_with_slots(needs, setup))
+    sites = stage(_sized_sites(parked, setup), chargers=F.sum("site_chargers"))
+    # A site's chargers are dealt out to its banks, and each vehicle has a home bank.
+    sessions = (
+        join_lookup(parked, sites, AREA, weight="site_chargers")
+        .withColumn("bank", F.pmod(F.xxhash64("vehicle_id"), "banks"))
+        .withColumn("chargers", F.ceil((F.col("site_chargers") - F.col("bank")) / F.col("banks")))
+    )
+    installed_mw = (sites.metrics["chargers"] or 0) * setup.charger_kw / 1000
     waves = max(1, min(setup.most_waves, math.ceil(installed_mw / setup.wave_mw)))
 
-    grid = load = materialize(_slot_demand(sessions.frame.select("day_start").distinct(), demand))
+    grid = load = materialize(_slot_demand(parked.select("day_start").distinct(), demand))
     schedule = None
     for wave in range(waves):
-        members = sessions.frame.where(F.pmod(F.xxhash64(*AREA, "bank"), F.lit(waves)) == wave)
+        members = sessions.where(F.pmod(F.xxhash64(*AREA, "bank"), F.lit(waves)) == wave)
         booked = _book(members, load, setup)
         if wave < waves - 1:
             booked = materialize(booked)
@@ -111,20 +118,14 @@ def _with_slots(needs: DataFrame, setup: ChargingSetup) -> DataFrame:
     )
 
 
-def _in_banks(sessions: DataFrame, setup: ChargingSetup) -> DataFrame:
-    """Size each site, deal its chargers out to banks, and give each vehicle a home bank."""
-    sites = (
-        sessions.groupBy(*AREA, "day_start")
+def _sized_sites(parked: DataFrame, setup: ChargingSetup) -> DataFrame:
+    return (
+        parked.groupBy(*AREA, "day_start")
         .count()
         .groupBy(*AREA)
         .agg(F.ceil(F.max("count") / setup.vehicles_per_charger).alias("site_chargers"))
         .withColumn("banks", F.ceil(F.col("site_chargers") / setup.bank_chargers))
     )
-    return (
-        sessions.join(materialize(sites), list(AREA))
-        .withColumn("bank", F.pmod(F.xxhash64("vehicle_id"), "banks"))
-        .withColumn("chargers", F.ceil((F.col("site_chargers") - F.col("bank")) / F.col("banks")))
-    )
 
 
 def _slot_demand(days: DataFrame, demand: DataFrame) -> DataFrame:
@@ -151,13 +152,28 @@ def _book(sessions: DataFrame, load: DataFrame, setup: ChargingSetup) -> DataFra
     preferences = load.groupBy("day_start").agg(
         F.sort_array(F.collect_list(unknown_last))["slot"].alias("cheapest_first")
     )
-    schema = f"{sessions.schema.toNullable().toDDL()}, bookings ARRAY<STRUCT<slot INT, charger INT>>"
+    bank = [*AREA, "site_chargers", "banks", "bank", "chargers", "day_start"]
+    parking = F.struct(
+        "parked_until", "vehicle_id", "parked_from", "need_kwh", "first_slot", "end_slot", "slots_needed"
+    )
+
+    @F.arrow_udf("ARRAY<ARRAY<STRUCT<slot INT, charger INT>>>")
+    def book(first: pa.Array, end: pa.Array, needed: pa.Array, chargers: pa.Array, order: pa.Array) -> pa.Array:
+        columns = [column.to_pylist() for column in (first, end, needed, chargers, order)]
+        return pa.array([_book_bank(*problem) for problem in zip(*columns)], _BOOKINGS)
+
+    bookings = book("parked.first_slot", "parked.end_slot", "parked.slots_needed", "chargers", "cheapest_first")
     per_slot_kwh = F.coalesce(F.try_divide("need_kwh", "slots_needed"), F.lit(0.0))
+    # A stated number of tasks, since the work per byte is far higher than Spark would assume.
+    tasks = 2 * sessions.sparkSession.sparkContext.defaultParallelism
     return (
-        sessions.join(preferences, "day_start")
-        .select(*sessions.columns, "cheapest_first")
-        .groupBy(*AREA, "bank", "day_start")
-        .applyInArrow(_book_bank, schema)
+        sessions.groupBy(*bank)
+        .agg(F.sort_array(F.collect_list(parking)).alias("parked"))
+        .join(preferences, "day_start")
+        .repartition(tasks, *bank)
+        .withColumn("bookings", bookings)
+        .select(*bank, F.inline(F.arrays_zip("parked", "bookings")))
+        .select(*bank, "parked.*", "bookings")
         .withColumn("unmet_kwh", per_slot_kwh * (F.col("slots_needed") - F.size("bookings")))
         .select("*", F.inline_outer("bookings"))
         .select(
@@ -171,13 +187,14 @@ def _book(sessions: DataFrame, load: DataFrame, setup: ChargingSetup) -> DataFra
     )
 
 
-def _book_bank(sessions: pa.Table) -> pa.Table:
-    """Fill one bank's slots, cheapest first, moving earlier bookings between vehicles if it helps.
+def _book_bank(
+    first: list[int], end: list[int], missing: list[int], chargers: int, cheapest_first: list[int]
+) -> list[list[tuple[int, int]]]:
+    """The (slot, charger) bookings of one bank's vehicles, given their slot ranges and needs.
 
+    Slots are filled cheapest first, and earlier bookings move between vehicles if that makes room.
     Sets of fillable charger slots form a matroid, so this greedy order is optimal.
     """
-    sessions = sessions.sort_by([("parked_until", "ascending"), ("vehicle_id", "ascending")])
-    first, end, missing = (sessions[c].to_pylist() for c in ("first_slot", "end_slot", "slots_needed"))
     charging: list[set[int]] = [set() for _ in range(SLOTS_PER_DAY)]
 
     def add_vehicle(slot: int, tried: set[int]) -> bool:
@@ -199,12 +216,12 @@ def _book_bank(sessions: pa.Table) -> pa.Table:
                 return True
         return False
 
-    for cheapest in sessions["cheapest_first"][0].as_py():
-        for _ in range(sessions["chargers"][0].as_py()):
+    for cheapest in cheapest_first:
+        for _ in range(chargers):
             if not any(missing) or not add_vehicle(cheapest, set()):
                 break
     bookings: list[list[tuple[int, int]]] = [[] for _ in first]
     for slot, vehicles in enumerate(charging):
         for charger, vehicle in enumerate(sorted(vehicles)):
             bookings[vehicle].append((slot, charger))
-    return sessions.drop_columns("cheapest_first").append_column("bookings", pa.array(bookings, _BOOKINGS))
+    return bookings

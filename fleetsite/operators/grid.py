@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsite.functions.documents import json_kind, pick_array
-from fleetsite.functions.epochs import HOUR_S, QUARTER_HOUR_S, day_number, hour_of_day, parse_utc
+from fleetsite.functions.documents import pick_array, with_variant
+from fleetsite.functions.epochs import HOUR_S, QUARTER_HOUR_S, day_number, hour_of_day
 from fleetsite.functions.geo import CELL
 from fleetsite.functions.numeric import floor_to, is_finite, round_half_away
 from fleetsite.functions.speed import is_standing
@@ -23,7 +23,7 @@ REVISIONS_SCHEMA = (
     "origin STRUCT<captured_at TIMESTAMP_NTZ, poll_id BIGINT, place INT>"
 )
 
-_INSTANT = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
+_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
@@ -38,16 +38,16 @@ class ReadingPaths:
 
 def demand_readings(grid_polls: DataFrame, paths: ReadingPaths = ReadingPaths()) -> DataFrame:
     """Every usable reading of every served response. The greatest ``origin`` is the most recent."""
-    value = F.when(F.isnotnull(json_kind("body")), F.try_parse_json("body"))
-    time = F.regexp_extract(F.try_variant_get("reading", paths.time, "string"), _INSTANT, 1)
-    demand = F.regexp_extract(F.try_variant_get("reading", paths.demand, "string"), _NUMBER, 0)
+    time, demand = F.col("time"), F.col("demand")
     parsed = F.struct(
-        F.unix_seconds(parse_utc(time, "yyyy-MM-dd'T'HH:mm:ss")).alias("reading_timestamp"),
-        demand.try_cast("double").alias("demand_mw"),
+        F.when(time.rlike(_INSTANT), F.unix_seconds(time.try_cast("timestamp"))).alias("reading_timestamp"),
+        F.when(demand.rlike(_NUMBER), demand.try_cast("double")).alias("demand_mw"),
     )
     return (
-        grid_polls.where(was_served())
-        .select("*", F.posexplode(pick_array(value, paths.rows)).alias("place", "reading"))
+        with_variant(grid_polls.where(was_served()), "body", "value")
+        .select("*", F.posexplode(pick_array("value", paths.rows)).alias("place", "reading"))
+        .withColumn("time", F.try_variant_get("reading", paths.time, "string"))
+        .withColumn("demand", F.try_variant_get("reading", paths.demand, "string"))
         # As a generator's output the fields are parsed once; a projection would repeat them below.
         .select(F.struct("captured_at", "poll_id", "place").alias("origin"), F.inline(F.array(parsed)))
         .where(F.isnotnull("reading_timestamp") & is_finite("demand_mw"))
@@ -189,14 +189,17 @@ def offpeak_charging_windows(reports: DataFrame, demand: DataFrame, slots: int =
         .groupBy(day_number("window_start").alias("day"))
         .agg(F.sort_array(F.collect_list(window)).alias("windows"))
     )
-    earliest, latest = F.col("parked_from"), F.col("parked_until") - length_s
+    earliest, latest, day = F.col("parked_from"), F.col("latest_start"), F.col("day")
     fitting = F.filter("windows", lambda option: option["window_start"].between(earliest, latest))
+    whole_day = (day > day_number(earliest)) & (day < day_number(latest))
     parking = ["vehicle_id", "parked_from", "parked_until"]
     return (
         parkings(tracked(reports))
-        .withColumn("day", F.explode(F.sequence(day_number(earliest), day_number("parked_until"))))
+        .withColumn("latest_start", F.col("parked_until") - length_s)
+        .withColumn("day", F.explode(F.sequence(day_number(earliest), day_number(latest))))
         .join(daily_windows, "day", "left")
+        .select(*parking, F.when(whole_day, F.get("windows", 0)).otherwise(F.get(fitting, 0)).alias("best"))
         .groupBy(*parking)
-        .agg(F.min(F.get(fitting, 0)).alias("best"))
+        .agg(F.min("best").alias("best"))
         .select(*parking, "best.window_start", "best.mean_demand_mw")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsite.functions.geo import (
@@ -13,6 +13,7 @@ from fleetsite.functions.geo import (
     lattice_position,
     lattice_tile,
     lattice_width,
+    named_position,
     unit_vector,
 )
 from fleetsite.functions.speed import is_standing
@@ -36,11 +37,6 @@ def occupied_points(reports: DataFrame, places: int = CELL_PLACES) -> Staged:
     return stage(counts.withColumns(vectors), reports=F.sum("report_count"))
 
 
-def named_position(point: Column | str, names: tuple[str, str], places: int) -> list[Column]:
-    """A lattice point as two columns with the given names."""
-    return [value.alias(name) for value, name in zip(lattice_position(point, places), names)]
-
-
 def merge_adjacent_hubs(
     reports: DataFrame, places: int = CELL_PLACES, tile_side: int = TILE_SIDE
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsite.workspace import Staged
@@ -24,16 +24,30 @@ def join_lookup(rows: DataFrame, lookup: Staged, keys: Sequence[str], weight: st
     """Left-join ``lookup``, which has one narrow row per key, with null matching null.
 
     A lookup of a checked, small size is broadcast, and ``rows`` is never shuffled. Of a larger one
-    only the keys with the highest ``weight`` are broadcast. Rows of the remaining keys take a
-    shuffled join, where no key can outweigh one that was broadcast.
+    only the keys with the highest ``weight`` are broadcast. Their rows are then complete, and are
+    salted so that they pass evenly through the shuffled join that serves all other keys.
     """
     limit = broadcast_limit(lookup)
-    table = lookup.frame.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
-    lookup_keys = [f"_lookup_{key}" for key in keys]
-    matches = [F.equal_null(key, other) for key, other in zip(keys, lookup_keys)]
-    if lookup.rows <= limit:
-        return rows.join(F.broadcast(table), matches, "left").drop(*lookup_keys)
+    values = [name for name in lookup.frame.columns if name not in keys]
+
+    def prefixed(table: DataFrame, prefix: str) -> DataFrame:
+        return table.toDF(*[f"{prefix}{name}" for name in table.columns])
 
-    hot = F.broadcast(table.orderBy(F.desc(weight), *lookup_keys).limit(min(limit, MOST_HOT_KEYS)))
-    cold_rows = rows.join(hot, matches, "left_anti").join(table, matches, "left")
-    return rows.join(hot, matches).unionByName(cold_rows).drop(*lookup_keys)
+    def matches(prefix: str) -> list[Column]:
+        return [F.equal_null(key, f"{prefix}{key}") for key in keys]
+
+    table = prefixed(lookup.frame, "_any_")
+    if lookup.rows <= limit:
+        joined = rows.join(F.broadcast(table), matches("_any_"), "left")
+        return joined.select(*rows.columns, *[F.col(f"_any_{name}").alias(name) for name in values])
+
+    heaviest = lookup.frame.orderBy(F.desc(weight), *keys).limit(min(limit, MOST_HOT_KEYS))
+    salt = F.when(F.isnull(f"_hot_{weight}"), 0).otherwise(F.spark_partition_id() + 1)
+    # The lookup's salt is 0. As a constant it would be folded into a filter and leave the join key.
+    unsalted = table.withColumn("_any_salt", F.explode(F.array(F.lit(0))))
+    return (
+        rows.join(F.broadcast(prefixed(heaviest, "_hot_")), matches("_hot_"), "left")
+        .withColumn("_salt", salt)
+        .join(unsalted, [*matches("_any_"), F.col("_salt") == F.col("_any_salt")], "left")
+        .select(*rows.columns, *[F.coalesce(f"_hot_{name}", f"_any_{name}").alias(name) for name in values])
+    )

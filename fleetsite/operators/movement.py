@@ -20,6 +20,7 @@ from fleetsite.functions.geo import AREA_PLACES, POSITION, distance_m, geo_bin
 from fleetsite.functions.speed import KMH_PER_MPS
 from fleetsite.operators.ordering import with_adjacent
 from fleetsite.operators.reports import tracked
+from fleetsite.workspace import materialize
 
 MAX_GAP_S = 300
 MAX_SPEED_KMH = 130
@@ -126,7 +127,7 @@ def trip_layovers(reports: DataFrame) -> DataFrame:
     """Each trip that a vehicle ran, and the pause until its next one (negative if they overlap)."""
     trip = ["vehicle_id", "start_date", "trip_id"]
     is_clock_time = F.col("start_time_raw").rlike(r"\A\d\d:[0-5]\d:[0-5]\d\z")
-    trips = (
+    trips = materialize(
         reports.where("is_timed")
         .dropna(subset=trip)
         .groupBy(*trip)

@@ -9,8 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsite.functions.geo import AREA, AREA_PLACES, distance_m, geo_bin, lattice_id, lattice_tile
-from fleetsite.operators.hubs import named_position
+from fleetsite.functions.geo import (
+    AREA,
+    AREA_PLACES,
+    distance_m,
+    geo_bin,
+    lattice_id,
+    lattice_tile,
+    named_position,
+)
 from fleetsite.operators.spatial import Place
 from fleetsite.workspace import materialize, stage
 

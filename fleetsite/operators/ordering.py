@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetsite.workspace import spool
+
 
 def first_ranked(
     rows: DataFrame, order: Sequence[Column | str], count: int, rank: str, within: Sequence[str] = ()
@@ -43,7 +45,8 @@ def with_adjacent(
     step, outermost = (F.lead, F.min) if following else (F.lag, F.max)
     values = F.struct(*order, *carry)
     block_keys = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
+    # A nullable join key would add a filter to one branch, and the two could not share a shuffle.
+    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
     handed_on = (
         blocked.groupBy(*block_keys)
         .agg(outermost(values).alias("_edge"))
@@ -57,26 +60,27 @@ def with_adjacent(
     )
 
 
+def value_counts(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The stored ``count`` of each combination of values, for ``exact_percentiles`` and other sums."""
+    return spool(rows.groupBy(*columns).count())
+
+
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], block_width: float
+    counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], block_width: float
 ) -> DataFrame:
-    """Per non-null key, the value at place ``percent * n / 100`` (rounded up) of its ``n`` values.
+    """Per non-null key of ``value_counts``, its value at place ``percent * n / 100``, rounded up.
 
-    Equal values are counted first. Counts per range of ``block_width`` then show which range holds
-    each place, and only those ranges are sorted.
+    Counts per range of ``block_width`` show which range holds each place, and only those ranges
+    are sorted.
     """
-    histogram = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_block", F.floor(F.col(value) / block_width))
-    )
+    histogram = counts.select(*keys, value, "count", F.floor(F.col(value) / block_width).alias("_block"))
     by_key = Window.partitionBy(*keys)
     places = {name: F.expr(f"(_total * {int(p)} + 99) DIV 100") for name, p in percents.items()}
     before = F.col("_through") - F.col("_size")
     holds_a_place = [(before < place) & (place <= F.col("_through")) for place in places.values()]
     blocks = (
         histogram.groupBy(*keys, "_block")
-        .agg(F.sum("_count").alias("_size"))
+        .agg(F.sum("count").alias("_size"))
         .withColumn("_through", F.sum("_size").over(by_key.orderBy("_block")))
         .withColumn("_total", F.sum("_size").over(by_key))
         .where(reduce(or_, holds_a_place))
@@ -88,7 +92,7 @@ def exact_percentiles(
     ]
     return (
         histogram.join(blocks, [*keys, "_block"])
-        .withColumn("_reached", before + F.sum("_count").over(in_block))
+        .withColumn("_reached", before + F.sum("count").over(in_block))
         .groupBy(*keys)
         .agg(*picks)
     )

@@ -14,7 +14,7 @@ from fleetsite.functions.epochs import DAY_S, day_number, is_credible
 from fleetsite.functions.geo import POSITION
 from fleetsite.functions.scores import TRUST_RULES, TrustRule
 from fleetsite.functions.speed import has_plausible_speed
-from fleetsite.operators.ordering import exact_percentiles, with_adjacent
+from fleetsite.operators.ordering import exact_percentiles, value_counts, with_adjacent
 
 POLL_INTERVAL_S = 65
 LATE_AFTER_S = 600
@@ -113,17 +113,19 @@ def feed_coverage_gaps(
 
 def report_latency_daily(reports: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
     """Per day of the feed, how old reports were when served, with exact percentiles."""
-    lag = F.col("lag_s")
-    lags = reports.where(F.col("is_timed") & is_credible("feed_timestamp")).select(
-        "feed_date", (F.col("feed_timestamp") - F.col("vehicle_timestamp")).alias("lag_s")
+    lag, count = F.col("lag_s"), F.col("count")
+    lags = value_counts(
+        reports.where(F.col("is_timed") & is_credible("feed_timestamp")),
+        "feed_date",
+        (F.col("feed_timestamp") - F.col("vehicle_timestamp")).alias("lag_s"),
     )
     percents = {"median_lag_s": 50, "p95_lag_s": 95}
     return (
         lags.groupBy("feed_date")
         .agg(
-            F.count("*").alias("report_count"),
-            F.count_if(lag < 0).alias("future_count"),
-            F.count_if(lag > late_after_s).alias("late_count"),
+            F.sum(count).alias("report_count"),
+            F.sum(F.when(lag < 0, count).otherwise(0)).alias("future_count"),
+            F.sum(F.when(lag > late_after_s, count).otherwise(0)).alias("late_count"),
             F.max(lag).alias("max_lag_s"),
         )
         .join(exact_percentiles(lags, ["feed_date"], "lag_s", percents, DAY_S), "feed_date")

@@ -33,6 +33,8 @@ ENTITY_FIELDS = (
     ("current_status", "entity.vehicle.currentStatus", "string"),
     ("vehicle_timestamp", "entity.vehicle.timestamp", "long"),
 )
+# The columns of a raw report that ``annotate`` reads.
+ANNOTATION_INPUTS = ("feed_timestamp", "vehicle_timestamp", "latitude", "longitude", "bearing", "speed_mps")
 
 
 def type_at(schema: StructType, path: str) -> DataType | None:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fleetsite.functions.geo import CELL, CELL_PLACES, POSITION, chord, unit_vector
-from fleetsite.operators.hubs import named_position, occupied_points
+from fleetsite.functions.geo import CELL, CELL_PLACES, POSITION, chord, named_position, unit_vector
+from fleetsite.operators.hubs import occupied_points
 from fleetsite.operators.movement import fixes, steps, vehicle_day
 from fleetsite.operators.reports import located
 from fleetsite.operators.sites import site_order, site_scores, site_totals
@@ -27,36 +28,52 @@ from fleetsite.operators.spatial import (
 from fleetsite.workspace import materialize, stage
 
 _PICKS = pa.schema(
-    {"pick_no": pa.int32(), "point": pa.int64(), "new_reports": pa.int64(), "covered": pa.int64()}
+    {"pick_no": pa.int32(), "point": pa.int64(), "new_reports": pa.int64(), "covered_share": pa.float64()}
 )
 
 
-def select_sites_max_coverage(reports: DataFrame, count: int = 10, radius_m: float = 500) -> DataFrame:
+def select_sites_max_coverage(
+    reports: DataFrame, count: int = 10, radius_m: float = 500, leaders: int = 200
+) -> DataFrame:
     """Greedily pick the cells that each bring the most uncovered reports within ``radius_m``.
 
-    What each cell reaches is stored once. A pick is then one scan of that table, without a
-    shuffle, and brings back a single row.
+    What each cell reaches is stored once. A pass scans that table, without a shuffle, for the
+    ``leaders`` with the highest gain. Gains only fall, so picks among the leaders are exact for as
+    long as they beat what the last leader had; then the next pass starts.
     """
     cells = occupied_points(reports)
+    total = cells.metrics["reports"] or 0
     candidates = materialize(with_neighbours(cells.frame, radius_m))
-    covered_points: set[int] = set()
-    covered_reports = 0
-    picks = []
-    while len(picks) < count and covered_reports < (cells.metrics["reports"] or 0):
-        listed = ", ".join(f"{point}L" for point in covered_points) or "NULL"
-        gain = f"AGGREGATE(neighbours, 0L, (n, c) -> n + IF(c.point IN ({listed}), 0, c.report_count))"
-        best = candidates.withColumn("gain", F.expr(gain)).orderBy(F.desc("gain"), "point").first()
-        covered_points.update(neighbour.point for neighbour in best.neighbours)
-        covered_reports += best.gain
-        picks.append(dict(zip(_PICKS.names, (len(picks) + 1, best.point, best.gain, covered_reports))))
-    return reports.sparkSession.createDataFrame(pa.Table.from_pylist(picks, _PICKS)).select(
-        "pick_no",
-        *named_position("point", CELL, CELL_PLACES),
-        "new_reports",
-        (F.col("covered") / (cells.metrics["reports"] or 1)).alias("covered_share"),
+    covered: set[int] = set()
+    points: list[int] = []
+    gains: list[int] = []
+
+    def standing(candidate: Row) -> tuple[int, int]:
+        reached = zip(candidate.points, candidate.counts)
+        return sum(size for point, size in reached if point not in covered), -candidate.point
+
+    shortlist: list[Row] = []
+    while len(points) < count and sum(gains) < total:
+        if not shortlist or max(map(standing, shortlist)) < (shortlist[-1].gain, -shortlist[-1].point):
+            shortlist = _highest_gains(candidates, covered, leaders)
+        best = max(shortlist, key=standing)
+        points.append(best.point)
+        gains.append(standing(best)[0])
+        covered.update(best.points)
+    picks = [range(1, len(points) + 1), points, gains, [so_far / total for so_far in accumulate(gains)]]
+    return reports.sparkSession.createDataFrame(pa.table(picks, _PICKS)).select(
+        "pick_no", *named_position("point", CELL, CELL_PLACES), "new_reports", "covered_share"
     )
 
 
+def _highest_gains(candidates: DataFrame, covered: set[int], count: int) -> list[Row]:
+    listed = ", ".join(f"{point}L" for point in covered) or "NULL"
+    gain = F.expr(f"AGGREGATE(neighbours, 0L, (n, c) -> n + IF(c.point IN ({listed}), 0, c.report_count))")
+    reached = {"points": F.col("neighbours.point"), "counts": F.col("neighbours.report_count")}
+    rated = candidates.withColumns({"gain": gain, **reached}).drop("neighbours")
+    return rated.orderBy(F.desc("gain"), "point").take(count)
+
+
 def select_spaced_sites(reports: DataFrame, spacing_m: float = 500, tile_m: float = 20_000) -> DataFrame:
     """Go down the site ranking and keep every cell with no kept cell within ``spacing_m``.
 

@@ -7,12 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsite.functions.geo import AREA, CELL, CELL_PLACES, POSITION, lattice_id
+from fleetsite.functions.geo import AREA, CELL, CELL_PLACES, POSITION, lattice_id, named_position
 from fleetsite.functions.speed import has_plausible_speed
-from fleetsite.operators.hubs import named_position
 from fleetsite.operators.ordering import first_ranked
 from fleetsite.operators.reports import located, tracked
 from fleetsite.workspace import stage
@@ -134,16 +133,19 @@ def sample_map_points(reports: DataFrame, per_area: int = 20, seed: int = 0) ->
     as one group, which generates only its earliest ``per_area`` times however many copies it has.
     """
     content = ["vehicle_id", "vehicle_timestamp", *POSITION]
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "draw", *content), 11) + 1) / 2.0**53
-    draws = F.sequence(F.lit(1), F.least("copies", F.lit(per_area)).cast("int"))
-    in_group = Window.partitionBy(*AREA, *content).orderBy("draw")
+    draw, copies = F.col("draw"), F.col("copies")
+
+    def pause(number: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), number, *content), 11) + 1) / 2.0**53
+        return -F.log(uniform) / (copies - number + 1)
+
+    earlier = F.aggregate(F.sequence(F.lit(1), draw - 1), F.lit(0.0), lambda total, n: total + pause(n))
     candidates = (
         located(reports)
         .groupBy(*AREA, *content)
         .agg(F.count("*").alias("copies"))
-        .withColumn("draw", F.explode(draws))
-        .withColumn("pause", -F.log(uniform) / (F.col("copies") - F.col("draw") + 1))
-        .withColumn("waited", F.sum("pause").over(in_group))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(per_area)).cast("int"))))
+        .withColumn("waited", pause(draw) + F.when(draw > 1, earlier).otherwise(0.0))
     )
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_area))
     weights = located(reports).groupBy(*AREA).agg(weight.alias("weight"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetsite.functions.epochs import day_number, day_of_week, hour_of_day, wall_clock
@@ -14,8 +14,9 @@ from fleetsite.functions.geo import (
     CELL_PLACES,
     geo_bin,
     lattice_id,
-    lattice_position,
+    lattice_tile,
     lattice_width,
+    named_position,
 )
 from fleetsite.functions.numeric import floor_to
 from fleetsite.functions.speed import (
@@ -27,9 +28,9 @@ from fleetsite.functions.speed import (
     speed_totals,
 )
 from fleetsite.operators.density import CELL_HOUR
-from fleetsite.operators.ordering import exact_percentiles, first_ranked
+from fleetsite.operators.ordering import exact_percentiles, first_ranked, value_counts
 from fleetsite.operators.reports import located, located_and_timed
-from fleetsite.workspace import stage
+from fleetsite.workspace import materialize, stage
 
 
 def fleet_density_local_time(reports: DataFrame, zone: str) -> DataFrame:
@@ -80,39 +81,41 @@ def map_zoom_levels(reports: DataFrame, levels: Sequence[int] = (1, 2, 3, 4)) ->
 def neighbourhood_density(reports: DataFrame, places: int = CELL_PLACES) -> DataFrame:
     """Traffic in the 3 by 3 block around each cell, and whether the cell leads its block.
 
-    Each cell sends its per-vehicle counts to the nine blocks that contain it, so no join is needed.
+    Each cell sends its count, and each of its vehicles once, to the nine blocks that contain it.
     """
-    # In ascending order, which is also the order that breaks ties.
     offsets = [north * lattice_width(places) + east for north, east in product((-1, 0, 1), repeat=2)]
-    centre = offsets.index(0)
-    members = [f"_member_{index}" for index in range(len(offsets))]
-    received = [
-        F.sum(F.when(F.col("offset") == offset, F.col("identified"))).alias(member)
-        for member, offset in zip(members, offsets)
-    ]
-    blocks = (
+    cell, identified = F.col("cell"), F.col("identified")
+    visits = materialize(
         located(reports)
         .groupBy(lattice_id(*CELL, places).alias("cell"), "vehicle_id")
         .agg(F.count("vehicle_id").alias("identified"))
-        .withColumn("offset", F.explode(F.lit(offsets)))
-        .groupBy((F.col("cell") - F.col("offset")).alias("block"), "vehicle_id")
-        .agg(*received)
-        .groupBy("block")
-        .agg(
-            F.array(*map(F.sum, members)).alias("counts"),
-            F.count("vehicle_id").alias("block_vehicles"),
-        )
     )
-    latitude, longitude = lattice_position("block", places)
-    occupied = F.array_compact("counts")
-    return blocks.where(F.isnotnull(F.get("counts", centre))).select(
-        latitude.alias("cluster_lat"),
-        longitude.alias("cluster_lon"),
-        F.get("counts", centre).alias("vehicle_count"),
-        F.array_size(occupied).alias("block_cells"),
-        F.aggregate(occupied, F.lit(0).cast("long"), lambda a, b: a + b).alias("block_count"),
-        "block_vehicles",
-        (F.array_position("counts", F.array_max("counts")) == centre + 1).alias("is_peak"),
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        spread = rows.withColumn("offset", F.explode(F.lit(offsets)))
+        return spread.groupBy((cell - F.col("offset")).alias("block"))
+
+    counts = by_block(visits.groupBy(cell).agg(F.sum(identified).alias("identified"))).agg(
+        F.max(F.when(F.col("offset") == 0, identified)).alias("vehicle_count"),
+        F.count("*").cast("int").alias("block_cells"),
+        F.sum(identified).alias("block_count"),
+        # Offsets ascend with latitude and then longitude, which is the order that breaks ties.
+        F.max_by("offset", identified * 10 - F.array_position(F.lit(offsets), F.col("offset"))).alias("leader"),
+    )
+    # With a vehicle's nearby cells in one task, most of its copies collapse before the shuffle.
+    nearby = visits.repartition("vehicle_id", lattice_tile(cell, 64, places))
+    vehicles = by_block(nearby).agg(F.count_distinct("vehicle_id").alias("block_vehicles"))
+    return (
+        counts.where("vehicle_count IS NOT NULL")
+        .join(vehicles, "block")
+        .select(
+            *named_position("block", CELL, places),
+            "vehicle_count",
+            "block_cells",
+            "block_count",
+            "block_vehicles",
+            (F.col("leader") == 0).alias("is_peak"),
+        )
     )
 
 
@@ -158,13 +161,12 @@ def speed_density_correlation(reports: DataFrame) -> DataFrame:
 
 def cell_slowdown_by_hour(reports: DataFrame, free_flow_percent: int = 85) -> DataFrame:
     """Each cell's hourly moving speed against its own free-flow speed, an exact percentile."""
-    moving = located_and_timed(reports).where(is_moving())
-    free_flow = exact_percentiles(
-        moving, CELL, "speed_kmh", {"free_flow_kmh": free_flow_percent}, block_width=100
-    )
+    speeds = value_counts(located_and_timed(reports).where(is_moving()), *CELL_HOUR, "speed_kmh")
+    free_flow = exact_percentiles(speeds, CELL, "speed_kmh", {"free_flow_kmh": free_flow_percent}, 10)
+    hundredths = F.rint(F.col("speed_kmh") * 100) * F.col("count")
     return (
-        moving.groupBy(*CELL_HOUR)
-        .agg(*speed_totals())
+        speeds.groupBy(*CELL_HOUR)
+        .agg(F.sum("count").alias("speed_count"), F.sum(hundredths).alias("speed_hundredths"))
         .join(free_flow, list(CELL))
         .select(
             *CELL_HOUR,

@@ -147,12 +147,13 @@ def compact_raw_snapshots(spark: SparkSession, data_dir: str, output: str | None
     housekeeping.compact_raw_snapshots(read_table(spark, data_dir, "feed_files"), archive)
     return (
         housekeeping.archived_snapshots(spark, archive)
+        # Digests tell bodies apart without sorting or shuffling them.
+        .withColumns({"digest": F.sha2("body", 256), "size": F.octet_length("body")})
         .groupBy("capture_date")
         .agg(
             F.count("*").alias("file_count"),
-            # Digests tell bodies apart without shuffling them.
-            F.count_distinct(F.sha2("body", 256)).alias("distinct_bodies"),
-            F.sum(F.octet_length("body")).alias("body_bytes"),
+            F.count_distinct("digest").alias("distinct_bodies"),
+            F.sum("size").alias("body_bytes"),
             F.min("file_name").alias("first_file"),
             F.max("file_name").alias("last_file"),
         )

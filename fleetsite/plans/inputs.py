@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetsite.operators.grid import demand_readings, latest_demand
 from fleetsite.operators.reports import annotate
 from fleetsite.sinks.files import write_raw_snapshots
-from fleetsite.sources.tables import read_table
+from fleetsite.sources.tables import read_table, spread
 from fleetsite.workspace import new_folder
 
 # Default boundary between history and new data, for loads and for training: 2024-11-11 00:00 UTC.
@@ -28,15 +28,8 @@ def grid_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of whole documents, spread over all cores if its files give too few tasks.
-
-    Such a table compresses so well that its size on disk hides the work of parsing it.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() * 2 > cores:
-        return table
-    return table.repartition(cores, table.columns[0])
+    """A table of whole documents, ready to be parsed on all cores."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def raw_vehicle_folder(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:

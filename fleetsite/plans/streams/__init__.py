@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetsite.operators.density import cell_hour_density
 from fleetsite.operators.grid import demand_readings
-from fleetsite.operators.reports import annotate
+from fleetsite.operators.reports import ANNOTATION_INPUTS, annotate
 from fleetsite.plans.inputs import payload_table, report_history
+from fleetsite.session import tuned_for_small_files
 from fleetsite.sinks.files import write_raw_snapshots
 from fleetsite.sinks.landing import LandingZone, cycle_outcomes
 from fleetsite.sources.files import watch_files
@@ -25,7 +26,10 @@ from fleetsite.workspace import new_folder
 
 
 def _report_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return annotate(replay_table(spark, data_dir, "vehicle_reports", folder))
+    def measurements(reports: DataFrame) -> DataFrame:
+        return reports.select("vehicle_id", *ANNOTATION_INPUTS)
+
+    return annotate(replay_table(spark, data_dir, "vehicle_reports", folder, measurements))
 
 
 def ingest_both_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,7 +51,8 @@ def stream_vehicle_positions(spark: SparkSession, data_dir: str, output: str | N
     folder = output or new_folder(spark, "stream")
     landed = write_raw_snapshots(payload_table(spark, data_dir, "feed_files"), f"{folder}/raw")
     files = watch_files(spark, f"{folder}/raw", math.ceil(landed / REPLAY_BATCHES))
-    await_all(intake.stream_vehicle_positions(files, folder))
+    with tuned_for_small_files(spark):
+        await_all(intake.stream_vehicle_positions(files, folder))
     return intake.stored_vehicle_positions(spark, folder)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,15 +14,19 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column operator makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterations repeat their plans, which should not be compiled anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
-# These are defaults; a value that the deployment has set is left alone.
-SQL_SETTINGS = {
+# The rest are defaults: a value that the deployment has set is left alone.
+SMALL_FILE_SETTINGS = {
     # Snapshots are many small files, which are cheaper to open than Spark assumes.
     "spark.sql.files.openCostInBytes": "512k",
     # A file stream would otherwise run one task per new file, just to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+}
+SQL_SETTINGS = {
     # Sketches and neighbour lists are small, so many groups fit in memory before sorting pays.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # The JVM never compiles a longer method, and interpreting it is slower than unfused operators.
@@ -34,8 +39,23 @@ SQL_SETTINGS = {
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this module's settings, and with ``settings`` on top of them."""
     spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    chosen = spark.conf.getAll
-    for name, value in SQL_SETTINGS.items():
-        if name not in chosen:
-            spark.conf.set(name, value)
+    _set_defaults(spark, {**SMALL_FILE_SETTINGS, **SQL_SETTINGS})
     return spark
+
+
+@contextmanager
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Use the ``SMALL_FILE_SETTINGS`` in any session for a while. No reader option can set them."""
+    added = _set_defaults(spark, SMALL_FILE_SETTINGS)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> set[str]:
+    unset = defaults.keys() - spark.conf.getAll.keys()
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsite.functions.documents import STRICT_JSON, json_kind, seal, sealed
+from fleetsite.functions.documents import STRICT_JSON, json_kind, seal, sealed, with_variant
 from fleetsite.functions.names import GRID_PREFIX, VEHICLE_PREFIX, capture_time
 from fleetsite.sources.files import read_files
 
@@ -88,11 +88,10 @@ def read_grid_demand(spark: SparkSession, folder: str) -> DataFrame:
     Each keeps its whole text as ``document`` and its parsed ``value`` as a variant, from which the
     ``pick_*`` functions take fields by path.
     """
-    kind = json_kind("body")
-    return read_files(spark, folder).select(
+    return with_variant(read_files(spark, folder), "body", "value").select(
         "file_name",
         capture_time(GRID_PREFIX, "file_name").alias("captured_at"),
-        kind.alias("json_kind"),
+        json_kind("body").alias("json_kind"),
         F.col("body").alias("document"),
-        F.when(kind.isNotNull(), F.try_parse_json("body")).alias("value"),
+        "value",
     )

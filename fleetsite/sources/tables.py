@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,22 +39,40 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(_path(data_dir, name))
 
 
+def spread(documents: DataFrame) -> DataFrame:
+    """Give a scanned table of whole documents a task per core, if its files yield far fewer.
+
+    Such a table compresses so well that its size on disk hides the work of parsing it. Its first
+    column must be unique.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() * 2 > cores:
+        return documents
+    return documents.repartition(cores, documents.columns[0])
+
+
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    folder: str,
+    arrange: Callable[[DataFrame], DataFrame] = spread,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """One whole table as a stream of about ``batches`` micro-batches, to catch a live job up.
 
-    A batch is made of whole files, so a table with too few is first copied into more, under the
-    job's ``folder``. A resumed job finds that copy again, and so knows which files it has read.
+    A batch is made of whole files. A table with too few is first copied into more, under the job's
+    ``folder``, and ``arrange`` may narrow or spread that copy. A resumed job finds the copy again,
+    and so knows which files it has read.
     """
     path = _path(data_dir, name)
     table = read_table(spark, data_dir, name)
     if len(table.inputFiles()) < max(batches, 2):
-        path = f"{folder}/replay/{name}"
+        path, copy = f"{folder}/replay/{name}", arrange(table)
         if not Folder.at(spark, path).exists("_SUCCESS"):
-            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
-            writer.parquet(path, mode="overwrite")
-        table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = max(1, len(table.inputFiles()) // batches)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+            # A quarter of slack keeps tasks of slightly uneven size from writing tiny last files.
+            rows_per_file = 1.25 * table.count() / batches / max(1, copy.rdd.getNumPartitions())
+            copy.write.option("maxRecordsPerFile", math.ceil(rows_per_file)).parquet(path, "overwrite")
+        table = spark.read.schema(copy.schema).parquet(path)
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -48,8 +48,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def no_room_to_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Make every lookup count as too large to broadcast, as on a very large map."""
-    settings = {BROADCAST_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Plan as for a very large map, where no lookup is broadcast and no partitions are merged."""
+    settings = {
+        BROADCAST_ROWS_SETTING: "2",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -49,9 +49,9 @@ def test_scoring_never_shuffles_or_sorts_the_reports(spark, sample_dir, plan_of)
 
 
 def test_position_filters_and_few_columns_reach_the_scan(spark, sample_dir, plan_of):
-    plan = plan_of(dashboard.neighbourhood_density(spark, sample_dir))
+    plan = plan_of(dashboard.map_zoom_levels(spark, sample_dir))
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude)" in plan
-    assert "ReadSchema: struct<latitude:double,longitude:double,vehicle_id:string>" in plan
+    assert "ReadSchema: struct<latitude:double,longitude:double,speed_mps:double,vehicle_id:string>" in plan
 
 
 @pytest.mark.parametrize("query", [dashboard.top_sites_by_hour, dashboard.route_bottlenecks])
