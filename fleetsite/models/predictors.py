@@ -20,10 +20,12 @@ def _trust_part() -> Column:
 def fit_viability(scored_reports: DataFrame) -> NestedMeans:
     """Learn the part of ``ev_viability_prob`` that a report's own trust does not explain.
 
-    That part has no noise within a cell and hour, so parents matter only for unseen ones.
+    That part has no noise within a cell and hour, so parents matter only for unseen ones. Those
+    are quiet, so each cell and hour counts once and busy depots do not inflate the fallback.
     """
-    place_part = F.col("ev_viability_prob") - _trust_part()
-    return NestedMeans.fit(scored_reports, place_part, [CELL, ["hour_of_day"]], strength=0.01)
+    place_part = F.avg(F.col("ev_viability_prob") - _trust_part()).alias("place_part")
+    cell_hours = scored_reports.groupBy(*CELL, "hour_of_day").agg(place_part)
+    return NestedMeans.fit(cell_hours, F.col("place_part"), [CELL, ["hour_of_day"]], strength=0.01)
 
 
 def predict_viability(reports: DataFrame, model: NestedMeans) -> DataFrame:

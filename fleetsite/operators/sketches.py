@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetsite.functions.geo import AREA, CELL, CELL_PLACES, POSITION, lattice_id, named_position
 from fleetsite.functions.speed import has_plausible_speed
+from fleetsite.operators.joins import join_lookup
 from fleetsite.operators.ordering import first_ranked
 from fleetsite.operators.reports import located, tracked
 from fleetsite.workspace import stage
@@ -140,14 +141,18 @@ def sample_map_points(reports: DataFrame, per_area: int = 20, seed: int = 0) ->
         return -F.log(uniform) / (copies - number + 1)
 
     earlier = F.aggregate(F.sequence(F.lit(1), draw - 1), F.lit(0.0), lambda total, n: total + pause(n))
+    reports = located(reports)
+    sizes = stage(reports.groupBy(*AREA).agg(F.count("*").alias("size")))
+    groups = reports.groupBy(*AREA, *content).agg(F.count("*").alias("copies"))
+    # About this many reports of an area draw within the horizon, and only those need sorting.
+    # The chance that they are fewer than ``per_area`` is below 1e-50.
+    horizon = F.coalesce(-F.log1p(-(2 * per_area + 200) / F.col("size")), F.lit(math.inf))
     candidates = (
-        located(reports)
-        .groupBy(*AREA, *content)
-        .agg(F.count("*").alias("copies"))
+        join_lookup(groups, sizes, AREA, weight="size")
+        .where(pause(F.lit(1)) <= horizon)
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(per_area)).cast("int"))))
         .withColumn("waited", pause(draw) + F.when(draw > 1, earlier).otherwise(0.0))
     )
-    weight = F.count("*") / F.least(F.count("*"), F.lit(per_area))
-    weights = located(reports).groupBy(*AREA).agg(weight.alias("weight"))
+    weight = F.col("size") / F.least("size", F.lit(per_area))
     drawn = first_ranked(candidates, ["waited", *content], per_area, "place", AREA)
-    return drawn.join(weights, list(AREA)).select(*AREA, *content, "weight")
+    return drawn.select(*AREA, *content, weight.alias("weight"))
