@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetsite.functions.geo import CELL, distance_m, unit_vector
 from fleetsite.functions.speed import is_standing
 from fleetsite.operators.reports import located
-from fleetsite.operators.spatial import AXES, Place, squared_chords
+from fleetsite.operators.spatial import AXES, Place, place_at, squared_chords
 from fleetsite.workspace import stage
 
 SUMMARY_SIZE = 1_000
@@ -47,14 +47,11 @@ def place_charging_centres(
         weights, points, _ = _centroids(cells.frame.withColumns({"group": finest, "cost": F.lit(0.0)}))
         centres = _refine(cells.frame, _places(_best_start(points, weights, count, seed)), tolerance)
 
-    coordinates = {
-        name: F.get(F.lit([centre[axis] for centre in centres]).cast("array<double>"), "group")
-        for axis, name in enumerate(("centre_lat", "centre_lon"))
-    }
+    centre = dict(zip(("centre_lat", "centre_lon"), place_at(centres, "group")))
     return (
         _assign(cells.frame, centres)
-        .withColumns(coordinates)
-        .select(*CELL, "standing_reports", *coordinates, distance_m(*CELL, *coordinates).alias("distance_m"))
+        .withColumns(centre)
+        .select(*CELL, "standing_reports", *centre, distance_m(*CELL, *centre).alias("distance_m"))
     )
 
 

@@ -158,11 +158,11 @@ def _book(sessions: DataFrame, load: DataFrame, setup: ChargingSetup) -> DataFra
     )
 
     @F.arrow_udf("ARRAY<ARRAY<STRUCT<slot INT, charger INT>>>")
-    def book(first: pa.Array, end: pa.Array, needed: pa.Array, chargers: pa.Array, order: pa.Array) -> pa.Array:
-        columns = [column.to_pylist() for column in (first, end, needed, chargers, order)]
-        return pa.array([_book_bank(*problem) for problem in zip(*columns)], _BOOKINGS)
+    def book(*columns: pa.Array) -> pa.Array:
+        problems = zip(*(column.to_pylist() for column in columns))
+        return pa.array([_book_bank(*problem) for problem in problems], _BOOKINGS)
 
-    bookings = book("parked.first_slot", "parked.end_slot", "parked.slots_needed", "chargers", "cheapest_first")
+    wishes = [f"parked.{name}" for name in ("first_slot", "end_slot", "slots_needed")]
     per_slot_kwh = F.coalesce(F.try_divide("need_kwh", "slots_needed"), F.lit(0.0))
     # A stated number of tasks, since the work per byte is far higher than Spark would assume.
     tasks = 2 * sessions.sparkSession.sparkContext.defaultParallelism
@@ -171,7 +171,7 @@ def _book(sessions: DataFrame, load: DataFrame, setup: ChargingSetup) -> DataFra
         .agg(F.sort_array(F.collect_list(parking)).alias("parked"))
         .join(preferences, "day_start")
         .repartition(tasks, *bank)
-        .withColumn("bookings", bookings)
+        .withColumn("bookings", book(*wishes, "chargers", "cheapest_first"))
         .select(*bank, F.inline(F.arrays_zip("parked", "bookings")))
         .select(*bank, "parked.*", "bookings")
         .withColumn("unmet_kwh", per_slot_kwh * (F.col("slots_needed") - F.size("bookings")))

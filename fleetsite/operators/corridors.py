@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsite.functions.geo import AREA_PLACES, POSITION, distance_m, geo_bin, lattice_id
+from fleetsite.operators.joins import join_lookup
 from fleetsite.operators.ordering import first_ranked
 from fleetsite.operators.reports import tracked
-from fleetsite.workspace import materialize, spool
+from fleetsite.workspace import spool, stage
 
 MAX_DETOUR_M = 1000
 
@@ -35,8 +36,8 @@ def infer_route_corridors(reports: DataFrame, points: int = 51) -> DataFrame:
     first_mark = F.when(start == 0, 0).otherwise(F.floor(start) + 1)
     part = (F.col("mark") - start) / (stop - start)
     samples = (
-        legs.join(materialize(main.select(*pattern)), pattern)
-        .where(first_mark <= F.floor(stop))
+        join_lookup(legs, stage(main), pattern, weight="metres")
+        .where(F.isnotnull("rank") & (first_mark <= F.floor(stop)))
         .withColumn("mark", F.explode(F.sequence(first_mark, F.floor(stop))))
         .select(
             "route_id",

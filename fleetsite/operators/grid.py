@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsite.functions.documents import pick_array, with_variant
-from fleetsite.functions.epochs import HOUR_S, QUARTER_HOUR_S, day_number, hour_of_day
+from fleetsite.functions.epochs import DAY_S, HOUR_S, QUARTER_HOUR_S, day_number, hour_of_day
 from fleetsite.functions.geo import CELL
 from fleetsite.functions.numeric import floor_to, is_finite, round_half_away
 from fleetsite.functions.speed import is_standing
@@ -89,7 +89,7 @@ def grid_fleet_hourly_profile(reports: DataFrame, demand: DataFrame) -> DataFram
             F.count_if(is_standing()).alias("standing_reports"),
         )
     )
-    grid = demand.groupBy(hour_of_day("reading_timestamp").alias("hour_of_day")).agg(
+    grid = demand.groupBy(hour_of_day(F.pmod("reading_timestamp", F.lit(DAY_S))).alias("hour_of_day")).agg(
         F.count("*").alias("reading_count"),
         F.avg("demand_mw").alias("mean_demand_mw"),
         F.max("demand_mw").alias("peak_demand_mw"),

@@ -18,6 +18,7 @@ from fleetsite.functions.geo import (
 )
 from fleetsite.functions.speed import is_standing
 from fleetsite.operators.components import connected_components
+from fleetsite.operators.joins import join_lookup
 from fleetsite.operators.reports import located
 from fleetsite.operators.spatial import with_neighbours
 from fleetsite.workspace import Staged, materialize, stage
@@ -55,12 +56,14 @@ def merge_adjacent_hubs(
     )
     components = connected_components(edges, lattice_tile("point", tile_side, places))
     members = busy.join(components, "point")
-    hubs = members.groupBy("component").agg(
-        F.min_by("point", F.struct(F.negative("report_count"), "point")).alias("hub"),
-        F.count("*").alias("hub_cells"),
-        F.sum("report_count").alias("hub_reports"),
+    hubs = stage(
+        members.groupBy("component").agg(
+            F.min_by("point", F.struct(F.negative("report_count"), "point")).alias("hub"),
+            F.count("*").alias("hub_cells"),
+            F.sum("report_count").alias("hub_reports"),
+        )
     )
-    return members.join(hubs, "component").select(
+    return join_lookup(members, hubs, ["component"], weight="hub_cells").select(
         *named_position("point", CELL, places),
         "report_count",
         *named_position("hub", ("hub_lat", "hub_lon"), places),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetsite.functions.epochs import DAY_S, day_number, parse_utc, utc_date
 from fleetsite.functions.geo import AREA_PLACES, POSITION, distance_m, geo_bin
+from fleetsite.functions.numeric import floor_to
 from fleetsite.functions.speed import KMH_PER_MPS
 from fleetsite.operators.ordering import with_adjacent
 from fleetsite.operators.reports import tracked
@@ -145,7 +146,8 @@ def trip_layovers(reports: DataFrame) -> DataFrame:
             trips,
             keys=["vehicle_id"],
             order=["first_timestamp", "start_date", "trip_id"],
-            block=day_number("first_timestamp"),
+            # A placeholder id can start very many trips a day, so the blocks are minutes.
+            block=floor_to("first_timestamp", 60),
             name="next",
             following=True,
         )

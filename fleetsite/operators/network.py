@@ -18,7 +18,7 @@ from fleetsite.functions.geo import (
     lattice_tile,
     named_position,
 )
-from fleetsite.operators.spatial import Place
+from fleetsite.operators.spatial import Place, place_at
 from fleetsite.workspace import materialize, stage
 
 _ITERATIONS_PER_PLAN = 5
@@ -103,25 +103,9 @@ def network_distance_to_sites(
     """
     # A label is a distance and a site's rank in one number, so the lowest label also breaks ties.
     ranks = len(sites) + 1
-    latitude, longitude = (
-        geo_bin(F.get(F.lit([site[axis] for site in sites]).cast("array<double>"), "index"), AREA_PLACES)
-        for axis in (0, 1)
-    )
-    seeds = (
-        flows.sparkSession.range(len(sites), numPartitions=1)
-        .select(F.col("id").cast("int").alias("index"))
-        .select(lattice_id(latitude, longitude, AREA_PLACES), F.col("index") + 1, F.lit(False))
-    )
-    cost = (F.col("length_m") * ranks).alias("cost")
     tile, target_tile = (lattice_tile(end, tile_side, AREA_PLACES) for end in ("source", "target"))
-    links = materialize(_links(flows).select("source", "target", cost))
-    labels = (
-        links.select(F.col("target").alias("node"), F.lit(_UNREACHED).alias("label"), (tile != target_tile).alias("is_gate"))
-        .union(links.select("source", F.lit(_UNREACHED), F.lit(False)))
-        .union(seeds)
-        .groupBy("node")
-        .agg(F.min("label").alias("label"), F.bool_or("is_gate").alias("is_gate"))
-    )
+    links = materialize(_links(flows).select("source", "target", (F.col("length_m") * ranks).alias("cost")))
+    labels = _first_labels(links.withColumn("crosses_border", tile != target_tile), sites)
     while True:
         known = labels.select(F.col("node").alias("target"), "label", "is_gate")
         own = known.withColumns({"source": F.col("target"), "cost": F.lit(0)})
@@ -144,10 +128,24 @@ def network_distance_to_sites(
     )
 
 
+def _first_labels(links: DataFrame, sites: Sequence[Place]) -> DataFrame:
+    """Every node, unreached unless it holds a site. A *gate* is one that another tile links to."""
+    index, unreached = F.col("id").cast("int"), F.lit(_UNREACHED)
+    site_area = lattice_id(*[geo_bin(value, AREA_PLACES) for value in place_at(sites, index)], AREA_PLACES)
+    return (
+        links.sparkSession.range(len(sites), numPartitions=1)
+        .select(site_area.alias("node"), (index + 1).alias("label"), F.lit(False).alias("is_gate"))
+        .union(links.select("source", unreached, F.lit(False)))
+        .union(links.select("target", unreached, "crosses_border"))
+        .groupBy("node")
+        .agg(F.min("label").alias("label"), F.bool_or("is_gate").alias("is_gate"))
+    )
+
+
 def _relax_tile(links: pa.Table) -> pa.Table:
     """Bellman-Ford over the links that leave a tile's nodes, each with its target's label.
 
-    Every node of the tile also has a link to itself. A *gate* is a node that another tile links to.
+    Every node of the tile also has a link to itself.
     """
     source, target, cost, known = (
         links[name].to_numpy() for name in ("source", "target", "cost", "label")

@@ -14,7 +14,7 @@ from fleetsite.functions.epochs import DAY_S, day_number, is_credible
 from fleetsite.functions.geo import POSITION
 from fleetsite.functions.scores import TRUST_RULES, TrustRule
 from fleetsite.functions.speed import has_plausible_speed
-from fleetsite.operators.ordering import exact_percentiles, value_counts, with_adjacent
+from fleetsite.operators.ordering import exact_percentiles, value_counts
 
 POLL_INTERVAL_S = 65
 LATE_AFTER_S = 600
@@ -86,28 +86,33 @@ def deduplicate_reports(raw_reports: DataFrame) -> DataFrame:
 def feed_coverage_gaps(
     raw_reports: DataFrame, interval_s: int = POLL_INTERVAL_S, tolerated_intervals: int = 3
 ) -> DataFrame:
-    """The periods between consecutive snapshots that are too long for the polling interval."""
+    """The periods between consecutive snapshots that are too long for the polling interval.
+
+    Each day is searched on its own. Gaps between days come from one row per day of the century.
+    """
     snapshots = (
         raw_reports.where(is_credible("feed_timestamp"))
-        .groupBy("feed_timestamp")
+        .groupBy(F.col("feed_timestamp").alias("time"))
         .agg(F.count("*").alias("reports"))
+        .select(day_number("time").alias("day"), F.struct("time", "reports").alias("after"))
     )
-    paired = with_adjacent(
-        snapshots,
-        keys=[],
-        order=["feed_timestamp"],
-        block=day_number("feed_timestamp"),
-        name="previous",
-        carry=["reports"],
+    by_day = Window.partitionBy("day").orderBy("after.time")
+    within_days = snapshots.select(F.lag("after").over(by_day).alias("before"), "after")
+    between_days = (
+        snapshots.groupBy("day")
+        .agg(F.min("after").alias("first"), F.max("after").alias("last"))
+        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("days"))
+        .select(F.inline(F.arrays_zip("days.last", F.slice("days.first", 2, F.size("days")))))
     )
-    gap_s = F.col("feed_timestamp") - F.col("previous.feed_timestamp")
-    return paired.where(gap_s > interval_s * tolerated_intervals).select(
-        F.col("previous.feed_timestamp").alias("gap_start"),
-        F.col("feed_timestamp").alias("gap_end"),
+    gap_s = F.col("after.time") - F.col("before.time")
+    gaps = within_days.union(between_days).where(gap_s > interval_s * tolerated_intervals)
+    return gaps.select(
+        F.col("before.time").alias("gap_start"),
+        F.col("after.time").alias("gap_end"),
         gap_s.alias("gap_s"),
         (F.floor(gap_s / interval_s) - 1).alias("missed_polls"),
-        F.col("previous.reports").alias("reports_before"),
-        F.col("reports").alias("reports_after"),
+        F.col("before.reports").alias("reports_before"),
+        F.col("after.reports").alias("reports_after"),
     )
 
 

@@ -21,6 +21,7 @@ from fleetsite.operators.spatial import (
     Place,
     home_cube,
     in_nearby_cubes,
+    place_at,
     squared_chords,
     with_nearest,
     with_neighbours,
@@ -130,10 +131,6 @@ def _settle_tile(cells: pa.Table, reach: float) -> pa.Table:
 def site_catchment(reports: DataFrame, sites: Sequence[Place], radius_m: int = 1000) -> DataFrame:
     """The traffic that each site, given best first, is nearest to. Rank 0 is out of everyone's reach."""
     served_by = F.when(F.col("nearest_m") <= radius_m, F.col("nearest")).otherwise(0)
-    coordinates = [
-        F.get(F.lit([site[axis] for site in sites]).cast("array<double>"), F.col("site_rank") - 1)
-        for axis in (0, 1)
-    ]
     measures = {
         "report_count": F.count("*"),
         "distinct_vehicles": F.count_distinct("vehicle_id"),
@@ -144,7 +141,7 @@ def site_catchment(reports: DataFrame, sites: Sequence[Place], radius_m: int = 1
         with_nearest(located(reports).select(*POSITION, "vehicle_id", "route_id"), POSITION, sites)
         .groupBy(served_by.alias("site_rank"))
         .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .withColumns(dict(zip(CELL, coordinates)))
+        .withColumns(dict(zip(CELL, place_at(sites, F.col("site_rank") - 1))))
         .select("site_rank", *CELL, *measures)
     )
 

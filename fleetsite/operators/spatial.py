@@ -65,6 +65,12 @@ def vector_of(place: Place) -> tuple[float, float, float]:
     return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
 
 
+def place_at(places: Sequence[Place], index: Column | str) -> tuple[Column, Column]:
+    """The latitude and longitude of one of a few places by its index from 0, null if out of range."""
+    coordinates = (F.lit([place[axis] for place in places]).cast("array<double>") for axis in (0, 1))
+    return tuple(F.get(values, index) for values in coordinates)
+
+
 def squared_chords(places: Sequence[Place]) -> Column:
     """An array with a point's squared straight distance to each of a few fixed places.
 

@@ -151,10 +151,10 @@ def off_duty_parking_sites(reports: DataFrame) -> DataFrame:
             geo_bin("longitude").alias("cluster_lon"),
             "vehicle_id",
             (F.col("parked_until") - F.col("parked_from")).alias("parked_s"),
-            F.lit(1).alias("count"),
         )
     )
-    medians = exact_percentiles(parked, CELL, "parked_s", {"median_parked_s": 50}, DAY_S)
+    lengths = parked.groupBy(*CELL, "parked_s").count()
+    medians = exact_percentiles(lengths, CELL, "parked_s", {"median_parked_s": 50}, DAY_S)
     return (
         parked.groupBy(*CELL)
         .agg(

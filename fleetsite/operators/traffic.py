@@ -95,12 +95,13 @@ def neighbourhood_density(reports: DataFrame, places: int = CELL_PLACES) -> Data
         spread = rows.withColumn("offset", F.explode(F.lit(offsets)))
         return spread.groupBy((cell - F.col("offset")).alias("block"))
 
+    # Offsets ascend with latitude and then longitude, which is the order that breaks ties.
+    precedence = identified * 10 - F.array_position(F.lit(offsets), F.col("offset"))
     counts = by_block(visits.groupBy(cell).agg(F.sum(identified).alias("identified"))).agg(
         F.max(F.when(F.col("offset") == 0, identified)).alias("vehicle_count"),
         F.count("*").cast("int").alias("block_cells"),
         F.sum(identified).alias("block_count"),
-        # Offsets ascend with latitude and then longitude, which is the order that breaks ties.
-        F.max_by("offset", identified * 10 - F.array_position(F.lit(offsets), F.col("offset"))).alias("leader"),
+        F.max_by("offset", precedence).alias("leader"),
     )
     # With a vehicle's nearby cells in one task, most of its copies collapse before the shuffle.
     nearby = visits.repartition("vehicle_id", lattice_tile(cell, 64, places))

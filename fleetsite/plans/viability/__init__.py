@@ -43,9 +43,9 @@ def fleet_density_hourly(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _stored(rows: DataFrame, table: str, output: str | None) -> DataFrame:
-    store = ParquetStore(output or new_folder(rows.sparkSession, "results"))
-    store.write(rows, table, "overwrite")
-    return store.read(rows.sparkSession, table)
+    path = f"{output or new_folder(rows.sparkSession, 'results')}/{table}"
+    rows.write.parquet(path, "overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def transform_and_load(
@@ -59,10 +59,12 @@ def transform_and_load(
     run = results.transform_and_load(spark, raw_vehicle_folder(spark, data_dir), database, mode)
     identified = F.isnotnull("vehicle_id").cast("long")
     active = F.col("total_active_vehicles")
+    hubs = database.read(spark, HUBS, split_by="vehicle_timestamp")
+    cells = database.read(spark, BOTTLENECKS, split_by="vehicle_count")
     figures = [
         _figures("reports", run.reports, identified, F.when(is_finite("speed_kmh"), F.col("speed_kmh"))),
-        _figures(HUBS, database.read(spark, HUBS, "vehicle_timestamp"), identified, "ev_viability_prob"),
-        _figures(BOTTLENECKS, database.read(spark, BOTTLENECKS, "vehicle_count"), "vehicle_count", "avg_speed_kmh"),
+        _figures(HUBS, hubs, identified, "ev_viability_prob"),
+        _figures(BOTTLENECKS, cells, "vehicle_count", "avg_speed_kmh"),
         _figures(HOURLY, database.read(spark, HOURLY), active, active * F.col("hour_of_day")),
     ]
     return reduce(DataFrame.union, figures)

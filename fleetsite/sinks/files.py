@@ -67,4 +67,4 @@ def _for_each_row(rows: DataFrame, action: Callable[..., None]) -> int:
             done += batch.num_rows
         yield pa.record_batch({"done": [done]})
 
-    return rows.mapInArrow(run, "done BIGINT").agg(F.sum("done")).first()[0] or 0
+    return sum(task.done for task in rows.mapInArrow(run, "done BIGINT").collect())

@@ -23,6 +23,10 @@ def cell_counts(data_dir: str, condition: str = "true") -> dict[Place, int]:
     return {(lat, lon): count for lat, lon, count in sorted(select(sql, data_dir))}
 
 
+def demand_series(data_dir: str) -> dict[int, float]:
+    return dict(row[:2] for row in as_tuples(run_sql(statement("grid_demand_series"), data_dir)))
+
+
 def distances(these: list[Place], those: list[Place]) -> np.ndarray:
     (lat_a, lon_a), (lat_b, lon_b) = np.radians(these).T[:, :, None], np.radians(those).T
     along = np.cos(lat_a) * np.cos(lat_b) * np.sin((lon_b - lon_a) / 2) ** 2

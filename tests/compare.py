@@ -26,13 +26,12 @@ def as_tuples(rows: DataFrame | pa.Table | list) -> list[tuple]:
     """Rows as tuples. Instants become naive datetimes in UTC."""
     if isinstance(rows, list):
         return [tuple(row) for row in rows]
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*(column.cast(_plain(column.type)).to_pylist() for column in table.columns)))
+    return list(zip(*(column.cast(_plain(column.type)).to_pylist() for column in _collected(rows).columns)))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list) -> None:
     """Both hold the same rows, doubles to nine digits. Two tables must also agree on columns."""
-    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    actual, expected = _collected(actual), _collected(expected)
     if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
         columns = [[(field.name, _plain(field.type)) for field in t.schema] for t in (actual, expected)]
         assert columns[0] == columns[1], f"columns {columns[0]} instead of {columns[1]}"
@@ -43,6 +42,10 @@ def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame |
         assert same, f"{one} instead of {other}"
 
 
+def _collected(rows: DataFrame | pa.Table | list) -> pa.Table | list:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _plain(kind: pa.DataType) -> pa.DataType:
     return pa.timestamp("us") if pa.types.is_timestamp(kind) else kind
 

@@ -46,6 +46,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_room_to_broadcast(spark: SparkSession) -> Iterator[None]:
     """Plan as for a very large map, where no lookup is broadcast and no partitions are merged."""

@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations, product
+from statistics import quantiles
 
 import pyarrow as pa
 import pytest
 
 from fleetsite.operators.charging import ChargingSetup, charging_needs, schedule_charging
 from fleetsite.plans import grid
-from tests.brute_force import select
+from tests.brute_force import demand_series, select
 from tests.builders import HOUR, MONDAY, annotated, report
 from tests.compare import assert_same_rows
 
@@ -35,7 +36,8 @@ def plan(spark, needs, demand_by_slot, setup=SETUP):
 def checked(schedule, setup=SETUP):
     """Assert that a schedule can be carried out and accounts for every need; return its bookings."""
     booked = schedule.dropna(subset="slot_start")
-    assert (booked.slot_start >= booked.parked_from).all() and (booked.slot_start + 900 <= booked.parked_until).all()
+    assert (booked.slot_start >= booked.parked_from).all()
+    assert (booked.slot_start + 900 <= booked.parked_until).all()
     assert booked.charger_no.between(1, booked.site_chargers).all()
     assert booked.energy_kwh.between(0, setup.slot_kwh).all()
     assert not booked.duplicated(["area_lat", "area_lon", "charger_no", "slot_start"]).any()
@@ -64,8 +66,7 @@ def test_sample_schedule_meets_needs_off_peak(spark, sample_dir):
     expected = select("SELECT vehicle_id, parked_from, parked_until FROM parkings", sample_dir, "parkings")
     assert_same_rows(list(parkings[NEED_COLUMNS[:3]].itertuples(index=False)), expected)
     assert parkings.unmet_kwh.sum() <= 0.01 * parkings.need_kwh.sum()
-    ((lower_quartile,),) = select("SELECT quantile(demand_mw, 0.25) FROM grid_demand_series", sample_dir, "grid_demand_series")
-    assert booked.grid_demand_mw.mean() < lower_quartile
+    assert booked.grid_demand_mw.mean() < quantiles(demand_series(sample_dir).values(), n=4)[0]
 
 
 def test_small_sites_are_planned_optimally(spark):

@@ -34,7 +34,8 @@ def test_a_known_road_is_recovered_from_noisy_runs(spark, road):
         for number, (latitude, longitude) in enumerate(along(road, fractions)):
             stray = 0.05 if chance.random() < 0.02 else 0
             position = (latitude + chance.gauss(stray, 5e-5), longitude + chance.gauss(0, 8e-5))
-            rows.append(report("bus", MONDAY + run * HOUR + 30 * number, position, route_id="R", trip_id=str(run)))
+            time = MONDAY + run * HOUR + 30 * number
+            rows.append(report("bus", time, position, route_id="R", trip_id=str(run)))
 
     corridor = infer_route_corridors(annotated(spark, rows)).orderBy("point_no").collect()
     vertices = [(row.latitude, row.longitude) for row in corridor]

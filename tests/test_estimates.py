@@ -16,16 +16,12 @@ from tests.builders import MONDAY, annotated, report
 from tests.compare import as_tuples, assert_same_rows
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def generated(spark, rows, **columns):
     """Many made-up reports, from SQL expressions over ``id``."""
     fixed = {"latitude": "53.35D", "longitude": "-6.26D", "bearing": "1D", "speed_mps": "1D"}
     fixed |= {"vehicle_id": "'bus'", "vehicle_timestamp": f"{MONDAY}L", "feed_timestamp": f"{MONDAY}L"}
-    return annotate(spark.range(rows).selectExpr(*[f"{sql} AS {name}" for name, sql in (fixed | columns).items()]))
+    expressions = [f"{sql} AS {name}" for name, sql in (fixed | columns).items()]
+    return annotate(spark.range(rows).selectExpr(*expressions))
 
 
 def assert_close_counts(found, exact):
@@ -48,14 +44,16 @@ def test_vehicles_and_trips_per_cell(spark, data_dir):
 
 
 def test_large_distinct_counts(spark):
-    reports = generated(spark, 200_000, vehicle_id="STRING(id)", trip_id="STRING(id % 50000)", start_date="''")
+    trips = {"trip_id": "STRING(id % 50000)", "start_date": "''"}
+    reports = generated(spark, 200_000, vehicle_id="STRING(id)", **trips)
     (cell,) = sketches.approx_vehicles_per_cell(reports).collect()
     assert (cell.approx_vehicles, cell.approx_trips) == pytest.approx((200_000, 50_000), rel=0.04)
 
 
 def test_weekly_fleet(spark, data_dir):
     sql = """
-        SELECT DISTINCT area_lat, area_lon, report_date, count(*) OVER week, count(DISTINCT vehicle_id) OVER week
+        SELECT DISTINCT area_lat, area_lon, report_date,
+               count(*) OVER week, count(DISTINCT vehicle_id) OVER week
         FROM history WHERE located AND timed AND vehicle_id IS NOT NULL
         WINDOW week AS (PARTITION BY area_lat, area_lon ORDER BY report_date RANGE INTERVAL 6 DAYS PRECEDING)
     """
@@ -72,7 +70,8 @@ def test_speed_quantiles(spark, data_dir):
     assert {row[:2]: row[2] for row in found} == {key: len(speeds) for key, speeds in groups.items()}
     for route, hour, count, *values in found:
         for quantile, value in zip((0.15, 0.5, 0.85), values):
-            lowest, highest = max(1, math.floor((quantile - 0.01) * count)), math.ceil((quantile + 0.01) * count)
+            lowest = max(1, math.floor((quantile - 0.01) * count))
+            highest = math.ceil((quantile + 0.01) * count)
             assert value in groups[route, hour][lowest - 1 : highest]
 
 
@@ -99,8 +98,8 @@ def test_busiest_cells_among_far_more_cells_than_counters(spark):
 
 
 def test_sample_draws_real_reports_with_weights_that_add_up(spark, data_dir):
-    sql = "SELECT area_lat, area_lon, vehicle_id, vehicle_timestamp, latitude, longitude FROM history WHERE located"
-    candidates = select(sql, data_dir)
+    columns = "area_lat, area_lon, vehicle_id, vehicle_timestamp, latitude, longitude"
+    candidates = select(f"SELECT {columns} FROM history WHERE located", data_dir)
     sizes = Counter(row[:2] for row in candidates)
     sample = as_tuples(estimates.sample_map_points(spark, data_dir))
     assert not Counter(row[:6] for row in sample) - Counter(candidates)

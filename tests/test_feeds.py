@@ -38,11 +38,6 @@ from tests.compare import as_tuples, assert_same_rows, run_sql
 LAYOUT = vehicle_feed_layout()
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def stored_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -76,7 +71,8 @@ def test_hand_encoded_message_lands_in_the_standard_json_form(spark, tmp_path):
     vehicle = [nested(1, nested(5, b"R1"), b"\x30\x01"), nested(2, position), b"\x20\x00", unknown_field]
     payload = nested(1, b"\x18\x07") + nested(2, nested(1, b""), nested(4, *vehicle))
     zone = LandingZone.under(str(tmp_path), "vehicles")
-    zone.land(check_vehicle_polls(frame(spark, "feed_polls", [vehicle_poll(1, MONDAY + 0.9, payload)]), LAYOUT))
+    polls = frame(spark, "feed_polls", [vehicle_poll(1, MONDAY + 0.9, payload)])
+    zone.land(check_vehicle_polls(polls, LAYOUT))
 
     expected = {
         "trip": {"routeId": "R1", "directionId": 1},
@@ -134,7 +130,8 @@ def test_vehicle_feed_lands_the_last_poll_of_each_second(spark, data_dir, tmp_pa
 
 def test_whole_run_matches_sql_over_the_merged_folder(spark, data_dir, tmp_path):
     files = {file["file_name"]: file for file in stored_rows(data_dir, "feed_files")}
-    files |= {poll["file_name"]: stored_file(poll["file_name"], poll["document"]) for poll in decoded_polls(data_dir)}
+    for poll in decoded_polls(data_dir):
+        files[poll["file_name"]] = stored_file(poll["file_name"], poll["document"])
     sql = """
         SELECT cluster_lat, cluster_lon, hour_of_day, count(*), max(density), avg(ev_viability_prob),
                round(sum(sum(round(speed_kmh * 100))) OVER cell
@@ -153,7 +150,8 @@ def test_live_scores_use_the_densities_of_the_history(spark, data_dir):
     largest = max(history.values())
     scores = streams.stream_score_against_history(spark, data_dir).collect()
     entities = [(p["poll_id"], len(p["document"].get("entity", []))) for p in decoded_polls(data_dir)]
-    assert_same_rows([row[:2] for row in scores], [(poll, n + 1) for poll, size in entities for n in range(size)])
+    expected_keys = [(poll, n + 1) for poll, size in entities for n in range(size)]
+    assert_same_rows([row[:2] for row in scores], expected_keys)
     for row in scores:
         assert row.density == history.get((row.cluster_lat, row.cluster_lon, row.hour_of_day), 0)
         assert row.ev_viability_prob == pytest.approx(0.7 * row.density / largest + 0.3 * row.trust_score)
@@ -230,10 +228,14 @@ def test_a_repeated_member_does_not_spoil_a_snapshot(spark):
     [
         ("NULL", {}),
         ("NAMED_STRUCT('position', NAMED_STRUCT('Speed', 5, 'bearing', 90))", {"bearing": 90.0}),
-        ("NAMED_STRUCT('trip', 'text', 'vehicle', NAMED_STRUCT('id', 7, 'label', ARRAY(1)))", {"vehicle_id": "7"}),
+        (
+            "NAMED_STRUCT('trip', 'text', 'vehicle', NAMED_STRUCT('id', 7, 'label', ARRAY(1)))",
+            {"vehicle_id": "7"},
+        ),
     ],
 )
 def test_any_subset_of_fields_flattens_to_the_same_columns(spark, sample_dir, vehicle, filled):
-    reports = flatten_vehicle_positions(spark.sql(f"SELECT ARRAY(NAMED_STRUCT('vehicle', {vehicle})) AS entity"))
+    snapshots = spark.sql(f"SELECT ARRAY(NAMED_STRUCT('vehicle', {vehicle})) AS entity")
+    reports = flatten_vehicle_positions(snapshots)
     assert reports.dtypes == feeds.flatten_feed_variant(spark, sample_dir).dtypes
     assert {name: value for name, value in reports.first().asDict().items() if value is not None} == filled

@@ -25,11 +25,8 @@ def evaluate(spark, column, values):
     return [row[0] for row in as_tuples(rows)]
 
 
-near_ties = st.builds(
-    lambda whole, nudge: math.nextafter((whole * 10 + 5) / 10_000, nudge) if nudge else (whole * 10 + 5) / 10_000,
-    st.integers(-180_000, 180_000),
-    st.sampled_from([0, 0, -math.inf, math.inf]),
-)
+ties = st.integers(-180_000, 180_000).map(lambda thousandths: (thousandths * 10 + 5) / 10_000)
+near_ties = ties | st.builds(math.nextafter, ties, st.sampled_from([-math.inf, math.inf]))
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)

@@ -37,7 +37,8 @@ def raw(tmp_path):
 def test_load_appends_or_overwrites_all_three_tables(spark, raw):
     database = embedded_database(spark)
     for mode, copies in [("append", 1), ("append", 2), ("overwrite", 1)]:
-        assert results.transform_and_load(spark, str(raw), database, mode).row_counts == ROW_COUNTS
+        run = results.transform_and_load(spark, str(raw), database, mode)
+        assert (run.row_counts, run.malformed_files) == (ROW_COUNTS, 1)
         for table in (results.HUBS, results.BOTTLENECKS, results.HOURLY):
             assert database.read(spark, table).count() == ROW_COUNTS[table] * copies
 
@@ -50,6 +51,15 @@ def test_load_refuses_to_start_without_a_setting(spark, raw, tmp_path, missing):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_load_that_repeats_rows_fails(spark, tmp_path):
+    class RepeatingStore(ParquetStore):
+        def write(self, rows, table, mode):
+            return super().write(rows.union(rows.limit(1)), table, mode)
+
+    with pytest.raises(RuntimeError, match="gained 4 rows instead of 3"):
+        results.load_table(RepeatingStore(str(tmp_path)), spark.range(3), "numbers", "append")
+
+
 def test_whole_run_can_be_repeated(spark, awkward_dir, tmp_path):
     first = viability.ingest_then_transform(spark, awkward_dir, str(tmp_path)).toArrow()
     assert_same_rows(viability.ingest_then_transform(spark, awkward_dir, str(tmp_path)), first)
@@ -58,7 +68,8 @@ def test_whole_run_can_be_repeated(spark, awkward_dir, tmp_path):
 def test_merge_takes_late_files_and_counts_none_twice_after_a_stop(spark, raw, tmp_path, monkeypatch):
     def merged_reports():
         incremental.merge_new_snapshots(spark, str(raw), str(tmp_path))
-        return sum(row.report_count for row in incremental.stored_snapshot_totals(spark, str(tmp_path)).collect())
+        totals = incremental.stored_snapshot_totals(spark, str(tmp_path))
+        return sum(row.report_count for row in totals.collect())
 
     assert merged_reports() == 3
     late = raw / file_name(MONDAY - 90 * DAY)
@@ -111,7 +122,8 @@ def test_compacted_files_are_restored_byte_for_byte(spark, raw, tmp_path):
         (raw / name).write_bytes(content)
     original = {path.name: path.read_bytes() for path in raw.iterdir()}
     housekeeping.compact_raw_snapshots(read_files(spark, str(raw), "*"), str(tmp_path / "archive"))
-    write_raw_snapshots(housekeeping.archived_snapshots(spark, str(tmp_path / "archive")), str(tmp_path / "back"))
+    archived = housekeeping.archived_snapshots(spark, str(tmp_path / "archive"))
+    write_raw_snapshots(archived, str(tmp_path / "back"))
     for folder in (raw, tmp_path / "back"):
         assert {path.name: path.read_bytes() for path in folder.iterdir()} == original
     assert len(list(tmp_path.glob("archive/capture_date=*/*.parquet"))) == 2
@@ -130,9 +142,11 @@ def test_command_line_lists_every_query(capsys):
 
 
 def test_command_line_transforms_a_raw_folder(spark, raw, tmp_path, capsys):
-    cli.main(["transform", "--raw", str(raw), "--mode", "overwrite", "--parquet", str(tmp_path / "out")], spark)
-    assert capsys.readouterr().out.splitlines() == [f"{name}: {rows} rows" for name, rows in ROW_COUNTS.items()]
-    assert spark.read.parquet(str(tmp_path / "out" / results.HUBS)).count() == 3
+    out = str(tmp_path / "out")
+    cli.main(["transform", "--raw", str(raw), "--mode", "overwrite", "--parquet", out], spark)
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == [f"{name}: {rows} rows" for name, rows in ROW_COUNTS.items()]
+    assert spark.read.parquet(f"{out}/{results.HUBS}").count() == 3
 
 
 def test_command_line_saves_a_query(spark, sample_dir, tmp_path):

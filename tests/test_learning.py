@@ -15,7 +15,7 @@ from fleetsite.models import forecasts, profiles, trackers
 from fleetsite.models.nested_means import NestedMeans
 from fleetsite.plans import learning
 from fleetsite.plans.inputs import CUTOFF, grid_demand
-from tests.brute_force import select
+from tests.brute_force import demand_series, select
 from tests.builders import HOUR, MONDAY, annotated, report, write_tables
 from tests.compare import as_tuples, assert_same_rows
 
@@ -29,7 +29,8 @@ def held_out(result, data_dir, source, target, condition):
     sql = f"SELECT cluster_lat, cluster_lon, hour_of_day, count(*), avg({target}) FROM {source}"
     actual = select(f"{sql} WHERE {condition} AND {FUTURE} GROUP BY ALL", data_dir, source)
     assert_same_rows([row[:5] for row in rows], actual)
-    ((past_mean,),) = select(f"SELECT avg({target}) FROM {source} WHERE {condition} AND {PAST}", data_dir, source)
+    past_sql = f"SELECT avg({target}) FROM {source} WHERE {condition} AND {PAST}"
+    ((past_mean,),) = select(past_sql, data_dir, source)
     return *np.array(rows)[:, 3:].T, past_mean
 
 
@@ -42,8 +43,8 @@ def test_nested_means_pull_towards_parents_and_survive_saving(spark, tmp_path):
 
 
 def test_viability(spark, sample_dir):
-    result = learning.learn_viability(spark, sample_dir)
-    weights, actual, predicted, mean = held_out(result, sample_dir, "scored_history", "ev_viability_prob", USED)
+    result, label = learning.learn_viability(spark, sample_dir), "ev_viability_prob"
+    weights, actual, predicted, mean = held_out(result, sample_dir, "scored_history", label, USED)
     assert 0 <= predicted.min() and predicted.max() <= 1
     assert math.sqrt(weights @ (predicted - actual) ** 2 / (weights @ (mean - actual) ** 2)) < 0.2
 
@@ -59,7 +60,8 @@ def test_stop_status(spark, sample_dir):
     rows = as_tuples(learning.learn_stop_status(spark, sample_dir))
     stopped = "current_status = 'STOPPED_AT'"
     sql = f"SELECT vehicle_id, vehicle_timestamp, latitude, longitude, {stopped} FROM history WHERE {USED}"
-    assert_same_rows([row[:5] for row in rows], select(f"{sql} AND ({FUTURE} OR current_status IS NULL)", sample_dir))
+    not_trained_on = select(f"{sql} AND ({FUTURE} OR current_status IS NULL)", sample_dir)
+    assert_same_rows([row[:5] for row in rows], not_trained_on)
     assert all(0 <= row[5] <= 1 for row in rows)
 
     ((share,),) = select(f"SELECT avg(({stopped})::INT) FROM history WHERE {USED} AND {PAST}", sample_dir)
@@ -68,9 +70,10 @@ def test_stop_status(spark, sample_dir):
 
 
 def test_grid_forecast(spark, sample_dir):
-    series = dict(select("SELECT reading_timestamp, demand_mw FROM grid_demand_series", sample_dir, "grid_demand_series"))
+    series = demand_series(sample_dir)
     rows = sorted(as_tuples(learning.forecast_grid_demand(spark, sample_dir)))
-    assert [row[:2] for row in rows] == [(time, series.get(time)) for time in range(CUTOFF, CUTOFF + 604_800, 900)]
+    week = range(CUTOFF, CUTOFF + 604_800, 900)
+    assert [row[:2] for row in rows] == [(time, series.get(time)) for time in week]
     mean = np.mean([value for time, value in series.items() if time < CUTOFF])
     actual, forecast = np.array([row[1:] for row in rows if row[1] is not None]).T
     assert abs(forecast - actual).mean() < 0.25 * abs(mean - actual).mean()
@@ -113,14 +116,16 @@ def test_held_out_labels_do_not_leak(spark, awkward_dir, tmp_path, query, label)
 
 def test_profile_groups_are_tight(spark, sample_dir):
     sql = f"SELECT cluster_lat, cluster_lon, list(hour_of_day) FROM history WHERE {USED} GROUP BY ALL"
-    hours = {row[:2]: np.bincount(row[2], minlength=24) for row in select(sql, sample_dir) if len(row[2]) >= 24}
+    profiled = select(f"{sql} HAVING count(*) >= 24", sample_dir)
+    hours = {row[:2]: np.bincount(row[2], minlength=24) for row in profiled}
     rows = as_tuples(learning.cluster_cell_profiles(spark, sample_dir))
     assert {row[:2]: row[2:4] for row in rows} == {cell: (n.sum(), n.argmax()) for cell, n in hours.items()}
 
     shares = np.array([hours[row[:2]] / row[2] for row in rows])
     groups = np.array([row[4] for row in rows])
     assert set(groups) == {0, 1, 2, 3}
-    squared = np.array([((shares - shares[groups == group].mean(axis=0)) ** 2).sum(axis=1) for group in range(4)])
+    means = [shares[groups == group].mean(axis=0) for group in range(4)]
+    squared = np.array([((shares - mean) ** 2).sum(axis=1) for mean in means])
     assert np.mean(squared.argmin(axis=0) == groups) >= 0.95
     assert squared[groups, range(len(rows))].sum() <= 0.9 * ((shares - shares.mean(axis=0)) ** 2).sum()
 
@@ -128,7 +133,8 @@ def test_profile_groups_are_tight(spark, sample_dir):
 def test_equal_profiles_share_a_group(spark):
     hours = {1.0: 3, 2.0: 3, 3.0: 15}
     rows = [report(time=MONDAY + hour * HOUR, at=(latitude, 1.0)) for latitude, hour in hours.items()] * 24
-    groups = {row.cluster_lat: row.profile_group for row in profiles.cluster_cell_profiles(annotated(spark, rows)).collect()}
+    cells = profiles.cluster_cell_profiles(annotated(spark, rows)).collect()
+    groups = {cell.cluster_lat: cell.profile_group for cell in cells}
     assert groups[1.0] == groups[2.0] != groups[3.0]
 
 

@@ -22,8 +22,10 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("query", [viability.score_report_history, viability.score_mixed_feeds, grid.site_grid_exposure])
-def test_results_hold_when_lookups_are_too_large_to_broadcast(spark, awkward_dir, no_room_to_broadcast, query):
+@pytest.mark.parametrize(
+    "query", [viability.score_report_history, viability.score_mixed_feeds, grid.site_grid_exposure]
+)
+def test_results_hold_when_lookups_are_too_large(spark, awkward_dir, no_room_to_broadcast, query):
     assert_same_rows(query(spark, awkward_dir), run_sql(statement(query.__name__), awkward_dir))
 
 
@@ -34,7 +36,7 @@ def test_predictions_hold_when_the_model_is_too_large_to_broadcast(spark, awkwar
 
 
 def test_a_key_with_half_of_all_rows_fills_no_partition(spark, no_room_to_broadcast):
-    rows = spark.range(80_000, numPartitions=16).select(F.when(F.col("id") % 2 == 1, F.col("id")).alias("key"))
+    rows = spark.range(80_000, numPartitions=16).selectExpr("IF(id % 2 = 1, id, NULL) AS key")
     joined = join_lookup(rows, stage(rows.groupBy("key").count()), ["key"], weight="count")
     hot_rows = joined.withColumn("task", F.spark_partition_id()).where("key IS NULL AND count = 40000")
     per_task = [row[1] for row in hot_rows.groupBy("task").agg(F.count("*")).collect()]
@@ -45,7 +47,8 @@ def test_a_key_with_half_of_all_rows_fills_no_partition(spark, no_room_to_broadc
 def test_scoring_never_shuffles_or_sorts_the_reports(spark, sample_dir, plan_of):
     plan = plan_of(viability.score_report_history(spark, sample_dir))
     assert "BroadcastHashJoin" in plan
-    assert not any(node in plan for node in ("hashpartitioning", "SinglePartition", "Window", "Sort", "NestedLoop"))
+    for node in ("hashpartitioning", "SinglePartition", "Window", "Sort", "NestedLoop"):
+        assert node not in plan
 
 
 def test_position_filters_and_few_columns_reach_the_scan(spark, sample_dir, plan_of):
@@ -63,12 +66,14 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, plan_of, query
 @pytest.mark.parametrize("query", [movement.derived_speeds, movement.area_flows, movement.dwell_sessions])
 def test_no_window_spans_all_fixes_of_a_vehicle(spark, sample_dir, plan_of, query):
     windows = [line for line in plan_of(query(spark, sample_dir)).splitlines() if "- Window [" in line]
-    over_fixes = [line.rsplit("], [", 2)[1] for line in windows if "vehicle_timestamp" in line.rsplit("], [", 1)[1]]
+    specifications = [line.rsplit("], [", 2)[1:] for line in windows]
+    over_fixes = [partitioning for partitioning, order in specifications if "vehicle_timestamp" in order]
     assert over_fixes
     assert all("day#" in partitioning or "_block#" in partitioning for partitioning in over_fixes)
 
 
 def test_each_payload_is_parsed_once(spark, sample_dir, plan_of):
-    assert plan_of(feeds.flatten_vehicle_positions(spark, sample_dir)).count("from_json(StructField(_sealed") == 1
+    flattening = plan_of(feeds.flatten_vehicle_positions(spark, sample_dir))
+    assert flattening.count("from_json(StructField(_sealed") == 1
     assert plan_of(feeds.decode_feed_protobuf(spark, sample_dir)).count("ArrowEvalPython") == 1
     assert plan_of(grid_demand(spark, sample_dir)).count("parseJson") == 1

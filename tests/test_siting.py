@@ -21,11 +21,6 @@ from tests.builders import MONDAY, annotated, report
 from tests.compare import as_tuples, assert_same_rows
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def standing_points(data_dir):
     binned = ", ".join(f"round({c}::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE" for c in ("latitude", "longitude"))
     sql = f"SELECT {binned}, count(*) FROM history WHERE located AND speed_kmh = 0 GROUP BY ALL"
@@ -42,7 +37,8 @@ def ranking(data_dir):
 
 def shortest_paths(data_dir):
     areas = ", ".join(f"round({c}::DECIMAL(9, 3), 2)::DOUBLE" for c in ("cluster_lat", "cluster_lon"))
-    sites = select(f"SELECT {areas} FROM rank_charging_sites ORDER BY site_rank", data_dir, "rank_charging_sites")
+    sql = f"SELECT {areas} FROM rank_charging_sites ORDER BY site_rank"
+    sites = select(sql, data_dir, "rank_charging_sites")
     return brute_force.distances_to_sites(select("FROM area_flows", data_dir, "area_flows"), sites)
 
 
@@ -93,7 +89,8 @@ def test_centre_of_a_group_that_straddles_180_degrees(spark):
 
 def test_hubs_and_clusters_do_not_depend_on_the_tiling(spark, sample_dir):
     reports = report_history(spark, sample_dir)
-    assert_same_rows(hubs.merge_adjacent_hubs(reports, tile_side=2), brute_force.hubs(cell_counts(sample_dir)))
+    merged = hubs.merge_adjacent_hubs(reports, tile_side=2)
+    assert_same_rows(merged, brute_force.hubs(cell_counts(sample_dir)))
     clusters = hubs.cluster_standing_positions(reports, min_reports=5, tile_side=2)
     assert_same_rows(clusters, brute_force.dbscan(standing_points(sample_dir), 25, 5))
 

@@ -116,7 +116,7 @@ def test_versioned_table_replaces_days_once_per_load(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "day BIGINT, value INT", "day")
 
     def rows(days, value):
-        return spark.range(days.start, days.stop).select(F.col("id").alias("day"), F.lit(value).alias("value"))
+        return spark.range(days.start, days.stop).toDF("day").withColumn("value", F.lit(value))
 
     table.replace(rows(range(3), 1), Load("feed", 0), [0, 1, 2])
     before = table.read()

@@ -16,7 +16,7 @@ from fleetsite.plans.statements import statement
 from fleetsite.sinks.landing import LandingZone
 from fleetsite.sources.files import watch_files
 from fleetsite.sources.polls import check_grid_polls
-from fleetsite.sources.tables import SCHEMAS
+from fleetsite.sources.tables import SCHEMAS, read_table, replay_table
 from fleetsite.streaming import aggregates, control, histories, intake
 from fleetsite.streaming.control import await_all
 from tests import awkward
@@ -117,8 +117,9 @@ def test_timeline_takes_revisions_and_survives_bad_responses(spark, tmp_path, in
     assert timeline_after(inbox, [report(speed=0.0)]) == [(MONDAY, 1, 1, None)]
     first = [grid_poll(1, MONDAY + 60, grid_body((MONDAY, 10))), grid_poll(2, MONDAY, awkward.ERROR_PAGE)]
     assert timeline_after(grid, first) == [(MONDAY, 1, 1, 10.0)]
-    revised = [grid_poll(3, MONDAY + 120, grid_body((MONDAY, 11))), grid_poll(4, MONDAY, grid_body((MONDAY, 9)))]
-    assert timeline_after(grid, revised) == [(MONDAY, 1, 1, 11.0)]
+    newer = grid_poll(3, MONDAY + 120, grid_body((MONDAY, 11)))
+    older = grid_poll(4, MONDAY, grid_body((MONDAY, 9)))
+    assert timeline_after(grid, [newer, older]) == [(MONDAY, 1, 1, 11.0)]
 
 
 def test_a_running_file_stream_appends_new_files_and_lists_bad_ones(spark, tmp_path, folder):
@@ -129,7 +130,8 @@ def test_a_running_file_stream_appends_new_files_and_lists_bad_ones(spark, tmp_p
 
     (raw / "second.json").write_text(json.dumps(snapshot(report(), report())))
     (raw / "page.json").write_text(awkward.ERROR_PAGE)
-    query = intake.stream_vehicle_positions(watch_files(spark, str(raw), 1), folder, interval="100 milliseconds")
+    files = watch_files(spark, str(raw), files_per_batch=1)
+    query = intake.stream_vehicle_positions(files, folder, interval="100 milliseconds")
     try:
         query.processAllAvailable()
         assert query.isActive
@@ -155,3 +157,31 @@ def test_one_failing_feed_does_not_stop_the_other(spark, tmp_path, inbox):
     with pytest.raises(StreamingQueryException, match="on purpose"):
         await_all(failing, healthy)
     assert zone.origins(spark).count() == 1
+
+
+def test_loads_from_different_checkpoints_are_told_apart(inbox, tmp_path):
+    inbox.deliver([report()])
+    loads = []
+
+    def note(batch, load):
+        loads.append(load)
+
+    for name in ("one", "other"):
+        await_all(control.for_each_batch(inbox.stream, note, str(tmp_path / name), None))
+    assert [load.number for load in loads] == [0, 0]
+    assert loads[0].source != loads[1].source
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_stored_table_is_replayed_whole_in_several_batches(spark, sample_dir, tmp_path, folder, files):
+    table = read_table(spark, sample_dir, "grid_polls")
+    table.repartition(files).write.parquet(str(tmp_path / "grid_polls.parquet"))
+    batches = []
+
+    def note(batch, load):
+        batches.append(batch.select("poll_id").collect())
+
+    stream = replay_table(spark, str(tmp_path), "grid_polls", folder)
+    await_all(control.for_each_batch(stream, note, folder, None))
+    assert len(batches) == 3
+    assert_same_rows(sum(batches, []), table.select("poll_id"))
