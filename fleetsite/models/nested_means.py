@@ -34,9 +34,15 @@ class NestedMeans:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, target: Column, refinements: Sequence[Sequence[str]], strength: float
+        cls,
+        rows: DataFrame,
+        target: Column,
+        refinements: Sequence[Sequence[str]],
+        strength: float,
+        weight: str | None = None,
     ) -> NestedMeans:
-        """Learn ``target``. Each refinement names the columns that split the previous level."""
+        """Learn a non-null ``target``. Each refinement names the columns that split the level before."""
+        count = F.col(weight) if weight else F.lit(1)
         levels = [
             [name for added in refinements[: depth + 1] for name in added]
             for depth in range(len(refinements))
@@ -46,7 +52,7 @@ class NestedMeans:
         at_depth = [F.col("depth") == number for number in range(len(levels) + 1)]
         groups = stage(
             rows.groupBy(*keys)
-            .agg(F.sum(target).alias("total"), F.count(target).alias("seen"))
+            .agg(F.sum(target * count).alias("total"), F.sum(count).alias("seen"))
             .groupingSets([[], *levels], *keys)
             .agg(depth.alias("depth"), F.sum("total").alias("total"), F.sum("seen").alias("seen")),
             mean=F.max(F.when(at_depth[0], F.try_divide("total", "seen"))),

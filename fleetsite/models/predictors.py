@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetsite.functions.geo import AREA, CELL, geo_bin
 from fleetsite.functions.scores import STANDARD_WEIGHTS
-from fleetsite.functions.speed import has_plausible_speed, is_standing
+from fleetsite.functions.speed import has_plausible_speed, is_moving, is_standing, mean_speed, speed_totals
 from fleetsite.models.nested_means import NestedMeans
+from fleetsite.operators.reports import located_and_timed
 
 STOPPED_STATUS = "STOPPED_AT"
 
@@ -35,16 +36,27 @@ def predict_viability(reports: DataFrame, model: NestedMeans) -> DataFrame:
     return model.predict(reports, "predicted_viability").withColumn("predicted_viability", clipped)
 
 
-def fit_cell_speed(moving_reports: DataFrame) -> tuple[NestedMeans, NestedMeans]:
-    """Learn speed as the fleet's usual speed at an hour, times a factor for the place.
+def moving_speeds(reports: DataFrame, *by: Column | str) -> DataFrame:
+    """The mean moving ``speed_kmh`` per area, cell and hour of day, over ``copies`` reports."""
+    return (
+        located_and_timed(reports)
+        .where(is_moving())
+        .groupBy(*by, *AREA, *CELL, "hour_of_day")
+        .agg(*speed_totals())
+        .withColumns({"speed_kmh": mean_speed(), "copies": F.col("speed_count")})
+        .drop("speed_count", "speed_hundredths")
+    )
+
+
+def fit_cell_speed(speeds: DataFrame) -> tuple[NestedMeans, NestedMeans]:
+    """Learn ``moving_speeds`` as the fleet's usual speed at an hour, times a factor for the place.
 
     Rush hours slow the whole network, so even a cell seen only at noon gets a morning forecast.
     """
     speed = F.col("speed_kmh")
-    rhythm = NestedMeans.fit(moving_reports, speed, [["hour_of_day"]], strength=20)
-    relative = rhythm.predict(moving_reports, "usual_kmh")
-    place = NestedMeans.fit(relative, speed / F.col("usual_kmh"), [AREA, CELL], strength=10)
-    return rhythm, place
+    rhythm = NestedMeans.fit(speeds, speed, [["hour_of_day"]], strength=20, weight="copies")
+    compared, factor = rhythm.predict(speeds, "usual_kmh"), speed / F.col("usual_kmh")
+    return rhythm, NestedMeans.fit(compared, factor, [AREA, CELL], strength=10, weight="copies")
 
 
 def predict_cell_speed(places: DataFrame, model: tuple[NestedMeans, NestedMeans]) -> DataFrame:

@@ -106,7 +106,7 @@ def _with_slots(needs: DataFrame, setup: ChargingSetup) -> DataFrame:
     """Add the planning day's first slot, the parking's whole slots in it, and how many it needs."""
     first = F.ceil(F.col("parked_from") / QUARTER_HOUR_S)
     end = F.floor(F.col("parked_until") / QUARTER_HOUR_S)
-    # The day that holds the middle of the parking or, if that is later, its eighth hour.
+    # The day that holds the middle of the parking, or its eighth hour if that comes first.
     anchor = first + F.least(F.floor((end - first) / 2), F.lit(SLOTS_PER_DAY // 3))
     day_start = floor_to(anchor - SLOTS_PER_DAY // 2, SLOTS_PER_DAY) + SLOTS_PER_DAY // 2
     return needs.withColumn("day_start", day_start).withColumns(

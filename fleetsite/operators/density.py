@@ -21,7 +21,7 @@ from fleetsite.functions.scores import (
 from fleetsite.functions.speed import merged_speed_totals, rounded_mean_speed, speed_totals
 from fleetsite.operators.joins import join_lookup
 from fleetsite.operators.reports import annotate
-from fleetsite.workspace import Staged, stage
+from fleetsite.workspace import Staged, materialize, stage
 
 CELL_HOUR = (*CELL, "hour_of_day")
 SCORE_COLUMNS = (
@@ -121,30 +121,37 @@ def fleet_density_hourly(totals: DataFrame) -> DataFrame:
     return totals.groupBy("hour_of_day").agg(F.sum("density").alias("total_active_vehicles"))
 
 
-def source_contributions(reports: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
-    """Score several feeds together, and summarise each ``source`` in each cell.
+def score_alike(reports: DataFrame, *by: Column | str, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
+    """The scores of ``score_reports`` for summaries, from one pass and without joining any report.
 
-    Reports that share source, cell, hour and trust score alike, so each such group is scored once.
+    Reports that share cell, hour and trust score alike. Each such group, split further ``by`` any
+    columns, is one row with its number of ``copies``.
     """
-    alike = stage(
-        reports.groupBy("source", *CELL_HOUR, "trust_score").agg(
+    alike = materialize(
+        reports.groupBy(*by, *CELL_HOUR, "trust_score").agg(
             F.count("*").alias("copies"), F.count("vehicle_id").alias("identified")
         )
-    ).frame
+    )
     totals = alike.groupBy(*CELL_HOUR).agg(
         F.sum("copies").alias("report_count"), F.sum("identified").alias("density")
     )
+    return score_reports(alike.drop("identified"), scale_densities(totals), weights)
+
+
+def mean_over_copies(name: str) -> Column:
+    """The mean of a column in which each row stands for ``copies`` reports."""
+    return F.sum(F.col(name) * F.col("copies")) / F.sum("copies")
 
-    def mean(name: str) -> Column:
-        return F.sum(F.col(name) * F.col("copies")) / F.sum("copies")
 
+def source_contributions(reports: DataFrame) -> DataFrame:
+    """Score several feeds together, and summarise each ``source`` in each cell."""
     return (
-        score_reports(alike, scale_densities(totals), weights)
+        score_alike(reports, "source")
         .groupBy("source", *CELL)
         .agg(
             F.sum("copies").alias("report_count"),
             F.max("density").alias("peak_density"),
-            mean("trust_score").alias("mean_trust"),
-            mean("ev_viability_prob").alias("mean_viability"),
+            mean_over_copies("trust_score").alias("mean_trust"),
+            mean_over_copies("ev_viability_prob").alias("mean_viability"),
         )
     )

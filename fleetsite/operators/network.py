@@ -19,9 +19,9 @@ from fleetsite.functions.geo import (
     named_position,
 )
 from fleetsite.operators.spatial import Place, place_at
-from fleetsite.workspace import materialize, stage
+from fleetsite.workspace import materialize, spool, stage
 
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 7
 _UNREACHED = 2**62
 
 
@@ -68,7 +68,7 @@ def area_flow_rank(
     dead_ends = areas.frame.where("legs_out = 0").select(F.col("node").alias("target"))
     every_pool = F.explode(F.sequence(F.lit(-pool_count), F.lit(-1)))
     own_pool = -1 - F.pmod(F.xxhash64("node"), F.lit(pool_count))
-    transitions = materialize(
+    transitions = spool(
         driven.union(driven.join(dead_ends, "target").select("source", every_pool, "share"))
         .union(areas.frame.select(own_pool, "node", F.lit(even_share)))
         .union(pools.select("node", "node", F.lit(dead_end_share)))

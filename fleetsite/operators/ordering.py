@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsite.workspace import spool
+from fleetsite.workspace import materialize
 
 
 def first_ranked(
@@ -62,7 +62,7 @@ def with_adjacent(
 
 def value_counts(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """The stored ``count`` of each combination of values, for ``exact_percentiles`` and other sums."""
-    return spool(rows.groupBy(*columns).count())
+    return materialize(rows.groupBy(*columns).count())
 
 
 def exact_percentiles(

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsite.functions.speed import is_moving
 from fleetsite.models import forecasts, predictors, profiles, trackers
 from fleetsite.models.nested_means import NestedMeans
-from fleetsite.operators.density import CELL_HOUR, score_reports
+from fleetsite.operators.density import CELL_HOUR, mean_over_copies, score_alike
 from fleetsite.operators.reports import located_and_timed
 from fleetsite.plans.inputs import CUTOFF, FLEET_ZONE, grid_demand, report_history
-from fleetsite.workspace import new_folder
+from fleetsite.workspace import materialize, new_folder
 
 
 def learn_viability(
@@ -19,34 +18,28 @@ def learn_viability(
 ) -> DataFrame:
     """Train and save a viability model, and compare it with the true scores by cell and hour."""
     path = output or new_folder(spark, "model")
-    scored = located_and_timed(score_reports(report_history(spark, data_dir)))
-    is_past = F.col("vehicle_timestamp") < cutoff
-    predictors.fit_viability(scored.where(is_past)).save(path)
-    return (
-        predictors.predict_viability(scored.where(~is_past), NestedMeans.load(spark, path))
-        .groupBy(*CELL_HOUR)
-        .agg(
-            F.count("*").alias("report_count"),
-            F.avg("ev_viability_prob").alias("actual_viability"),
-            F.avg("predicted_viability").alias("predicted_viability"),
-        )
+    # Null for reports that count towards density but are neither trained nor tried on.
+    is_past = F.when(F.col("is_located") & F.col("is_timed"), F.col("vehicle_timestamp") < cutoff)
+    scored = score_alike(report_history(spark, data_dir), is_past.alias("is_past"))
+    predictors.fit_viability(scored.where("is_past")).save(path)
+    tried = predictors.predict_viability(scored.where("NOT is_past"), NestedMeans.load(spark, path))
+    return _by_cell_hour(
+        tried, actual_viability="ev_viability_prob", predicted_viability="predicted_viability"
     )
 
 
 def learn_cell_speed(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """Predicted beside actual moving speed per cell and hour, to foresee next week's bottlenecks."""
-    moving = located_and_timed(report_history(spark, data_dir)).where(is_moving())
     is_past = F.col("vehicle_timestamp") < cutoff
-    model = predictors.fit_cell_speed(moving.where(is_past))
-    return (
-        predictors.predict_cell_speed(moving.where(~is_past), model)
-        .groupBy(*CELL_HOUR)
-        .agg(
-            F.count("*").alias("report_count"),
-            F.avg("speed_kmh").alias("actual_kmh"),
-            F.avg("predicted_kmh").alias("predicted_kmh"),
-        )
-    )
+    speeds = materialize(predictors.moving_speeds(report_history(spark, data_dir), is_past.alias("is_past")))
+    model = predictors.fit_cell_speed(speeds.where("is_past"))
+    tried = predictors.predict_cell_speed(speeds.where("NOT is_past"), model)
+    return _by_cell_hour(tried, actual_kmh="speed_kmh", predicted_kmh="predicted_kmh")
+
+
+def _by_cell_hour(groups: DataFrame, **means: str) -> DataFrame:
+    columns = [mean_over_copies(source).alias(name) for name, source in means.items()]
+    return groups.groupBy(*CELL_HOUR).agg(F.sum("copies").alias("report_count"), *columns)
 
 
 def learn_stop_status(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsite.sinks.files import write_raw_snapshots
 from fleetsite.sinks.parquet import read_or_empty
 from fleetsite.sources.polls import ACCEPTED, is_accepted
-from fleetsite.workspace import spool, stage
+from fleetsite.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,6 @@ class LandingZone:
             checked_polls.withColumn("entity_count", F.array_size(entities).cast("long")).select(
                 *earlier.columns, "document"
             ),
-            spool,
             skipped=F.count_if(~is_accepted()),
             first_name=F.min("file_name"),
             last_name=F.max("file_name"),
@@ -63,7 +62,7 @@ class LandingZone:
         )
         stored = write_raw_snapshots(winners.where(F.isnotnull("body")), self.folder)
         unlogged = polls.frame.drop("document").join(earlier, ["poll_id", "file_name"], "left_anti")
-        unlogged.write.mode("append").parquet(self.poll_log)
+        unlogged.hint("rebalance").write.mode("append").parquet(self.poll_log)
 
         counts = {"polls": polls.rows, "skipped": polls.metrics["skipped"], "stored": stored}
         log.log(logging.WARNING if counts["skipped"] else logging.INFO, "%s: %s", self.folder, counts)
@@ -90,7 +89,7 @@ def cycle_outcomes(vehicle_polls: DataFrame, grid_polls: DataFrame) -> DataFrame
         grid_polls.withColumns({"feed": F.lit("grid"), "entity_count": F.lit(0)})
     )
 
-    def outcome(feed: str):
+    def outcome(feed: str) -> Column:
         own = F.col("feed") == feed
         last_attempt = F.max_by("outcome", F.when(own, F.col("poll_id")))
         any_accepted = F.when(F.bool_or(own & is_accepted()), ACCEPTED)

@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Not UTC, so that any result which leans on the session's zone fails its test.
         "spark.sql.session.timeZone": "America/New_York",
