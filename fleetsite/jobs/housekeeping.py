@@ -55,17 +55,17 @@ def quarantine_snapshots(
         )
         for source, checked, item, content in sources
     ]
-    reduce(DataFrame.union, inputs).write.mode(mode).partitionBy("status").parquet(folder)
+    reduce(DataFrame.union, inputs).write.mode(mode).partitionBy("status").parquet(f"{folder}/inputs")
 
 
 def accepted_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """The inputs that passed ``quarantine_snapshots``."""
-    return read_or_empty(spark, f"{folder}/status=accepted", _INPUTS_SCHEMA).drop("outcome")
+    return read_or_empty(spark, f"{folder}/inputs/status=accepted", _INPUTS_SCHEMA).drop("outcome")
 
 
 def rejected_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """The inputs that ``quarantine_snapshots`` set aside, each with its ``reason``."""
-    rejected = read_or_empty(spark, f"{folder}/status=rejected", _INPUTS_SCHEMA)
+    rejected = read_or_empty(spark, f"{folder}/inputs/status=rejected", _INPUTS_SCHEMA)
     return rejected.withColumnRenamed("outcome", "reason")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,13 +99,13 @@ def _best_start(points: np.ndarray, weights: np.ndarray, count: int, seed: int)
         drawn = random.choice(len(points), size=4, p=weights * gaps / (weights @ gaps))
         return drawn[np.argmin(weights @ np.minimum(squared_distances(points[drawn]), gaps[:, None]))]
 
-    def solve(choose) -> np.ndarray:
+    def solve(choose: Callable[[np.ndarray], int]) -> np.ndarray:
         chosen = [np.argmax(weights)]
         gaps = squared_distances(points[chosen])[:, 0]
         while len(chosen) < count and gaps.any():
             chosen.append(choose(gaps))
             gaps = np.minimum(gaps, squared_distances(points[chosen[-1:]])[:, 0])
-        centres, previous = points[chosen], None
+        centres = points[chosen]
         for _ in range(50):
             members = np.eye(len(centres))[squared_distances(centres).argmin(axis=1)].T * weights
             members = members[members.any(axis=1)]

@@ -7,6 +7,7 @@ shuffle however busy a depot is, and the same totals serve batch, incremental an
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,14 +49,18 @@ def cell_hour_totals(reports: DataFrame, *extra: Column, by: Sequence[str] = ())
     ``density`` counts reports that name a vehicle, so a bus seen in eleven polls counts eleven
     times. ``located_count`` and ``located_trust`` cover the reports with a usable position.
     """
+    return reports.groupBy(*by, *CELL_HOUR).agg(*_totals(), *extra)
+
+
+@cache
+def _totals() -> tuple[Column, ...]:
     located_trust = F.when(F.col("is_located"), F.rint(F.col("trust_score") * TRUST_SCALE))
-    return reports.groupBy(*by, *CELL_HOUR).agg(
+    return (
         F.count("*").alias("report_count"),
         F.count("vehicle_id").alias("density"),
         *speed_totals(),
         F.count_if("is_located").alias("located_count"),
         F.sum(located_trust).alias("located_trust"),
-        *extra,
     )
 
 

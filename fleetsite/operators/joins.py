@@ -30,24 +30,23 @@ def join_lookup(rows: DataFrame, lookup: Staged, keys: Sequence[str], weight: st
     limit = broadcast_limit(lookup)
     values = [name for name in lookup.frame.columns if name not in keys]
 
-    def prefixed(table: DataFrame, prefix: str) -> DataFrame:
-        return table.toDF(*[f"{prefix}{name}" for name in table.columns])
+    def prefixed(table: DataFrame, prefix: str, names: Sequence[str]) -> DataFrame:
+        return table.withColumnsRenamed({name: f"{prefix}{name}" for name in names})
 
-    def matches(prefix: str) -> list[Column]:
-        return [F.equal_null(key, f"{prefix}{key}") for key in keys]
+    def matches(prefix: str) -> Column:
+        return F.expr(" AND ".join(f"`{key}` <=> `{prefix}{key}`" for key in keys))
 
-    table = prefixed(lookup.frame, "_any_")
+    table = prefixed(lookup.frame, "_any_", keys)
     if lookup.rows <= limit:
-        joined = rows.join(F.broadcast(table), matches("_any_"), "left")
-        return joined.select(*rows.columns, *[F.col(f"_any_{name}").alias(name) for name in values])
+        return rows.join(F.broadcast(table), matches("_any_"), "left").drop(*[f"_any_{key}" for key in keys])
 
     heaviest = lookup.frame.orderBy(F.desc(weight), *keys).limit(min(limit, MOST_HOT_KEYS))
     salt = F.when(F.isnull(f"_hot_{weight}"), 0).otherwise(F.spark_partition_id() + 1)
     # The lookup's salt is 0. As a constant it would be folded into a filter and leave the join key.
     unsalted = table.withColumn("_any_salt", F.explode(F.array(F.lit(0))))
     return (
-        rows.join(F.broadcast(prefixed(heaviest, "_hot_")), matches("_hot_"), "left")
+        rows.join(F.broadcast(prefixed(heaviest, "_hot_", heaviest.columns)), matches("_hot_"), "left")
         .withColumn("_salt", salt)
-        .join(unsalted, [*matches("_any_"), F.col("_salt") == F.col("_any_salt")], "left")
-        .select(*rows.columns, *[F.coalesce(f"_hot_{name}", f"_any_{name}").alias(name) for name in values])
+        .join(unsalted, matches("_any_") & (F.col("_salt") == F.col("_any_salt")), "left")
+        .select(*rows.columns, *[F.coalesce(f"_hot_{name}", name).alias(name) for name in values])
     )

@@ -52,7 +52,7 @@ def optional_field(schema: StructType, path: str, sql_type: str) -> Column:
     """The scalar at ``path`` as ``sql_type``; null if the schema lacks it or it cannot convert."""
     found = type_at(schema, path)
     usable = found is not None and not isinstance(found, (StructType, ArrayType, MapType))
-    return F.col(path).try_cast(sql_type) if usable else F.lit(None).cast(sql_type)
+    return _converted(path if usable else None, sql_type)
 
 
 def explode_entities(snapshots: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -134,6 +134,11 @@ def tracked(reports: DataFrame) -> DataFrame:
 
 
 # Building a column costs a call into the JVM for each operator, so the shared ones are kept.
+@cache
+def _converted(path: str | None, sql_type: str) -> Column:
+    return (F.col(path) if path else F.lit(None)).try_cast(sql_type)
+
+
 @cache
 def _speed_column() -> Column:
     return speed_kmh("speed_mps")

@@ -143,8 +143,9 @@ def backfill_late_reports(
 
 def compact_raw_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pack the raw vehicle files into a daily archive, and take stock of each day."""
-    archive = output or new_folder(spark, "snapshots")
-    housekeeping.compact_raw_snapshots(read_table(spark, data_dir, "feed_files"), archive)
+    archive = f"{output or new_folder(spark, 'archive')}/snapshots"
+    files = read_table(spark, data_dir, "feed_files")
+    housekeeping.compact_raw_snapshots(files, archive, mode="errorifexists")
     return (
         housekeeping.archived_snapshots(spark, archive)
         # Digests tell bodies apart without sorting or shuffling them.

@@ -140,7 +140,7 @@ def quarantine_snapshots(spark: SparkSession, data_dir: str, output: str | None
     """Set the unusable files and polls of both feeds aside, and list them with their reasons."""
     folder = output or new_folder(spark, "quarantine")
     inputs = [payload_table(spark, data_dir, name) for name in ("feed_files", "feed_polls", "grid_polls")]
-    housekeeping.quarantine_snapshots(*inputs, vehicle_feed_layout(), folder)
+    housekeeping.quarantine_snapshots(*inputs, vehicle_feed_layout(), folder, mode="errorifexists")
     return housekeeping.rejected_inputs(spark, folder).select(
         "source", "item", "reason", F.octet_length("content").cast("long").alias("size_bytes")
     )

@@ -48,7 +48,8 @@ def validate_reports(spark: SparkSession, data_dir: str, output: str | None = No
     """Split the history into a clean table and a quarantine, and count both by day and verdict."""
     root = output or new_folder(spark, "validated")
     clean, quarantine = f"{root}/clean", f"{root}/quarantine"
-    housekeeping.validate_reports(read_table(spark, data_dir, "vehicle_reports"), clean, quarantine)
+    reports = read_table(spark, data_dir, "vehicle_reports")
+    housekeeping.validate_reports(reports, clean, quarantine, mode="errorifexists")
     return (
         read_or_empty(spark, clean, "feed_timestamp BIGINT")
         .withColumn("verdict", F.lit(quality.VALID))

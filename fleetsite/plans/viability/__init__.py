@@ -44,7 +44,7 @@ def fleet_density_hourly(spark: SparkSession, data_dir: str, output: str | None
 
 def _stored(rows: DataFrame, table: str, output: str | None) -> DataFrame:
     path = f"{output or new_folder(rows.sparkSession, 'results')}/{table}"
-    rows.write.parquet(path, "overwrite")
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -79,10 +79,12 @@ def _figures(name: str, table: DataFrame, vehicles: Column | str, measure: Colum
     )
 
 
-def run_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, mode: str = "append"
+) -> DataFrame:
     """Rebuild the three result tables as Parquet, and report the rows counted while writing."""
     store = ParquetStore(output or new_folder(spark, "results"))
-    run = results.transform_and_load(spark, raw_vehicle_folder(spark, data_dir), store, "overwrite")
+    run = results.transform_and_load(spark, raw_vehicle_folder(spark, data_dir), store, mode)
     names, counts = zip(*run.row_counts.items())
     return spark.createDataFrame(pa.table({"table_name": names, "row_count": counts}))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,7 +42,7 @@ def replace_partitions(rows: DataFrame, path: str, by: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def _balanced_writer(rows: DataFrame, by: str):
+def _balanced_writer(rows: DataFrame, by: str) -> DataFrameWriter:
     # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
     return rows.hint("rebalance", by).write.partitionBy(by)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,7 @@ SNAPSHOT_SCHEMA = """
 """
 
 
-def parse_snapshots(
-    rows: DataFrame, text: str = "body", schema: str = SNAPSHOT_SCHEMA
-) -> DataFrame:
+def parse_snapshots(rows: DataFrame, text: str = "body", schema: str = SNAPSHOT_SCHEMA) -> DataFrame:
     """Add ``well_formed`` and the members of ``schema``, read from the JSON in column ``text``.
 
     Well formed means exactly one JSON object; for any other text the members are null. Spark's
@@ -35,6 +35,14 @@ def parse_snapshots(
     A document that fits the schema is parsed once. One that does not, say with a number among its
     entities, is parsed again as a variant, which nulls the misfit and keeps everything around it.
     """
+    parsed, verdict = _parsing_columns(text, schema)
+    judged = rows.withColumn("_parsed", parsed).withColumns(verdict)
+    return judged.select(*rows.columns, "well_formed", "_document.*")
+
+
+@cache
+def _parsing_columns(text: str, schema: str) -> tuple[Column, dict[str, Column]]:
+    """The column ``_parsed``, and the columns ``well_formed`` and ``_document`` that follow from it."""
     envelope = f"_sealed ARRAY<STRUCT<{schema}, _seal BIGINT>>, _misfit STRING"
     parsed = F.from_json(
         F.concat(F.lit('{"_sealed":'), sealed(text), F.lit("}")),
@@ -48,14 +56,8 @@ def parse_snapshots(
         F.try_variant_get(F.try_parse_json(text), "$", f"STRUCT<{schema}>"),
         F.from_json(text, schema),
     )
-    document = F.when(fits, first.dropFields("_seal"))
-    return (
-        rows.withColumn("_parsed", parsed)
-        .withColumns(
-            {"well_formed": fits | is_object, "_document": document.when(is_object, salvaged)}
-        )
-        .select(*rows.columns, "well_formed", "_document.*")
-    )
+    document = F.when(fits, first.dropFields("_seal")).when(is_object, salvaged)
+    return parsed, {"well_formed": fits | is_object, "_document": document}
 
 
 def read_feed_json(spark: SparkSession, folder: str, schema: str = SNAPSHOT_SCHEMA) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,11 +69,21 @@ def replay_table(
     path = _path(data_dir, name)
     table = read_table(spark, data_dir, name)
     if len(table.inputFiles()) < max(batches, 2):
-        path, copy = f"{folder}/replay/{name}", arrange(table)
-        if not Folder.at(spark, path).exists("_SUCCESS"):
-            # A quarter of slack keeps tasks of slightly uneven size from writing tiny last files.
-            rows_per_file = 1.25 * table.count() / batches / max(1, copy.rdd.getNumPartitions())
-            copy.write.option("maxRecordsPerFile", math.ceil(rows_per_file)).parquet(path, "overwrite")
-        table = spark.read.schema(copy.schema).parquet(path)
+        table = arrange(table)
+        path = _copy_for_replay(table, f"{folder}/replay/{name}", batches)
+        table = spark.read.schema(table.schema).parquet(path)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _copy_for_replay(table: DataFrame, parent: str, batches: int) -> str:
+    """The path of a complete copy under ``parent``, with about one file per task and batch."""
+    copies = Folder.at(table.sparkSession, parent)
+    for earlier in copies.entries():
+        if copies.exists(f"{earlier}/_SUCCESS"):
+            return f"{parent}/{earlier}"
+    path = f"{parent}/{uuid.uuid4().hex}"
+    # A quarter of slack keeps tasks of slightly uneven size from writing tiny last files.
+    rows_per_file = 1.25 * table.count() / batches / max(1, table.rdd.getNumPartitions())
+    table.write.option("maxRecordsPerFile", math.ceil(rows_per_file)).parquet(path)
+    return path

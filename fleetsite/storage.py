@@ -6,7 +6,6 @@ they go through Arrow's file systems, which work the same in the application and
 
 from __future__ import annotations
 
-import os
 import posixpath
 import re
 import shutil
@@ -36,21 +35,16 @@ class Folder:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Folder:
         """Resolve ``path`` as Spark would: without a scheme it is on the default file system."""
-        if uri := _URI.fullmatch(path):
-            scheme, rest = uri.groups()
-        else:
-            default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
-            scheme, authority = _URI.fullmatch(default).groups()
-            rest = os.path.abspath(path) if scheme == "file" else authority.rstrip("/") + path
+        if not _URI.fullmatch(path):
+            hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+            default = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+            path = default.makeQualified(hadoop_path).toString()
+        scheme, rest = _URI.fullmatch(path).groups()
         if scheme == "file":
             return cls(fs.LocalFileSystem(), posixpath.normpath("/" + rest.lstrip("/")))
         filesystem, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
         return cls(filesystem, root.rstrip("/"))
 
-    def holds(self, other: Folder) -> bool:
-        """Whether ``other`` lies inside this folder."""
-        return other.root.startswith(f"{self.root}/")
-
     def exists(self, name: str | None = None) -> bool:
         """Whether the folder, or the given entry in it, exists."""
         path = self.root if name is None else self._path(name)

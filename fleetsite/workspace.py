@@ -7,12 +7,14 @@ computed once and survives the loss of any executor.
 from __future__ import annotations
 
 import json
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
     if configured:
         # Spark applies the setting when it starts, but not if it is set afterwards.
-        if not in_use or not Folder.at(spark, configured).holds(Folder.at(spark, in_use)):
+        if not in_use or not posixpath.dirname(in_use).endswith(urlsplit(configured).path.strip("/")):
             context.setCheckpointDir(configured)
     elif not in_use:
         if not context.master.startswith("local"):

@@ -30,7 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Not UTC, so that any result which leans on the session's zone fails its test.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # Every task gets a second attempt, as on a cluster.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     yield session
     session.stop()
 

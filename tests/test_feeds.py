@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import struct
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from google.protobuf import descriptor_pb2, json_format, message
+from pyspark.sql import functions as F
 
 from fleetsite.jobs import housekeeping
 from fleetsite.operators.reports import decode_feed_protobuf, flatten_vehicle_positions
@@ -19,8 +21,8 @@ from fleetsite.sinks.files import write_raw_snapshots
 from fleetsite.sinks.landing import LandingZone
 from fleetsite.sources.files import read_files
 from fleetsite.sources.polls import check_grid_polls, check_vehicle_polls
-from fleetsite.sources.protobuf import MessageLayout, vehicle_feed_layout
-from fleetsite.sources.snapshots import parse_snapshots, read_grid_demand
+from fleetsite.sources.protobuf import MessageLayout, message_to_json, vehicle_feed_layout
+from fleetsite.sources.snapshots import catalogue, parse_snapshots, read_grid_demand
 from tests.brute_force import select
 from tests.builders import (
     MONDAY,
@@ -107,6 +109,16 @@ def test_the_caller_can_supply_another_layout(spark):
     assert decode_feed_protobuf(polls, LAYOUT).isEmpty()
 
 
+def test_any_message_type_decodes_to_its_standard_json(spark):
+    # Protobuf's own descriptors use kinds of field that a vehicle feed lacks.
+    described = descriptor_pb2.FileDescriptorSet()
+    descriptor_pb2.DESCRIPTOR.CopyToProto(described.file.add())
+    payload = described.SerializeToString()
+    layout = MessageLayout(payload, "google.protobuf.FileDescriptorSet")
+    (text,) = spark.range(1).select(message_to_json(F.lit(payload), layout)).first()
+    assert json.loads(text) == json_format.MessageToDict(described)
+
+
 def test_binary_and_json_forms_give_the_same_reports(spark, data_dir, tmp_path):
     files = [stored_file(f"{poll['poll_id']}.json", poll["document"]) for poll in decoded_polls(data_dir)]
     from_json = run_sql(statement("flatten_vehicle_positions"), write_tables(tmp_path, feed_files=files))
@@ -217,6 +229,24 @@ def test_files_that_spark_hides_are_read(spark, tmp_path):
     assert_same_rows(read_files(spark, str(tmp_path), "*").drop("modified_at"), list(bodies.items()))
 
 
+def test_damaged_snapshots_are_judged_as_a_strict_parser_would(spark):
+    chance = random.Random(8)
+    intact = json.dumps(snapshot(report(vehicle_label='a"\\'), report(route_id="R")))
+    files, expected = [], []
+    # Made-up damage: a few characters, or a long stretch, replaced by a piece of JSON syntax.
+    for number in range(3000):
+        start = chance.randrange(len(intact) + 1)
+        piece = chance.choice([*'{}[]",:\\ 0x\n', "", "null", "],[", "}]}", '"":'])
+        body = intact[:start] + piece + intact[start + chance.choice([0, 1, 2, 40, 999]) :]
+        files.append(stored_file(str(number), body))
+        try:
+            expected.append((str(number), True, len(json.loads(body).get("entity", []))))
+        except (ValueError, AttributeError):
+            expected.append((str(number), False, None))
+    judged = catalogue(parse_snapshots(frame(spark, "feed_files", files)))
+    assert_same_rows(judged.select("file_name", "well_formed", "entity_count"), expected)
+
+
 def test_a_repeated_member_does_not_spoil_a_snapshot(spark):
     files = [stored_file("a.json", '{"entity": [{"id": "old", "id": "new"}]}')]
     reports = flatten_vehicle_positions(parse_snapshots(frame(spark, "feed_files", files)))

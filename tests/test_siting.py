@@ -127,6 +127,11 @@ def test_components_of_long_chains_across_many_tiles(spark, shuffled):
     assert_same_rows(connected_components(edges, F.floor(F.col("point") / 3)), expected)
 
 
+def test_coverage_does_not_depend_on_the_number_of_leaders(spark, awkward_dir):
+    picks = siting.select_sites_max_coverage(report_history(spark, awkward_dir), leaders=2)
+    assert_same_rows(picks, brute_force.max_coverage(cell_counts(awkward_dir)))
+
+
 def test_coverage_stops_when_everything_is_covered(spark):
     rows = [report(at=(53.35 + step * 0.004, -6.26)) for step in range(3)]
     assert_same_rows(siting.select_sites_max_coverage(annotated(spark, rows)), [(1, 53.354, -6.26, 3, 1.0)])

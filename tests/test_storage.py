@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetsite.plans import datasets
-from fleetsite.sinks.files import publish_dataset
+from fleetsite.sinks.files import publish_dataset, write_raw_snapshots
 from fleetsite.sinks.jdbc import SETTINGS_PREFIX, Database, configured_database, embedded_database
 from fleetsite.sinks.parquet import read_or_empty, write_partitioned_parquet
 from fleetsite.sinks.versioned import Load, VersionedTable
 from fleetsite.storage import Folder
-from fleetsite.workspace import SHARED_FOLDER_SETTING, new_folder, scratch_scope, shared_folder, spool
+from fleetsite.workspace import SHARED_FOLDER_SETTING, new_folder, scratch_scope, shared_folder, spool, stage
 from tests.brute_force import select
 from tests.builders import frame, report
 from tests.compare import as_tuples, assert_same_rows
@@ -72,6 +74,19 @@ def test_database_keeps_text_and_stores_non_finite_numbers_as_null(spark):
     assert_same_rows(database.read(spark, "reports", split_by="vehicle_timestamp"), expected)
 
 
+def test_tasks_that_die_midway_and_are_retried_repeat_nothing(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost on purpose")
+
+    files = spark.range(60, numPartitions=3).selectExpr("STRING(id) AS file_name", "'text' AS body")
+    flaky = files.mapInArrow(die_once, files.schema)
+    assert stage(flaky).rows == 60
+    assert write_raw_snapshots(flaky, str(tmp_path)) == len(list(tmp_path.glob("[0-9]*"))) == 60
+    assert replace(embedded_database(spark), batch_size=7).write(flaky, "files") == 60
+
+
 def test_a_failed_database_write_is_raised(spark, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError)):
         Database(f"jdbc:derby:{tmp_path}/absent").write(spark.range(1), "numbers")
@@ -101,7 +116,7 @@ def test_scratch_scope_removes_only_its_own_folder(spark):
     with scratch_scope(spark):
         inside = Folder.at(spark, new_folder(spark, "inside"))
         inside.write("file", b"content")
-        assert Folder.at(spark, spark.conf.get(SHARED_FOLDER_SETTING)).holds(inside)
+        assert inside.root.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
     assert not inside.exists()
     assert earlier.count() == 3
 
