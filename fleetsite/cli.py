@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or rebuild the result tables from a raw folder."""
+"""The command line: land the feeds, rebuild the result tables, and list or run queries."""
 
 from __future__ import annotations
 
@@ -15,6 +15,10 @@ from fleetsite.plans.catalogue import all_queries
 from fleetsite.session import start_session
 from fleetsite.sinks.jdbc import SETTINGS_PREFIX, configured_database
 from fleetsite.sinks.parquet import ParquetStore
+from fleetsite.sources.protobuf import vehicle_feed_layout
+from fleetsite.sources.tables import watch_table
+from fleetsite.streaming.control import await_all
+from fleetsite.streaming.intake import stream_both_feeds
 from fleetsite.workspace import scratch_scope
 
 
@@ -43,6 +47,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="folder in which to keep the tables that the query stores")
     query.set_defaults(run=_run_query)
 
+    land = commands.add_parser("ingest", help="land the polls of both feeds that are new since last time")
+    land.add_argument("--data", required=True, help="folder with feed_polls.parquet/ and grid_polls.parquet/")
+    land.add_argument("--lake", required=True, help="folder for raw/vehicles, raw/grid and the poll logs")
+    land.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '65 seconds'")
+    land.set_defaults(run=_ingest)
+
     load = commands.add_parser("transform", help="rebuild the three result tables from raw snapshots")
     load.add_argument("--raw", required=True, help="folder of vehicle snapshots, *.json")
     load.add_argument("--mode", required=True, choices=WRITE_MODES)
@@ -70,6 +80,11 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    polls = [watch_table(spark, arguments.data, name) for name in ("feed_polls", "grid_polls")]
+    await_all(*stream_both_feeds(*polls, vehicle_feed_layout(), arguments.lake, arguments.every))
+
+
 def _transform(spark: SparkSession, arguments: argparse.Namespace) -> None:
     store = ParquetStore(arguments.parquet) if arguments.parquet else configured_database(spark)
     for table, rows in transform_and_load(spark, arguments.raw, store, arguments.mode).row_counts.items():

@@ -11,7 +11,7 @@ from fleetsite.jobs import housekeeping
 from fleetsite.jobs.results import read_reports
 from fleetsite.operators import reports
 from fleetsite.plans.inputs import payload_table, raw_vehicle_folder
-from fleetsite.sinks.landing import LandingZone
+from fleetsite.sinks.landing import GRID, VEHICLES, LandingZone
 from fleetsite.sources import snapshots
 from fleetsite.sources.files import read_files
 from fleetsite.sources.polls import check_grid_polls, check_vehicle_polls
@@ -22,7 +22,7 @@ from fleetsite.workspace import new_folder
 
 def ingest_vehicle_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the vehicle polls as JSON snapshots, and describe each stored file as read back."""
-    zone = LandingZone.under(output or new_folder(spark, "landing"), "vehicles")
+    zone = LandingZone.under(output or new_folder(spark, "landing"), VEHICLES)
     zone.land(check_vehicle_polls(payload_table(spark, data_dir, "feed_polls"), vehicle_feed_layout()))
     return (
         snapshots.catalogue(snapshots.read_feed_json(spark, zone.folder))
@@ -61,7 +61,7 @@ def read_grid_demand(
 
 
 def _landed_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> LandingZone:
-    zone = LandingZone.under(output or new_folder(spark, "landing"), "grid")
+    zone = LandingZone.under(output or new_folder(spark, "landing"), GRID)
     zone.land(check_grid_polls(payload_table(spark, data_dir, "grid_polls")))
     return zone
 

@@ -15,9 +15,8 @@ from fleetsite.operators.reports import ANNOTATION_INPUTS, annotate
 from fleetsite.plans.inputs import payload_table, report_history
 from fleetsite.session import tuned_for_small_files
 from fleetsite.sinks.files import write_raw_snapshots
-from fleetsite.sinks.landing import LandingZone, cycle_outcomes
+from fleetsite.sinks.landing import GRID, VEHICLES, LandingZone, cycle_outcomes
 from fleetsite.sources.files import watch_files
-from fleetsite.sources.polls import check_grid_polls, check_vehicle_polls
 from fleetsite.sources.protobuf import vehicle_feed_layout
 from fleetsite.sources.tables import REPLAY_BATCHES, replay_table
 from fleetsite.streaming import aggregates, histories, intake
@@ -34,16 +33,10 @@ def _report_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame
 
 def ingest_both_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land both feeds side by side as their polls arrive, and report how each cycle went."""
-    root = output or new_folder(spark, "stream")
-    vehicles, grid = LandingZone.under(root, "vehicles"), LandingZone.under(root, "grid")
-    vehicle_polls = replay_table(spark, data_dir, "feed_polls", root)
-    vehicle_polls = check_vehicle_polls(vehicle_polls, vehicle_feed_layout())
-    grid_polls = check_grid_polls(replay_table(spark, data_dir, "grid_polls", root))
-    await_all(
-        intake.stream_landing(vehicle_polls, vehicles, f"{root}/streams/vehicles"),
-        intake.stream_landing(grid_polls, grid, f"{root}/streams/grid"),
-    )
-    return cycle_outcomes(vehicles.polls(spark), grid.polls(spark))
+    lake = output or new_folder(spark, "stream")
+    polls = [replay_table(spark, data_dir, name, lake) for name in ("feed_polls", "grid_polls")]
+    await_all(*intake.stream_both_feeds(*polls, vehicle_feed_layout(), lake))
+    return cycle_outcomes(*(LandingZone.under(lake, feed).polls(spark) for feed in (VEHICLES, GRID)))
 
 
 def stream_vehicle_positions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from fleetsite.operators.reports import annotate
 from fleetsite.plans.feeds import flatten_feed_variant, flatten_vehicle_positions
 from fleetsite.plans.inputs import payload_table, raw_vehicle_folder, report_history
 from fleetsite.sinks.jdbc import Database, configured_database, embedded_database
-from fleetsite.sinks.landing import LandingZone
+from fleetsite.sinks.landing import GRID, VEHICLES, LandingZone
 from fleetsite.sinks.parquet import ParquetStore
 from fleetsite.sources.protobuf import vehicle_feed_layout
 from fleetsite.workspace import new_folder, spool
@@ -97,7 +97,7 @@ def ingest_then_transform(
     The result has one row per cell and hour, with figures from each of the three stored tables.
     """
     root = output or new_folder(spark, "lake")
-    vehicles, grid = LandingZone.under(root, "vehicles"), LandingZone.under(root, "grid")
+    vehicles, grid = LandingZone.under(root, VEHICLES), LandingZone.under(root, GRID)
     store = ParquetStore(f"{root}/results")
     raw_vehicle_folder(spark, data_dir, vehicles.folder)
     polls = [payload_table(spark, data_dir, name) for name in ("feed_polls", "grid_polls")]

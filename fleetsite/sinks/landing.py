@@ -15,6 +15,7 @@ from fleetsite.workspace import stage
 
 log = logging.getLogger(__name__)
 
+VEHICLES, GRID = "vehicles", "grid"
 POLL_LOG_SCHEMA = (
     "poll_id BIGINT, run_id BIGINT, cycle_no INT, captured_at TIMESTAMP_NTZ, "
     "file_name STRING, outcome STRING, entity_count BIGINT"

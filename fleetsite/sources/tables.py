@@ -40,6 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(_path(data_dir, name))
 
 
+def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A live stream of a table whose folder keeps receiving files."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
 def spread(documents: DataFrame) -> DataFrame:
     """Give a scanned table of whole documents a task per core, if its files yield far fewer.
 

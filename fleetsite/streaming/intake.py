@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetsite.functions.names import GRID_PREFIX, capture_time
 from fleetsite.operators.density import SCORE_COLUMNS, score_reports
 from fleetsite.operators.reports import annotate, decode_feed_protobuf, flatten_vehicle_positions
-from fleetsite.sinks.landing import LandingZone
+from fleetsite.sinks.landing import GRID, VEHICLES, LandingZone
 from fleetsite.sinks.parquet import read_or_empty
-from fleetsite.sources.polls import check_grid_polls, is_accepted
+from fleetsite.sources.polls import check_grid_polls, check_vehicle_polls, is_accepted
 from fleetsite.sources.protobuf import MessageLayout
 from fleetsite.sources.snapshots import parse_snapshots
 from fleetsite.streaming.control import for_each_batch, start
@@ -37,10 +37,25 @@ _SCORES_SCHEMA = (
 def stream_landing(
     checked_polls: DataFrame, zone: LandingZone, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Land one feed's polls. Give each feed its own query, so that neither can stop the other."""
+    """Land one feed's polls as snapshots, and log each poll's outcome."""
     return for_each_batch(checked_polls, lambda batch, _: zone.land(batch), folder, interval)
 
 
+def stream_both_feeds(
+    feed_polls: DataFrame,
+    grid_polls: DataFrame,
+    layout: MessageLayout,
+    lake: str,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """Land both feeds under ``lake``. Each has its own query, so neither can stop the other."""
+    feeds = {VEHICLES: check_vehicle_polls(feed_polls, layout), GRID: check_grid_polls(grid_polls)}
+    return [
+        stream_landing(polls, LandingZone.under(lake, feed), f"{lake}/streams/{feed}", interval)
+        for feed, polls in feeds.items()
+    ]
+
+
 def stream_vehicle_positions(files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append the reports of each arriving snapshot file exactly once, and list malformed files."""
     # One empty entity gives a malformed file one row, so both outputs come from the same pass.

@@ -18,7 +18,7 @@ from fleetsite.sinks.parquet import ParquetStore
 from fleetsite.sinks.versioned import Load, VersionedTable
 from fleetsite.sources.files import read_files
 from fleetsite.sources.tables import read_table
-from tests.builders import DAY, MONDAY, annotated, file_name, frame, grid_poll, report, snapshot
+from tests.builders import DAY, MONDAY, annotated, file_name, frame, grid_poll, report, snapshot, vehicle_poll
 from tests.compare import assert_same_rows
 
 ROW_COUNTS = {"reports": 3, "ev_viability_hubs": 3, "traffic_bottlenecks": 2, "fleet_density_hourly": 1}
@@ -141,6 +141,19 @@ def test_command_line_lists_every_query(capsys):
     assert set(all_queries()) <= set(capsys.readouterr().out.split())
 
 
+def test_command_line_lands_only_new_polls(spark, tmp_path):
+    for run in range(2):
+        time = MONDAY + 66 * run
+        polls = {"feed_polls": vehicle_poll(run, time, snapshot()), "grid_polls": grid_poll(run, time, "{}")}
+        for table, poll in polls.items():
+            frame(spark, table, [poll]).write.parquet(str(tmp_path / f"{table}.parquet"), "append")
+        earlier = {path: path.stat().st_mtime_ns for path in tmp_path.glob("lake/raw/*/*.json")}
+        cli.main(["ingest", "--data", str(tmp_path), "--lake", str(tmp_path / "lake")], spark)
+        landed = {path: path.stat().st_mtime_ns for path in tmp_path.glob("lake/raw/*/*.json")}
+        assert len(landed) == 2 * (run + 1)
+        assert earlier.items() <= landed.items()
+
+
 def test_command_line_transforms_a_raw_folder(spark, raw, tmp_path, capsys):
     out = str(tmp_path / "out")
     cli.main(["transform", "--raw", str(raw), "--mode", "overwrite", "--parquet", out], spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,12 @@ def test_hubs_and_that_copies_change_no_score(spark, copies):
     assert_same_rows(hubs.select("entity_id", "speed_kmh", *density.SCORE_COLUMNS), expected * copies)
 
 
+def test_a_scan_with_an_inferred_schema_gives_the_same_reports(spark, tmp_path):
+    (tmp_path / "snapshot.json").write_text(json.dumps(snapshot(*REPORTS), indent=2))
+    inferred = spark.read.json(str(tmp_path), multiLine=True)
+    assert_same_rows(flatten_vehicle_positions(inferred), flat_reports(spark))
+
+
 def test_bottlenecks_and_hourly_activity(spark):
     totals = density.cell_hour_totals(annotate(flat_reports(spark)))
     cells = [(53.35, -6.26, 12.6, 4), (51.899, -8.003, 45.0, 1), (0.0, 0.0, None, 1), (None, None, None, 1)]
