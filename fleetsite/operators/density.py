@@ -20,7 +20,7 @@ from fleetsite.functions.scores import (
     normalized_density,
 )
 from fleetsite.functions.speed import merged_speed_totals, rounded_mean_speed, speed_totals
-from fleetsite.operators.joins import join_lookup
+from fleetsite.operators.joins import broadcast_limit, join_lookup
 from fleetsite.operators.reports import annotate
 from fleetsite.workspace import Staged, materialize, stage
 
@@ -95,15 +95,26 @@ def score_reports(
     streaming reports against it; a cell and hour that it lacks has density 0.
     """
     densities = densities or cell_hour_density(reports)
-    lookup = densities.select(*DENSITY_TOTALS, "normalized_density")
+    normalized = normalized_density("density", F.lit(densities.metrics["max_density"] or 0))
     return (
-        join_lookup(reports, lookup, CELL_HOUR, weight="report_count")
-        .drop("report_count")
-        .fillna(0, ["density", "normalized_density"])
+        _with_density(reports, densities)
+        .withColumn("normalized_density", normalized)
         .withColumn("ev_viability_prob", ev_viability_prob("normalized_density", "trust_score", weights))
     )
 
 
+def _with_density(reports: DataFrame, densities: Staged) -> DataFrame:
+    lookup, keys, density = densities.select(*DENSITY_TOTALS), CELL_HOUR, F.col("density")
+    if lookup.rows > broadcast_limit(lookup):
+        # With one row per cell, mapping its hours to densities, a far larger map can be broadcast.
+        hour = F.coalesce("hour_of_day", F.lit(-1))
+        hourly = F.map_from_entries(F.collect_list(F.struct(hour, density))).alias("density")
+        cells = lookup.frame.groupBy(*CELL).agg(F.sum("report_count").alias("report_count"), hourly)
+        lookup, keys, density = stage(cells), CELL, F.try_element_at(density, hour)
+    joined = join_lookup(reports, lookup, keys, weight="report_count")
+    return joined.withColumn("density", F.coalesce(density, F.lit(0))).drop("report_count")
+
+
 def ev_viability_hubs(
     flat_reports: DataFrame, densities: Staged | None = None, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:

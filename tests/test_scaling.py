@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fleetsite.operators.joins import join_lookup
+from fleetsite.operators.joins import BROADCAST_ROWS_SETTING, join_lookup
 from fleetsite.plans import dashboard, feeds, grid, learning, movement, viability
 from fleetsite.plans.inputs import grid_demand
 from fleetsite.plans.statements import statement
@@ -44,8 +44,14 @@ def test_a_key_with_half_of_all_rows_fills_no_partition(spark, no_room_to_broadc
     assert max(per_task) <= 20_000
 
 
-def test_scoring_never_shuffles_or_sorts_the_reports(spark, sample_dir, plan_of):
-    plan = plan_of(viability.score_report_history(spark, sample_dir))
+# The sample has about 2,200 cells and 10,500 cell-hours, so the lower limit admits only the former.
+@pytest.mark.parametrize("broadcast_rows", [5_000, 50_000])
+def test_scoring_never_shuffles_or_sorts_the_reports(spark, sample_dir, plan_of, broadcast_rows):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, broadcast_rows)
+    scored = viability.score_report_history(session, sample_dir)
+    plan = plan_of(scored)
+    assert_same_rows(scored, run_sql(statement("score_report_history"), sample_dir))
     assert "BroadcastHashJoin" in plan
     for node in ("hashpartitioning", "SinglePartition", "Window", "Sort", "NestedLoop"):
         assert node not in plan
