@@ -35,7 +35,7 @@ def _seal_object(text: Column | str) -> Column:
 def json_kind(text: Column | str) -> Column:
     """object, array, string, number, boolean or null; SQL null unless the text is one JSON value."""
     elements = F.from_json(sealed(text), "ARRAY<STRING>", STRICT_JSON)
-    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    first = F.substring(F.btrim(text, F.lit(" \t\r\n")), 1, 1)
     kinds = F.create_map(*[F.lit(word) for pair in _KINDS.items() for word in pair])
     kind = F.coalesce(F.try_element_at(kinds, first), F.lit("number"))
     return F.when(F.get(elements, 1) == _seal_object(text), kind)

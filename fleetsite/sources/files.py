@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
@@ -11,11 +13,15 @@ from pyspark.sql import functions as F
 
 from fleetsite.storage import Folder
 
+log = logging.getLogger(__name__)
+
 SNAPSHOT_FILES = "*.json"
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 # A file stream ignores files that are older than this beside its newest one; its default is 7 days.
 _ANY_FILE_AGE = "36500d"
+# Names that Spark takes for hidden or unfinished files, or that Hadoop fails to open.
+_UNSCANNABLE = r"^[_.]|:|\._COPYING_$"
 
 
 def read_files(
@@ -23,25 +29,22 @@ def read_files(
 ) -> DataFrame:
     """Every file of ``folder`` whose name matches.
 
-    Spark's scans pass over empty files and names that start with ``_`` or ``.``, so those are
-    added from a listing of the folder.
+    Empty files, and those with a name that Spark cannot scan, are added from a listing.
     """
     files = _as_text(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
     source = Folder.at(spark, folder)
-    overlooked = [
-        info
-        for name, info in source.entries().items()
-        if info.is_file and fnmatchcase(name, pattern)
-        if (name[0] in "_." if info.size else keep_empty)
-    ]
+    overlooked = [info for info in _overlooked(source, pattern) if info.size or keep_empty]
     return files.union(_read_listed(spark, source, overlooked)) if overlooked else files
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the snapshot files landing in ``folder``, each once however late it is.
 
-    Spark's file stream delivers neither empty files nor names that start with ``_`` or ``.``.
+    A file stream cannot deliver empty files, or names that start with ``_`` or ``.`` or hold a
+    colon. Those present at the start are logged.
     """
+    if skipped := sorted(info.base_name for info in _overlooked(Folder.at(spark, folder), SNAPSHOT_FILES)):
+        log.warning("Skipping %d empty or oddly named files, such as %s", len(skipped), skipped[-1])
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(pathGlobFilter=SNAPSHOT_FILES, maxFileAge=_ANY_FILE_AGE)
     if files_per_batch:
@@ -49,6 +52,14 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _as_text(reader.load(folder))
 
 
+def _overlooked(source: Folder, pattern: str) -> list[fs.FileInfo]:
+    return [
+        info
+        for name, info in source.entries().items()
+        if info.is_file and fnmatchcase(name, pattern) and (not info.size or re.search(_UNSCANNABLE, name))
+    ]
+
+
 def _read_listed(spark: SparkSession, source: Folder, listed: list[fs.FileInfo]) -> DataFrame:
     listing = {
         "file_name": [info.base_name for info in listed],
@@ -67,7 +78,7 @@ def _read_listed(spark: SparkSession, source: Folder, listed: list[fs.FileInfo])
 
 def _as_text(scan: DataFrame) -> DataFrame:
     since_1970 = F.unix_micros("modificationTime") * F.expr("INTERVAL '0.000001' SECOND")
-    return scan.select(
+    return scan.where(~F.col("_metadata.file_name").rlike(_UNSCANNABLE)).select(
         F.substring_index("path", "/", -1).alias("file_name"),
         (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).alias("modified_at"),
         F.col("content").cast("string").alias("body"),

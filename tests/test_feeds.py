@@ -224,6 +224,7 @@ def test_quarantine_keeps_each_bad_input_with_its_reason(spark, awkward_dir, tmp
 
 def test_files_that_spark_hides_are_read(spark, tmp_path):
     bodies = {"_first.json": "{}", ".second.json": "é", "third.json": "", "a [1].json": "1", "x.json.gz": "2"}
+    bodies |= {"_a=b.json": "3", "08:15.json": "4", "x._COPYING_": "5"}
     files = frame(spark, "feed_files", [stored_file(name, body) for name, body in bodies.items()])
     assert write_raw_snapshots(files, str(tmp_path)) == len(bodies)
     assert_same_rows(read_files(spark, str(tmp_path), "*").drop("modified_at"), list(bodies.items()))

@@ -122,7 +122,7 @@ def test_timeline_takes_revisions_and_survives_bad_responses(spark, tmp_path, in
     assert timeline_after(grid, [newer, older]) == [(MONDAY, 1, 1, 11.0)]
 
 
-def test_a_running_file_stream_appends_new_files_and_lists_bad_ones(spark, tmp_path, folder):
+def test_a_running_file_stream_appends_new_files_and_lists_bad_ones(spark, tmp_path, folder, caplog):
     raw = tmp_path / "raw"
     raw.mkdir()
     (raw / "first.json").write_text(json.dumps(snapshot(report()), indent=2))
@@ -130,7 +130,10 @@ def test_a_running_file_stream_appends_new_files_and_lists_bad_ones(spark, tmp_p
 
     (raw / "second.json").write_text(json.dumps(snapshot(report(), report())))
     (raw / "page.json").write_text(awkward.ERROR_PAGE)
+    (raw / "empty.json").touch()
+    (raw / "08:15.json").write_text("{}")
     files = watch_files(spark, str(raw), files_per_batch=1)
+    assert "Skipping 2 empty or oddly named files" in caplog.text
     query = intake.stream_vehicle_positions(files, folder, interval="100 milliseconds")
     try:
         query.processAllAvailable()
