@@ -70,7 +70,7 @@ def best_site_positions(reports: DataFrame, count: int = SHORTLIST) -> list[tupl
 
 
 def rank_charging_sites(reports: DataFrame, count: int = SHORTLIST) -> DataFrame:
-    """The cells best suited to a charger. Vehicles are counted for those few cells only."""
+    """The cells best suited to a charger, best first. Vehicles are counted for those few cells only."""
     best = best_sites(site_scores(site_totals(reports)), count)
     return (
         located(reports)
@@ -78,6 +78,8 @@ def rank_charging_sites(reports: DataFrame, count: int = SHORTLIST) -> DataFrame
         .join(F.broadcast(best), list(CELL))
         .groupBy("site_rank", *CELL, "mean_viability", "report_count")
         .agg(_distinct_vehicles())
+        .orderBy("site_rank")
+        .limit(count)
     )
 
 

@@ -164,4 +164,5 @@ def test_command_line_transforms_a_raw_folder(spark, raw, tmp_path, capsys):
 
 def test_command_line_saves_a_query(spark, sample_dir, tmp_path):
     cli.main(["query", "rank_charging_sites", "--data", sample_dir, "--save", str(tmp_path / "top")], spark)
-    assert spark.read.parquet(str(tmp_path / "top")).count() == 20
+    saved = spark.read.parquet(str(tmp_path / "top")).collect()
+    assert [site.site_rank for site in saved] == list(range(1, 21))

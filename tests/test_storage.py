@@ -111,6 +111,16 @@ def test_a_cluster_gets_no_machine_local_storage():
         embedded_database(cluster_session())
 
 
+@pytest.mark.parametrize("configured", [None, "hdfs://names/shared"])
+def test_a_local_session_makes_its_own_shared_folder_only_if_none_is_set(configured):
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: configured}))
+    assert folder == configured if configured else Path(folder).is_dir()
+
+
 def test_scratch_scope_removes_only_its_own_folder(spark):
     earlier = spool(spark.range(3))
     with scratch_scope(spark):
