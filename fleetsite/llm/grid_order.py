@@ -206,7 +206,8 @@ def _join_blocks(tile: pa.Table, width: int, settings: GridSettings) -> pa.Table
         if near.any():
             ones, others = one.start + np.flatnonzero(near.any(axis=1)), other.start + np.flatnonzero(near.any(axis=0))
             cosines = vectors[ones] @ vectors[others].T / (norms[ones] * norms[others].T)
-            linked = (cosines >= settings.threshold) & (ones[:, None] < others)
+            comparable = (ones[:, None] < others) & (points[ones, :1] == points[others, 0])
+            linked = comparable & (cosines >= settings.threshold)
             links[ones] += linked @ copies[others]
             links[others] += copies[ones] @ linked
             rows, columns = np.nonzero(linked)
