@@ -153,14 +153,14 @@ class BenchmarkIndex:
         words = plain_words(texts)
         found = [np.empty((3, 0), np.int64), *self._candidates(words)]
         docs, items, starts = np.unique(np.hstack(found), axis=1)
-        similarity = self._similarity(words, docs, items, starts)
+        similarity, starts = self._verify(words, docs, items, starts)
         order = np.lexsort((starts, -similarity))
         order = order[similarity[order] >= self._settings.threshold]
         best = order[np.unique((docs * len(self._ids) + items)[order], return_index=True)[1]]
         passages = struct_array(
             item_id=self._ids.take(items[best]),
             similarity=similarity[best],
-            first_word=np.maximum(starts[best] - words.offsets[docs[best]], 0),
+            first_word=starts[best] - words.offsets[docs[best]],
         )
         offsets = np.searchsorted(docs[best], np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), passages)
@@ -178,20 +178,25 @@ class BenchmarkIndex:
                 asked, listed = index.search(hasher.fingerprints(starts - first, width))
                 yield np.stack([docs[starts[asked]], owners[listed], starts[asked] - shifts[listed]])
 
-    def _similarity(self, words: Ragged, docs: np.ndarray, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The share of each item's weight in its passage, which has some slack for inserted words."""
+    def _verify(self, words: Ragged, docs: np.ndarray, items: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        """The share of each item's weight in its passage, and the first word of the passage that matches.
+
+        A passage reaches a quarter of the item's length beyond either end, to allow for inserted words.
+        """
         width, lengths = self._settings.shingle_words, self._lengths[items]
         firsts = np.maximum(starts - lengths // 4, words.offsets[docs])
         ends = np.minimum(starts + lengths + lengths // 4, words.offsets[docs + 1])
         counts = np.maximum(ends - firsts - width + 1, 0)
-        shingles, weights = run_hashes(words.values, width), np.zeros(len(docs))
+        shingles, weights, first_match = run_hashes(words.values, width), np.zeros(len(docs)), ends.copy()
         for some in np.array_split(np.arange(len(docs)), 1 + counts.sum() // (1 << 20)):
-            passages = np.repeat(some, counts[some])
-            keys = self._keyed(shingles[ranges(firsts[some], counts[some])], items[passages])
+            passages, places = np.repeat(some, counts[some]), ranges(firsts[some], counts[some])
+            keys = self._keyed(shingles[places], items[passages])
             slots = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-            held = np.unique((passages << 32 | slots)[self._keys[slots] == keys])
+            hit = self._keys[slots] == keys
+            held = np.unique(passages[hit] << 32 | slots[hit])
             np.add.at(weights, held >> 32, self._weights[held & 0xFFFFFFFF])
-        return np.round(weights / self._totals[items], 9)
+            np.minimum.at(first_match, passages[hit], places[hit])
+        return [np.round(weights / self._totals[items], 9), first_match]
 
     @staticmethod
     def _keyed(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:

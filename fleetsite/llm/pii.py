@@ -87,11 +87,14 @@ def _features(span: Span, votes: Sequence[int]) -> list[int]:
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The labelers' estimated ``accuracies``, and the span classifier trained with them."""
+    """The labelers' estimated ``accuracies``, and the span classifier trained with them.
+
+    The ``threshold`` lies above one half, so that a span on which the evidence is tied is left alone.
+    """
 
     accuracies: np.ndarray
     classifier: Linear
-    threshold: float = 0.5
+    threshold: float = 0.6
 
     def find(self, text: str) -> list[tuple[str, int, int, float]]:
         """Kind, start, end and probability of each accepted span, by kind as in ``KINDS``, then start."""

@@ -30,7 +30,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def _held_out(folds: int, remainder: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
