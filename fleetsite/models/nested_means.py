@@ -67,7 +67,7 @@ class NestedMeans:
         pulled = (F.col("total") + F.col(output) * self.strength) / (F.col("seen") + self.strength)
         for depth, (keys, size) in enumerate(zip(self.levels, self.level_sizes), start=1):
             level = self.groups.where(F.col("depth") == depth).select(*keys, "total", "seen")
-            rows = join_lookup(rows, Staged(level, size, {}), keys, weight="seen")
+            rows = join_lookup(rows, Staged(level, size, {}), keys)
             rows = rows.withColumn(output, F.coalesce(pulled, output)).drop("total", "seen")
         return rows
 

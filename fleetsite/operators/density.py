@@ -7,14 +7,17 @@ shuffle however busy a depot is, and the same totals serve batch, incremental an
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsite.functions.geo import CELL
+from fleetsite.functions.geo import CELL, CELL_PLACES
 from fleetsite.functions.scores import (
     STANDARD_WEIGHTS,
+    TRUST_RULES,
+    TrustRule,
     Weights,
     ev_viability_prob,
     normalized_density,
@@ -41,6 +44,29 @@ SITE_TOTALS = (*CELL_HOUR, "density", "located_count", "located_trust")
 
 # Trust is summed in whole millionths, so that the sum does not depend on the order of the rows.
 TRUST_SCALE = 1e6
+# The bytes of one row in a broadcast table, and of one entry in a map of hours.
+_ROW_BYTES, _ENTRY_BYTES = 64, 12
+
+
+@dataclass(frozen=True)
+class Scoring:
+    """All that a run's scores depend on: the hours' ``zone``, the cells' decimal ``places``, rules and weights."""
+
+    zone: str = "UTC"
+    places: int = CELL_PLACES
+    rules: Sequence[TrustRule] = TRUST_RULES
+    weights: Weights = STANDARD_WEIGHTS
+
+    def annotate(self, flat_reports: DataFrame) -> DataFrame:
+        return annotate(flat_reports, places=self.places, zone=self.zone, rules=self.rules)
+
+
+STANDARD_SCORING = Scoring()
+
+
+def located_trust() -> Column:
+    """An aggregate of the trust of the reports with a usable position, times ``TRUST_SCALE``."""
+    return F.sum(F.when(F.col("is_located"), F.rint(F.col("trust_score") * TRUST_SCALE)))
 
 
 def cell_hour_totals(reports: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -54,13 +80,12 @@ def cell_hour_totals(reports: DataFrame, *extra: Column, by: Sequence[str] = ())
 
 @cache
 def _totals() -> tuple[Column, ...]:
-    located_trust = F.when(F.col("is_located"), F.rint(F.col("trust_score") * TRUST_SCALE))
     return (
         F.count("*").alias("report_count"),
         F.count("vehicle_id").alias("density"),
         *speed_totals(),
         F.count_if("is_located").alias("located_count"),
-        F.sum(located_trust).alias("located_trust"),
+        located_trust().alias("located_trust"),
     )
 
 
@@ -104,22 +129,22 @@ def score_reports(
 
 
 def _with_density(reports: DataFrame, densities: Staged) -> DataFrame:
-    lookup, keys, density = densities.select(*DENSITY_TOTALS), CELL_HOUR, F.col("density")
+    lookup, keys, density = densities.select(*CELL_HOUR, "density"), CELL_HOUR, F.col("density")
     if lookup.rows > broadcast_limit(lookup):
         # With one row per cell, mapping its hours to densities, a far larger map can be broadcast.
         hour = F.coalesce("hour_of_day", F.lit(-1))
         hourly = F.map_from_entries(F.collect_list(F.struct(hour, density))).alias("density")
-        cells = lookup.frame.groupBy(*CELL).agg(F.sum("report_count").alias("report_count"), hourly)
-        lookup, keys, density = stage(cells), CELL, F.try_element_at(density, hour)
-    joined = join_lookup(reports, lookup, keys, weight="report_count")
-    return joined.withColumn("density", F.coalesce(density, F.lit(0))).drop("report_count")
+        cells = stage(lookup.frame.groupBy(*CELL).agg(hourly))
+        as_large_as = cells.rows + lookup.rows * _ENTRY_BYTES // _ROW_BYTES
+        lookup, keys, density = replace(cells, rows=as_large_as), CELL, F.try_element_at(density, hour)
+    return join_lookup(reports, lookup, keys).withColumn("density", F.coalesce(density, F.lit(0)))
 
 
 def ev_viability_hubs(
-    flat_reports: DataFrame, densities: Staged | None = None, weights: Weights = STANDARD_WEIGHTS
+    flat_reports: DataFrame, densities: Staged | None = None, scoring: Scoring = STANDARD_SCORING
 ) -> DataFrame:
     """Flat reports with their own columns followed by the seven ``SCORE_COLUMNS``."""
-    scored = score_reports(annotate(flat_reports), densities, weights)
+    scored = score_reports(scoring.annotate(flat_reports), densities, scoring.weights)
     return scored.select(*flat_reports.columns, *SCORE_COLUMNS)
 
 

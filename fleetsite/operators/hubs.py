@@ -63,7 +63,7 @@ def merge_adjacent_hubs(
             F.sum("report_count").alias("hub_reports"),
         )
     )
-    return join_lookup(members, hubs, ["component"], weight="hub_cells").select(
+    return join_lookup(members, hubs, ["component"]).select(
         *named_position("point", CELL, places),
         "report_count",
         *named_position("hub", ("hub_lat", "hub_lon"), places),

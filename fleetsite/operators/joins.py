@@ -12,6 +12,7 @@ from fleetsite.workspace import Staged
 BROADCAST_ROWS_SETTING = "spark.fleetsite.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 MOST_HOT_KEYS = 10_000
+_HOT_KEY_SAMPLE = 0.05
 
 
 def broadcast_limit(table: Staged) -> int:
@@ -20,12 +21,13 @@ def broadcast_limit(table: Staged) -> int:
     return int(configured or DEFAULT_BROADCAST_ROWS)
 
 
-def join_lookup(rows: DataFrame, lookup: Staged, keys: Sequence[str], weight: str) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: Staged, keys: Sequence[str]) -> DataFrame:
     """Left-join ``lookup``, which has one narrow row per key, with null matching null.
 
     A lookup of a checked, small size is broadcast, and ``rows`` is never shuffled. Of a larger one
-    only the keys with the highest ``weight`` are broadcast. Their rows are then complete, and are
-    salted so that they pass evenly through the shuffled join that serves all other keys.
+    only the keys that are commonest in a sample of ``rows`` are broadcast, whether or not the lookup
+    has them. Their rows are then complete, and are salted so that they pass evenly through the
+    shuffled join that serves all other keys.
     """
     limit = broadcast_limit(lookup)
     values = [name for name in lookup.frame.columns if name not in keys]
@@ -40,8 +42,10 @@ def join_lookup(rows: DataFrame, lookup: Staged, keys: Sequence[str], weight: st
     if lookup.rows <= limit:
         return rows.join(F.broadcast(table), matches("_any_"), "left").drop(*[f"_any_{key}" for key in keys])
 
-    heaviest = lookup.frame.orderBy(F.desc(weight), *keys).limit(min(limit, MOST_HOT_KEYS))
-    salt = F.when(F.isnull(f"_hot_{weight}"), 0).otherwise(F.spark_partition_id() + 1)
+    commonest = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    hot_keys = commonest.orderBy(F.desc("count"), *keys).limit(min(limit, MOST_HOT_KEYS)).drop("count")
+    heaviest = hot_keys.join(table, matches("_any_"), "left").select(*keys, *values, F.lit(True).alias("_key"))
+    salt = F.when(F.isnull("_hot__key"), 0).otherwise(F.spark_partition_id() + 1)
     # The lookup's salt is 0. As a constant it would be folded into a filter and leave the join key.
     unsalted = table.withColumn("_any_salt", F.explode(F.array(F.lit(0))))
     return (

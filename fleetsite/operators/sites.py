@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetsite.functions.geo import CELL
 from fleetsite.functions.numeric import round_half_away, share_of
-from fleetsite.functions.scores import STANDARD_WEIGHTS, ev_viability_prob, normalized_density
+from fleetsite.functions.scores import STANDARD_WEIGHTS, Weights, ev_viability_prob, normalized_density
 from fleetsite.functions.speed import merged_speed_totals, rounded_mean_speed
 from fleetsite.operators.density import (
     CELL_HOUR,
@@ -35,7 +35,9 @@ def site_totals(reports: DataFrame) -> DataFrame:
     return scale_densities(cell_hour_totals(reports).select(*SITE_TOTALS)).frame
 
 
-def site_scores(totals: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
+def site_scores(
+    totals: DataFrame, *extra: Column, by: Sequence[str] = (), weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
     """Per cell with a located report: ``report_count`` and the means of its reports' scores."""
     reports = F.sum("located_count")
     mean_density = F.sum(F.col("located_count") * F.col("density").cast("double")) / reports
@@ -48,7 +50,7 @@ def site_scores(totals: DataFrame, *extra: Column, by: Sequence[str] = ()) -> Da
             (F.sum("located_trust") / reports / TRUST_SCALE).alias("mean_trust"),
             *extra,
         )
-        .withColumn("mean_viability", ev_viability_prob("mean_density", "mean_trust"))
+        .withColumn("mean_viability", ev_viability_prob("mean_density", "mean_trust", weights))
     )
 
 
@@ -63,15 +65,17 @@ def best_sites(scores: DataFrame, count: int = SHORTLIST, within: Sequence[str]
     return first_ranked(scores, site_order(), count, "site_rank", within)
 
 
-def best_site_positions(reports: DataFrame, count: int = SHORTLIST) -> list[tuple[float, float]]:
+def best_site_positions(
+    reports: DataFrame, count: int = SHORTLIST, weights: Weights = STANDARD_WEIGHTS
+) -> list[tuple[float, float]]:
     """Latitude and longitude of the ``count`` best sites, best first."""
-    best = site_scores(site_totals(reports)).orderBy(*site_order()).limit(count)
+    best = site_scores(site_totals(reports), weights=weights).orderBy(*site_order()).limit(count)
     return [(site.cluster_lat, site.cluster_lon) for site in best.collect()]
 
 
-def rank_charging_sites(reports: DataFrame, count: int = SHORTLIST) -> DataFrame:
+def rank_charging_sites(reports: DataFrame, count: int = SHORTLIST, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """The cells best suited to a charger, best first. Vehicles are counted for those few cells only."""
-    best = best_sites(site_scores(site_totals(reports)), count)
+    best = best_sites(site_scores(site_totals(reports), weights=weights), count)
     return (
         located(reports)
         .select(*CELL, "vehicle_id")
@@ -83,7 +87,9 @@ def rank_charging_sites(reports: DataFrame, count: int = SHORTLIST) -> DataFrame
     )
 
 
-def site_map(reports: DataFrame, hours: Collection[int] | None = None) -> DataFrame:
+def site_map(
+    reports: DataFrame, hours: Collection[int] | None = None, weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
     """Traffic, speed and viability per cell. ``hours`` narrows the view but rescales no score."""
     is_located = F.col("is_located")
     # Unlocated reports still count towards density, but lend a cell neither speed nor trust.
@@ -98,7 +104,8 @@ def site_map(reports: DataFrame, hours: Collection[int] | None = None) -> DataFr
         totals,
         *merged_speed_totals(),
         F.max("density").alias("peak_density"),
-        F.max(ev_viability_prob("normalized_density", "max_trust")).alias("max_viability"),
+        F.max(ev_viability_prob("normalized_density", "max_trust", weights)).alias("max_viability"),
+        weights=weights,
     )
     vehicles = located(reports).groupBy(*CELL).agg(_distinct_vehicles())
     return cells.join(vehicles, list(CELL)).select(
@@ -112,9 +119,9 @@ def site_map(reports: DataFrame, hours: Collection[int] | None = None) -> DataFr
     )
 
 
-def top_sites_by_hour(reports: DataFrame, count: int = 5) -> DataFrame:
+def top_sites_by_hour(reports: DataFrame, count: int = 5, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """The best cells of each hour of day, on the one scale of the whole input."""
-    scores = site_scores(site_totals(reports).where("hour_of_day IS NOT NULL"), by=["hour_of_day"])
+    scores = site_scores(site_totals(reports).where("hour_of_day IS NOT NULL"), by=["hour_of_day"], weights=weights)
     return best_sites(scores, count, ["hour_of_day"]).select(
         "hour_of_day", "site_rank", *CELL, "mean_viability", "report_count"
     )
@@ -141,13 +148,13 @@ def site_weight_sensitivity(
     )
 
 
-def daily_site_stability(reports: DataFrame, count: int = SHORTLIST) -> DataFrame:
+def daily_site_stability(reports: DataFrame, count: int = SHORTLIST, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Rank each day on its own, and show how often and how high each cell made the list."""
     daily = cell_hour_totals(reports.where("is_timed"), by=["report_date"])
     totals = materialize(daily.select("report_date", *SITE_TOTALS))
     # One row per date of the century at most.
     largest = totals.groupBy("report_date").agg(F.max("density").alias("max_density"))
-    scores = site_scores(totals.join(F.broadcast(largest), "report_date"), by=["report_date"])
+    scores = site_scores(totals.join(F.broadcast(largest), "report_date"), by=["report_date"], weights=weights)
     return (
         best_sites(scores, count, ["report_date"])
         .groupBy(*CELL)

@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsite.functions.geo import AREA, CELL, CELL_PLACES, POSITION, lattice_id, named_position
+from fleetsite.functions.geo import AREA, CELL, POSITION
 from fleetsite.functions.speed import has_plausible_speed
 from fleetsite.operators.joins import join_lookup
-from fleetsite.operators.ordering import first_ranked
 from fleetsite.operators.reports import located, tracked
 from fleetsite.workspace import stage
 
 # 2^13 registers: a standard error of about 1.2%, in at most 8 kB. Small sets are nearly exact.
 SKETCH_BITS = 13
-_ALL_CELLS = -1
 
 
 def distinct_sketch(*columns: str) -> Column:
@@ -56,50 +51,16 @@ def approx_speed_quantiles(reports: DataFrame, rank_error: float = 0.001) -> Dat
     )
 
 
-def approx_busiest_cells(
-    reports: DataFrame, share: float = 0.005, error: float = 0.001, places: int = CELL_PLACES
-) -> DataFrame:
-    """The cells with at least ``share`` of all traffic, each undercounted by at most ``error`` of it.
+def approx_busiest_cells(reports: DataFrame, share: float = 0.005) -> DataFrame:
+    """The cells with at least ``share`` of all traffic.
 
-    Every task keeps a Misra-Gries summary of ``1 / error`` counters, so the shuffle does not grow
-    with the number of cells. No cell below ``share - error`` is listed.
+    The counts are in fact exact: they combine before the shuffle, which costs less than a sketch.
     """
-    counters = math.ceil(1 / error)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _frequent_points(batches, counters)
-
-    is_total = F.col("point") == _ALL_CELLS
-    counts = stage(
-        located(reports)
-        .where("vehicle_id IS NOT NULL")
-        .select(lattice_id(*CELL, places).alias("point"))
-        .mapInArrow(summarise, "point BIGINT, count BIGINT")
-        .groupBy("point")
-        .agg(F.sum("count").alias("approx_count")),
-        total=F.sum(F.when(is_total, F.col("approx_count"))),
-    )
+    identified = located(reports).where("vehicle_id IS NOT NULL")
+    counts = stage(identified.groupBy(*CELL).agg(F.count("*").alias("approx_count")), total=F.sum("approx_count"))
     total = counts.metrics["total"] or 0
-    return counts.frame.where(~is_total & (F.col("approx_count") > (share - error) * total)).select(
-        *named_position("point", CELL, places),
-        "approx_count",
-        F.lit(total).cast("long").alias("total_reports"),
-    )
-
-
-def _frequent_points(batches: Iterator[pa.RecordBatch], counters: int) -> pa.RecordBatch:
-    """The summary of one task's points, and their exact number under the key ``_ALL_CELLS``."""
-    points = counts = np.empty(0, np.int64)
-    seen = 0
-    for batch in batches:
-        seen += batch.num_rows
-        new_points, new_counts = np.unique(batch["point"].to_numpy(), return_counts=True)
-        points, index = np.unique(np.append(points, new_points), return_inverse=True)
-        counts = np.bincount(index, np.append(counts, new_counts)).astype(np.int64)
-        if len(points) > counters:
-            counts -= np.partition(counts, -counters - 1)[-counters - 1]
-            points, counts = points[counts > 0], counts[counts > 0]
-    return pa.record_batch({"point": np.append(points, _ALL_CELLS), "count": np.append(counts, seen)})
+    busiest = counts.frame.where(F.col("approx_count") >= round(share * total, 6))
+    return busiest.withColumn("total_reports", F.lit(total).cast("long"))
 
 
 def daily_area_sketches(reports: DataFrame) -> DataFrame:
@@ -129,30 +90,37 @@ def trailing_week_fleet(sketches: DataFrame) -> DataFrame:
 def sample_map_points(reports: DataFrame, per_area: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of each area's reports, weighted so that its weights sum to its reports.
 
-    Each report draws an exponential waiting time from a hash of its content, and the earliest win,
-    so the sample is the same under any partitioning and after any retry. Identical reports draw
-    as one group, which generates only its earliest ``per_area`` times however many copies it has.
+    An area's reports stand in a fixed order, by a hashed bucket and then by content, and the sample
+    is a draw of places in that order. Counts per bucket show which buckets hold those places, and only
+    their reports are shuffled. So the sample is the same under any partitioning and after any retry,
+    and the rows shuffled grow only with the square root of an area's size.
     """
     content = ["vehicle_id", "vehicle_timestamp", *POSITION]
-    draw, copies = F.col("draw"), F.col("copies")
-
-    def pause(number: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), number, *content), 11) + 1) / 2.0**53
-        return -F.log(uniform) / (copies - number + 1)
+    size, count = F.col("size"), F.col("count")
+
+    def draw_another(drawn: Column, last: Column) -> Column:
+        # Floyd's algorithm, which gives every set of places the same chance.
+        place = F.pmod(F.xxhash64(F.lit(seed), last, *AREA), last + 1)
+        return F.array_append(drawn, F.when(F.array_contains(drawn, place), last).otherwise(place))
+
+    def holding_places(counts: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+        """The rows whose stretch of their group holds some ``places``, which then count from its start."""
+        before = F.col("before")
+        own = F.filter("places", lambda place: place.between(before, before + count - 1))
+        return (
+            counts.withColumn("before", F.sum(count).over(Window.partitionBy(*group).orderBy(*order)) - count)
+            .withColumn("places", F.transform(own, lambda place: place - before))
+            .where(F.size("places") > 0)
+        )
 
-    earlier = F.aggregate(F.sequence(F.lit(1), draw - 1), F.lit(0.0), lambda total, n: total + pause(n))
-    reports = located(reports)
+    reports = located(reports).select(*AREA, *content)
     sizes = stage(reports.groupBy(*AREA).agg(F.count("*").alias("size")))
-    groups = reports.groupBy(*AREA, *content).agg(F.count("*").alias("copies"))
-    # About this many reports of an area draw within the horizon, and only those need sorting.
-    # The chance that they are fewer than ``per_area`` is below 1e-50.
-    horizon = F.coalesce(-F.log1p(-(2 * per_area + 200) / F.col("size")), F.lit(math.inf))
-    candidates = (
-        join_lookup(groups, sizes, AREA, weight="size")
-        .where(pause(F.lit(1)) <= horizon)
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(per_area)).cast("int"))))
-        .withColumn("waited", pause(draw) + F.when(draw > 1, earlier).otherwise(0.0))
-    )
-    weight = F.col("size") / F.least("size", F.lit(per_area))
-    drawn = first_ranked(candidates, ["waited", *content], per_area, "place", AREA)
-    return drawn.select(*AREA, *content, weight.alias("weight"))
+    lasts = F.sequence(F.greatest(size - per_area, F.lit(0)), size - 1)
+    draws = sizes.frame.select(*AREA, F.aggregate(lasts, F.array().cast("array<long>"), draw_another).alias("places"))
+    bucket = [*AREA, "bucket"]
+    reports = join_lookup(reports, sizes, AREA).withColumn("bucket", F.xxhash64(*content) % F.ceil(2 * F.sqrt(size)))
+    buckets = holding_places(reports.groupBy(*bucket).count().join(draws, list(AREA)), list(AREA), ["bucket"])
+    thinned = join_lookup(reports, stage(buckets.select(*bucket, "places")), bucket).where(F.isnotnull("places"))
+    drawn = holding_places(thinned.groupBy(*bucket, "size", "places", *content).count(), bucket, content)
+    weight = size / F.least(size, F.lit(per_area))
+    return drawn.select(*AREA, *content, F.explode(F.array_repeat(weight, F.size("places"))).alias("weight"))

@@ -7,22 +7,25 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsite.operators import sites, traffic
+from fleetsite.operators.density import STANDARD_SCORING, Scoring
 from fleetsite.plans.inputs import FLEET_ZONE, report_history
 
 
-def site_map(spark: SparkSession, data_dir: str, hours: Collection[int] | None = None) -> DataFrame:
+def site_map(
+    spark: SparkSession, data_dir: str, hours: Collection[int] | None = None, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
     """The map layer: traffic, speed and viability per cell, for all hours or the given ones."""
-    return sites.site_map(report_history(spark, data_dir), hours)
+    return sites.site_map(report_history(spark, data_dir, scoring), hours, scoring.weights)
 
 
-def rank_charging_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_charging_sites(spark: SparkSession, data_dir: str, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
     """The twenty cells with the highest mean viability."""
-    return sites.rank_charging_sites(report_history(spark, data_dir))
+    return sites.rank_charging_sites(report_history(spark, data_dir, scoring), weights=scoring.weights)
 
 
-def top_sites_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sites_by_hour(spark: SparkSession, data_dir: str, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
     """The five best cells for each position of the time slider."""
-    return sites.top_sites_by_hour(report_history(spark, data_dir))
+    return sites.top_sites_by_hour(report_history(spark, data_dir, scoring), weights=scoring.weights)
 
 
 def site_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +33,9 @@ def site_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.site_weight_sensitivity(report_history(spark, data_dir))
 
 
-def daily_site_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_site_stability(spark: SparkSession, data_dir: str, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
     """How steadily each cell makes the daily top twenty, to expose one-day wonders."""
-    return sites.daily_site_stability(report_history(spark, data_dir))
+    return sites.daily_site_stability(report_history(spark, data_dir, scoring), weights=scoring.weights)
 
 
 def distinct_visit_viability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsite.operators.density import STANDARD_SCORING, Scoring
 from fleetsite.operators.grid import demand_readings, latest_demand
-from fleetsite.operators.reports import annotate
 from fleetsite.sinks.files import write_raw_snapshots
 from fleetsite.sources.tables import read_table, spread
 from fleetsite.workspace import new_folder
@@ -17,9 +17,9 @@ CUTOFF = 1_731_283_200
 FLEET_ZONE = "Europe/Dublin"
 
 
-def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_history(spark: SparkSession, data_dir: str, scoring: Scoring = STANDARD_SCORING) -> DataFrame:
     """All stored reports, annotated."""
-    return annotate(read_table(spark, data_dir, "vehicle_reports"))
+    return scoring.annotate(read_table(spark, data_dir, "vehicle_reports"))
 
 
 def grid_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """Four weeks of a fleet of about eighty buses."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tables_root() -> str:
+    """The folder that holds the sample data at each scale."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_root: str) -> str:
+    """Four weeks of a fleet of about eighty buses, and a thousand documents."""
+    return os.path.join(tables_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

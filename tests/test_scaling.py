@@ -35,10 +35,12 @@ def test_predictions_hold_when_the_model_is_too_large_to_broadcast(spark, awkwar
     assert_same_rows(learning.learn_stop_status(spark, awkward_dir), broadcast)
 
 
-def test_a_key_with_half_of_all_rows_fills_no_partition(spark, no_room_to_broadcast):
+@pytest.mark.parametrize("known", [True, False])
+def test_a_key_with_half_of_all_rows_fills_no_partition(spark, no_room_to_broadcast, known):
     rows = spark.range(80_000, numPartitions=16).selectExpr("IF(id % 2 = 1, id, NULL) AS key")
-    joined = join_lookup(rows, stage(rows.groupBy("key").count()), ["key"], weight="count")
-    hot_rows = joined.withColumn("task", F.spark_partition_id()).where("key IS NULL AND count = 40000")
+    lookup = rows.where(F.lit(known) | F.isnotnull("key")).groupBy("key").count()
+    joined = join_lookup(rows, stage(lookup), ["key"]).withColumn("task", F.spark_partition_id())
+    hot_rows = joined.where(F.isnull("key") & F.col("count").eqNullSafe(40_000 if known else None))
     per_task = [row[1] for row in hot_rows.groupBy("task").agg(F.count("*")).collect()]
     assert sum(per_task) == 40_000
     assert max(per_task) <= 20_000
