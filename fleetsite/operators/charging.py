@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsite.functions.epochs import DAY_S, QUARTER_HOUR_S
 from fleetsite.functions.geo import AREA, AREA_PLACES, geo_bin
 from fleetsite.functions.numeric import floor_to
+from fleetsite.operators.booking import book_slots
 from fleetsite.operators.joins import join_lookup
 from fleetsite.operators.movement import fixes, steps
 from fleetsite.operators.stays import parkings
@@ -20,8 +19,11 @@ from fleetsite.workspace import materialize, stage
 SLOTS_PER_DAY = DAY_S // QUARTER_HOUR_S
 SLOT_HOURS = QUARTER_HOUR_S / 3600
 
-_BOOKINGS = pa.list_(pa.list_(pa.struct({"slot": pa.int32(), "charger": pa.int32()})))
-_SESSION = ("vehicle_id", "parked_from", "parked_until", *AREA, "site_chargers", "need_kwh")
+_PARKING = ("vehicle_id", "parked_from", "parked_until", *AREA, "site_chargers", "need_kwh", "beyond_battery_kwh")
+_STATE = (*_PARKING, "slots_needed", "search_from", "slot_count")
+_SITE_DAY = (*AREA, "day_start")
+# The price of a slot whose demand is unknown, and the chargers of a fleet that is not short of any.
+_LAST_RESORT_MW, _UNLIMITED = 1e7, 1 << 40
 
 
 @dataclass(frozen=True)
@@ -31,13 +33,8 @@ class ChargingSetup:
     kwh_per_km: float = 1.2
     battery_kwh: float = 400.0
     charger_kw: float = 100.0
-    # A site gets one charger for this many vehicles of its busiest day.
+    # A site gets one charger for this many vehicles that arrive on its busiest day.
     vehicles_per_charger: int = 3
-    # Chargers that share their vehicles. A larger site is run as several such banks.
-    bank_chargers: int = 16
-    # Load that may be placed before it counts as demand for the banks planned later.
-    wave_mw: float = 100.0
-    most_waves: int = 16
 
     @property
     def slot_kwh(self) -> float:
@@ -46,90 +43,97 @@ class ChargingSetup:
 
 
 def charging_needs(reports: DataFrame, setup: ChargingSetup) -> DataFrame:
-    """Each parking with its site, an area, and the energy used since the vehicle last parked."""
-    used_kwh = F.col("driven_m") / 1000 * setup.kwh_per_km
+    """Each parking with its site, an area, and as ``need_kwh`` the energy used since the vehicle last parked."""
     return parkings(steps(fixes(reports))).select(
         "vehicle_id",
         "parked_from",
         "parked_until",
         geo_bin("latitude", AREA_PLACES).alias("area_lat"),
         geo_bin("longitude", AREA_PLACES).alias("area_lon"),
-        F.round(F.least(used_kwh, F.lit(setup.battery_kwh)), 3).alias("need_kwh"),
+        F.round(F.col("driven_m") / 1000 * setup.kwh_per_km, 3).alias("need_kwh"),
     )
 
 
 def schedule_charging(needs: DataFrame, demand: DataFrame, setup: ChargingSetup) -> DataFrame:
     """Book chargers for ``charging_needs``: one row per parking and quarter-hour of charging.
 
-    A parking that needs or gets nothing has one row without a slot, and ``unmet_kwh`` tells what
-    a parking is left short of. It is planned within one day, running from noon to noon UTC.
+    A parking that needs or gets nothing has one row without a slot. ``unmet_kwh`` is what a parking is
+    left short of. It includes ``beyond_battery_kwh``, which only a charger on the road could supply.
 
-    Each bank of chargers is planned per day by one task, so a huge depot is many small problems.
-    A bank books as many of the needed slots as can be had, at the lowest demand possible. If the
-    fleet is large enough to raise a peak of its own, banks are planned in waves, and each wave
-    sees the load of those before it.
+    A slot's price is the grid's demand plus the fleet's own load. Each parking asks for its cheapest
+    slots, on whichever days those are. Days run from noon to noon UTC. Each is planned for the whole
+    fleet as if chargers were plentiful, and then for each site with its chargers, against the load of
+    all others. What a day refuses is asked of the parking's other days, until none has room left.
     """
+    charger_mw = setup.charger_kw / 1000
     parked = materialize(_with_slots(needs, setup))
-    sites = stage(_sized_sites(parked, setup), chargers=F.sum("site_chargers"))
-    # A site's chargers are dealt out to its banks, and each vehicle has a home bank.
-    sessions = (
-        join_lookup(parked, sites, AREA, weight="site_chargers")
-        .withColumn("bank", F.pmod(F.xxhash64("vehicle_id"), "banks"))
-        .withColumn("chargers", F.ceil((F.col("site_chargers") - F.col("bank")) / F.col("banks")))
-    )
-    installed_mw = (sites.metrics["chargers"] or 0) * setup.charger_kw / 1000
-    waves = max(1, min(setup.most_waves, math.ceil(installed_mw / setup.wave_mw)))
-
-    grid = load = materialize(_slot_demand(parked.select("day_start").distinct(), demand))
-    schedule = None
-    for wave in range(waves):
-        members = sessions.where(F.pmod(F.xxhash64(*AREA, "bank"), F.lit(waves)) == wave)
-        booked = _book(members, load, setup)
-        if wave < waves - 1:
-            booked = materialize(booked)
-            added_mw = F.col("energy_kwh") / SLOT_HOURS / 1000
-            added = booked.where("slot IS NOT NULL").select("day_start", "slot", added_mw)
-            combined = load.union(added).groupBy("day_start", "slot")
-            load = materialize(combined.agg(F.sum("demand_mw").alias("demand_mw")))
-        schedule = booked if schedule is None else schedule.unionByName(booked)
-    return schedule.join(grid, ["day_start", "slot"], "left").select(
-        *_SESSION,
-        "unmet_kwh",
-        ((F.col("day_start") + F.col("slot")) * QUARTER_HOUR_S).alias("slot_start"),
-        "charger_no",
-        "energy_kwh",
-        F.col("demand_mw").alias("grid_demand_mw"),
+    parked = join_lookup(parked, stage(_sized_sites(parked, setup)), AREA)
+    # One row per day of the century at most.
+    grid = F.broadcast(materialize(_daily_demand(parked.select(F.inline("days")), demand)))
+    while True:
+        requests = materialize(_requests(parked, grid))
+        booked = book_slots(requests, _site_offers(requests, grid, charger_mw), _SITE_DAY, charger_mw)
+        outcome = stage(_per_parking(booked), hopeful=F.count_if(_can_get_more()))
+        parked = outcome.frame
+        if not outcome.metrics["hopeful"]:
+            break
+
+    per_slot_kwh = F.zeroifnull(F.try_divide(F.col("need_kwh") - F.col("beyond_battery_kwh"), "slots_needed"))
+    return (
+        parked.select("*", F.inline_outer(F.filter("days", lambda day: day["granted"] > 0)))
+        .select("*", F.inline_outer("bookings"))
+        .join(grid, "day_start", "left")
+        .select(
+            *_PARKING,
+            (F.col("beyond_battery_kwh") + per_slot_kwh * F.col("missing")).alias("unmet_kwh"),
+            ((F.col("day_start") + F.col("slot")) * QUARTER_HOUR_S).alias("slot_start"),
+            "charger_no",
+            F.when(F.isnotnull("slot"), per_slot_kwh).otherwise(0.0).alias("energy_kwh"),
+            F.get("demand_mw", F.col("slot").cast("int")).alias("grid_demand_mw"),
+        )
     )
 
 
 def _with_slots(needs: DataFrame, setup: ChargingSetup) -> DataFrame:
-    """Add the planning day's first slot, the parking's whole slots in it, and how many it needs."""
-    first = F.ceil(F.col("parked_from") / QUARTER_HOUR_S)
-    end = F.floor(F.col("parked_until") / QUARTER_HOUR_S)
-    # The day that holds the middle of the parking, or its eighth hour if that comes first.
-    anchor = first + F.least(F.floor((end - first) / 2), F.lit(SLOTS_PER_DAY // 3))
-    day_start = floor_to(anchor - SLOTS_PER_DAY // 2, SLOTS_PER_DAY) + SLOTS_PER_DAY // 2
-    return needs.withColumn("day_start", day_start).withColumns(
+    """Add how many slots each parking needs, and its ``days`` with the range of whole slots on each."""
+    first, end = F.ceil(F.col("parked_from") / QUARTER_HOUR_S), F.floor(F.col("parked_until") / QUARTER_HOUR_S)
+    refill = F.least("need_kwh", F.lit(setup.battery_kwh))
+    slots = F.ceil(refill / setup.slot_kwh)
+
+    def day_of(slot: Column) -> Column:
+        return floor_to(slot - SLOTS_PER_DAY // 2, SLOTS_PER_DAY) + SLOTS_PER_DAY // 2
+
+    def day(start: Column) -> Column:
+        return F.struct(
+            start.alias("day_start"),
+            F.greatest(first - start, F.lit(0)).alias("first_slot"),
+            F.least(end - start, F.lit(SLOTS_PER_DAY)).alias("end_slot"),
+            F.lit(0).alias("granted"),
+            F.lit(False).alias("refused"),
+        )
+
+    day_starts = F.sequence(day_of(first), day_of(F.greatest(end - 1, first)), F.lit(SLOTS_PER_DAY))
+    # Vehicles that park alike start their search for equally cheap slots at different places.
+    alike = F.row_number().over(Window.partitionBy(first, end, slots).orderBy("vehicle_id")) - 1
+    return needs.withColumns(
         {
-            "first_slot": F.greatest(first - F.col("day_start"), F.lit(0)),
-            "end_slot": F.least(end - F.col("day_start"), F.lit(SLOTS_PER_DAY)),
-            "slots_needed": F.ceil(F.col("need_kwh") / setup.slot_kwh),
+            "beyond_battery_kwh": F.col("need_kwh") - refill,
+            "slots_needed": slots,
+            "missing": slots,
+            "search_from": first + alike * slots,
+            "slot_count": F.greatest(end - first, F.lit(1)),
+            "days": F.transform(day_starts, day),
         }
     )
 
 
 def _sized_sites(parked: DataFrame, setup: ChargingSetup) -> DataFrame:
-    return (
-        parked.groupBy(*AREA, "day_start")
-        .count()
-        .groupBy(*AREA)
-        .agg(F.ceil(F.max("count") / setup.vehicles_per_charger).alias("site_chargers"))
-        .withColumn("banks", F.ceil(F.col("site_chargers") / setup.bank_chargers))
-    )
+    arrivals = parked.groupBy(*AREA, F.col("days")[0]["day_start"]).count()
+    return arrivals.groupBy(*AREA).agg(F.ceil(F.max("count") / setup.vehicles_per_charger).alias("site_chargers"))
 
 
-def _slot_demand(days: DataFrame, demand: DataFrame) -> DataFrame:
-    """Demand in every slot of the planning days: as metered, or else as usual at that time."""
+def _daily_demand(days: DataFrame, demand: DataFrame) -> DataFrame:
+    """Per planning day, each slot's ``demand_mw`` as metered or else as usual at that time, and its price."""
     metered = materialize(
         demand.groupBy(F.floor(F.col("reading_timestamp") / QUARTER_HOUR_S).alias("number")).agg(
             F.avg("demand_mw").alias("metered_mw")
@@ -137,91 +141,79 @@ def _slot_demand(days: DataFrame, demand: DataFrame) -> DataFrame:
     )
     time_of_day = F.pmod("number", F.lit(SLOTS_PER_DAY)).alias("time_of_day")
     usual = metered.groupBy(time_of_day).agg(F.round(F.avg("metered_mw"), 6).alias("usual_mw"))
-    numbers = F.sequence("day_start", F.col("day_start") + SLOTS_PER_DAY - 1)
+    slot = F.struct("number", F.coalesce("metered_mw", "usual_mw").alias("demand_mw"))
     return (
-        days.select("day_start", F.posexplode(numbers).alias("slot", "number"))
+        days.select("day_start")
+        .distinct()
+        .withColumn("number", F.explode(F.sequence("day_start", F.col("day_start") + SLOTS_PER_DAY - 1)))
         .join(metered, "number", "left")
         .select("*", time_of_day)
         .join(F.broadcast(usual), "time_of_day", "left")
-        .select("day_start", "slot", F.coalesce("metered_mw", "usual_mw").alias("demand_mw"))
+        .groupBy("day_start")
+        .agg(F.sort_array(F.collect_list(slot))["demand_mw"].alias("demand_mw"))
+        .withColumn("prices", F.transform("demand_mw", lambda value: F.coalesce(value, F.lit(_LAST_RESORT_MW))))
     )
 
 
-def _book(sessions: DataFrame, load: DataFrame, setup: ChargingSetup) -> DataFrame:
-    unknown_last = F.struct(F.isnull("demand_mw"), "demand_mw", "slot")
-    preferences = load.groupBy("day_start").agg(
-        F.sort_array(F.collect_list(unknown_last))["slot"].alias("cheapest_first")
-    )
-    bank = [*AREA, "site_chargers", "banks", "bank", "chargers", "day_start"]
-    parking = F.struct(
-        "parked_until", "vehicle_id", "parked_from", "need_kwh", "first_slot", "end_slot", "slots_needed"
-    )
+def _requests(parked: DataFrame, grid: DataFrame) -> DataFrame:
+    """One row per parking and day, with the slots ``asked``: those granted, and its part of the missing ones."""
 
-    @F.arrow_udf("ARRAY<ARRAY<STRUCT<slot INT, charger INT>>>")
-    def book(*columns: pa.Array) -> pa.Array:
-        problems = zip(*(column.to_pylist() for column in columns))
-        return pa.array([_book_bank(*problem) for problem in problems], _BOOKINGS)
+    def option(slot: Column) -> Column:
+        tie = F.pmod(F.col("day_start") + slot - F.col("search_from"), "slot_count")
+        return F.struct(F.col("prices")[slot].alias("price"), tie.alias("tie"), "day_start")
 
-    wishes = [f"parked.{name}" for name in ("first_slot", "end_slot", "slots_needed")]
-    per_slot_kwh = F.coalesce(F.try_divide("need_kwh", "slots_needed"), F.lit(0.0))
-    # A stated number of tasks, since the work per byte is far higher than Spark would assume.
-    tasks = 2 * sessions.sparkSession.sparkContext.defaultParallelism
+    missing = F.col("missing").cast("int")
+    slots = F.array_remove(F.sequence("first_slot", F.greatest("first_slot", "end_slot")), F.col("end_slot"))
+    unused = F.slice(F.sort_array(F.transform(slots, option)), F.col("granted") + 1, missing)
+    day = F.struct("day_start", "first_slot", "end_slot", "granted", "refused")
+    on_this_day = F.size(F.filter("chosen", lambda chosen: chosen == F.col("day_start")))
     return (
-        sessions.groupBy(*bank)
-        .agg(F.sort_array(F.collect_list(parking)).alias("parked"))
-        .join(preferences, "day_start")
-        .repartition(tasks, *bank)
-        .withColumn("bookings", book(*wishes, "chargers", "cheapest_first"))
-        .select(*bank, F.inline(F.arrays_zip("parked", "bookings")))
-        .select(*bank, "parked.*", "bookings")
-        .withColumn("unmet_kwh", per_slot_kwh * (F.col("slots_needed") - F.size("bookings")))
-        .select("*", F.inline_outer("bookings"))
-        .select(
-            *_SESSION,
-            "unmet_kwh",
-            "day_start",
-            "slot",
-            (F.col("charger") * F.col("banks") + F.col("bank") + 1).alias("charger_no"),
-            F.when(F.isnotnull("slot"), per_slot_kwh).otherwise(0.0).alias("energy_kwh"),
+        parked.select(*_STATE, "missing", F.inline("days"))
+        .join(grid, "day_start")
+        .groupBy(*_STATE, "missing")
+        .agg(
+            F.collect_list(day).alias("days"),
+            F.flatten(F.collect_list(F.when(_has_room(day), unused))).alias("options"),
         )
+        .withColumn("chosen", F.slice(F.sort_array("options"), 1, missing)["day_start"])
+        .withColumn("open_days", F.size(F.filter("days", lambda other: ~other["refused"])))
+        .select(*_STATE, "chosen", "open_days", F.inline("days"))
+        .withColumn("asked", F.col("granted") + on_this_day)
+        .withColumn("can_wait", F.col("open_days") > (~F.col("refused")).cast("int"))
+        .drop("chosen", "open_days", "granted")
     )
 
 
-def _book_bank(
-    first: list[int], end: list[int], missing: list[int], chargers: int, cheapest_first: list[int]
-) -> list[list[tuple[int, int]]]:
-    """The (slot, charger) bookings of one bank's vehicles, given their slot ranges and needs.
+def _site_offers(requests: DataFrame, grid: DataFrame, charger_mw: float) -> DataFrame:
+    """Each site-day's chargers, and its prices given where the other sites would ideally charge."""
+    ideal = book_slots(requests, grid.withColumn("chargers", F.lit(_UNLIMITED)), ["day_start"], charger_mw)
+    site = [*_SITE_DAY, F.col("site_chargers").alias("chargers")]
+    loads = materialize(ideal.select("*", F.explode("bookings.slot").alias("slot")).groupBy(*site, "slot").count())
 
-    Slots are filled cheapest first, and earlier bookings move between vehicles if that makes room.
-    Sets of fillable charger slots form a matroid, so this greedy order is optimal.
-    """
-    charging: list[set[int]] = [set() for _ in range(SLOTS_PER_DAY)]
-
-    def add_vehicle(slot: int, tried: set[int]) -> bool:
-        tried.add(slot)
-        free = [v for v in range(len(first)) if first[v] <= slot < end[v] and v not in charging[slot]]
-        for vehicle in sorted(free, key=lambda v: not missing[v]):
-            if missing[vehicle]:
-                missing[vehicle] -= 1
-            elif not hand_over(vehicle, tried):
-                continue
-            charging[slot].add(vehicle)
-            return True
-        return False
-
-    def hand_over(vehicle: int, tried: set[int]) -> bool:
-        for slot in range(first[vehicle], end[vehicle]):
-            if vehicle in charging[slot] and slot not in tried and add_vehicle(slot, tried):
-                charging[slot].remove(vehicle)
-                return True
-        return False
-
-    for cheapest in cheapest_first:
-        for _ in range(chargers):
-            if not any(missing) or not add_vehicle(cheapest, set()):
-                break
-    bookings: list[list[tuple[int, int]]] = [[] for _ in first]
-    for slot, vehicles in enumerate(charging):
-        for charger, vehicle in enumerate(sorted(vehicles)):
-            bookings[vehicle].append((slot, charger))
-    return bookings
+    def by_slot(counts: DataFrame, name: str, *keys: str) -> DataFrame:
+        return counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias(name))
+
+    def price(base: Column, slot: Column) -> Column:
+        return base + (F.zeroifnull(F.col("fleet")[slot]) - F.zeroifnull(F.col("own")[slot])) * charger_mw
+
+    fleet = by_slot(loads.groupBy("day_start", "slot").agg(F.sum("count").alias("count")), "fleet", "day_start")
+    offers = by_slot(loads, "own", *_SITE_DAY, "chargers").join(F.broadcast(fleet), "day_start").join(grid, "day_start")
+    return offers.select(*_SITE_DAY, "chargers", F.transform("prices", price).alias("prices"))
+
+
+def _per_parking(booked: DataFrame) -> DataFrame:
+    granted = F.size("bookings")
+    refused = F.col("refused") | (granted < F.col("asked"))
+    outcome = granted.alias("granted"), refused.alias("refused"), "bookings"
+    day = F.struct("day_start", "first_slot", "end_slot", *outcome)
+    return booked.groupBy(*_STATE).agg(
+        F.collect_list(day).alias("days"), (F.col("slots_needed") - F.sum(granted)).alias("missing")
+    )
+
+
+def _has_room(day: Column) -> Column:
+    return ~day["refused"] & (day["granted"] < day["end_slot"] - day["first_slot"])
+
+
+def _can_get_more() -> Column:
+    return (F.col("missing") > 0) & F.exists("days", _has_room)

@@ -83,15 +83,39 @@ def test_small_sites_are_planned_optimally(spark):
         assert (-len(own), own.grid_demand_mw.sum()) == best_by_enumeration(needs, demand, len(needs) - 2)
 
 
-def test_a_fleet_large_enough_to_make_a_peak_spreads_out(spark):
-    needs, flat_demand = [(1, 0, 16, 1)] * 240, [100] * 16
+@pytest.mark.parametrize(
+    "needs",
+    [[(1, 0, 48, 1)] * 48, [(1, 30, 78, 1)] * 48, [(site, 0, 48, 1) for site in range(1, 49)]],
+    ids=["one depot", "over noon", "many depots"],
+)
+def test_equally_cheap_slots_are_filled_evenly(spark, needs):
+    booked = plan(spark, needs, [100] * 96)
+    assert len(booked) == booked.slot_start.nunique() == 48
 
-    def added_peak(**options):
-        booked = plan(spark, needs, flat_demand, ChargingSetup(bank_chargers=2, **options))
-        assert len(booked) == len(needs)
-        return booked.groupby("slot_start").size().max()
 
-    assert added_peak(wave_mw=2) < added_peak() / 2
+def test_the_fleets_own_load_fills_a_valley_only_to_the_brim(spark):
+    booked = plan(spark, [(site, 0, 3, 1) for site in range(1, 41)], [101, 100, 103])
+    assert list(booked.groupby("slot_start").size()) == [15, 25]
+
+
+def test_a_parking_is_used_over_its_whole_length(spark):
+    assert len(plan(spark, [(1, 36, 60, 16)], [100] * 96)) == 16
+    third_night_is_cheap = [100] * 288 + [50] * 8 + [100] * 30
+    assert list(plan(spark, [(1, 72, 320, 8)], third_night_is_cheap).grid_demand_mw) == [50] * 8
+
+
+def test_a_large_depot_that_is_exactly_full_meets_every_need(spark):
+    assert len(plan(spark, [(1, 72, 120, 16)] * 300, range(100, 220))) == 300 * 16
+
+
+def test_a_vehicle_that_can_wait_gives_way_and_charges_on_another_day(spark):
+    booked = plan(spark, [(1, 140, 144, 4), (1, 140, 260, 4)], [100] * 140 + [50] * 4 + [100] * 200)
+    assert booked.groupby("vehicle_id").grid_demand_mw.sum().to_dict() == {"0": 200, "1": 400}
+
+
+def test_energy_beyond_the_battery_is_reported_as_unmet(spark):
+    booked = plan(spark, [(1, 0, 40, 20)], [100] * 96)
+    assert (len(booked), *booked[["unmet_kwh", "beyond_battery_kwh"]].iloc[0]) == (16, 100, 100)
 
 
 def test_need_is_what_was_driven_since_the_last_parking(spark):
