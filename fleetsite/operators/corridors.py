@@ -2,126 +2,229 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsite.functions.geo import AREA_PLACES, POSITION, distance_m, geo_bin, lattice_id
+from fleetsite.functions.geo import AREA_PLACES, EARTH_RADIUS_M, POSITION, distance_m, geo_bin, lattice_id, unit_vector
+from fleetsite.functions.speed import KMH_PER_MPS
 from fleetsite.operators.joins import join_lookup
-from fleetsite.operators.ordering import first_ranked
-from fleetsite.operators.reports import tracked
-from fleetsite.workspace import spool, stage
+from fleetsite.operators.movement import MAX_GAP_S, MAX_SPEED_KMH
+from fleetsite.operators.reports import located, tracked
+from fleetsite.operators.spatial import CUBE, home_cube, in_nearby_cubes
+from fleetsite.workspace import materialize, spool, stage
 
 MAX_DETOUR_M = 1000
+CORRIDOR_M = 200
 
-# One vehicle driving one trip. The date limits a run to 86,400 fixes.
+# One vehicle driving one trip, or a day on a route without trip ids. The date limits it to 86,400 fixes.
 _RUN = ("route_id", "vehicle_id", "trip_id", "start_date", "report_date")
+_PATTERN = ("route_id", "low_end", "high_end")
+_VERTEX = ("route_id", "branch_no", "point_no")
+# Vehicles are trusted to have driven between two fixes if these are at most so far apart in time.
+_LONGEST_SILENCE_S = 6 * MAX_GAP_S
+
 
+def infer_route_corridors(reports: DataFrame, spacing_m: float = 100, branch_share: float = 0.1) -> DataFrame:
+    """Each route as vertices about ``spacing_m`` apart. The first and last of a branch are its termini.
 
-def infer_route_corridors(reports: DataFrame, points: int = 51) -> DataFrame:
-    """Each route as ``points`` evenly spaced vertices; the first and last are its termini.
+    Runs between the same two areas are a *pattern*, and its draft line is their median at equal
+    fractions of their length. Branch 1 is the pattern with most runs times typical length. Another
+    pattern is a further branch if it has ``branch_share`` of that weight, and shares part of its way
+    with the better ones but leaves them for a stretch.
 
-    The route's main pattern is the pair of end areas between which most distance was driven, which
-    leaves out short workings and partly observed trips. Its runs are turned to face the same way
-    and resampled at equal fractions of their length. A vertex is the median over the runs, which
-    ignores the stray positions of single vehicles; ``spread_m`` is their interquartile scatter.
+    Every located report of the route then pulls the nearest vertex sideways to the median of those it
+    is nearest to, so partial runs and reports without a trip, vehicle or time count as well.
+    ``report_count`` is their number and ``spread_m`` their interquartile scatter across the road.
     """
     legs = spool(_run_legs(reports))
-    pattern = ["route_id", "low_end", "high_end"]
-    driven = legs.groupBy(*pattern).agg(F.sum(F.round("leg_m")).alias("metres"))
-    main = first_ranked(driven, [F.negative("metres"), "low_end", "high_end"], 1, "rank", ["route_id"])
+    patterns = stage(_leading_patterns(legs, spacing_m, branch_share))
+    drafts = materialize(_draft_lines(join_lookup(legs, patterns, _PATTERN).where(F.isnotnull("points"))))
+    lines = materialize(_with_normals(_branches(drafts)))
 
-    last = points - 1
-    start, stop = F.col("start") * last, F.col("stop") * last
-    # A leg takes the marks after its start up to its stop. The first leg also takes mark 0.
-    first_mark = F.when(start == 0, 0).otherwise(F.floor(start) + 1)
-    part = (F.col("mark") - start) / (stop - start)
-    samples = (
-        join_lookup(legs, stage(main), pattern, weight="metres")
-        .where(F.isnotnull("rank") & (first_mark <= F.floor(stop)))
-        .withColumn("mark", F.explode(F.sequence(first_mark, F.floor(stop))))
-        .select(
-            "route_id",
-            F.when(F.col("forward"), F.col("mark") + 1).otherwise(points - F.col("mark")).alias("point_no"),
-            *[(F.col(f"from.{c}") * (1 - part) + F.col(f"fix.{c}") * part).alias(c) for c in POSITION],
-        )
+    along = Window.partitionBy("route_id", "branch_no").orderBy("point_no")
+    shift_m, vertex = F.zeroifnull(F.get("aside_m", 1)), F.col("vertex")
+    north_m, east_m = _metres_per_degree(vertex)
+    moved = F.struct(
+        (vertex.latitude + shift_m * F.col("normal_north") / north_m).alias("latitude"),
+        (vertex.longitude + shift_m * F.col("normal_east") / east_m).alias("longitude"),
     )
-
-    def quartile(index: int) -> Column:
-        return F.struct(*[F.get(name, index).alias(name) for name in POSITION])
-
-    along_route = Window.partitionBy("route_id").orderBy("point_no")
     return (
-        samples.groupBy("route_id", F.col("point_no").cast("int").alias("point_no"))
-        .agg(
-            *[F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in POSITION],
-            F.count("*").alias("run_count"),
-        )
-        .withColumns({"vertex": quartile(1), "spread_m": _between(quartile(0), quartile(2))})
-        .withColumn("before", F.coalesce(F.lag("vertex").over(along_route), "vertex"))
+        lines.join(_pull_of_reports(reports, lines), list(_VERTEX), "left")
+        .withColumn("vertex", moved)
+        .withColumn("before", F.coalesce(F.lag("vertex").over(along), "vertex"))
         .select(
-            "route_id",
-            "point_no",
+            *_VERTEX,
             "vertex.*",
-            F.sum(_between(F.col("before"), F.col("vertex"))).over(along_route).alias("along_m"),
-            F.col("point_no").isin(1, points).alias("is_terminus"),
+            F.sum(_between(F.col("before"), vertex)).over(along).alias("along_m"),
+            F.col("point_no").isin(1, F.col("points")).alias("is_terminus"),
             "run_count",
-            "spread_m",
+            F.zeroifnull("report_count").alias("report_count"),
+            (F.get("aside_m", 2) - F.get("aside_m", 0)).alias("spread_m"),
         )
     )
 
 
 def _run_legs(reports: DataFrame) -> DataFrame:
-    """The moving legs of every run, each with the fractions of the run at its start and stop."""
-    in_order = Window.partitionBy(*_RUN).orderBy("vehicle_timestamp")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    """The moving legs of every run, each with the fractions of the run at its start and stop.
+
+    A fix that is a long detour is dropped. A run is cut wherever a leg cannot have been driven, which
+    leaves a stray first or last fix on its own.
+    """
+    uncut = Window.partitionBy(*_RUN).orderBy("vehicle_timestamp")
+    in_order = Window.partitionBy(*_RUN, "part").orderBy("vehicle_timestamp")
     whole_run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    fix, before, after = F.col("fix"), F.col("from"), F.col("next")
+    fix, before, after, origin = F.col("fix"), F.col("from"), F.col("next"), F.col("origin")
     detour_m = _between(before, fix) + _between(fix, after) - _between(before, after)
+    gap_s = F.col("vehicle_timestamp") - F.lag("vehicle_timestamp").over(uncut)
     area = lattice_id(*[geo_bin(fix[name], AREA_PLACES) for name in POSITION], AREA_PLACES)
     # The signed area swept around the origin tells the two directions of a circular route apart.
-    origin = F.col("origin")
-    swept = (before.longitude - origin.longitude) * (fix.latitude - origin.latitude) - (
-        fix.longitude - origin.longitude
-    ) * (before.latitude - origin.latitude)
+    (north, east), (next_north, next_east) = _offset_m(origin, before), _offset_m(origin, fix)
     is_loop = F.col("first_area") == F.col("last_area")
     return (
         tracked(reports)
-        .dropna(subset=["route_id", "trip_id"])
+        .dropna(subset=["route_id"])
         .groupBy(*_RUN, "vehicle_timestamp")
         .agg(F.min(F.struct(*POSITION)).alias("fix"))
-        .withColumns({"from": F.lag(fix).over(in_order), "next": F.lead(fix).over(in_order)})
-        .where(F.coalesce(detour_m, F.lit(0.0)) <= MAX_DETOUR_M)
+        .withColumns({"from": F.lag(fix).over(uncut), "next": F.lead(fix).over(uncut)})
+        .where(F.zeroifnull(detour_m) <= MAX_DETOUR_M)
+        .withColumns({"from": F.lag(fix).over(uncut), "gap_s": F.least(gap_s, F.lit(_LONGEST_SILENCE_S))})
+        .withColumn("leg_m", _between(before, fix))
+        .withColumn("is_cut", F.col("leg_m") * KMH_PER_MPS > F.col("gap_s") * MAX_SPEED_KMH)
+        .withColumn("part", F.count_if("is_cut").over(uncut))
         .withColumns(
             {
-                "from": F.coalesce(F.lag(fix).over(in_order), fix),
                 "origin": F.first(fix).over(whole_run),
                 "first_area": F.first(area).over(whole_run),
                 "last_area": F.last(area).over(whole_run),
             }
         )
-        .withColumn("leg_m", _between(before, fix))
-        .where("leg_m > 0")
+        .where("leg_m > 0 AND NOT is_cut")
         .withColumns(
             {
-                "stop": F.sum("leg_m").over(so_far) / F.sum("leg_m").over(whole_run),
-                "anticlockwise": F.sum(swept).over(whole_run) > 0,
+                "run_m": F.sum("leg_m").over(whole_run),
+                "stop": F.sum("leg_m").over(in_order) / F.sum("leg_m").over(whole_run),
+                "anticlockwise": F.sum(east * next_north - next_east * north).over(whole_run) > 0,
             }
         )
         .select(
             "route_id",
+            F.isnotnull("trip_id").alias("is_trip"),
             "from",
             "fix",
-            "leg_m",
+            "run_m",
             F.lag("stop", 1, 0.0).over(in_order).alias("start"),
             "stop",
             F.least("first_area", "last_area").alias("low_end"),
             F.greatest("first_area", "last_area").alias("high_end"),
-            F.when(is_loop, F.col("anticlockwise"))
-            .otherwise(F.col("first_area") < F.col("last_area"))
-            .alias("forward"),
+            F.when(is_loop, F.col("anticlockwise")).otherwise(F.expr("first_area < last_area")).alias("forward"),
+        )
+    )
+
+
+def _leading_patterns(legs: DataFrame, spacing_m: float, branch_share: float) -> DataFrame:
+    """The patterns that may become branches, with their ``rank`` in the route and number of ``points``."""
+    route = Window.partitionBy("route_id")
+    patterns = legs.where("start = 0").groupBy(*_PATTERN).agg(
+        # A run without a trip id may be many trips in a row, so it says little about the pattern.
+        F.sum(F.when(F.col("is_trip"), 100).otherwise(1)).alias("runs"),
+        F.percentile_approx("run_m", 0.5).alias("length_m"),
+    )
+    # A pattern's first run hardly counts, so no single run wins against repeated ones, however long it is.
+    weight = F.greatest(F.col("runs") - 100, F.col("runs") / 1000) * F.col("length_m")
+    return (
+        patterns.withColumn("weight", weight)
+        .withColumn("rank", F.row_number().over(route.orderBy(F.desc("weight"), *_PATTERN)))
+        .withColumn("share", F.col("weight") / F.max("weight").over(route))
+        .where((F.col("rank") == 1) | ((F.col("share") >= branch_share) & (F.col("runs") > 200)))
+        .select(*_PATTERN, "rank", (F.ceil(F.col("length_m") / spacing_m) + 1).alias("points"))
+    )
+
+
+def _draft_lines(legs: DataFrame) -> DataFrame:
+    start, stop = (F.col(name) * (F.col("points") - 1) for name in ("start", "stop"))
+    # A leg takes the marks after its start up to its stop. The first leg also takes mark 0.
+    first_mark, mark = F.when(start == 0, 0).otherwise(F.floor(start) + 1), F.col("mark")
+    part = (mark - start) / (stop - start)
+    point_no = F.when(F.col("forward"), mark + 1).otherwise(F.col("points") - mark).cast("int")
+    medians = [
+        F.percentile_approx(F.col(f"from.{axis}") * (1 - part) + F.col(f"fix.{axis}") * part, 0.5).alias(axis)
+        for axis in POSITION
+    ]
+    return (
+        legs.where(first_mark <= F.floor(stop))
+        .withColumn("mark", F.explode(F.sequence(first_mark, F.floor(stop))))
+        .groupBy("route_id", "rank", "points", point_no.alias("point_no"))
+        .agg(F.struct(*medians).alias("vertex"), F.count("*").alias("run_count"))
+    )
+
+
+def _branches(drafts: DataFrame) -> DataFrame:
+    """The best draft of each route, and those that touch the better ones but also go their own way."""
+    others = drafts.select("route_id", F.col("rank").alias("other_rank"), F.col("vertex").alias("spot"))
+    shared = (
+        _within_corridor(drafts, others)
+        .where("other_rank < rank")
+        .groupBy("route_id", "rank")
+        .agg(F.count_distinct("point_no").alias("shared"))
+    )
+    return (
+        drafts.join(shared, ["route_id", "rank"], "left")
+        .where("rank = 1 OR shared < 0.9 * points")
+        .withColumn("branch_no", F.dense_rank().over(Window.partitionBy("route_id").orderBy("rank")))
+    )
+
+
+def _with_normals(lines: DataFrame) -> DataFrame:
+    along = Window.partitionBy("route_id", "branch_no").orderBy("point_no")
+    before, after = (F.coalesce(step("vertex").over(along), "vertex") for step in (F.lag, F.lead))
+    heading = F.atan2(*_offset_m(F.col("before"), F.col("after")))
+    normal = F.cos(heading).alias("normal_north"), F.sin(-heading).alias("normal_east")
+    flanked = lines.withColumns({"before": before, "after": after})
+    return flanked.select(*_VERTEX, "points", "vertex", "run_count", *normal)
+
+
+def _pull_of_reports(reports: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per vertex, the reports nearest to it and the quartiles of how far they lie ``aside_m``."""
+    spot = [geo_bin(axis, 4).alias(axis) for axis in POSITION]
+    spots = located(reports).dropna(subset=["route_id"]).groupBy("route_id", *spot).count()
+    north, east = _offset_m(F.col("vertex"), F.col("spot"))
+    aside_m = F.round(north * F.col("normal_north") + east * F.col("normal_east")).alias("aside_m")
+    return (
+        _within_corridor(lines, spots.select("route_id", F.struct(*POSITION).alias("spot"), "count"))
+        .groupBy("route_id", "spot", "count")
+        .agg(F.min(F.struct(F.hypot(north, east), *_VERTEX, aside_m)).alias("nearest"))
+        .select("nearest.*", "count")
+        .groupBy(*_VERTEX)
+        .agg(
+            F.percentile("aside_m", [0.25, 0.5, 0.75], F.col("count")).alias("aside_m"),
+            F.sum("count").alias("report_count"),
         )
     )
 
 
+def _within_corridor(vertices: DataFrame, spots: DataFrame) -> DataFrame:
+    """Each ``vertex`` with each ``spot`` of its route that lies within ``CORRIDOR_M``."""
+
+    def in_space(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumns(unit_vector(*[f"{name}.{axis}" for axis in POSITION]))
+
+    reaching = in_nearby_cubes(in_space(vertices, "vertex"), CORRIDOR_M, CORRIDOR_M).select(*vertices.columns, *CUBE)
+    housed = in_space(spots, "spot").withColumns(home_cube(CORRIDOR_M)).select(*spots.columns, *CUBE)
+    return reaching.join(housed, ["route_id", *CUBE]).where(_between(F.col("vertex"), F.col("spot")) <= CORRIDOR_M)
+
+
+def _metres_per_degree(at: Column) -> tuple[float, Column]:
+    north = math.radians(EARTH_RADIUS_M)
+    return north, F.cos(F.radians(at.latitude)) * north
+
+
+def _offset_m(origin: Column, other: Column) -> tuple[Column, Column]:
+    """How far north and east of ``origin`` a nearby position lies."""
+    north, east = _metres_per_degree(origin)
+    return (other.latitude - origin.latitude) * north, (other.longitude - origin.longitude) * east
+
+
 def _between(one: Column, other: Column) -> Column:
     return distance_m(one.latitude, one.longitude, other.latitude, other.longitude)

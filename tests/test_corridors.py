@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from fleetsite.operators.corridors import infer_route_corridors
 from fleetsite.plans.inputs import CUTOFF, report_history
 from tests.brute_force import distances, select
 from tests.builders import HOUR, MONDAY, annotated, report
+from tests.compare import assert_same_rows
 
 ROADS = {
     "corner": [(53.30, -6.30), (53.34, -6.30), (53.34, -6.233)],
@@ -34,6 +36,9 @@ def test_a_known_road_is_recovered_from_noisy_runs(spark, road):
         for number, (latitude, longitude) in enumerate(along(road, fractions)):
             stray = 0.05 if chance.random() < 0.02 else 0
             position = (latitude + chance.gauss(stray, 5e-5), longitude + chance.gauss(0, 8e-5))
+            # Made-up faults: a first or last fix with its coordinates swapped.
+            if (run, number) in [(1, 0), (2, len(fractions) - 1)]:
+                position = position[::-1]
             time = MONDAY + run * HOUR + 30 * number
             rows.append(report("bus", time, position, route_id="R", trip_id=str(run)))
 
@@ -45,6 +50,49 @@ def test_a_known_road_is_recovered_from_noisy_runs(spark, road):
     assert corridor[-1].along_m == pytest.approx(distances(road[:-1], road[1:]).trace(), rel=0.04)
 
 
+def drive(road, runs, first_run=0, **fields):
+    fixes = list(enumerate(along(road, np.linspace(0, 1, 41))))
+    return [
+        report(str(run), MONDAY + 60 * number, position, **{"route_id": "R", "trip_id": "T", **fields})
+        for run in range(first_run, first_run + runs)
+        for number, position in fixes
+    ]
+
+
+def test_partial_runs_and_anonymous_reports_pull_the_line(spark):
+    road, diversion = [(53.30, -6.30), (53.34, -6.30)], [(53.315, -6.299), (53.325, -6.299)]
+    rows = drive(road, 3) + [report(None, None, at, route_id="R") for at in along(diversion, np.linspace(0, 1, 400))]
+    line = infer_route_corridors(annotated(spark, rows)).toArrow().to_pandas()
+    assert line[line.latitude.between(53.316, 53.324)].longitude.to_numpy() == pytest.approx(-6.299, abs=2e-5)
+    assert line[line.latitude < 53.313].longitude.to_numpy() == pytest.approx(-6.30, abs=2e-5)
+
+
+def test_a_second_way_is_a_branch_and_a_short_working_is_not(spark):
+    main, fork = ROADS["corner"], [*ROADS["corner"][:2], (53.34, -6.36)]
+    rows = drive(main, 6) + drive(fork, 4, 10) + drive(main[:2], 5, 20) + drive(fork, 2, 30, route_id="S", trip_id=None)
+    ends = infer_route_corridors(annotated(spark, rows)).where("is_terminus AND point_no > 1")
+    found = ends.select("route_id", "branch_no", F.round("longitude", 3))
+    assert_same_rows(found, [("R", 1, -6.233), ("R", 2, -6.36), ("S", 1, -6.36)])
+
+
+def test_every_route_of_a_large_fleet_has_a_true_line(spark, tables_root):
+    data_dir = f"{tables_root}/sf0.1"
+    corridors = infer_route_corridors(report_history(spark, data_dir)).toArrow().to_pandas().sort_values("point_no")
+    sql = """
+        SELECT route_id, list([latitude, longitude] ORDER BY vehicle_timestamp) FROM history
+        WHERE located AND route_id IS NOT NULL GROUP BY route_id, vehicle_id, trip_id, start_date
+    """
+    runs = defaultdict(list)
+    for route, positions in select(sql, data_dir):
+        runs[route].append(positions)
+    assert set(corridors.route_id) == set(runs)
+    for route, corridor in corridors.groupby("route_id"):
+        driven = [distances(run[:-1], run[1:]).trace() for run in runs[route] if 1 < len(run) < 500]
+        assert corridor.along_m.max() == pytest.approx(np.median(driven), rel=0.25), route
+        gaps = distances(sum(runs[route], []), corridor[["latitude", "longitude"]].to_numpy()).min(axis=1)
+        assert np.mean(gaps <= 200) >= 0.8, route
+
+
 def test_later_reports_lie_along_the_learned_corridors(spark, sample_dir):
     past = report_history(spark, sample_dir).where(F.col("vehicle_timestamp") < CUTOFF)
     corridors = infer_route_corridors(past).toArrow().to_pandas().sort_values("point_no")
