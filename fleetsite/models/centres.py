@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsite.functions.geo import CELL, distance_m, unit_vector
+from fleetsite.functions.geo import CELL, distance_m, metres_of_squared_chord, unit_vector
 from fleetsite.functions.speed import is_standing
 from fleetsite.operators.reports import located
 from fleetsite.operators.spatial import AXES, Place, place_at, squared_chords
@@ -18,6 +18,8 @@ SUMMARY_SIZE = 1_000
 # Sides in degrees of the squares that a summary may use. The first keeps every cell apart, and
 # the last leaves fewer than SUMMARY_SIZE squares on the whole globe.
 _SQUARE_SIDES = [0.0005 * 3**level for level in range(11)]
+# A squared chord below this, under a centimetre, is rounding error.
+_SAME_PLACE = 1e-18
 
 
 def place_charging_centres(
@@ -28,7 +30,8 @@ def place_charging_centres(
     The centres minimise the squared distance, weighted by standing reports. Towns lie far apart
     and stray positions farther still, so k-means depends on its start: many starts are tried on a
     coarse summary of bounded size, and the best is refined over all cells until an iteration gains
-    less than ``tolerance``.
+    less than ``tolerance``. A farthest-first choice among all cells is refined too if it costs less,
+    so the result is never worse than that.
     """
     squares = {
         f"squares_{level}": F.expr(f"STRUCT(FLOOR(cluster_lat / {side}D), FLOOR(cluster_lon / {side}D))")
@@ -48,6 +51,9 @@ def place_charging_centres(
         finest = next(square for name, square in squares.items() if cells.metrics[name] <= size)
         weights, points, _ = _centroids(cells.frame.withColumns({"group": finest, "cost": F.lit(0.0)}))
         centres = _refine(cells.frame, _places(_best_start(points, weights, count, seed)), tolerance)
+        spread = farthest_first(cells.frame, count)
+        if _cheapest(cells.frame, centres, spread) is spread:
+            centres = _cheapest(cells.frame, _refine(cells.frame, spread, tolerance), spread)
 
     centre = dict(zip(("centre_lat", "centre_lon"), place_at(centres, "group")))
     return (
@@ -57,6 +63,35 @@ def place_charging_centres(
     )
 
 
+def farthest_first(cells: DataFrame, count: int) -> list[Place]:
+    """The busiest cell, then each time the cell farthest from those chosen; ties go south, then west.
+
+    One pass brings in the ``SUMMARY_SIZE`` farthest cells. Choices continue among them for as long as
+    one stays farther than any cell that was left out could be.
+    """
+    chosen = [tuple(cells.orderBy(F.desc("standing_reports"), *CELL).select(*CELL).first())]
+    while len(chosen) < count:
+        remote = _assign(cells, chosen).where(F.col("cost") > _SAME_PLACE).orderBy(F.desc("cost"), *CELL)
+        rows = np.array(sorted(remote.select(*CELL, *AXES, "cost").take(SUMMARY_SIZE)))
+        if not len(rows):
+            break
+        points, gaps = rows[:, 2:5], rows[:, 5]
+        left_out = gaps.min() if len(rows) == SUMMARY_SIZE else _SAME_PLACE
+        while True:
+            best = gaps.argmax()
+            chosen.append(tuple(rows[best, :2].tolist()))
+            gaps = np.minimum(gaps, ((points - points[best]) ** 2).sum(axis=1))
+            if len(chosen) == count or gaps.max() <= left_out:
+                break
+    return chosen
+
+
+def _cheapest(cells: DataFrame, *choices: list[Place]) -> list[Place]:
+    """The first set of centres with the least weighted sum of squared distances on the ground."""
+    cost = F.sum(F.col("standing_reports") * metres_of_squared_chord("cost") ** 2)
+    return min(choices, key=lambda centres: _assign(cells, centres).agg(cost).first()[0])
+
+
 def _assign(cells: DataFrame, centres: list[Place]) -> DataFrame:
     nearest = (F.array_position("chords", F.array_min("chords")) - 1).cast("int")
     measured = cells.withColumn("chords", squared_chords(centres))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsite.functions.epochs import DAY_S, QUARTER_HOUR_S, WEEK_S, day_of_week, wall_clock
@@ -10,14 +12,18 @@ from fleetsite.functions.geo import AREA
 from fleetsite.functions.numeric import share_of
 from fleetsite.models.nested_means import NestedMeans
 from fleetsite.operators.reports import tracked
-from fleetsite.workspace import stage
+from fleetsite.workspace import materialize, stage
+
+# Neither the recent weeks nor the older ones ever count for less than this.
+_LEAST_BLEND = 0.02
 
 
-def forecast_grid_demand(demand: DataFrame, cutoff: int, zone: str, weeks: int = 4) -> DataFrame:
+def forecast_grid_demand(demand: DataFrame, cutoff: int, zone: str, fade_weeks: float = 4) -> DataFrame:
     """Quarter-hourly demand for the week from ``cutoff``, learned from readings before it.
 
     Demand follows people's clocks, so the profile is by time of day in ``zone`` and by working day
-    or weekend. It uses the last ``weeks`` that were metered, which keeps up with the seasons.
+    or weekend. All readings count. To keep up with the seasons, one that is ``fade_weeks`` older than
+    the latest counts a quarter as much, and older ones ever less.
     """
     time = F.col("reading_timestamp")
     clock = wall_clock(time, zone)
@@ -27,9 +33,10 @@ def forecast_grid_demand(demand: DataFrame, cutoff: int, zone: str, weeks: int =
         "quarter": F.floor(F.pmod(clock, F.lit(3600)) / QUARTER_HOUR_S),
     }
     series = stage(demand.select(time, "demand_mw"), latest=F.max(F.when(time < cutoff, time)))
-    since = (series.metrics["latest"] or cutoff) - weeks * WEEK_S
-    training = series.frame.where((time > since) & (time < cutoff)).withColumns(calendar)
-    model = NestedMeans.fit(training, F.col("demand_mw"), [[name] for name in calendar], strength=0.5)
+    age = ((series.metrics["latest"] or cutoff) - time) / (fade_weeks * WEEK_S)
+    training = stage(series.frame.where(time < cutoff).withColumn("weight", (1 + age) ** -2), mean=F.avg("weight"))
+    weighted = training.frame.withColumns({**calendar, "weight": F.col("weight") / (training.metrics["mean"] or 1)})
+    model = NestedMeans.fit(weighted, F.col("demand_mw"), [[name] for name in calendar], 0.5, "weight")
 
     week = demand.sparkSession.range(cutoff, cutoff + WEEK_S, QUARTER_HOUR_S, numPartitions=1)
     actual = series.frame.where(time.between(cutoff, cutoff + WEEK_S))
@@ -40,46 +47,55 @@ def forecast_grid_demand(demand: DataFrame, cutoff: int, zone: str, weeks: int =
     )
 
 
-def forecast_area_activity(
-    reports: DataFrame, cutoff: int, weeks: int = 3, strength: float = 24
-) -> DataFrame:
-    """Reports per known area and hour of day in the week from ``cutoff``.
+def forecast_area_activity(reports: DataFrame, cutoff: int, weeks: int = 3, strength: float = 24) -> DataFrame:
+    """Reports per known area and hour of day in the week from ``cutoff``, learned from all earlier ones.
 
-    An area's weekly volume is its mean over the ``weeks`` before. It is spread over the hours by
-    the area's own rhythm, blended with the whole fleet's as if that had been seen in ``strength``
+    The expected traffic blends the weekly mean of the last ``weeks`` with that of all older weeks. The
+    blend is the one that would best have predicted the latest week. An area's traffic is spread over
+    the hours by its own rhythm, mixed with the whole fleet's as if that had been seen in ``strength``
     reports, so that a quiet area is not forecast from a handful of chance visits.
     """
-    time, hour = F.col("vehicle_timestamp"), F.col("hour_of_day")
+    age, count, hour = F.col("age"), F.col("count"), F.col("hour_of_day")
+
+    def reports_aged(first: int, last: float) -> Column:
+        return F.sum(F.when(age.between(first, last), count).otherwise(0))
 
     def by_hour(name: str) -> Column:
         return F.expr(f"ARRAY({', '.join(f'SUM(IF(hour_of_day = {h}, {name}, 0))' for h in range(24))})")
 
+    weeks_back = F.floor((cutoff - 1 - F.col("vehicle_timestamp")) / WEEK_S).alias("age")
+    weekly = materialize(tracked(reports).groupBy(*AREA, hour, weeks_back).count())
+    # One row per week of the century at most. Weeks with next to no traffic hardly count as weeks.
+    older = [row[1] for row in weekly.where(age >= weeks).groupBy(age).sum("count").collect()]
+    older_weeks = sum(older) ** 2 / sum(total**2 for total in older) if older else 1
+    before_latest = (F.col("past_reports") - F.col("latest")) / max(weeks - 1, 1)
+    lean, surprise = F.col("older") - before_latest, F.col("latest") - before_latest
     counts = stage(
-        tracked(reports)
-        .groupBy(*AREA, hour)
-        .agg(
-            F.count_if(time.between(cutoff, cutoff + WEEK_S - 1)).alias("actual_reports"),
-            F.count_if(time.between(cutoff - weeks * WEEK_S, cutoff - 1)).alias("past_reports"),
-            F.bool_or(time < cutoff).alias("known"),
+        weekly.groupBy(*AREA, hour).agg(
+            reports_aged(-1, -1).alias("actual_reports"),
+            reports_aged(0, weeks - 1).alias("past_reports"),
+            reports_aged(0, 0).alias("latest"),
+            (reports_aged(weeks, math.inf) / older_weeks).alias("older"),
         ),
+        best_blend=F.try_divide(F.sum(lean * surprise), F.sum(lean * lean)),
         past=F.sum("past_reports"),
+        older=F.sum("older"),
     )
-    fleet_share = share_of(F.sum("past_reports"), F.lit(counts.metrics["past"] or 0))
-    fleet = counts.frame.groupBy(hour).agg(fleet_share.alias("fleet_share"))
-    hours = F.arrays_zip("actual_reports", "past_reports")
-    area_past = F.sum("past_reports").over(Window.partitionBy(*AREA))
-    rhythm = (F.col("past_reports") + F.col("fleet_share") * strength) / (area_past + strength)
+    recent_total, older_total = (counts.metrics["past"] or 0) / weeks, counts.metrics["older"] or 0
+    blend = min(max(counts.metrics["best_blend"] or 0, _LEAST_BLEND), 1 - _LEAST_BLEND)
+    blend = blend if recent_total and older_total else float(not recent_total)
+    expected = counts.frame.withColumn("expected", F.col("past_reports") / weeks * (1 - blend) + F.col("older") * blend)
+    fleet_share = share_of(F.sum("expected"), F.lit(recent_total * (1 - blend) + older_total * blend))
+    fleet = expected.groupBy(hour).agg(fleet_share.alias("fleet_share"))
+    hourly = ("actual_reports", "past_reports", "expected")
+    volume = F.col("volume")
+    rhythm = (F.col("expected") * weeks + F.zeroifnull("fleet_share") * strength) / (volume * weeks + strength)
     return (
-        counts.frame.groupBy(*AREA)
-        .agg(
-            *[by_hour(name).alias(name) for name in ("actual_reports", "past_reports")],
-            F.bool_or("known").alias("known"),
-        )
-        .where("known")
-        .select(*AREA, F.posexplode(hours).alias("hour_of_day", "counts"))
-        .select(*AREA, hour, "counts.*")
+        expected.groupBy(*AREA)
+        .agg(*[by_hour(name).alias(name) for name in hourly], F.sum("expected").alias("volume"))
+        .where(volume > 0)
+        .select(*AREA, volume, F.posexplode(F.arrays_zip(*hourly)).alias("hour_of_day", "counts"))
+        .select(*AREA, volume, hour, "counts.*")
         .join(F.broadcast(fleet), "hour_of_day", "left")
-        .fillna(0, ["fleet_share"])
-        .withColumn("forecast_reports", area_past / weeks * rhythm)
-        .select(*AREA, hour, "actual_reports", "past_reports", "forecast_reports")
+        .select(*AREA, hour, "actual_reports", "past_reports", (volume * rhythm).alias("forecast_reports"))
     )

@@ -17,32 +17,32 @@ from fleetsite.workspace import materialize
 _DRIVING_KMH, _STILL_KMH = 15, 0.5
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
+# More trials than this add no weight, or one placeholder id could decide what is normal.
+_FULL_WEIGHT_TRIALS = 200
 
 
-def detect_faulty_trackers(reports: DataFrame, threshold: float = 3.5, min_trials: int = 20) -> DataFrame:
+def detect_faulty_trackers(reports: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Score each vehicle and day by its most unusual symptom, and flag those above ``threshold``.
 
     Every symptom is a rate of faults. Its normal level and scatter are learned from the quartiles
-    over all vehicle-days with ``min_trials``, which a faulty minority cannot shift. The score is
+    over all vehicle-days, weighted by their trials, which a faulty minority cannot shift. The score is
     in standard deviations and allows for chance, so a day with few reports needs more to stand out.
     """
     faults, trials = F.col("faults"), F.col("trials")
     # Anscombe's transform gives a rate the chance variance 1 / (4 * trials + 2) at any level.
     level = F.asin(F.sqrt((faults + 0.375) / (trials + 0.75)))
     symptoms = materialize(symptom_counts(reports)).withColumns({"level": level, "rate": faults / trials})
-    lower, median, upper = (F.percentile_approx("level", [0.25, 0.5, 0.75])[n] for n in range(3))
+    weight = F.least(trials, F.lit(_FULL_WEIGHT_TRIALS))
+    # Rounding bounds the number of values that an exact percentile has to hold.
+    lower, median, upper = (F.percentile(F.round("level", 4), [0.25, 0.5, 0.75], weight)[n] for n in range(3))
     # One row per symptom.
-    normal = (
-        symptoms.where(trials >= min_trials)
-        .groupBy("symptom")
-        .agg(
-            median.alias("normal_level"),
-            ((upper - lower) / _NORMAL_IQR).alias("scatter"),
-            F.percentile_approx("rate", 0.5).alias("normal_rate"),
-        )
+    normal = symptoms.groupBy("symptom").agg(
+        median.alias("normal_level"),
+        ((upper - lower) / _NORMAL_IQR).alias("scatter"),
+        F.percentile(F.round("rate", 4), 0.5, weight).alias("normal_rate"),
     )
     deviation = F.greatest("scatter", F.pow(trials * 4 + 2, -0.5))
-    excess = F.when(F.col("rate") > F.col("normal_rate"), F.col("level") - F.col("normal_level"))
+    excess = F.when(F.round("rate", 4) > F.col("normal_rate"), F.col("level") - F.col("normal_level"))
     finding = F.struct(
         F.greatest(excess / deviation, F.lit(0.0)).alias("anomaly_score"),
         F.col("symptom").alias("main_symptom"),

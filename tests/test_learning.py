@@ -16,9 +16,10 @@ from fleetsite.models.nested_means import NestedMeans
 from fleetsite.plans import learning
 from fleetsite.plans.inputs import CUTOFF, grid_demand
 from tests.brute_force import demand_series, select
-from tests.builders import HOUR, MONDAY, annotated, report, write_tables
+from tests.builders import DAY, HOUR, MONDAY, annotated, report, write_tables
 from tests.compare import as_tuples, assert_same_rows
 
+WEEK = 7 * DAY
 USED = "located AND timed"
 PAST, FUTURE = f"vehicle_timestamp < {CUTOFF}", f"vehicle_timestamp >= {CUTOFF}"
 
@@ -83,6 +84,30 @@ def test_grid_forecast(spark, sample_dir):
     assert_same_rows(blind, [(time, None, value) for time, _, value in rows])
 
 
+def test_grid_forecast_remembers_the_time_before_a_long_outage(spark):
+    times = [*range(CUTOFF - 8 * WEEK, CUTOFF - 5 * WEEK, 900), *range(CUTOFF - HOUR, CUTOFF + WEEK, 900)]
+    values = [4000 + 900 * math.sin(time / DAY * math.tau) for time in times]
+    demand = spark.createDataFrame(pa.table({"reading_timestamp": times, "demand_mw": values}))
+    _, actual, forecast = np.array(as_tuples(forecasts.forecast_grid_demand(demand, CUTOFF, "UTC"))).T
+    assert abs(forecast - actual).mean() < 0.25 * abs(4000 - actual).mean()
+
+
+def test_older_history_reaches_the_activity_forecast(spark):
+    steady = [report(time=CUTOFF - week * WEEK) for week in range(1, 9)] * 10
+    rows = steady + [report(time=CUTOFF - 6 * WEEK, at=(54.0, -7.0))] * 10
+    forecast = forecasts.forecast_area_activity(annotated(spark, rows), CUTOFF)
+    weekly = dict(forecast.groupBy("area_lat").sum("forecast_reports").collect())
+    assert weekly[53.35] == pytest.approx(10, rel=0.05)
+    assert 0 < weekly[54.0] < 2
+
+
+def test_a_tracker_stands_out_even_if_every_day_has_few_reports(spark):
+    places = [(None, None)] + [(53.35, -6.26)] * 39
+    rows = [report(str(bus), MONDAY + 60 * n, place, 0.0) for bus, place in enumerate(places) for n in range(19)]
+    flagged = trackers.detect_faulty_trackers(annotated(spark, rows)).where("is_faulty")
+    assert_same_rows(flagged.select("vehicle_id", "main_symptom"), [("0", "no_position")])
+
+
 def test_activity_forecast(spark, sample_dir):
     sql = f"""
         SELECT area_lat, area_lon, clock::INT,

@@ -81,6 +81,13 @@ def test_centres_beat_farthest_first(spark, data_dir):
     assert sum(row[2] * row[5] ** 2 for row in rows) <= brute_force.farthest_first_cost(counts)
 
 
+def test_centres_beat_farthest_first_even_if_the_summary_misleads(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("fleetsite.models.centres.SUMMARY_SIZE", 30)
+    monkeypatch.setattr("fleetsite.models.centres._best_start", lambda points, *_: points[:1])
+    cost = sum(row[2] * row[5] ** 2 for row in as_tuples(queries.place_charging_centres(spark, sample_dir)))
+    assert cost <= brute_force.farthest_first_cost(cell_counts(sample_dir, "speed_kmh = 0"))
+
+
 def test_centre_of_a_group_that_straddles_180_degrees(spark):
     rows = [report(at=(10.0, longitude), speed=0.0) for longitude in (179.99, -179.99)]
     distances = [row.distance_m for row in place_charging_centres(annotated(spark, rows), 1).collect()]
