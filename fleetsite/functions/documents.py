@@ -7,7 +7,7 @@ made from the text's own hash. The seal is found in that place only if the text
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsite.functions.numeric import as_column
@@ -41,13 +41,23 @@ def json_kind(text: Column | str) -> Column:
     return F.when(F.get(elements, 1) == _seal_object(text), kind)
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Have the session's variants keep the last of equally named members, as its other JSON parsers do.
+
+    By default they refuse such a document, although it is valid JSON. No option of a single call
+    changes that, and the setting is read when a plan runs, so it has to stay on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_variant(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the JSON in column ``text`` as a variant, null unless it is exactly one value.
 
-    Variants refuse a repeated member name unless ``spark.sql.variant.allowDuplicateKeys`` is set.
+    Of members with the same name the last one counts.
     """
-    is_intact = F.try_variant_get(name, "$[1]._seal", "BIGINT") == seal(text)
+    allow_repeated_members(rows.sparkSession)
     parsed = rows.withColumn(name, F.try_parse_json(sealed(text)))
+    is_intact = F.try_variant_get(name, "$[1]._seal", "BIGINT") == seal(text)
     return parsed.withColumn(name, F.when(is_intact, F.try_variant_get(name, "$[0]", "VARIANT")))
 
 

@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetsite.functions.documents import with_variant
 from fleetsite.functions.epochs import DAY_S, day_number, is_credible
 from fleetsite.functions.geo import POSITION
 from fleetsite.functions.scores import TRUST_RULES, TrustRule
 from fleetsite.functions.speed import has_plausible_speed
 from fleetsite.operators.ordering import exact_percentiles, value_counts
+from fleetsite.workspace import stage
 
 POLL_INTERVAL_S = 65
 LATE_AFTER_S = 600
 VALID = "valid"
 
-_JSON_KINDS = {str: "string", float: "number", bool: "boolean", type(None): "null"}
-_FIELD_COUNTS = pa.list_(
-    pa.struct([("field_path", pa.string()), ("json_kind", pa.string()), ("values", pa.int64())])
-)
+# Levels of nesting that one pass over the documents unfolds. A vehicle feed has five below its top.
+_LEVELS_PER_PASS = 5
 
 
 def trust_rule_breakdown(reports: DataFrame, rules: Sequence[TrustRule] = TRUST_RULES) -> DataFrame:
@@ -141,46 +138,57 @@ def report_latency_daily(reports: DataFrame, late_after_s: int = LATE_AFTER_S) -
 def feed_field_census(files: DataFrame) -> DataFrame:
     """Which fields and kinds of value the snapshots hold, and the first and last file with each.
 
-    No schema is assumed. Each file is reduced to its own field counts before the shuffle.
+    No schema is assumed. Documents are unfolded level by level in the JVM and reduced to counts per
+    file before the shuffle. What is still nested after one pass goes through another, to any depth.
     """
-
-    @F.arrow_udf("ARRAY<STRUCT<field_path STRING, json_kind STRING, values BIGINT>>")
-    def field_counts(bodies: pa.Array) -> pa.Array:
-        return pa.array([_count_fields(body.as_py()) for body in bodies], _FIELD_COUNTS)
-
+    value = F.col("value")
+    documents = with_variant(files.where(F.col("file_name").endswith(".json")), "body", "value")
+    pending = documents.select("file_name", F.explode(_members(value)).alias("field_path", "value"))
+    counts = None
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            pending = _unfolded(pending)
+        tally = stage(
+            pending.withColumn("json_kind", _scalar_kind(value))
+            .groupBy("file_name", "field_path", "json_kind")
+            .agg(F.count("*").alias("values"), F.collect_list(F.when(F.isnull("json_kind"), value)).alias("nested")),
+            deeper=F.count_if(F.isnull("json_kind")),
+        )
+        counts = counts.union(tally.frame) if counts else tally.frame
+        if not tally.metrics["deeper"]:
+            break
+        pending = tally.frame.select("file_name", "field_path", F.explode("nested").alias("value"))
     return (
-        files.where(F.col("file_name").endswith(".json"))
-        .select("file_name", F.inline(field_counts(F.col("body").cast("binary"))))
+        counts.where(F.isnotnull("json_kind"))
         .groupBy("field_path", "json_kind")
         .agg(
             F.sum("values").alias("value_count"),
-            F.count("*").alias("file_count"),
+            F.count_distinct("file_name").alias("file_count"),
             F.min("file_name").alias("first_file"),
             F.max("file_name").alias("last_file"),
         )
     )
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _members(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "MAP<STRING, VARIANT>")
 
 
-def _count_fields(body: bytes) -> list[tuple[str, str, int]]:
-    """Scalars of one JSON object by path and kind. Objects are read as tuples of their members."""
-    try:
-        document = json.loads(
-            body.decode(), object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse_constant
-        )
-    except (ValueError, RecursionError):
-        return []
-    counts: Counter[tuple[str, str]] = Counter()
-    pending = list(document) if isinstance(document, tuple) else []
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, tuple):
-            pending += [(f"{path}.{name}", member) for name, member in value]
-        elif isinstance(value, list):
-            pending += [(path, element) for element in value]
-        else:
-            counts[path, _JSON_KINDS[type(value)]] += 1
-    return [(path, kind, count) for (path, kind), count in counts.items()]
+def _unfolded(values: DataFrame) -> DataFrame:
+    """Replace each object by its members and each array by its elements. Scalars stay."""
+    value, members = F.col("value"), F.col("members")
+    parts = F.coalesce(F.map_values(members), F.try_variant_get(value, "$", "ARRAY<VARIANT>"), F.array(value))
+    return (
+        values.withColumn("members", _members(value))
+        .select("file_name", "field_path", F.map_keys(members).alias("names"), parts.alias("parts"))
+        .select("file_name", "field_path", "names", F.posexplode_outer("parts").alias("place", "value"))
+        .where(F.isnotnull("place"))
+        .select("file_name", F.concat_ws(".", "field_path", F.get("names", "place")).alias("field_path"), "value")
+    )
+
+
+def _scalar_kind(value: Column) -> Column:
+    """string, number, boolean or null for a scalar variant, and SQL null for an object or array."""
+    kinds = {"STR": "string", "BIG": "number", "DEC": "number", "DOU": "number", "BOO": "boolean", "VOI": "null"}
+    by_type = F.create_map(*[F.lit(word) for pair in kinds.items() for word in pair])
+    return F.try_element_at(by_type, F.left(F.schema_of_variant(value), F.lit(3)))

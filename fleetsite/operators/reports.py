@@ -7,14 +7,14 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from fleetsite.functions.epochs import epoch_to_timestamp, hour_of_day, is_credible, utc_date
 from fleetsite.functions.geo import AREA_PLACES, CELL_PLACES, geo_bin, is_located
 from fleetsite.functions.scores import TRUST_RULES, TrustRule, trust_score
 from fleetsite.functions.speed import speed_kmh
 from fleetsite.sources.polls import was_served
-from fleetsite.sources.protobuf import MessageLayout, message_to_json
+from fleetsite.sources.protobuf import MessageLayout, message_to_struct
 from fleetsite.sources.snapshots import SNAPSHOT_SCHEMA
 
 # The columns of a raw report: name, path within a GTFS-Realtime snapshot, and type.
@@ -33,8 +33,8 @@ ENTITY_FIELDS = (
     ("current_status", "entity.vehicle.currentStatus", "string"),
     ("vehicle_timestamp", "entity.vehicle.timestamp", "long"),
 )
-# The columns of a raw report that ``annotate`` reads.
-ANNOTATION_INPUTS = ("feed_timestamp", "vehicle_timestamp", "latitude", "longitude", "bearing", "speed_mps")
+# Java reads hexadecimal numbers, and those with a suffix for their type. No feed means those.
+_JAVA_NUMBER = r"[xX]|[0-9.][dDfF]"
 
 
 def type_at(schema: StructType, path: str) -> DataType | None:
@@ -52,7 +52,7 @@ def optional_field(schema: StructType, path: str, sql_type: str) -> Column:
     """The scalar at ``path`` as ``sql_type``; null if the schema lacks it or it cannot convert."""
     found = type_at(schema, path)
     usable = found is not None and not isinstance(found, (StructType, ArrayType, MapType))
-    return _converted(path if usable else None, sql_type)
+    return _converted(path if usable else None, sql_type, isinstance(found, StringType))
 
 
 def explode_entities(snapshots: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -92,10 +92,8 @@ def flatten_vehicle_positions(snapshots: DataFrame, carry: Sequence[str] = ()) -
 
 def decode_feed_protobuf(polls: DataFrame, layout: MessageLayout) -> DataFrame:
     """The raw reports of all polls that were served and decode, by ``poll_id`` and ``entity_no``."""
-    documents = polls.where(was_served()).select(
-        "poll_id", message_to_json("payload", layout).alias("document")
-    )
-    parsed = documents.select("poll_id", F.from_json("document", SNAPSHOT_SCHEMA).alias("snapshot"))
+    snapshot = message_to_struct("payload", layout, SNAPSHOT_SCHEMA)
+    parsed = polls.where(was_served()).select("poll_id", snapshot.alias("snapshot"))
     entities = explode_entities(parsed.select("poll_id", "snapshot.*"), ["poll_id"])
     return raw_reports(entities, ["poll_id", "entity_no"])
 
@@ -135,8 +133,11 @@ def tracked(reports: DataFrame) -> DataFrame:
 
 # Building a column costs a call into the JVM for each operator, so the shared ones are kept.
 @cache
-def _converted(path: str | None, sql_type: str) -> Column:
-    return (F.col(path) if path else F.lit(None)).try_cast(sql_type)
+def _converted(path: str | None, sql_type: str, is_text: bool) -> Column:
+    value = F.col(path) if path else F.lit(None)
+    if is_text and sql_type == "double":
+        value = F.when(~value.rlike(_JAVA_NUMBER), value)
+    return value.try_cast(sql_type)
 
 
 @cache

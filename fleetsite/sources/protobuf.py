@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 try:
     from google.protobuf import (
@@ -124,6 +126,57 @@ def message_to_json(payload: Column | str, layout: MessageLayout) -> Column:
     return decode.asNondeterministic()(payload)
 
 
+def message_to_struct(payload: Column | str, layout: MessageLayout, schema: str) -> Column:
+    """What ``from_json`` would give for ``message_to_json`` and a ``schema`` of texts, but without the JSON."""
+    layout.message_class()
+    wanted = to_arrow_type(StructType.fromDDL(schema))
+
+    @F.arrow_udf(schema)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        message_class = layout.message_class()
+        pick = _picker(message_class.DESCRIPTOR, wanted)
+
+        def members(raw: bytes | None) -> dict | None:
+            try:
+                return None if raw is None else pick(message_class.FromString(raw))
+            except (message.DecodeError, UnicodeDecodeError):
+                return None
+
+        for batch in batches:
+            yield pa.array(map(members, batch.to_pylist()), wanted)
+
+    return decode.asNondeterministic()(payload)
+
+
+def _picker(described: descriptor.Descriptor, wanted: pa.StructType) -> Callable[[message.Message], dict]:
+    """A function that takes the wanted members from a message, skipping those of another shape."""
+
+    def converter(field: descriptor.FieldDescriptor, kind: pa.DataType) -> Callable | None:
+        if field.message_type:
+            return _picker(field.message_type, kind) if pa.types.is_struct(kind) else None
+        if not pa.types.is_string(kind):
+            return None
+        if field.enum_type:
+            return {number: value.name for number, value in field.enum_type.values_by_number.items()}.get
+        return {field.TYPE_STRING: _text, field.TYPE_FLOAT: lambda value: str(np.float32(value))}.get(field.type, str)
+
+    forms = {}
+    for field in (field for field in described.fields if field.json_name in wanted.names):
+        kind = wanted.field(field.json_name).type
+        if field.is_repeated == pa.types.is_list(kind):
+            if convert := converter(field, kind.value_type if field.is_repeated else kind):
+                forms[field.number] = field.json_name, partial(_each, convert) if field.is_repeated else convert
+
+    def pick(parsed: message.Message) -> dict:
+        return {form[0]: form[1](value) for field, value in parsed.ListFields() if (form := forms.get(field.number))}
+
+    return pick
+
+
+def _each(convert: Callable, values: Iterable) -> list:
+    return list(map(convert, values))
+
+
 class _JsonDecoder:
     """Gives what ``json_format`` gives at twice its speed, by choosing each field's form only once."""
 
@@ -149,7 +202,7 @@ class _JsonDecoder:
     def _choose_form(self, field: descriptor.FieldDescriptor) -> tuple[str, Callable | None]:
         """A field's JSON name and converter. Kinds that a vehicle feed lacks have no converter."""
         convert = {
-            field.TYPE_STRING: str,
+            field.TYPE_STRING: _text,
             field.TYPE_BOOL: bool,
             field.TYPE_UINT32: int,
             field.TYPE_UINT64: str,
@@ -162,7 +215,12 @@ class _JsonDecoder:
             convert = self._members
         if field.is_extension or convert is None:
             return field.json_name, None
-        return field.json_name, (lambda values: list(map(convert, values))) if field.is_repeated else convert
+        return field.json_name, partial(_each, convert) if field.is_repeated else convert
+
+
+def _text(value: str | bytes) -> str:
+    """Protobuf hands over a string that is not UTF-8 as bytes. Decoding those refuses the message."""
+    return value if isinstance(value, str) else value.decode()
 
 
 def _shortest_float(value: float) -> float | str:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cache
+import re
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from fleetsite.functions.documents import STRICT_JSON, json_kind, seal, sealed, with_variant
+from fleetsite.functions.documents import STRICT_JSON, allow_repeated_members, json_kind, seal, sealed, with_variant
 from fleetsite.functions.names import GRID_PREFIX, VEHICLE_PREFIX, capture_time
 from fleetsite.sources.files import read_files
 
@@ -33,9 +36,10 @@ def parse_snapshots(rows: DataFrame, text: str = "body", schema: str = SNAPSHOT_
     JSON file source cannot tell this: it reads an array as many documents and ignores trailing text.
 
     A document that fits the schema is parsed once. One that does not, say with a number among its
-    entities, is parsed again as a variant, which nulls the misfit and keeps everything around it.
+    entities or an object as an id, is parsed again, which nulls the misfit and keeps all around it.
     """
     parsed, verdict = _parsing_columns(text, schema)
+    allow_repeated_members(rows.sparkSession)
     judged = rows.withColumn("_parsed", parsed).withColumns(verdict)
     return judged.select(*rows.columns, "well_formed", "_document.*")
 
@@ -51,15 +55,37 @@ def _parsing_columns(text: str, schema: str) -> tuple[Column, dict[str, Column]]
     )
     first, second = F.get("_parsed._sealed", 0), F.get("_parsed._sealed", 1)
     fits = F.isnull("_parsed._misfit") & F.isnotnull(first) & second["_seal"].eqNullSafe(seal(text))
+    members = StructType.fromDDL(schema)
+    fits &= ~_has_nested_text(first, members)
     is_object = json_kind(text).eqNullSafe("object")
+    # Spark would hand over an object or array as its JSON text. Under another name it is ignored.
+    texts = "|".join(map(re.escape, sorted(_member_names(members, True) - _member_names(members, False))))
+    cleaned = F.regexp_replace(text, rf'"(?:{texts})"(?=\s*:\s*[\[{{])', '"_ignored"')
     salvaged = F.coalesce(
-        F.try_variant_get(F.try_parse_json(text), "$", f"STRUCT<{schema}>"),
-        F.from_json(text, schema),
+        F.try_variant_get(F.try_parse_json(cleaned), "$", f"STRUCT<{schema}>"), F.from_json(cleaned, schema)
     )
     document = F.when(fits, first.dropFields("_seal")).when(is_object, salvaged)
     return parsed, {"well_formed": fits | is_object, "_document": document}
 
 
+def _has_nested_text(value: Column, kind: DataType) -> Column:
+    """Whether some text in a parsed value may really be an object or an array."""
+    if isinstance(kind, StructType):
+        return reduce(or_, [_has_nested_text(value[field.name], field.dataType) for field in kind])
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda element: _has_nested_text(element, kind.elementType)).eqNullSafe(True)
+    return F.lit(False) if kind != StringType() else F.ascii(value).isin(*b"[{").eqNullSafe(True)
+
+
+def _member_names(kind: DataType, of_texts: bool) -> set[str]:
+    """The names, at any depth, of the members that are texts, or of all others."""
+    if isinstance(kind, ArrayType):
+        return _member_names(kind.elementType, of_texts)
+    fields = kind if isinstance(kind, StructType) else ()
+    own = {field.name for field in fields if (field.dataType == StringType()) == of_texts}
+    return own.union(*(_member_names(field.dataType, of_texts) for field in fields))
+
+
 def read_feed_json(spark: SparkSession, folder: str, schema: str = SNAPSHOT_SCHEMA) -> DataFrame:
     """One parsed row per ``*.json`` file of a raw vehicle folder, malformed files included."""
     return parse_snapshots(read_files(spark, folder), schema=schema)
