@@ -69,12 +69,15 @@ def rejected_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return rejected.withColumnRenamed("outcome", "reason")
 
 
-def validate_reports(raw_reports: DataFrame, clean: str, quarantine: str, mode: str = "append") -> None:
-    """Write usable reports to ``clean``, and the rest with their ``verdict`` to ``quarantine``."""
+def validate_reports(raw_reports: DataFrame, folder: str, mode: str = "append") -> tuple[str, str]:
+    """Write usable reports to a clean table, and the rest with their ``verdict`` to a quarantine.
+
+    Both come from one pass. Returns their paths, which are subfolders of ``folder``.
+    """
     judged = annotate(raw_reports).select(*raw_reports.columns, verdict().alias("verdict"))
-    is_valid = F.col("verdict") == VALID
-    judged.where(is_valid).drop("verdict").write.mode(mode).parquet(clean)
-    judged.where(~is_valid).write.mode(mode).parquet(quarantine)
+    status = F.when(F.col("verdict") == VALID, "clean").otherwise("quarantined")
+    judged.withColumn("status", status).write.mode(mode).partitionBy("status", "verdict").parquet(folder)
+    return f"{folder}/status=clean/verdict={VALID}", f"{folder}/status=quarantined"
 
 
 def compact_raw_snapshots(files: DataFrame, archive: str, mode: str = "append") -> None:

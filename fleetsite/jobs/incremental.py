@@ -46,14 +46,15 @@ def merge_new_snapshots(spark: SparkSession, raw_folder: str, folder: str) -> No
 
     Spark's file stream remembers which files were taken, by name and not by age.
     """
+    table = _snapshot_totals(spark, folder)
 
     def merge(files: DataFrame, load: Load) -> None:
-        table = _snapshot_totals(files.sparkSession, folder)
         reports = annotate(flatten_vehicle_positions(parse_snapshots(files)))
         table.replace(add_totals(table.read(), cell_hour_totals(reports)), load)
 
+    arriving = watch_files(spark, raw_folder, f"{folder}/overlooked")
     with tuned_for_small_files(spark):
-        for_each_batch(watch_files(spark, raw_folder), merge, folder, interval=None).awaitTermination()
+        for_each_batch(arriving, merge, folder, interval=None).awaitTermination()
 
 
 def stored_snapshot_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,9 +47,8 @@ def deduplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the history into a clean table and a quarantine, and count both by day and verdict."""
     root = output or new_folder(spark, "validated")
-    clean, quarantine = f"{root}/clean", f"{root}/quarantine"
     reports = read_table(spark, data_dir, "vehicle_reports")
-    housekeeping.validate_reports(reports, clean, quarantine, mode="errorifexists")
+    clean, quarantine = housekeeping.validate_reports(reports, f"{root}/reports", mode="errorifexists")
     return (
         read_or_empty(spark, clean, "feed_timestamp BIGINT")
         .withColumn("verdict", F.lit(quality.VALID))

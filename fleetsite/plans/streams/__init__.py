@@ -5,36 +5,29 @@ Each query returns its job's stored table. Point the job at a live source to kee
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsite.operators.density import cell_hour_density
 from fleetsite.operators.grid import demand_readings
-from fleetsite.operators.reports import ANNOTATION_INPUTS, annotate
-from fleetsite.plans.inputs import payload_table, report_history
+from fleetsite.operators.reports import annotate
+from fleetsite.plans.inputs import raw_vehicle_folder, report_history
 from fleetsite.session import tuned_for_small_files
-from fleetsite.sinks.files import write_raw_snapshots
 from fleetsite.sinks.landing import GRID, VEHICLES, LandingZone, cycle_outcomes
-from fleetsite.sources.files import watch_files
 from fleetsite.sources.protobuf import vehicle_feed_layout
-from fleetsite.sources.tables import REPLAY_BATCHES, replay_table
+from fleetsite.sources.tables import watch_table
 from fleetsite.streaming import aggregates, histories, intake
 from fleetsite.streaming.control import await_all
 from fleetsite.workspace import new_folder
 
 
-def _report_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    def measurements(reports: DataFrame) -> DataFrame:
-        return reports.select("vehicle_id", *ANNOTATION_INPUTS)
-
-    return annotate(replay_table(spark, data_dir, "vehicle_reports", folder, measurements))
+def _report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return annotate(watch_table(spark, data_dir, "vehicle_reports"))
 
 
 def ingest_both_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land both feeds side by side as their polls arrive, and report how each cycle went."""
     lake = output or new_folder(spark, "stream")
-    polls = [replay_table(spark, data_dir, name, lake) for name in ("feed_polls", "grid_polls")]
+    polls = [watch_table(spark, data_dir, name) for name in ("feed_polls", "grid_polls")]
     await_all(*intake.stream_both_feeds(*polls, vehicle_feed_layout(), lake))
     return cycle_outcomes(*(LandingZone.under(lake, feed).polls(spark) for feed in (VEHICLES, GRID)))
 
@@ -42,17 +35,16 @@ def ingest_both_feeds(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_vehicle_positions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Grow the flat report table from snapshot files as they land."""
     folder = output or new_folder(spark, "stream")
-    landed = write_raw_snapshots(payload_table(spark, data_dir, "feed_files"), f"{folder}/raw")
-    files = watch_files(spark, f"{folder}/raw", math.ceil(landed / REPLAY_BATCHES))
+    raw = raw_vehicle_folder(spark, data_dir, f"{folder}/raw")
     with tuned_for_small_files(spark):
-        await_all(intake.stream_vehicle_positions(files, folder))
+        await_all(intake.stream_vehicle_positions(spark, raw, folder))
     return intake.stored_vehicle_positions(spark, folder)
 
 
 def stream_grid_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Grow a table of whole grid responses as they arrive."""
     folder = output or new_folder(spark, "stream")
-    await_all(intake.stream_grid_demand(replay_table(spark, data_dir, "grid_polls", folder), folder))
+    await_all(intake.stream_grid_demand(watch_table(spark, data_dir, "grid_polls"), folder))
     return intake.stored_grid_documents(spark, folder)
 
 
@@ -60,7 +52,7 @@ def stream_score_against_history(spark: SparkSession, data_dir: str, output: str
     """Score live polls on arrival by the densities of the stored history."""
     folder = output or new_folder(spark, "stream")
     history = cell_hour_density(report_history(spark, data_dir))
-    polls = replay_table(spark, data_dir, "feed_polls", folder)
+    polls = watch_table(spark, data_dir, "feed_polls")
     await_all(intake.stream_scores(polls, vehicle_feed_layout(), history, folder))
     return intake.stored_scores(spark, folder)
 
@@ -68,41 +60,41 @@ def stream_score_against_history(spark: SparkSession, data_dir: str, output: str
 def stream_refresh_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep densities, bottlenecks and hourly activity current without rereading the history."""
     folder = output or new_folder(spark, "stream")
-    await_all(aggregates.stream_traffic_tables(_report_stream(spark, data_dir, folder), folder))
+    await_all(aggregates.stream_traffic_tables(_report_stream(spark, data_dir), folder))
     return aggregates.stacked_traffic_tables(spark, folder)
 
 
 def stream_site_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the twenty best sites current as reports arrive."""
     folder = output or new_folder(spark, "stream")
-    await_all(aggregates.stream_site_ranking(_report_stream(spark, data_dir, folder), folder))
+    await_all(aggregates.stream_site_ranking(_report_stream(spark, data_dir), folder))
     return aggregates.live_table(spark, folder, "site_ranking").read()
 
 
 def stream_fleet_grid_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one quarter-hourly timeline of fleet activity and grid demand from both live feeds."""
     folder = output or new_folder(spark, "stream")
-    readings = demand_readings(replay_table(spark, data_dir, "grid_polls", folder))
-    await_all(aggregates.stream_timeline(_report_stream(spark, data_dir, folder), readings, folder))
+    readings = demand_readings(watch_table(spark, data_dir, "grid_polls"))
+    await_all(aggregates.stream_timeline(_report_stream(spark, data_dir), readings, folder))
     return aggregates.live_table(spark, folder, "timeline").read()
 
 
 def stream_distinct_positions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass each vehicle position on once, although later snapshots serve it again."""
     folder = output or new_folder(spark, "stream")
-    await_all(histories.stream_distinct_positions(_report_stream(spark, data_dir, folder), folder))
+    await_all(histories.stream_distinct_positions(_report_stream(spark, data_dir), folder))
     return histories.stored_distinct_positions(spark, folder)
 
 
 def stream_congestion_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep alerts for areas where moving vehicles average under 12 km/h for a quarter of an hour."""
     folder = output or new_folder(spark, "stream")
-    await_all(histories.stream_congestion_alerts(_report_stream(spark, data_dir, folder), folder))
+    await_all(histories.stream_congestion_alerts(_report_stream(spark, data_dir), folder))
     return histories.stored_congestion_alerts(spark, folder)
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each vehicle's periods on duty, between which it is free to charge."""
     folder = output or new_folder(spark, "stream")
-    await_all(histories.stream_vehicle_sessions(_report_stream(spark, data_dir, folder), folder))
+    await_all(histories.stream_vehicle_sessions(_report_stream(spark, data_dir), folder))
     return histories.stored_vehicle_sessions(spark, folder)

@@ -38,22 +38,32 @@ def publish_dataset(spark: SparkSession, dataset: str, store: str, prefix: str =
     if not source.exists():
         raise FileNotFoundError(f"There is no dataset at {dataset}")
     target = Folder.at(spark, f"{store.rstrip('/')}/{prefix}")
-    names = [
-        name
-        for name, info in source.entries(recursive=True).items()
-        if info.is_file and name.endswith(".parquet") and not _is_hidden(name)
-    ]
-    listing = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    published = _for_each_row(
-        listing.repartition(spark.sparkContext.defaultParallelism, "name"),
-        lambda name: target.copy_from(source, name),
-    )
+    published = _for_each_row(_data_files(spark, source), lambda name: target.copy_from(source, name))
     if source.exists(COMPLETION_MARKER):
         target.copy_from(source, COMPLETION_MARKER)
         published += 1
     return published
 
 
+def _data_files(spark: SparkSession, dataset: Folder) -> DataFrame:
+    """The relative ``name`` of each Parquet file. Tasks share out the top-level entries and list below them."""
+
+    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if entries := [{"name": name, "is_file": info.is_file} for name, info in dataset.entries()]:
+            yield pa.RecordBatch.from_pylist(entries)
+
+    def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            inner = (name for name, info in dataset.entries(entry["name"], recursive=True) if info.is_file)
+            files = [entry["name"]] if entry["is_file"] else inner
+            if names := [name for name in files if name.endswith(".parquet") and not _is_hidden(name)]:
+                yield pa.record_batch({"name": names})
+
+    tasks = spark.sparkContext.defaultParallelism
+    entries = spark.range(1, numPartitions=1).mapInArrow(top_level, "name STRING, is_file BOOLEAN")
+    return entries.repartition(tasks, "name").mapInArrow(below, "name STRING").repartition(tasks, "name")
+
+
 def _is_hidden(name: str) -> bool:
     return any(part[0] in "_." and "=" not in part for part in name.split("/"))
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fleetsite.operators.joins import broadcast_limit
 from fleetsite.sinks.files import write_raw_snapshots
-from fleetsite.sinks.parquet import read_or_empty
+from fleetsite.sinks.parquet import empty_frame, read_or_empty, write_partitioned_parquet
+from fleetsite.sources.listing import exists
 from fleetsite.sources.polls import ACCEPTED, is_accepted
 from fleetsite.workspace import stage
 
@@ -20,6 +23,8 @@ POLL_LOG_SCHEMA = (
     "poll_id BIGINT, run_id BIGINT, cycle_no INT, captured_at TIMESTAMP_NTZ, "
     "file_name STRING, outcome STRING, entity_count BIGINT"
 )
+# The log has one folder per date of capture.
+_DATE = "capture_date"
 
 
 @dataclass(frozen=True)
@@ -41,29 +46,27 @@ class LandingZone:
         now or came earlier. So polls may arrive in any order and any number of times.
         """
         entities = F.from_json("document", "entity ARRAY<STRUCT<id STRING>>")["entity"]
-        earlier = self.polls(checked_polls.sparkSession)
+        figures = {"entity_count": F.array_size(entities).cast("long"), _DATE: F.col("captured_at").cast("date")}
         polls = stage(
-            checked_polls.withColumn("entity_count", F.array_size(entities).cast("long")).select(
-                *earlier.columns, "document"
-            ),
+            checked_polls.withColumns(figures).select(*StructType.fromDDL(POLL_LOG_SCHEMA).names, _DATE, "document"),
             skipped=F.count_if(~is_accepted()),
-            first_name=F.min("file_name"),
-            last_name=F.max("file_name"),
+            dates=F.collect_set(F.col(_DATE).cast("string")),
         )
-        # Names sort by time, so this range lets the scan skip the rest of the log.
-        earlier = earlier.where(
-            F.col("file_name").between(polls.metrics["first_name"], polls.metrics["last_name"])
-        )
-        # A logged poll has no document: it keeps its file unless a new poll matches or beats it.
-        winners = (
-            polls.frame.unionByName(earlier, allowMissingColumns=True)
+        keys = polls.frame.drop("document")
+        earlier = self._polls_on(checked_polls.sparkSession, polls.metrics["dates"])
+        # Polls compete on their keys alone, so that no document is shuffled.
+        recency = F.struct("captured_at", "poll_id")
+        beaten = (
+            keys.unionByName(earlier, allowMissingColumns=True)
             .where(is_accepted())
-            .groupBy("file_name")
-            .agg(F.max(F.struct("captured_at", "poll_id", "document"))["document"].alias("body"))
+            .withColumn("winner", F.max(recency).over(Window.partitionBy("file_name")))
+            .where(F.isnotnull(_DATE) & (recency < F.col("winner")))
+            .select("captured_at", "poll_id")
         )
-        stored = write_raw_snapshots(winners.where(F.isnotnull("body")), self.folder)
-        unlogged = polls.frame.drop("document").join(earlier, ["poll_id", "file_name"], "left_anti")
-        unlogged.hint("rebalance").write.mode("append").parquet(self.poll_log)
+        beaten = F.broadcast(beaten) if polls.rows <= broadcast_limit(polls) else beaten
+        winners = polls.frame.where(is_accepted()).join(beaten, beaten.columns, "left_anti")
+        stored = write_raw_snapshots(winners.withColumnRenamed("document", "body"), self.folder)
+        write_partitioned_parquet(keys.join(earlier, ["poll_id", "file_name"], "left_anti"), self.poll_log, by=_DATE)
 
         counts = {"polls": polls.rows, "skipped": polls.metrics["skipped"], "stored": stored}
         log.log(logging.WARNING if counts["skipped"] else logging.INFO, "%s: %s", self.folder, counts)
@@ -71,7 +74,13 @@ class LandingZone:
 
     def polls(self, spark: SparkSession) -> DataFrame:
         """Every poll seen so far, once, with its outcome."""
-        return read_or_empty(spark, self.poll_log, POLL_LOG_SCHEMA)
+        return read_or_empty(spark, self.poll_log, POLL_LOG_SCHEMA).drop(_DATE)
+
+    def _polls_on(self, spark: SparkSession, dates: list[str]) -> DataFrame:
+        """The logged polls of some dates, without listing the rest of the log."""
+        folders = [f"{self.poll_log}/{_DATE}={date}" for date in dates] if exists(spark, self.poll_log) else []
+        logged = [folder for folder in folders if exists(spark, folder)]
+        return spark.read.schema(POLL_LOG_SCHEMA).parquet(*logged) if logged else empty_frame(spark, POLL_LOG_SCHEMA)
 
     def origins(self, spark: SparkSession) -> DataFrame:
         """The ``poll_id`` behind each landed ``file_name``."""

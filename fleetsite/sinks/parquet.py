@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetsite.storage import Folder
+from fleetsite.sources.listing import exists
 from fleetsite.workspace import observed
 
 
@@ -24,7 +25,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
     Stating the schema also keeps partition values from being guessed into numbers or dates.
     """
-    if Folder.at(spark, path).exists():
+    if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return empty_frame(spark, schema)
 
@@ -57,6 +58,10 @@ class ParquetStore:
         if not self.folder:
             raise ValueError("A Parquet store needs a folder")
 
+    def load(self, tables: Mapping[str, DataFrame], mode: str = "append") -> dict[str, int]:
+        """``write`` each of several tables."""
+        return {table: self.write(rows, table, mode) for table, rows in tables.items()}
+
     def write(self, rows: DataFrame, table: str, mode: str = "append") -> int:
         """Create the table, add to it or replace it, and return how many rows were written."""
         counted, measured = observed(rows, written=F.count("*"))

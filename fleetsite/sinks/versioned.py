@@ -10,18 +10,23 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
-from typing import NamedTuple
+from collections import deque
+from collections.abc import Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetsite.sinks.parquet import empty_frame
 from fleetsite.storage import Folder
 
+# So many versions of the same generation are merged into one of the next.
+MERGE_FACTOR = 8
+# A superseded version stays for so many updates, for readers that began before them.
+GRACE_UPDATES = 3
+
 _MANIFEST = "_manifest.json"
-_WHOLE_TABLE = "all"
 
 
 class Load(NamedTuple):
@@ -32,73 +37,95 @@ class Load(NamedTuple):
 
 
 class VersionedTable:
-    """A table that is replaced as a whole or, if it has a ``day_column``, some days at a time.
+    """A table that is replaced as a whole, or added to at a cost that follows the rows added.
 
-    The day column holds day numbers. Tables that grow with time use it, so that the cost of an
-    update follows the days it touches and not the length of the history.
+    If it has a ``key``, an added row supersedes the earlier one with that key. A filter on key
+    columns reaches the files, which are sorted by ``order`` so that it can skip most of them.
+    This object deletes the superseded versions that it wrote itself, and no others.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, day_column: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        order: str | None = None,
     ) -> None:
-        self.spark = spark
-        self.path = path
+        self.spark, self.path, self.key, self.order = spark, path, list(key), order
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.day_column = day_column
         self._folder = Folder.at(spark, path)
+        self._own: set[str] = set()
+        self._recently_live: deque[set[str]] = deque(maxlen=GRACE_UPDATES + 1)
 
     def contains(self, load: Load) -> bool:
         """Whether this load, or a later one from its source, is already in the table."""
         return self._manifest()["loads"].get(load.source, -1) >= load.number
 
-    def days(self) -> list[int]:
-        """The days that have been written so far."""
-        return sorted(int(day) for day in self._manifest()["live"])
+    def notes(self) -> dict[str, Any]:
+        """The figures that updates have stored beside the rows."""
+        return self._manifest()["notes"]
 
-    def read(self, days: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or those of ``days``. Later updates do not disturb the result."""
-        live = self._manifest()["live"]
-        if days is not None:
-            live = {day: live[day] for day in map(str, days) if day in live}
+    def read(self) -> DataFrame:
+        """The current rows. The next ``GRACE_UPDATES`` updates do not disturb the result."""
+        live = list(self._manifest()["live"])
         if not live:
             return empty_frame(self.spark, self.schema)
-        folders = [f"{self.path}/version={version}" for version in sorted(set(live.values()))]
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        if self.day_column:
-            # A folder may still hold old rows of days that a later version has replaced.
-            owners = [f"{day}/{version}" for day, version in live.items()]
-            rows = rows.where(F.col(self.day_column).isin([int(day) for day in live]))
-            rows = rows.where(F.concat_ws("/", self.day_column, "version").isin(owners))
-        return rows.drop("version")
-
-    def replace(
-        self, rows: DataFrame, load: Load | None = None, days: Collection[int] | None = None
-    ) -> None:
-        """Make ``rows`` the content of the table, or of ``days``, unless it has this load already."""
-        if (days is None) != (self.day_column is None):
-            raise ValueError("Name the days to replace if, and only if, the table has a day column")
-        if load and self.contains(load):
+        return self._latest(live).where("NOT _removed").select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, load: Load | None = None, **notes: Any) -> None:
+        """Make ``rows`` the content of the table, unless it has this load already."""
+        if not (load and self.contains(load)):
+            self._commit({self._write(rows.withColumn("_removed", F.lit(False))): 0}, load, notes)
+
+    def add(self, rows: DataFrame, load: Load, removed: Column | None = None, **notes: Any) -> None:
+        """Add ``rows``, one per key, unless the table has this load. Those ``removed`` delete their key."""
+        if self.contains(load):
             return
-        version = f"v{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names)
-        if self.day_column:
-            rows = rows.sortWithinPartitions(self.day_column)
-        rows.write.parquet(f"{self.path}/version={version}")
+        marked = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
+        live = self._manifest()["live"] | {self._write(marked): 0}
+        self._commit(live, load, notes)
+        # Each row is rewritten only a logarithmic number of times, and as few versions stay live.
+        while len(newest := list(live)[-MERGE_FACTOR:]) == MERGE_FACTOR and live[newest[0]] == live[newest[-1]]:
+            older = {name: generation for name, generation in live.items() if name not in newest}
+            merged = self._latest(newest) if older else self._latest(newest).where("NOT _removed")
+            live = older | {self._write(merged.hint("rebalance")): live[newest[0]] + 1}
+            self._commit(live, None, {})
 
+    def retired_folders(self) -> list[str]:
+        """Folders that hold no current row, such as earlier runs leave, for a retention job to expire."""
+        stored = {name for name, info in self._folder.entries() if not info.is_file}
+        return [f"{self.path}/{name}" for name in sorted(stored - set(self._manifest()["live"]))]
+
+    def _latest(self, versions: Sequence[str]) -> DataFrame:
+        stored = StructType(list(self.schema)).add("_removed", "boolean").add("_update", "long")
+        rows = self.spark.read.schema(stored).parquet(*[f"{self.path}/{name}" for name in versions])
+        if not self.key or len(versions) == 1:
+            return rows
+        values = [name for name in (*self.schema.names, "_removed") if name not in self.key]
+        return rows.groupBy(*self.key).agg(*[F.max_by(name, "_update").alias(name) for name in values])
+
+    def _write(self, rows: DataFrame) -> str:
+        name = f"version-{uuid.uuid4().hex}"
+        update = F.lit(self._manifest()["updates"]).cast("long").alias("_update")
+        rows = rows.select(*self.schema.names, "_removed", update)
+        (rows.sortWithinPartitions(self.order) if self.order else rows).write.parquet(f"{self.path}/{name}")
+        self._own.add(name)
+        return name
+
+    def _commit(self, live: dict[str, int], load: Load | None, notes: dict[str, Any]) -> None:
+        """Publish the ``live`` versions, which are given oldest first, each with its generation."""
         manifest = self._manifest()
-        replaced = [_WHOLE_TABLE] if days is None else map(str, days)
-        manifest["live"].update(dict.fromkeys(replaced, version))
+        manifest |= {"live": live, "notes": manifest["notes"] | notes, "updates": manifest["updates"] + 1}
         if load:
             manifest["loads"][load.source] = load.number
         self._folder.write(_MANIFEST, json.dumps(manifest).encode())
-
-    def retired_folders(self) -> list[str]:
-        """Folders that hold no current row, for a retention job to expire once they are old."""
-        live = {f"version={version}" for version in self._manifest()["live"].values()}
-        stored = {name for name in self._folder.entries() if name.startswith("version=")}
-        return [f"{self.path}/{name}" for name in sorted(stored - live)]
+        self._recently_live.append(set(live))
+        for name in self._own.difference(*self._recently_live):
+            self._folder.filesystem.delete_dir(f"{self._folder.root}/{name}")
+            self._own.remove(name)
 
     def _manifest(self) -> dict:
         if self._folder.exists(_MANIFEST):
             return json.loads(self._folder.read(_MANIFEST))
-        return {"live": {}, "loads": {}}
+        return {"live": {}, "loads": {}, "notes": {}, "updates": 0}

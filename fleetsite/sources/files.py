@@ -1,79 +1,104 @@
-"""Folders of text files, one row per file: ``file_name``, ``modified_at`` (UTC) and ``body``."""
+"""Folders of text files, one row per file: ``file_name``, ``modified_at`` (UTC) and ``body``.
+
+Spark's scan overlooks empty files, and names that it takes for hidden or cannot open. Those few are
+picked from a listing and added, so that no file is ever lost to its name or size.
+"""
 
 from __future__ import annotations
 
-import logging
-import re
-from fnmatch import fnmatchcase
+import fnmatch
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsite.sinks.parquet import empty_frame
+from fleetsite.sources.listing import exists, list_files
+from fleetsite.sources.tables import ANY_FILE_AGE, SCHEMAS
 from fleetsite.storage import Folder
-
-log = logging.getLogger(__name__)
+from fleetsite.workspace import spool
 
 SNAPSHOT_FILES = "*.json"
+FILES_PER_BATCH = 10_000
 
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-# A file stream ignores files that are older than this beside its newest one; its default is 7 days.
-_ANY_FILE_AGE = "36500d"
 # Names that Spark takes for hidden or unfinished files, or that Hadoop fails to open.
 _UNSCANNABLE = r"^[_.]|:|\._COPYING_$"
 
 
-def read_files(
-    spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES, keep_empty: bool = True
+def read_files(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES, keep_empty: bool = True) -> DataFrame:
+    """Every file of ``folder`` whose name matches."""
+    files = _as_text(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
+    overlooked = _Overlooked.list(spark, folder, pattern, keep_empty)
+    return files.union(overlooked.read(overlooked.entries)) if overlooked else files
+
+
+def watch_files(
+    spark: SparkSession, folder: str, side_table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Every file of ``folder`` whose name matches.
+    """A stream of the snapshot files landing in ``folder``, each once however late it is.
 
-    Empty files, and those with a name that Spark cannot scan, are added from a listing.
+    Overlooked files arrive by way of ``side_table``, as ``sweep_files`` copies them there. It is
+    called once here; a job that keeps running calls it again from time to time.
     """
-    files = _as_text(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
-    source = Folder.at(spark, folder)
-    overlooked = [info for info in _overlooked(source, pattern) if info.size or keep_empty]
-    return files.union(_read_listed(spark, source, overlooked)) if overlooked else files
+    sweep_files(spark, folder, side_table)
+    options = {"maxFileAge": ANY_FILE_AGE, "maxFilesPerTrigger": max(files_per_batch, 1)}
+    scan = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options)
+    swept = spark.readStream.schema(SCHEMAS["feed_files"]).options(**options).parquet(side_table)
+    return _as_text(scan.option("pathGlobFilter", SNAPSHOT_FILES).load(folder)).union(swept)
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the snapshot files landing in ``folder``, each once however late it is.
+def sweep_files(spark: SparkSession, folder: str, side_table: str) -> None:
+    """Append to ``side_table`` the overlooked snapshots of ``folder`` that it does not hold yet.
 
-    A file stream cannot deliver empty files, or names that start with ``_`` or ``.`` or hold a
-    colon. Those present at the start are logged.
+    A file that was still empty at one sweep is taken again once it has content.
     """
-    if skipped := sorted(info.base_name for info in _overlooked(Folder.at(spark, folder), SNAPSHOT_FILES)):
-        log.warning("Skipping %d empty or oddly named files, such as %s", len(skipped), skipped[-1])
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(pathGlobFilter=SNAPSHOT_FILES, maxFileAge=_ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_text(reader.load(folder))
-
-
-def _overlooked(source: Folder, pattern: str) -> list[fs.FileInfo]:
-    return [
-        info
-        for name, info in source.entries().items()
-        if info.is_file and fnmatchcase(name, pattern) and (not info.size or re.search(_UNSCANNABLE, name))
-    ]
-
-
-def _read_listed(spark: SparkSession, source: Folder, listed: list[fs.FileInfo]) -> DataFrame:
-    listing = {
-        "file_name": [info.base_name for info in listed],
-        "modified_at": pa.array([info.mtime_ns // 1000 for info in listed], pa.timestamp("us")),
-    }
-    files = spark.createDataFrame(pa.table(listing), "file_name STRING, modified_at TIMESTAMP_NTZ")
-    if not any(info.size for info in listed):
-        return files.withColumn("body", F.lit(""))
-
-    @F.arrow_udf("binary")
-    def content(names: pa.Array) -> pa.Array:
-        return pa.array([source.read(name) for name in names.to_pylist()], pa.binary())
-
-    return files.withColumn("body", content("file_name").cast("string"))
+    if not exists(spark, side_table):
+        empty_frame(spark, SCHEMAS["feed_files"]).write.parquet(side_table)
+    if overlooked := _Overlooked.list(spark, folder, SNAPSHOT_FILES, keep_empty=True):
+        taken = spark.read.schema(SCHEMAS["feed_files"]).parquet(side_table).withColumn("is_empty", F.col("body") == "")
+        new = overlooked.entries.join(taken, ["file_name", "is_empty"], "left_anti")
+        if not new.isEmpty():
+            overlooked.read(new).write.parquet(side_table, mode="append")
+
+
+@dataclass(frozen=True)
+class _Overlooked:
+    """The ``entries`` of the files that a scan of ``folder`` misses."""
+
+    folder: str
+    entries: DataFrame
+    all_empty: bool
+
+    @classmethod
+    def list(cls, spark: SparkSession, folder: str, pattern: str, keep_empty: bool) -> _Overlooked | None:
+        is_empty = pc.field("size") == 0
+        missed = pc.if_else(is_empty, keep_empty, pc.match_substring_regex(pc.field("file_name"), _UNSCANNABLE))
+        entries, all_empty = None, True
+        for page in list_files(spark, folder):
+            page = page.filter(missed)
+            names = pa.array(fnmatch.filter(page["file_name"].to_pylist(), pattern), pa.string())
+            if len(page := page.filter(pc.field("file_name").isin(names))):
+                rows = spark.createDataFrame(page, "file_name STRING, size BIGINT, modified_at TIMESTAMP_NTZ")
+                # Further pages are stored, so that at most two are in memory.
+                entries = entries.union(spool(rows)) if entries else rows
+                all_empty &= not pc.max(page["size"]).as_py()
+        return entries and cls(folder, entries.withColumn("is_empty", F.col("size") == 0), all_empty)
+
+    def read(self, entries: DataFrame) -> DataFrame:
+        """Some of the entries with their text. Hadoop cannot open these names, so tasks use Arrow."""
+        if self.all_empty:
+            return entries.select("file_name", "modified_at", F.lit("").alias("body"))
+        source = Folder.at(entries.sparkSession, self.folder)
+
+        @F.arrow_udf("binary")
+        def content(names: pa.Array) -> pa.Array:
+            return pa.array([source.read(name) if name else b"" for name in names.to_pylist()], pa.binary())
+
+        body = content(F.when(~F.col("is_empty"), F.col("file_name"))).cast("string")
+        return entries.select("file_name", "modified_at", body.alias("body"))
 
 
 def _as_text(scan: DataFrame) -> DataFrame:

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import math
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsite.storage import Folder
-
-REPLAY_BATCHES = 3
+BATCH_BYTES = 16 << 30
+# A file stream ignores files that are older than this beside its newest one; its default is 7 days.
+ANY_FILE_AGE = "36500d"
 
 _POLL_COLUMNS = (
     "poll_id BIGINT, run_id BIGINT, cycle_no INT, captured_at TIMESTAMP_NTZ, http_status INT"
@@ -27,6 +23,8 @@ SCHEMAS = {
     "feed_files": "file_name STRING, modified_at TIMESTAMP_NTZ, body STRING",
     "feed_polls": f"{_POLL_COLUMNS}, payload BINARY",
     "grid_polls": f"{_POLL_COLUMNS}, body STRING",
+    "depot_chargers": "charger_id BIGINT, latitude DOUBLE, longitude DOUBLE, power_kw DOUBLE",
+    "vehicle_specs": "spec_id BIGINT, vehicle_id STRING, battery_kwh DOUBLE, kwh_per_km DOUBLE",
 }
 
 
@@ -40,9 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(_path(data_dir, name))
 
 
-def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A live stream of a table whose folder keeps receiving files."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+def watch_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of all files that a table has or receives, in micro-batches of about ``batch_bytes``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    # As a pattern, the path may name a single file as well as a folder.
+    return reader.parquet(_path(data_dir, f"{{{name}}}"))
 
 
 def spread(documents: DataFrame) -> DataFrame:
@@ -55,40 +55,3 @@ def spread(documents: DataFrame) -> DataFrame:
     if documents.rdd.getNumPartitions() * 2 > cores:
         return documents
     return documents.repartition(cores, documents.columns[0])
-
-
-def replay_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    folder: str,
-    arrange: Callable[[DataFrame], DataFrame] = spread,
-    batches: int = REPLAY_BATCHES,
-) -> DataFrame:
-    """One whole table as a stream of about ``batches`` micro-batches, to catch a live job up.
-
-    A batch is made of whole files. A table with too few is first copied into more, under the job's
-    ``folder``, and ``arrange`` may narrow or spread that copy. A resumed job finds the copy again,
-    and so knows which files it has read.
-    """
-    path = _path(data_dir, name)
-    table = read_table(spark, data_dir, name)
-    if len(table.inputFiles()) < max(batches, 2):
-        table = arrange(table)
-        path = _copy_for_replay(table, f"{folder}/replay/{name}", batches)
-        table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def _copy_for_replay(table: DataFrame, parent: str, batches: int) -> str:
-    """The path of a complete copy under ``parent``, with about one file per task and batch."""
-    copies = Folder.at(table.sparkSession, parent)
-    for earlier in copies.entries():
-        if copies.exists(f"{earlier}/_SUCCESS"):
-            return f"{parent}/{earlier}"
-    path = f"{parent}/{uuid.uuid4().hex}"
-    # A quarter of slack keeps tasks of slightly uneven size from writing tiny last files.
-    rows_per_file = 1.25 * table.count() / batches / max(1, table.rdd.getNumPartitions())
-    table.write.option("maxRecordsPerFile", math.ceil(rows_per_file)).parquet(path)
-    return path

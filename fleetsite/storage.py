@@ -50,11 +50,11 @@ class Folder:
         path = self.root if name is None else self._path(name)
         return self.filesystem.get_file_info(path).type != fs.FileType.NotFound
 
-    def entries(self, recursive: bool = False) -> dict[str, fs.FileInfo]:
-        """Size, kind and time of each entry by relative name; nothing if the folder is missing."""
-        selector = fs.FileSelector(self.root, allow_not_found=True, recursive=recursive)
-        skip = len(self.root) + 1
-        return {info.path[skip:]: info for info in self.filesystem.get_file_info(selector)}
+    def entries(self, inside: str | None = None, recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
+        """The relative name, and the size, kind and time, of each entry here or ``inside`` a subfolder."""
+        start = self._path(inside) if inside else self.root
+        for info in self.filesystem.get_file_info(fs.FileSelector(start, allow_not_found=True, recursive=recursive)):
+            yield info.path[len(self.root) + 1 :], info
 
     def read(self, name: str) -> bytes:
         """The bytes of one file."""

@@ -1,90 +1,161 @@
-"""Tables whose state is small enough for Spark's state store: it follows the map or the clock."""
+"""Tables whose state suits Spark's state store: it follows the map or the clock.
+
+The store emits only the keys that a batch changed, and only those are written.
+"""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsite.operators.density import (
-    SITE_TOTALS,
-    TRAFFIC_TOTALS,
-    cell_hour_totals,
-    fleet_density_hourly,
-    scale_densities,
-    traffic_bottlenecks,
-)
+from fleetsite.functions.geo import CELL
+from fleetsite.functions.scores import STANDARD_WEIGHTS, Weights, ev_viability_prob, normalized_density
+from fleetsite.functions.speed import rounded_mean_speed, speed_totals
+from fleetsite.operators.density import CELL_HOUR, TRUST_SCALE, located_trust
 from fleetsite.operators.grid import fleet_grid_timeline
-from fleetsite.operators.sites import SHORTLIST, best_sites, site_scores
+from fleetsite.operators.sites import SHORTLIST, best_sites
 from fleetsite.sinks.versioned import Load, VersionedTable
 from fleetsite.streaming.control import for_each_batch
+from fleetsite.workspace import Staged, materialize, stage
 
 _CELL = "cluster_lat DOUBLE, cluster_lon DOUBLE"
-_SCHEMAS = {
-    "cell_hour_density": f"{_CELL}, hour_of_day INT, density BIGINT, normalized_density DOUBLE",
-    "traffic_bottlenecks": f"{_CELL}, avg_speed_kmh DOUBLE, vehicle_count BIGINT",
-    "fleet_density_hourly": "hour_of_day INT, total_active_vehicles BIGINT",
-    "site_ranking": f"site_rank INT, {_CELL}, mean_viability DOUBLE, report_count BIGINT",
+_SITE = f"{_CELL}, report_count BIGINT, mean_density DOUBLE, mean_trust DOUBLE"
+# Each table's schema and key.
+_TABLES = {
+    "cell_hour_density": (f"{_CELL}, hour_of_day INT, density BIGINT", CELL_HOUR),
+    "traffic_bottlenecks": (f"{_CELL}, avg_speed_kmh DOUBLE, vehicle_count BIGINT", CELL),
+    "fleet_density_hourly": ("hour_of_day INT, total_active_vehicles BIGINT", ["hour_of_day"]),
+    "sites": (_SITE, CELL),
+    "contenders": (_SITE, ()),
+    "site_ranking": (f"site_rank INT, {_CELL}, mean_viability DOUBLE, report_count BIGINT", ()),
     "timeline": (
-        "slot_start BIGINT, total_active_vehicles BIGINT, standing_reports BIGINT, demand_mw DOUBLE"
+        "slot_start BIGINT, total_active_vehicles BIGINT, standing_reports BIGINT, demand_mw DOUBLE",
+        ["slot_start"],
     ),
 }
 TRAFFIC_TABLES = ("cell_hour_density", "traffic_bottlenecks", "fleet_density_hourly")
 
+_CONTENDERS_PER_PLACE = 25
+# Scores closer than this may tie, as sites are ranked on six decimals.
+_CLEAR_LEAD = 2e-6
+
 
 def live_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
     """One of the tables that this module's jobs keep under ``folder``."""
-    return VersionedTable(spark, f"{folder}/{name}", _SCHEMAS[name])
+    return VersionedTable(spark, f"{folder}/{name}", *_TABLES[name])
 
 
 def stream_traffic_tables(reports: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the ``TRAFFIC_TABLES`` current from running cell-hour totals, reading each report once."""
+    """Keep the ``TRAFFIC_TABLES`` current, reading each report once.
+
+    The largest density is stored beside the densities, so when it grows ``stored_densities`` rescales
+    them all although none is rewritten.
+    """
+    tables = {name: live_table(reports.sparkSession, folder, name) for name in TRAFFIC_TABLES}
+    level, density = F.col("table_name"), F.col("density")
+
+    def key_in(name: str) -> Column:
+        parts = [F.when(F.lit(part in tables[name].key), F.col(part)).alias(part) for part in CELL_HOUR]
+        return F.struct(F.lit(name).alias("table_name"), *parts)
 
-    def refresh(totals: DataFrame, _: Load) -> None:
-        scaled = scale_densities(totals).frame
-        tables = (scaled, traffic_bottlenecks(scaled), fleet_density_hourly(scaled))
-        for name, rows in zip(TRAFFIC_TABLES, tables):
-            live_table(totals.sparkSession, folder, name).replace(rows)
+    def refresh(batch: DataFrame, load: Load) -> None:
+        changed = stage(batch, peak=F.max(F.when(level == TRAFFIC_TABLES[0], density)))
+        largest = max(changed.metrics["peak"] or 0, tables[TRAFFIC_TABLES[0]].notes().get("max_density", 0))
+        figures = {"vehicle_count": density, "total_active_vehicles": density, "avg_speed_kmh": rounded_mean_speed()}
+        for name, table in tables.items():
+            table.add(changed.frame.where(level == name).withColumns(figures), load, max_density=largest)
 
-    totals = cell_hour_totals(reports).select(*TRAFFIC_TOTALS)
-    return for_each_batch(totals, refresh, folder, interval, mode="complete")
+    totals = (
+        reports.select(F.inline(F.array(*map(key_in, TRAFFIC_TABLES))), "vehicle_id", "speed_kmh")
+        .groupBy(level, *CELL_HOUR)
+        .agg(F.count("vehicle_id").alias("density"), *speed_totals())
+    )
+    return for_each_batch(totals, refresh, folder, interval, mode="update")
+
+
+def stored_densities(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``cell_hour_density``, with each density as a share of the largest."""
+    table = live_table(spark, folder, "cell_hour_density")
+    rows, largest = table.read(), table.notes().get("max_density", 0)
+    return rows.withColumn("normalized_density", normalized_density("density", F.lit(largest)))
 
 
 def stacked_traffic_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The ``TRAFFIC_TABLES`` as one, told apart by ``table_name``, with counts as ``vehicle_count``."""
     counts = {"density": "vehicle_count", "total_active_vehicles": "vehicle_count"}
+    stored = [stored_densities(spark, folder), *(live_table(spark, folder, name).read() for name in TRAFFIC_TABLES[1:])]
     tables = [
-        live_table(spark, folder, name)
-        .read()
-        .withColumnsRenamed(counts)
-        .select(F.lit(name).alias("table_name"), "*")
-        for name in TRAFFIC_TABLES
+        rows.withColumnsRenamed(counts).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in zip(TRAFFIC_TABLES, stored)
     ]
     return reduce(lambda stack, table: stack.unionByName(table, allowMissingColumns=True), tables)
 
 
 def stream_site_ranking(
-    reports: DataFrame, folder: str, interval: str | None = None, count: int = SHORTLIST
+    reports: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    count: int = SHORTLIST,
+    weights: Weights = STANDARD_WEIGHTS,
 ) -> StreamingQuery:
-    """Keep ``site_ranking`` current. Any report can rescale all scores, so state holds totals."""
-
-    def rerank(totals: DataFrame, _: Load) -> None:
-        ranking = best_sites(site_scores(scale_densities(totals).frame), count)
-        live_table(totals.sparkSession, folder, "site_ranking").replace(ranking)
-
-    totals = cell_hour_totals(reports).select(*SITE_TOTALS)
-    return for_each_batch(totals, rerank, folder, interval, mode="complete")
+    """Keep ``site_ranking`` current, although any report can rescale all scores.
+
+    The largest density only grows, so a cell without new reports can only lose. A batch therefore
+    ranks its own cells against the stored contenders. It reads all sites only if the last place is
+    no longer clear of ``bar``, the best score that any cell had when it was left out.
+    """
+    names = "sites", "contenders", "site_ranking"
+    sites, contenders, ranking = (live_table(reports.sparkSession, folder, name) for name in names)
+    field, rank, score = count * _CONTENDERS_PER_PLACE, F.col("site_rank"), F.col("mean_viability")
+
+    def leaders(cells: DataFrame, largest: int) -> Staged:
+        viability = ev_viability_prob(normalized_density("mean_density", F.lit(largest)), "mean_trust", weights)
+        return stage(
+            best_sites(cells.withColumn("mean_viability", viability), field + 1),
+            last=F.min(F.when(rank <= count, score)),
+            bar=F.max(F.when(rank > field, score)),
+        )
+
+    def rerank(batch: DataFrame, load: Load) -> None:
+        changed, notes = stage(batch, peak=F.max("peak_density")), contenders.notes()
+        cells = changed.frame.where("report_count > 0").drop("peak_density")
+        sites.add(cells, load)
+        largest, bar = max(changed.metrics["peak"] or 0, notes.get("max_density", 0)), notes.get("bar")
+        best = leaders(contenders.read().join(cells, list(CELL), "left_anti").unionByName(cells), largest)
+        if bar is not None and best.metrics["last"] <= bar + _CLEAR_LEAD:
+            best, bar = leaders(sites.read(), largest), None
+        bar = max({bar, best.metrics["bar"]} - {None}, default=None)
+        ranking.replace(best.frame.where(rank <= count), load)
+        contenders.replace(best.frame.where(rank <= field), load, max_density=largest, bar=bar)
+
+    return for_each_batch(_site_totals(reports), rerank, folder, interval, mode="update")
+
+
+def _site_totals(reports: DataFrame) -> DataFrame:
+    """One row of state per cell with all its hours, so that a changed cell is emitted whole."""
+    hours = [f"hour_of_day <=> {hour}" for hour in ("NULL", *range(24))]
+    densities = [f"COUNT_IF({hour} AND vehicle_id IS NOT NULL)" for hour in hours]
+    felt = [f"DOUBLE({density}) * COUNT_IF({hour} AND is_located)" for hour, density in zip(hours, densities)]
+    located = F.count_if("is_located")
+    return reports.groupBy(*CELL).agg(
+        located.alias("report_count"),
+        F.try_divide(F.expr(" + ".join(felt)), located).alias("mean_density"),
+        (F.try_divide(located_trust(), located) / TRUST_SCALE).alias("mean_trust"),
+        F.expr(f"GREATEST({', '.join(densities)})").alias("peak_density"),
+    )
 
 
 def stream_timeline(
     reports: DataFrame, readings: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``timeline``, fleet activity beside grid demand, current as either stream moves."""
+    table = live_table(reports.sparkSession, folder, "timeline")
 
-    def publish(slots: DataFrame, _: Load) -> None:
-        live_table(slots.sparkSession, folder, "timeline").replace(slots)
+    def publish(slots: DataFrame, load: Load) -> None:
+        # Even a batch that the table already has must run, for Spark to store its state.
+        table.add(materialize(slots), load)
 
-    timeline = fleet_grid_timeline(reports, readings)
-    return for_each_batch(timeline, publish, folder, interval, mode="complete")
+    return for_each_batch(fleet_grid_timeline(reports, readings), publish, folder, interval, mode="update")

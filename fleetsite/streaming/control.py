@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import threading
+import time
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
@@ -10,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetsite.sinks.versioned import Load
 
+log = logging.getLogger(__name__)
+
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start a query, or resume it from the checkpoint under ``folder``."""
@@ -34,6 +39,21 @@ def for_each_batch(
     return start(rows.writeStream.outputMode(mode).foreachBatch(handle), folder, interval)
 
 
+def repeat_while_active(query: StreamingQuery, chore: Callable[[], None], seconds: float) -> None:
+    """Do ``chore`` at intervals beside a running query. One that fails is logged and tried again."""
+
+    def repeat() -> None:
+        time.sleep(seconds)
+        while query.isActive:
+            try:
+                chore()
+            except Exception:
+                log.exception("A chore of query %s failed", query.id)
+            time.sleep(seconds)
+
+    threading.Thread(target=repeat, daemon=True).start()
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for every query to end. A failure is raised only after the others have ended too."""
     failures = []

@@ -1,61 +1,78 @@
 """Tables that grow with the history.
 
 Without a watermark their state would grow without end in Spark's state store. So the stored table
-is the state: a batch reads back only the days it touches, and old days cost nothing.
+is the state: a batch reads back only the times it touches, and writes only the rows it changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsite.functions.epochs import QUARTER_HOUR_S, day_number
-from fleetsite.functions.geo import AREA, POSITION
+from fleetsite.functions.epochs import QUARTER_HOUR_S
+from fleetsite.functions.geo import AREA
 from fleetsite.functions.numeric import floor_to
 from fleetsite.functions.speed import is_moving, is_standing, mean_speed, merged_speed_totals, speed_totals
 from fleetsite.operators.reports import located_and_timed, tracked
-from fleetsite.sinks.parquet import read_or_empty, write_partitioned_parquet
 from fleetsite.sinks.versioned import Load, VersionedTable
 from fleetsite.streaming.control import for_each_batch
-from fleetsite.workspace import stage
-
-_WINDOW = "area_lat DOUBLE, area_lon DOUBLE, window_start BIGINT"
-_WINDOW_TOTALS_SCHEMA = (
-    f"{_WINDOW}, speed_count BIGINT, speed_hundredths DOUBLE, min_speed_kmh DOUBLE, day BIGINT"
-)
-_ALERTS_SCHEMA = (
-    f"{_WINDOW}, report_count BIGINT, mean_speed_kmh DOUBLE, min_speed_kmh DOUBLE, day BIGINT"
-)
-_SESSIONS_SCHEMA = (
-    "vehicle_id STRING, start_timestamp BIGINT, end_timestamp BIGINT, report_count BIGINT, "
-    "standing_reports BIGINT, day BIGINT"
-)
-_POSITIONS_SCHEMA = (
-    "vehicle_id STRING, vehicle_timestamp BIGINT, latitude DOUBLE, longitude DOUBLE, report_date DATE"
-)
+from fleetsite.workspace import materialize, stage
 
+_WINDOW, _WINDOW_KEY = "area_lat DOUBLE, area_lon DOUBLE, window_start BIGINT", (*AREA, "window_start")
+_WINDOW_TOTALS_SCHEMA = f"{_WINDOW}, speed_count BIGINT, speed_hundredths DOUBLE, min_speed_kmh DOUBLE"
+_ALERTS_SCHEMA = f"{_WINDOW}, report_count BIGINT, mean_speed_kmh DOUBLE, min_speed_kmh DOUBLE"
+_SESSION_FIGURES = ("start_timestamp", "end_timestamp", "report_count", "standing_reports")
+_POSITIONS_SCHEMA = "vehicle_id STRING, vehicle_timestamp BIGINT, latitude DOUBLE, longitude DOUBLE"
+
+_MOST_RANGES = 32
+
+
+def _quarters(*times: str) -> Column:
+    """An aggregate of the quarter-hours in which these epochs fall."""
+    return F.flatten(F.array(*[F.collect_set(floor_to(time, QUARTER_HOUR_S)) for time in times]))
 
-def stream_distinct_positions(reports: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append each position of each vehicle once, however often and however late it is served.
 
-    Only rows that the table lacks are appended, so a batch repeated after a stop adds nothing.
+def _touching(start: str, end: str, quarters: Collection[int], reach_s: int = 0) -> Column:
+    """True at least for the spans within ``reach_s`` of these quarter-hours, in a form that a scan can use.
+
+    The quarters are cut into a few ranges at their widest gaps, so one late report adds one range.
     """
-    key = ["vehicle_id", "vehicle_timestamp", *POSITION]
+    ordered = sorted(quarters)
+    gaps = [gap for gap in pairwise(ordered) if gap[1] - gap[0] > QUARTER_HOUR_S]
+    cuts = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
+    edges = [*ordered[:1], *(edge for gap in cuts for edge in gap), *ordered[-1:]]
+    ranges = [
+        (F.col(end) >= first - reach_s) & (F.col(start) < last + QUARTER_HOUR_S + reach_s)
+        for first, last in zip(edges[::2], edges[1::2])
+    ]
+    return reduce(or_, ranges, F.lit(False))
+
+
+def stream_distinct_positions(reports: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append each position of each vehicle once, however often and however late it is served."""
+    table, time = _positions(reports.sparkSession, folder), "vehicle_timestamp"
 
-    def append_new(batch: DataFrame, _: Load) -> None:
-        arrived = stage(batch.distinct(), dates=F.collect_set(F.col("report_date").cast("string")))
-        stored = read_or_empty(batch.sparkSession, f"{folder}/positions", _POSITIONS_SCHEMA)
-        known = stored.where(F.col("report_date").isin(arrived.metrics["dates"]))
-        new = arrived.frame.join(known, key, "left_anti")
-        write_partitioned_parquet(new, f"{folder}/positions", by="report_date")
+    def append_new(batch: DataFrame, load: Load) -> None:
+        arrived = stage(batch.distinct(), quarters=_quarters(time))
+        known = table.read().where(_touching(time, time, arrived.metrics["quarters"]))
+        table.add(arrived.frame.join(known, batch.columns, "left_anti"), load)
 
-    return for_each_batch(tracked(reports).select(*key, "report_date"), append_new, folder, interval)
+    return for_each_batch(tracked(reports).select(*table.schema.names), append_new, folder, interval)
 
 
 def stored_distinct_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The table of ``stream_distinct_positions``."""
-    return read_or_empty(spark, f"{folder}/positions", _POSITIONS_SCHEMA).drop("report_date")
+    return _positions(spark, folder).read()
+
+
+def _positions(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/positions", _POSITIONS_SCHEMA, order="vehicle_timestamp")
 
 
 def stream_congestion_alerts(
@@ -71,34 +88,34 @@ def stream_congestion_alerts(
 
     Totals of all windows are stored beside the alerts, so a late report can raise or lift one.
     """
-    key = [*AREA, "window_start", "day"]
-    slot = F.col("slot")
-    starts = F.sequence(slot - window_s + slide_s, slot, F.lit(slide_s))
+    spark, slot, start = reports.sparkSession, F.col("slot"), "window_start"
+    windows = VersionedTable(spark, f"{folder}/windows", _WINDOW_TOTALS_SCHEMA, _WINDOW_KEY, start)
+    alerts = _alerts(spark, folder)
     count = F.col("speed_count")
     crawls = (count >= min_reports) & (F.col("speed_hundredths") < count * crawl_kmh * 100)
 
     def revise(batch: DataFrame, load: Load) -> None:
-        spark = batch.sparkSession
-        windows = VersionedTable(spark, f"{folder}/windows", _WINDOW_TOTALS_SCHEMA, "day")
         arrived = stage(
             batch.groupBy(*AREA, slot)
-            .agg(*speed_totals(), F.min("speed_kmh").alias("min_speed_kmh"))
-            .withColumn("window_start", F.explode(starts))
-            .withColumn("day", day_number("window_start"))
-            .drop(slot),
-            days=F.collect_set("day"),
+            .agg(*speed_totals(), F.min("speed_kmh").alias("min_speed_kmh"), F.lit(True).alias("is_new"))
+            .withColumn(start, F.explode(F.sequence(slot - window_s + slide_s, slot, F.lit(slide_s)))),
+            quarters=_quarters(start),
         )
-        days = arrived.metrics["days"]
-        merged = (
-            windows.read(days)
-            .unionByName(arrived.frame)
-            .groupBy(*key)
-            .agg(*merged_speed_totals(), F.min("min_speed_kmh").alias("min_speed_kmh"))
+        earlier = windows.read().where(_touching(start, start, arrived.metrics["quarters"]))
+        changed = materialize(
+            arrived.frame.unionByName(earlier.withColumn("crawled", crawls), allowMissingColumns=True)
+            .groupBy(*_WINDOW_KEY)
+            .agg(
+                *merged_speed_totals(),
+                F.min("min_speed_kmh").alias("min_speed_kmh"),
+                *[F.bool_or(flag).alias(flag) for flag in ("is_new", "crawled")],
+            )
+            .where("is_new")
         )
-        windows.replace(merged, load, days)
-        alerts = windows.read(days).where(crawls)
-        alerts = alerts.withColumns({"report_count": count, "mean_speed_kmh": mean_speed()})
-        _alerts(spark, folder).replace(alerts, load, days)
+        revised = changed.where(crawls | F.col("crawled"))
+        # The totals go last: a batch that is repeated must find them as they were.
+        alerts.add(revised.withColumns({"report_count": count, "mean_speed_kmh": mean_speed()}), load, ~crawls)
+        windows.add(changed, load)
 
     moving = (
         located_and_timed(reports)
@@ -110,11 +127,11 @@ def stream_congestion_alerts(
 
 def stored_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The current alerts of ``stream_congestion_alerts``."""
-    return _alerts(spark, folder).read().drop("day")
+    return _alerts(spark, folder).read()
 
 
 def _alerts(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, "day")
+    return VersionedTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, _WINDOW_KEY, "window_start")
 
 
 def stream_vehicle_sessions(
@@ -122,16 +139,15 @@ def stream_vehicle_sessions(
 ) -> StreamingQuery:
     """Keep each vehicle's periods on duty, which end when it is silent for more than ``gap_s``.
 
-    A session is stored under the day on which it ends. A batch reopens the days that hold a
-    session it could touch, so a late report can extend a session or join two.
+    A batch reopens the sessions that it could touch, so a late report can extend one or join two.
     """
-    time = F.col("vehicle_timestamp")
+    table, time = _sessions(reports.sparkSession, folder), F.col("vehicle_timestamp")
+    ends = _SESSION_FIGURES[:2]
 
     def revise(batch: DataFrame, load: Load) -> None:
-        table = _sessions(batch.sparkSession, folder)
         # Reports in one slot of the gap's length are in one session, whatever else arrives.
         arrived = stage(
-            batch.groupBy("vehicle_id", floor_to(time, gap_s).alias("slot"), day_number(time).alias("day"))
+            batch.groupBy("vehicle_id", floor_to(time, gap_s).alias("slot"))
             .agg(
                 F.min(time).alias("start_timestamp"),
                 F.max(time).alias("end_timestamp"),
@@ -139,29 +155,22 @@ def stream_vehicle_sessions(
                 F.count_if(is_standing()).alias("standing_reports"),
             )
             .drop("slot"),
-            days=F.collect_set("day"),
+            quarters=_quarters(*ends),
         )
-        days = set(arrived.metrics["days"])
-        days |= _days_of_sessions_near(table, days, gap_s)
-        table.replace(merge_sessions(table.read(days).unionByName(arrived.frame), gap_s), load, days)
+        before = table.read().where(_touching(*ends, arrived.metrics["quarters"], gap_s))
+        after = merge_sessions(arrived.frame.unionByName(before), gap_s)
+        changes = (
+            after.withColumn("gain", F.lit(1))
+            .unionByName(before.withColumn("gain", F.lit(-1)))
+            .groupBy(*table.key)
+            .agg(F.sum("gain").alias("gain"))
+        )
+        table.add(changes.where("gain != 0"), load, removed=F.col("gain") < 0)
 
     identified = reports.where("is_timed AND vehicle_id IS NOT NULL")
     return for_each_batch(identified.select("vehicle_id", time, "speed_kmh"), revise, folder, interval)
 
 
-def _days_of_sessions_near(table: VersionedTable, days: set[int], gap_s: int) -> set[int]:
-    """The other days that store a session which runs within ``gap_s`` of one of ``days``."""
-    earliest = min(days, default=float("inf")) - gap_s // 86_400 - 1
-    others = [day for day in table.days() if day >= earliest and day not in days]
-    if not others:
-        return set()
-    reach = F.sequence(
-        day_number(F.col("start_timestamp") - gap_s), day_number(F.col("end_timestamp") + gap_s)
-    )
-    near = table.read(others).where(F.arrays_overlap(reach, F.lit(sorted(days)).cast("array<long>")))
-    return {row.day for row in near.select("day").distinct().collect()}
-
-
 def merge_sessions(pieces: DataFrame, gap_s: int) -> DataFrame:
     """Join each vehicle's pieces of sessions that overlap or lie within ``gap_s`` of each other.
 
@@ -178,7 +187,6 @@ def merge_sessions(pieces: DataFrame, gap_s: int) -> DataFrame:
             F.max("end_timestamp").alias("end_timestamp"),
             F.sum("report_count").alias("report_count"),
             F.sum("standing_reports").alias("standing_reports"),
-            F.max("day").alias("day"),
         )
         .drop("session")
     )
@@ -186,8 +194,9 @@ def merge_sessions(pieces: DataFrame, gap_s: int) -> DataFrame:
 
 def stored_vehicle_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The current sessions of ``stream_vehicle_sessions``, open ones included."""
-    return _sessions(spark, folder).read().drop("day")
+    return _sessions(spark, folder).read()
 
 
 def _sessions(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/sessions", _SESSIONS_SCHEMA, "day")
+    schema = ", ".join(["vehicle_id STRING", *(f"{name} BIGINT" for name in _SESSION_FIGURES)])
+    return VersionedTable(spark, f"{folder}/sessions", schema, ["vehicle_id", *_SESSION_FIGURES], "end_timestamp")

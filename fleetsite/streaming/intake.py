@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetsite.functions.names import GRID_PREFIX, capture_time
-from fleetsite.operators.density import SCORE_COLUMNS, score_reports
+from fleetsite.operators.density import score_reports
 from fleetsite.operators.reports import annotate, decode_feed_protobuf, flatten_vehicle_positions
 from fleetsite.sinks.landing import GRID, VEHICLES, LandingZone
 from fleetsite.sinks.parquet import read_or_empty
+from fleetsite.sinks.versioned import Load, VersionedTable
+from fleetsite.sources.files import FILES_PER_BATCH, sweep_files, watch_files
 from fleetsite.sources.polls import check_grid_polls, check_vehicle_polls, is_accepted
 from fleetsite.sources.protobuf import MessageLayout
 from fleetsite.sources.snapshots import parse_snapshots
-from fleetsite.streaming.control import for_each_batch, start
+from fleetsite.streaming.control import for_each_batch, repeat_while_active, start
 from fleetsite.workspace import Staged
 
 _POSITIONS_SCHEMA = (
@@ -56,13 +58,28 @@ def stream_both_feeds(
     ]
 
 
-def stream_vehicle_positions(files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append the reports of each arriving snapshot file exactly once, and list malformed files."""
+def stream_vehicle_positions(
+    spark: SparkSession,
+    raw_folder: str,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    sweep_s: float = 60,
+) -> StreamingQuery:
+    """Append the reports of each file landing in ``raw_folder`` exactly once, and list malformed files.
+
+    While it runs, the job looks every ``sweep_s`` seconds for files that Spark's scan overlooks.
+    """
+    side_table = f"{folder}/overlooked"
+    files = watch_files(spark, raw_folder, side_table, files_per_batch)
     # One empty entity gives a malformed file one row, so both outputs come from the same pass.
     entities = F.when(F.col("well_formed"), F.col("entity")).otherwise(F.array(F.lit(None)))
     snapshots = parse_snapshots(files).withColumn("entity", entities)
     rows = flatten_vehicle_positions(snapshots, carry=["file_name", "well_formed"])
-    return _append(_with_status(rows, F.col("well_formed")).drop("well_formed"), folder, interval)
+    query = _append(_with_status(rows, F.col("well_formed")).drop("well_formed"), folder, interval)
+    if interval:
+        repeat_while_active(query, lambda: sweep_files(spark, raw_folder, side_table), sweep_s)
+    return query
 
 
 def stored_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,14 +124,18 @@ def stream_scores(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Score each polled report on arrival against ``history``, a fixed ``cell_hour_density``."""
-    scored = score_reports(annotate(decode_feed_protobuf(feed_polls, layout)), history)
-    writer = scored.select("poll_id", "entity_no", "vehicle_id", *SCORE_COLUMNS).writeStream
-    return start(writer.format("parquet").option("path", f"{folder}/rows"), folder, interval)
+    table = VersionedTable(feed_polls.sparkSession, f"{folder}/scores", _SCORES_SCHEMA)
+
+    # Batch by batch, so that a join with a very large history can look for the batch's hot keys.
+    def score(polls: DataFrame, load: Load) -> None:
+        table.add(score_reports(annotate(decode_feed_protobuf(polls, layout)), history), load)
+
+    return for_each_batch(feed_polls, score, folder, interval)
 
 
 def stored_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The scored reports of ``stream_scores``."""
-    return read_or_empty(spark, f"{folder}/rows", _SCORES_SCHEMA)
+    return VersionedTable(spark, f"{folder}/scores", _SCORES_SCHEMA).read()
 
 
 def _with_status(rows: DataFrame, accepted: Column) -> DataFrame:

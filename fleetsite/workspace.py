@@ -6,8 +6,10 @@ computed once and survives the loss of any executor.
 
 from __future__ import annotations
 
+import atexit
 import json
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -35,9 +37,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not in_use or not posixpath.dirname(in_use).endswith(urlsplit(configured).path.strip("/")):
             context.setCheckpointDir(configured)
     elif not in_use:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetsite-"))
+        own = tempfile.mkdtemp(prefix="fleetsite-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetsite.jobs import housekeeping
 from fleetsite.operators.reports import decode_feed_protobuf, flatten_vehicle_positions
-from fleetsite.plans import feeds, streams, viability
+from fleetsite.plans import feeds, grid, streams, viability
 from fleetsite.plans.statements import statement
 from fleetsite.sinks.files import write_raw_snapshots
 from fleetsite.sinks.landing import LandingZone
@@ -28,6 +28,7 @@ from tests.builders import (
     MONDAY,
     file_name,
     frame,
+    grid_body,
     grid_poll,
     report,
     snapshot,
@@ -254,6 +255,37 @@ def test_a_repeated_member_does_not_spoil_a_snapshot(spark):
     assert [row.entity_id for row in reports.collect()] == ["new"]
 
 
+def test_a_repeated_member_does_not_spoil_a_grid_response(spark, tmp_path):
+    body = '{"note": 1, "note": 2, ' + grid_body((MONDAY, 4100))[1:]
+    data = write_tables(tmp_path, grid_polls=[grid_poll(1, MONDAY, body)])
+    picked, series = feeds.read_grid_demand(spark.newSession(), data), grid.grid_demand_series(spark.newSession(), data)
+    assert_same_rows(picked.drop("file_name", "captured_at"), [("ok", 1, "2024-11-04T00:00:00Z", None)])
+    assert_same_rows(series, [(MONDAY, 4100.0, 1, 1, 1)])
+
+
+def test_a_message_with_text_that_is_not_utf8_is_undecodable(spark):
+    polls = frame(spark, "feed_polls", [vehicle_poll(1, MONDAY, nested(2, nested(1, b"bus\xe9")))])
+    assert decode_feed_protobuf(polls, LAYOUT).isEmpty()
+    assert check_vehicle_polls(polls, LAYOUT).first().outcome == "undecodable"
+
+
+def test_values_of_the_wrong_kind_are_null(spark):
+    position = {"latitude": "53.5", "longitude": "0x1p2", "bearing": "12d", "speed": [1]}
+    vehicle = {"vehicle": {"id": {"a": 1}, "label": '{"id": [1]}'}, "position": position}
+    files = frame(spark, "feed_files", [stored_file("a.json", {"entity": [{"id": ["x"], "vehicle": vehicle}]})])
+    row = flatten_vehicle_positions(parse_snapshots(files)).first().asDict()
+    assert {name: value for name, value in row.items() if value} == {"latitude": 53.5, "vehicle_label": '{"id": [1]}'}
+
+
+def test_a_raw_folder_is_read_through_sparks_own_file_systems(spark, tmp_path):
+    (tmp_path / "a.json").write_text("{}")
+    (tmp_path / "empty.json").touch()
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.lake.link./raw", tmp_path.as_uri())
+    files = read_files(session, "viewfs://lake/raw")
+    assert_same_rows(files.drop("modified_at"), [("a.json", "{}"), ("empty.json", "")])
+
+
 @pytest.mark.parametrize(
     ("vehicle", "filled"),
     [

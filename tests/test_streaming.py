@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import json
 import random
+import time
+from pathlib import Path
+from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetsite.jobs import incremental, results
+from fleetsite.operators import sites
 from fleetsite.operators.grid import demand_readings
 from fleetsite.operators.reports import annotate
 from fleetsite.plans import streams
 from fleetsite.plans.statements import statement
 from fleetsite.sinks.landing import LandingZone
-from fleetsite.sources.files import watch_files
 from fleetsite.sources.polls import check_grid_polls
-from fleetsite.sources.tables import SCHEMAS, read_table, replay_table
+from fleetsite.sources.tables import SCHEMAS, read_table, watch_table
 from fleetsite.streaming import aggregates, control, histories, intake
 from fleetsite.streaming.control import await_all
 from tests import awkward
-from tests.builders import DAY, MONDAY, arrow_table, grid_body, grid_poll, report, snapshot
+from tests.builders import DAY, MONDAY, annotated, arrow_table, grid_body, grid_poll, report, snapshot
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -47,7 +51,8 @@ class Inbox:
 
     def deliver(self, rows):
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{number}.parquet")
+        pq.write_table(arrow_table(self.table, rows), self.folder / ".arriving")
+        (self.folder / ".arriving").rename(self.folder / f"{number}.parquet")
 
 
 def crash_before_commit(rows, apply, *arguments, **options):
@@ -97,7 +102,7 @@ def test_a_late_report_withdraws_every_alert_of_its_day(spark, inbox, folder):
     assert counts == [3, 0]
 
 
-def test_a_late_report_joins_sessions_that_are_stored_under_other_days(spark, inbox, folder):
+def test_a_late_report_joins_sessions_that_end_days_apart(spark, inbox, folder):
     long_shift = [report(time=MONDAY + 1700 + 900 * n) for n in range(2 * DAY // 900)]
     for rows in ([report(time=MONDAY - 100), *long_shift], [report(time=MONDAY + 800, speed=0.0)]):
         inbox.deliver(rows)
@@ -122,27 +127,94 @@ def test_timeline_takes_revisions_and_survives_bad_responses(spark, tmp_path, in
     assert timeline_after(grid, [newer, older]) == [(MONDAY, 1, 1, 11.0)]
 
 
-def test_a_running_file_stream_appends_new_files_and_lists_bad_ones(spark, tmp_path, folder, caplog):
-    raw = tmp_path / "raw"
+def test_a_running_file_stream_appends_new_files_and_lists_bad_ones(spark, tmp_path, folder):
+    raw, body = tmp_path / "raw", json.dumps(snapshot(report()), indent=2)
     raw.mkdir()
-    (raw / "first.json").write_text(json.dumps(snapshot(report()), indent=2))
-    await_all(intake.stream_vehicle_positions(watch_files(spark, str(raw)), folder))
-
-    (raw / "second.json").write_text(json.dumps(snapshot(report(), report())))
-    (raw / "page.json").write_text(awkward.ERROR_PAGE)
-    (raw / "empty.json").touch()
-    (raw / "08:15.json").write_text("{}")
-    files = watch_files(spark, str(raw), files_per_batch=1)
-    assert "Skipping 2 empty or oddly named files" in caplog.text
-    query = intake.stream_vehicle_positions(files, folder, interval="100 milliseconds")
+    (raw / "first.json").write_text(body)
+    await_all(intake.stream_vehicle_positions(spark, str(raw), folder))
+
+    query = intake.stream_vehicle_positions(spark, str(raw), folder, "100 milliseconds", 1, sweep_s=0.2)
+    landing = {"second.json": json.dumps(snapshot(report(), report())), "page.json": awkward.ERROR_PAGE}
     try:
+        for name, text in {**landing, "empty.json": "", "08:15.json": body}.items():
+            (tmp_path / name).write_text(text)
+            (tmp_path / name).rename(raw / name)
+        deadline = time.monotonic() + 60
+        while intake.stored_vehicle_positions(spark, folder).count() < 4 and time.monotonic() < deadline:
+            time.sleep(0.2)
         query.processAllAvailable()
         assert query.isActive
     finally:
         query.stop()
     names = intake.stored_vehicle_positions(spark, folder).select("file_name")
-    assert_same_rows(names, [("first.json",), ("second.json",), ("second.json",)])
-    assert_same_rows(intake.skipped_vehicle_files(spark, folder), [("page.json",)])
+    assert_same_rows(names, [("first.json",), ("second.json",), ("second.json",), ("08:15.json",)])
+    assert_same_rows(intake.skipped_vehicle_files(spark, folder), [("page.json",), ("empty.json",)])
+
+
+def test_stream_merge_and_batch_agree_on_names_that_spark_hides(spark, tmp_path, folder):
+    raw, merged = tmp_path / "raw", str(tmp_path / "merged")
+    raw.mkdir()
+    for names in (["a.json", "_b.json"], [".c.json", "d 08:15.json"], []):
+        for name in names:
+            (raw / name).write_text(json.dumps(snapshot(report())))
+        await_all(intake.stream_vehicle_positions(spark, str(raw), folder))
+        incremental.merge_new_snapshots(spark, str(raw), merged)
+    streamed = intake.stored_vehicle_positions(spark, folder)
+    assert_same_rows(streamed.drop("file_name"), results.read_reports(spark, str(raw)))
+    assert streamed.count() == incremental.stored_snapshot_totals(spark, merged).first().report_count == 4
+
+
+def test_a_table_that_grows_between_resumes_gives_each_row_once(spark, tmp_path, folder):
+    table = tmp_path / "grid_polls.parquet"
+    table.mkdir()
+    for number in range(4):
+        pq.write_table(arrow_table("grid_polls", [grid_poll(number, MONDAY, "{}")]), table / f"{number}.parquet")
+        stored = streams.stream_grid_demand(spark, str(tmp_path), folder)
+        assert sorted(row.poll_id for row in stored.collect()) == list(range(number + 1))
+
+
+@pytest.fixture(scope="module")
+def long_runs(spark, tmp_path_factory, run_ahead):
+    def run(name):
+        """The size of every version that a job writes over many batches, and how many it leaves."""
+        root = tmp_path_factory.mktemp(name)
+        inbox, written = Inbox(spark, root, "vehicle_reports"), {}
+        query = REPORT_JOBS[name][0](annotate(inbox.stream), str(root / "job"), "0 seconds")
+        try:
+            for batch in range(20):
+                places = [(50 + batch / 10, 1 + number / 50) for number in range(300)]
+                inbox.deliver([report(str(place), MONDAY + 65 * batch, place, 1.0) for place in places] * 3)
+                query.processAllAvailable()
+                for version in set(root.glob("job/*/version-*")) - set(written):
+                    written[version] = batch, sum(file.stat().st_size for file in version.iterdir())
+        finally:
+            query.stop()
+        sizes = [sum(size for number, size in written.values() if number == batch) for batch in range(20)]
+        return sizes, max(len(list(table.glob("version-*"))) for table in Path(root, "job").iterdir())
+
+    return run_ahead(test_a_batch_writes_as_little_late_as_early, run)
+
+
+@pytest.mark.parametrize("name", REPORT_JOBS)
+def test_a_batch_writes_as_little_late_as_early(long_runs, name):
+    sizes, versions_left = long_runs[name].result()
+    assert 0 < median(sizes[-5:]) <= 1.5 * median(sizes[1:6])
+    assert versions_left <= 8
+
+
+def test_a_cell_that_left_the_contenders_returns_when_scores_are_rescaled(spark, inbox, folder):
+    def cell(number, copies, **faults):
+        return [report(at=(50 + number / 100, 1.0), **faults)] * copies
+
+    busy_but_faulty = [row for number in range(60) for row in cell(number, 3, speed=None)]
+    rows = []
+    for delivery in (busy_but_faulty + cell(70, 1), cell(80, 1, bearing=None), cell(90, 300)):
+        rows += delivery
+        inbox.deliver(delivery)
+        await_all(aggregates.stream_site_ranking(annotate(inbox.stream), folder, count=2))
+        expected = sites.rank_charging_sites(annotated(spark, rows), 2).drop("distinct_vehicles")
+        assert_same_rows(stored_ranking(spark, folder), expected)
+    assert sorted(row.cluster_lat for row in expected.collect()) == [50.7, 50.9]
 
 
 def test_a_rerun_adds_nothing_and_skipped_polls_are_kept(spark, awkward_dir, folder):
@@ -176,7 +248,7 @@ def test_loads_from_different_checkpoints_are_told_apart(inbox, tmp_path):
 
 
 @pytest.mark.parametrize("files", [1, 7])
-def test_a_stored_table_is_replayed_whole_in_several_batches(spark, sample_dir, tmp_path, folder, files):
+def test_a_stored_table_is_streamed_whole_in_bounded_batches(spark, sample_dir, tmp_path, folder, files):
     table = read_table(spark, sample_dir, "grid_polls")
     table.repartition(files).write.parquet(str(tmp_path / "grid_polls.parquet"))
     batches = []
@@ -184,7 +256,7 @@ def test_a_stored_table_is_replayed_whole_in_several_batches(spark, sample_dir,
     def note(batch, load):
         batches.append(batch.select("poll_id").collect())
 
-    stream = replay_table(spark, str(tmp_path), "grid_polls", folder)
+    stream = watch_table(spark, str(tmp_path), "grid_polls", batch_bytes=1)
     await_all(control.for_each_batch(stream, note, folder, None))
-    assert len(batches) == 3
+    assert len(batches) == files
     assert_same_rows(sum(batches, []), table.select("poll_id"))
