@@ -6,14 +6,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import groupby
 
 from pyspark.sql import SparkSession
 
-from fleetsite.jobs.results import WRITE_MODES, transform_and_load
+from fleetsite.functions.scores import TRUST_RULES, Weights
+from fleetsite.jobs.results import WRITE_MODES, TableStore, transform_and_load
+from fleetsite.operators.density import STANDARD_SCORING, Scoring
 from fleetsite.plans.catalogue import all_queries
 from fleetsite.session import start_session
 from fleetsite.sinks.jdbc import SETTINGS_PREFIX, configured_database
+from fleetsite.sinks.landing import VEHICLES, LandingZone
 from fleetsite.sinks.parquet import ParquetStore
 from fleetsite.sources.protobuf import vehicle_feed_layout
 from fleetsite.sources.tables import watch_table
@@ -40,27 +44,48 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every query")
 
-    query = commands.add_parser("query", help="run one query over a data folder")
+    scoring, lake, target = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    scoring.add_argument("--zone", help="time zone of hour_of_day, such as Europe/Dublin; UTC by default")
+    scoring.add_argument("--places", type=int, help="decimals of a cell's coordinates; 3 by default")
+    rules = tuple(rule.name.upper() for rule in TRUST_RULES)
+    scoring.add_argument("--penalties", type=float, nargs=len(rules), metavar=rules, help="trust lost per fault")
+    scoring.add_argument("--weights", type=float, nargs=2, metavar=("DENSITY", "TRUST"), help="parts of viability")
+    lake.add_argument("--data", required=True, help="folder with feed_polls.parquet/ and grid_polls.parquet/")
+    lake.add_argument("--lake", required=True, help="folder for raw/vehicles, raw/grid and the poll logs")
+    target.add_argument("--mode", required=True, choices=WRITE_MODES)
+    target.add_argument("--parquet", help=f"write here, and not to the database at {SETTINGS_PREFIX}url")
+
+    query = commands.add_parser("query", parents=[scoring], help="run one query over a data folder")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder that holds the input tables")
     query.add_argument("--save", help="new Parquet folder for the result; without it, show some rows")
     query.add_argument("--output", help="folder in which to keep the tables that the query stores")
     query.set_defaults(run=_run_query)
 
-    land = commands.add_parser("ingest", help="land the polls of both feeds that are new since last time")
-    land.add_argument("--data", required=True, help="folder with feed_polls.parquet/ and grid_polls.parquet/")
-    land.add_argument("--lake", required=True, help="folder for raw/vehicles, raw/grid and the poll logs")
+    land = commands.add_parser("ingest", parents=[lake], help="land the polls of both feeds that are new")
     land.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '65 seconds'")
     land.set_defaults(run=_ingest)
 
-    load = commands.add_parser("transform", help="rebuild the three result tables from raw snapshots")
+    load = commands.add_parser("transform", parents=[target, scoring], help="rebuild the three result tables")
     load.add_argument("--raw", required=True, help="folder of vehicle snapshots, *.json")
-    load.add_argument("--mode", required=True, choices=WRITE_MODES)
-    load.add_argument("--parquet", help=f"write here, and not to the database at {SETTINGS_PREFIX}url")
     load.set_defaults(run=_transform)
+
+    both = commands.add_parser("run", parents=[lake, target, scoring], help="ingest, then transform the lake")
+    both.set_defaults(run=_ingest_then_transform, every=None)
     return parser
 
 
+def _scoring(arguments: argparse.Namespace) -> Scoring:
+    penalties = arguments.penalties or [rule.penalty for rule in TRUST_RULES]
+    chosen = {
+        "zone": arguments.zone,
+        "places": arguments.places,
+        "rules": tuple(replace(rule, penalty=penalty) for rule, penalty in zip(TRUST_RULES, penalties)),
+        "weights": arguments.weights and Weights(*arguments.weights),
+    }
+    return Scoring(**{name: value for name, value in chosen.items() if value is not None})
+
+
 def _list_queries() -> None:
     for module, queries in groupby(all_queries().values(), key=lambda query: query.__module__):
         print(f"\n{module}")
@@ -71,8 +96,10 @@ def _list_queries() -> None:
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
     options = {"output": arguments.output} if arguments.output else {}
-    if options and "output" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{arguments.name} stores no tables; use --save to keep its result")
+    if (scoring := _scoring(arguments)) != STANDARD_SCORING:
+        options["scoring"] = scoring
+    if unknown := options.keys() - inspect.signature(query).parameters:
+        raise SystemExit(f"{arguments.name} takes no {' and no '.join(sorted(unknown))} options")
     result = query(spark, arguments.data, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -86,6 +113,19 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _transform(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    store = ParquetStore(arguments.parquet) if arguments.parquet else configured_database(spark)
-    for table, rows in transform_and_load(spark, arguments.raw, store, arguments.mode).row_counts.items():
+    run = transform_and_load(spark, arguments.raw, _store(spark, arguments), arguments.mode, _scoring(arguments))
+    for table, rows in run.row_counts.items():
         print(f"{table}: {rows} rows")
+
+
+def _ingest_then_transform(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _store(spark, arguments)
+    _ingest(spark, arguments)
+    _transform(spark, argparse.Namespace(**vars(arguments), raw=LandingZone.under(arguments.lake, VEHICLES).folder))
+
+
+def _store(spark: SparkSession, arguments: argparse.Namespace) -> TableStore:
+    store = ParquetStore(arguments.parquet) if arguments.parquet else configured_database(spark)
+    if store is None:
+        raise SystemExit(f"Give --parquet, or set {SETTINGS_PREFIX}url")
+    return store

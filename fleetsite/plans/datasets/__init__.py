@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fleetsite.functions.geo import CELL
 from fleetsite.jobs import housekeeping, incremental
-from fleetsite.jobs.results import load_table
 from fleetsite.plans.inputs import CUTOFF, payload_table, report_history, split_by_arrival
 from fleetsite.sinks.files import publish_dataset, write_raw_snapshots
 from fleetsite.sinks.jdbc import Database, configured_database, embedded_database
@@ -76,9 +75,9 @@ def append_to_database(
     database = database or configured_database(spark) or embedded_database(spark)
     reports = read_table(spark, data_dir, "vehicle_reports")
     for load in (reports, split_by_arrival(reports, cutoff)[1]):
-        load_table(database, load, table, "append")
+        database.write(load, table, "append")
     return (
-        database.read(spark, table, split_by="vehicle_timestamp")
+        database.read(spark, table, split_like=reports.select("vehicle_timestamp"))
         .groupBy("route_id")
         .agg(
             F.count("*").alias("row_count"),

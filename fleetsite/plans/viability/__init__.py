@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsite.functions.geo import CELL
-from fleetsite.functions.numeric import is_finite
 from fleetsite.jobs import results
 from fleetsite.jobs.results import BOTTLENECKS, HOURLY, HUBS
 from fleetsite.operators import density
-from fleetsite.operators.density import CELL_HOUR
+from fleetsite.operators.density import CELL_HOUR, STANDARD_SCORING, Scoring
 from fleetsite.operators.reports import annotate
 from fleetsite.plans.feeds import flatten_feed_variant, flatten_vehicle_positions
 from fleetsite.plans.inputs import payload_table, raw_vehicle_folder, report_history
@@ -24,21 +21,27 @@ from fleetsite.sources.protobuf import vehicle_feed_layout
 from fleetsite.workspace import new_folder, spool
 
 
-def ev_viability_hubs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ev_viability_hubs(
+    spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
     """Store every report of the raw folder with its trust, local density and charger viability."""
     reports = spool(flatten_vehicle_positions(spark, data_dir))
-    return _stored(density.ev_viability_hubs(reports), HUBS, output)
+    return _stored(density.ev_viability_hubs(reports, scoring=scoring), HUBS, output)
 
 
-def traffic_bottlenecks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def traffic_bottlenecks(
+    spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
     """Store the mean speed and the traffic of each map cell in the raw folder."""
-    totals = density.cell_hour_totals(annotate(flatten_vehicle_positions(spark, data_dir)))
+    totals = density.cell_hour_totals(scoring.annotate(flatten_vehicle_positions(spark, data_dir)))
     return _stored(density.traffic_bottlenecks(totals), BOTTLENECKS, output)
 
 
-def fleet_density_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fleet_density_hourly(
+    spark: SparkSession, data_dir: str, output: str | None = None, scoring: Scoring = STANDARD_SCORING
+) -> DataFrame:
     """Store the traffic of each hour of the day in the raw folder."""
-    totals = density.cell_hour_totals(annotate(flatten_vehicle_positions(spark, data_dir)))
+    totals = density.cell_hour_totals(scoring.annotate(flatten_vehicle_positions(spark, data_dir)))
     return _stored(density.fleet_density_hourly(totals), HOURLY, output)
 
 
@@ -49,34 +52,19 @@ def _stored(rows: DataFrame, table: str, output: str | None) -> DataFrame:
 
 
 def transform_and_load(
-    spark: SparkSession, data_dir: str, database: Database | None = None, mode: str = "append"
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    mode: str = "append",
+    scoring: Scoring = STANDARD_SCORING,
 ) -> DataFrame:
     """Load the three result tables into a database, and reconcile them with the reports.
 
     Every row has the same ``vehicle_total`` if nothing was lost or doubled on the way.
     """
     database = database or configured_database(spark) or embedded_database(spark)
-    run = results.transform_and_load(spark, raw_vehicle_folder(spark, data_dir), database, mode)
-    identified = F.isnotnull("vehicle_id").cast("long")
-    active = F.col("total_active_vehicles")
-    hubs = database.read(spark, HUBS, split_by="vehicle_timestamp")
-    cells = database.read(spark, BOTTLENECKS, split_by="vehicle_count")
-    figures = [
-        _figures("reports", run.reports, identified, F.when(is_finite("speed_kmh"), F.col("speed_kmh"))),
-        _figures(HUBS, hubs, identified, "ev_viability_prob"),
-        _figures(BOTTLENECKS, cells, "vehicle_count", "avg_speed_kmh"),
-        _figures(HOURLY, database.read(spark, HOURLY), active, active * F.col("hour_of_day")),
-    ]
-    return reduce(DataFrame.union, figures)
-
-
-def _figures(name: str, table: DataFrame, vehicles: Column | str, measure: Column | str) -> DataFrame:
-    return table.agg(
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.coalesce(F.sum(vehicles), F.lit(0)).alias("vehicle_total"),
-        F.coalesce(F.sum(measure), F.lit(0.0)).alias("measure_total"),
-    )
+    run = results.transform_and_load(spark, raw_vehicle_folder(spark, data_dir), database, mode, scoring)
+    return results.report_figures(run.reports).union(results.database_figures(spark, database, run.reports))
 
 
 def run_counts(
@@ -108,14 +96,13 @@ def ingest_then_transform(
         F.max("density").alias("density"),
         F.avg("ev_viability_prob").alias("mean_viability"),
     )
-    # Inside a struct, a null key equals a null key. The hourly table has 25 rows per run at most.
+    # Inside a struct, a null key equals a null key.
     cell, hour = F.struct(*CELL).alias("cell"), F.struct("hour_of_day").alias("hour")
-    return (
-        cell_hours.select("*", cell, hour)
-        .join(store.read(spark, BOTTLENECKS).select(cell, "avg_speed_kmh"), "cell")
-        .join(F.broadcast(store.read(spark, HOURLY).select(hour, "total_active_vehicles")), "hour")
-        .drop("cell", "hour")
-    )
+    # Each appending run stores every key again. The run that saw the most traffic speaks for it.
+    fullest = F.max(F.struct("vehicle_count", "avg_speed_kmh"))
+    speeds = store.read(spark, BOTTLENECKS).groupBy(cell).agg(fullest["avg_speed_kmh"].alias("avg_speed_kmh"))
+    hours = store.read(spark, HOURLY).groupBy(hour).agg(F.max("total_active_vehicles").alias("total_active_vehicles"))
+    return cell_hours.select("*", cell, hour).join(speeds, "cell").join(F.broadcast(hours), "hour").drop("cell", "hour")
 
 
 def score_report_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from fleetsite.functions.numeric import is_finite
-from fleetsite.sinks.parquet import empty_frame
 from fleetsite.storage import Folder
-from fleetsite.workspace import new_folder
+from fleetsite.workspace import new_folder, stage
 
 SETTINGS_PREFIX = "spark.fleetsite.jdbc."
 
@@ -22,8 +26,7 @@ SETTINGS_PREFIX = "spark.fleetsite.jdbc."
 class Database:
     """A JDBC target. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
 
-    At most ``connections`` tasks talk to the database at a time. Each writes in one transaction,
-    so a task that dies midway leaves no rows behind. Errors are raised, never swallowed.
+    At most ``connections`` tasks talk to the database at a time. Errors are raised, never swallowed.
     """
 
     url: str = field(repr=False)
@@ -35,8 +38,33 @@ class Database:
         if not self.url:
             raise ValueError("A database needs a JDBC URL")
 
+    def load(self, tables: Mapping[str, DataFrame], mode: str = "append") -> dict[str, int]:
+        """Add rows to several tables or ``overwrite`` their rows, all or nothing; return how many each got.
+
+        Tasks fill one staging table per target, and a single transaction then moves all rows. So an
+        existing table keeps its columns, indexes, constraints and grants, a failure changes no table,
+        and no row arrives twice. A missing table is created.
+        """
+        if mode not in ("append", "overwrite"):
+            raise ValueError(f"Rows can be appended or overwritten, but the mode is {mode!r}")
+        spark = next(iter(tables.values())).sparkSession
+        staging = {table: f"{table}_{uuid.uuid4().hex[:8]}" for table in tables}
+        try:
+            counts = {table: self.send(rows, staging[table]) for table, rows in tables.items()}
+            with closing(Connection(spark, self)) as connection:
+                moves = [connection.move_statements(staging[table], table, mode) for table in tables]
+                connection.execute(*(statement for statements in moves for statement in statements))
+            return counts
+        finally:
+            with closing(Connection(spark, self)) as connection:
+                connection.execute(*[f"DROP TABLE {name}" for name in staging.values() if connection.columns(name)])
+
     def write(self, rows: DataFrame, table: str, mode: str = "append") -> int:
-        """Create the table, add to it or replace it, and return how many rows the database gained.
+        """``load`` one table."""
+        return self.load({table: rows}, mode)[table]
+
+    def send(self, rows: DataFrame, new_table: str) -> int:
+        """Create a table of ``rows``, check that it holds as many, and return that number.
 
         NaN and the infinities, which not every database can hold, are stored as null.
         """
@@ -45,28 +73,91 @@ class Database:
             for column in rows.schema
             if isinstance(column.dataType, (DoubleType, FloatType))
         }
-        spark, options = rows.sparkSession, dict(self.options)
-        # Writing no rows creates or empties the table, so that it can be counted.
-        empty_frame(spark, rows.schema).write.jdbc(self.url, table, mode, options)
-        before = self._count(spark, table)
-        writer = rows.withColumns(storable).write
-        writer = writer.options(numPartitions=self.connections, batchsize=self.batch_size)
-        writer.jdbc(self.url, table, "append", options)
-        return self._count(spark, table) - before
-
-    def _count(self, spark: SparkSession, table: str) -> int:
-        return int(self.read(spark, f"(SELECT COUNT(*) AS stored FROM {table}) counted").first()[0])
-
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """The table's rows, read in parallel if ``split_by`` names a whole-number column."""
+        # Stored first, or the work that makes the rows would also run in only ``connections`` tasks.
+        ready = stage(rows.withColumns(storable))
+        writer = ready.frame.write.options(numPartitions=self.connections, batchsize=self.batch_size)
+        writer.jdbc(self.url, new_table, "errorifexists", dict(self.options))
+        # A task that is lost just after its commit is run again, and repeats its rows.
+        with closing(Connection(rows.sparkSession, self)) as connection:
+            if (arrived := connection.count(new_table)) != ready.rows:
+                raise RuntimeError(f"{new_table} gained {arrived} rows instead of {ready.rows}")
+        return ready.rows
+
+    def read(self, spark: SparkSession, table: str, split_like: DataFrame | None = None) -> DataFrame:
+        """The table's rows, read in parallel if ``split_like`` has values like those of one numeric column.
+
+        Each connection takes a range between their quantiles, which an index on the column can serve
+        and which outliers cannot stretch.
+        """
         predicates = None
-        if split_by:
-            # Remainders spread rows evenly even if outliers stretch the column's range.
-            remainder = f'ABS(MOD(COALESCE("{split_by}", 0), {self.connections}))'
-            predicates = [f"{remainder} = {part}" for part in range(self.connections)]
+        if split_like is not None and self.connections > 1:
+            (name,) = split_like.columns
+            shares = [part / self.connections for part in range(1, self.connections)]
+            if cuts := sorted(set(split_like.agg(F.percentile_approx(name, shares, 100)).first()[0] or ())):
+                column = _dialect(spark, self.url).quoteIdentifier(name)
+                between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+                predicates = [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=dict(self.options))
 
 
+class Connection:
+    """A connection from the application itself, for statements that move no rows over the network."""
+
+    def __init__(self, spark: SparkSession, database: Database) -> None:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in database.options.items():
+            properties.setProperty(name, value)
+        self._dialect = _dialect(spark, database.url)
+        self._link = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+
+    def close(self) -> None:
+        self._link.close()
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        self._link.setAutoCommit(False)
+        try:
+            with closing(self._link.createStatement()) as cursor:
+                for statement in statements:
+                    cursor.execute(statement)
+            self._link.commit()
+        finally:
+            self._link.rollback()
+            self._link.setAutoCommit(True)
+
+    def count(self, table: str) -> int:
+        with closing(self._link.createStatement()) as cursor:
+            result = cursor.executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
+    def columns(self, table: str) -> Sequence[str]:
+        """The table's column names; none if it cannot be read, which Spark too takes for missing."""
+        with closing(self._link.createStatement()) as cursor:
+            try:
+                described = cursor.executeQuery(self._dialect.getSchemaQuery(table)).getMetaData()
+            except Py4JJavaError:
+                return []
+            return [described.getColumnLabel(number + 1) for number in range(described.getColumnCount())]
+
+    def move_statements(self, staging: str, table: str, mode: str) -> list[str]:
+        """What takes the staged rows into ``table``, whose column names may differ in case."""
+        existing = {name.lower(): name for name in self.columns(table)}
+        if not existing:
+            name = table.rpartition(".")[2]
+            is_derby = self._link.getMetaData().getURL().startswith("jdbc:derby")
+            return [f"RENAME TABLE {staging} TO {name}" if is_derby else self._dialect.renameTable(staging, name)]
+        sources = self.columns(staging)
+        targets = [existing.get(name.lower(), name) for name in sources]
+        source_list, target_list = (", ".join(map(self._dialect.quoteIdentifier, n)) for n in (sources, targets))
+        insert = f"INSERT INTO {table} ({target_list}) SELECT {source_list} FROM {staging}"
+        return [f"DELETE FROM {table}", insert] if mode == "overwrite" else [insert]
+
+
+def _dialect(spark: SparkSession, url: str) -> JavaObject:
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+
+
 def configured_database(spark: SparkSession) -> Database | None:
     """The database named by ``spark.fleetsite.jdbc.url``; sibling settings become its options."""
     url = spark.conf.get(f"{SETTINGS_PREFIX}url", None)

@@ -8,7 +8,9 @@ import os
 import pytest
 
 from fleetsite import cli
+from fleetsite.functions.scores import TrustRule, Weights
 from fleetsite.jobs import housekeeping, incremental, results
+from fleetsite.operators.density import Scoring
 from fleetsite.operators.grid import ReadingPaths
 from fleetsite.plans import viability
 from fleetsite.plans.catalogue import all_queries
@@ -18,8 +20,8 @@ from fleetsite.sinks.parquet import ParquetStore
 from fleetsite.sinks.versioned import Load, VersionedTable
 from fleetsite.sources.files import read_files
 from fleetsite.sources.tables import read_table
-from tests.builders import DAY, MONDAY, annotated, file_name, frame, grid_poll, report, snapshot, vehicle_poll
-from tests.compare import assert_same_rows
+from tests.builders import DAY, HOUR, MONDAY, annotated, file_name, frame, grid_poll, report, snapshot, vehicle_poll
+from tests.compare import as_tuples, assert_same_rows
 
 ROW_COUNTS = {"reports": 3, "ev_viability_hubs": 3, "traffic_bottlenecks": 2, "fleet_density_hourly": 1}
 
@@ -51,13 +53,23 @@ def test_load_refuses_to_start_without_a_setting(spark, raw, tmp_path, missing):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_load_that_repeats_rows_fails(spark, tmp_path):
-    class RepeatingStore(ParquetStore):
-        def write(self, rows, table, mode):
-            return super().write(rows.union(rows.limit(1)), table, mode)
+def test_load_takes_zone_cell_size_penalties_and_weights(spark, tmp_path):
+    # 12:00 UTC in summer time and in winter time.
+    rows = [report(time=MONDAY - 14 * DAY + 12 * HOUR, bearing=None), report(time=MONDAY + 12 * HOUR)]
+    (tmp_path / "a.json").write_text(json.dumps(snapshot(*rows, report(time=MONDAY + 12 * HOUR, at=(53.44, -6.34)))))
+    scoring = Scoring("Europe/Dublin", 1, (TrustRule("no_bearing", "bearing IS NULL", 0.5),), Weights(0.2, 0.8))
+    database = embedded_database(spark)
+    results.transform_and_load(spark, str(tmp_path), database, "overwrite", scoring)
+    hubs = database.read(spark, results.HUBS).select("hour_of_day", "density", "ev_viability_prob")
+    assert_same_rows(hubs, [(13, 1, 0.5), (12, 2, 1.0), (12, 2, 1.0)])
+    assert_same_rows(database.read(spark, results.BOTTLENECKS), [(53.4, -6.3, 18.0, 3)])
+    assert_same_rows(database.read(spark, results.HOURLY), [(13, 1), (12, 2)])
+
 
-    with pytest.raises(RuntimeError, match="gained 4 rows instead of 3"):
-        results.load_table(RepeatingStore(str(tmp_path)), spark.range(3), "numbers", "append")
+def test_a_second_appending_run_keeps_one_row_per_cell_and_hour(spark, awkward_dir, tmp_path):
+    first = as_tuples(viability.ingest_then_transform(spark, awkward_dir, str(tmp_path), "append"))
+    second = viability.ingest_then_transform(spark, awkward_dir, str(tmp_path), "append")
+    assert_same_rows(second, [(*row[:3], 2 * row[3], *row[4:]) for row in first])
 
 
 def test_whole_run_can_be_repeated(spark, awkward_dir, tmp_path):
@@ -131,8 +143,7 @@ def test_compacted_files_are_restored_byte_for_byte(spark, raw, tmp_path):
 
 def test_validation_changes_and_loses_no_report(spark, awkward_dir, tmp_path):
     reports = read_table(spark, awkward_dir, "vehicle_reports")
-    housekeeping.validate_reports(reports, str(tmp_path / "clean"), str(tmp_path / "bad"))
-    clean, bad = (spark.read.parquet(str(tmp_path / name)) for name in ("clean", "bad"))
+    clean, bad = map(spark.read.parquet, housekeeping.validate_reports(reports, str(tmp_path)))
     assert_same_rows(clean.union(bad.drop("verdict")), reports)
 
 
@@ -162,6 +173,17 @@ def test_command_line_transforms_a_raw_folder(spark, raw, tmp_path, capsys):
     assert spark.read.parquet(f"{out}/{results.HUBS}").count() == 3
 
 
+def test_command_line_ingests_and_then_transforms_in_local_hours(spark, tmp_path):
+    content = snapshot(report(speed=None))
+    polls = {"feed_polls": vehicle_poll(1, MONDAY, content), "grid_polls": grid_poll(1, MONDAY, "")}
+    for table, poll in polls.items():
+        frame(spark, table, [poll]).write.parquet(str(tmp_path / f"{table}.parquet"))
+    places = f"--data {tmp_path} --lake {tmp_path}/lake --parquet {tmp_path}/out"
+    cli.main(f"run {places} --mode overwrite --zone Asia/Tokyo --penalties 0 0.5 0 --weights 0 1".split(), spark)
+    hubs = spark.read.parquet(f"{tmp_path}/out/{results.HUBS}")
+    assert_same_rows(hubs.select("hour_of_day", "ev_viability_prob"), [(9, 0.5)])
+
+
 def test_command_line_saves_a_query(spark, sample_dir, tmp_path):
     cli.main(["query", "rank_charging_sites", "--data", sample_dir, "--save", str(tmp_path / "top")], spark)
     saved = spark.read.parquet(str(tmp_path / "top")).collect()

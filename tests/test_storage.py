@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import closing
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,13 +12,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetsite.plans import datasets
 from fleetsite.sinks.files import publish_dataset, write_raw_snapshots
-from fleetsite.sinks.jdbc import SETTINGS_PREFIX, Database, configured_database, embedded_database
+from fleetsite.sinks.jdbc import SETTINGS_PREFIX, Connection, Database, configured_database, embedded_database
 from fleetsite.sinks.parquet import read_or_empty, write_partitioned_parquet
-from fleetsite.sinks.versioned import Load, VersionedTable
+from fleetsite.sinks.versioned import GRACE_UPDATES, Load, VersionedTable
 from fleetsite.storage import Folder
 from fleetsite.workspace import SHARED_FOLDER_SETTING, new_folder, scratch_scope, shared_folder, spool, stage
 from tests.brute_force import select
@@ -71,7 +73,7 @@ def test_database_keeps_text_and_stores_non_finite_numbers_as_null(spark):
         rows = [report(time=n - 2, speed=speed, vehicle_label=label) for n, label in enumerate(labels)]
         database.write(frame(spark, "vehicle_reports", [*rows, {}]), "reports")
     expected = frame(spark, "vehicle_reports", [{**row, "speed_mps": None} for row in [*rows, {}]] * 2)
-    assert_same_rows(database.read(spark, "reports", split_by="vehicle_timestamp"), expected)
+    assert_same_rows(database.read(spark, "reports", expected.select("vehicle_timestamp")), expected)
 
 
 def test_tasks_that_die_midway_and_are_retried_repeat_nothing(spark, tmp_path):
@@ -92,6 +94,53 @@ def test_a_failed_database_write_is_raised(spark, tmp_path):
         Database(f"jdbc:derby:{tmp_path}/absent").write(spark.range(1), "numbers")
 
 
+def table_names(spark, database):
+    listed = database.read(spark, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') listed")
+    return sorted(name.lower() for (name,) in listed.collect())
+
+
+def test_a_reload_keeps_definitions_and_changes_all_tables_or_none(spark):
+    database = embedded_database(spark)
+    database.write(spark.range(2), "plain")
+    with closing(Connection(spark, database)) as connection:
+        connection.execute("CREATE TABLE keyed (id BIGINT PRIMARY KEY, note VARCHAR(9) DEFAULT 'kept')")
+    database.load({"plain": spark.range(3), "keyed": spark.range(1)}, "overwrite")
+
+    breaks_the_key, fails_midway = spark.range(2).union(spark.range(2)), spark.range(9).where("1 / (8 - id) > 0")
+    for bad in (breaks_the_key, fails_midway):
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            database.load({"plain": spark.range(7), "keyed": bad}, "overwrite")
+        assert_same_rows(database.read(spark, "plain"), [(0,), (1,), (2,)])
+        assert_same_rows(database.read(spark, "keyed"), [(0, "kept")])
+    assert database.load({"plain": spark.range(1), "keyed": spark.range(4, 6)}, "overwrite") == {"plain": 1, "keyed": 2}
+    assert_same_rows(database.read(spark, "keyed"), [(4, "kept"), (5, "kept")])
+    assert table_names(spark, database) == ["keyed", "plain"]
+
+
+def test_rows_that_reach_the_database_twice_never_reach_the_table(spark, monkeypatch):
+    database, write = embedded_database(spark), DataFrameWriter.jdbc
+    database.write(spark.range(1), "numbers")
+
+    def write_twice(writer, url, table, mode, options):
+        for each in (mode, "append"):
+            write(writer, url, table, each, options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    with pytest.raises(RuntimeError, match="gained 6 rows instead of 3"):
+        database.write(spark.range(3), "numbers")
+    assert database.read(spark, "numbers").count() == 1
+
+
+def test_work_before_a_database_write_keeps_its_parallelism(spark):
+    def task_number(batches):
+        for batch in batches:
+            yield batch.append_column("task", [TaskContext.get().partitionId()] * len(batch))
+
+    database = replace(embedded_database(spark), connections=2)
+    database.write(spark.range(12, numPartitions=6).mapInArrow(task_number, "id BIGINT, task BIGINT"), "tasks")
+    assert database.read(spark, "tasks").select("task").distinct().count() == 6
+
+
 def test_database_settings_come_from_the_session(spark):
     # The address and the credentials are made up.
     settings = {"url": "jdbc:postgresql://db.example/fleet", "user": "loader", "password": "made-up"}
@@ -137,24 +186,29 @@ def test_file_names_cannot_leave_their_folder(spark, tmp_path, name):
         Folder.at(spark, str(tmp_path / "raw")).write(name, b"")
 
 
-def test_versioned_table_replaces_days_once_per_load(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "day BIGINT, value INT", "day")
-
-    def rows(days, value):
-        return spark.range(days.start, days.stop).toDF("day").withColumn("value", F.lit(value))
+def test_versioned_table_updates_and_removes_keys_once_per_load(spark, tmp_path):
+    table, expected = VersionedTable(spark, str(tmp_path), "key BIGINT, value BIGINT", ["key"]), {}
+    for number in range(18):
+        key, value = [None, 1, 2, 3, 4][number % 5], None if number % 4 == 0 else number
+        row = spark.range(1).select(F.lit(key).cast("long").alias("key"), F.lit(value).cast("long").alias("value"))
+        table.add(row, Load("feed", number), removed=F.lit(number % 3 == 2))
+        table.add(row.withColumn("value", F.col("value") + 1), Load("feed", number))
+        expected = {k: v for k, v in {**expected, key: value}.items() if k != key or number % 3 < 2}
+        assert_same_rows(table.read(), list(expected.items()))
 
-    table.replace(rows(range(3), 1), Load("feed", 0), [0, 1, 2])
-    before = table.read()
-    table.replace(rows(range(1, 2), 2), Load("feed", 1), [1, 2])
-    table.replace(rows(range(3), 3), Load("feed", 1), [0, 1, 2])
-    assert_same_rows(table.read(), [(0, 1), (1, 2)])
-    assert_same_rows(table.read([1, 9]), [(1, 2)])
-    assert_same_rows(before, [(0, 1), (1, 1), (2, 1)])
-    assert table.retired_folders() == []
 
-    table.replace(rows(range(1), 4), Load("another feed", 0), [0])
-    assert_same_rows(table.read(), [(0, 4), (1, 2)])
-    assert len(table.retired_folders()) == 1
+def test_versioned_table_retires_only_its_own_superseded_versions(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id BIGINT").replace(spark.range(1))
+    (of_an_earlier_run,) = tmp_path.glob("version-*")
+    table = VersionedTable(spark, str(tmp_path), "id BIGINT")
+    table.replace(spark.range(2))
+    reader = table.read()
+    for _ in range(GRACE_UPDATES):
+        table.replace(spark.range(3))
+    assert reader.count() == 2
+    table.replace(spark.range(4))
+    assert str(of_an_earlier_run) in table.retired_folders()
+    assert len(table.retired_folders()) == 1 + GRACE_UPDATES
 
 
 def test_versioned_table_survives_a_failed_update(spark, tmp_path):
