@@ -74,18 +74,16 @@ def _measure(paired: DataFrame) -> DataFrame:
     ).withColumn("derived_kmh", F.when(F.col("gap_s") <= MAX_GAP_S, speed))
 
 
+def consecutive_fixes(reports: DataFrame) -> DataFrame:
+    """Each fix with its ``previous`` one, however old, and the time, distance and speed since then."""
+    day = day_number("vehicle_timestamp")
+    return _measure(with_adjacent(fixes(reports), ["vehicle_id"], ["vehicle_timestamp"], day, "previous", POSITION))
+
+
 def derived_speeds(reports: DataFrame) -> DataFrame:
     """Every fix with the time, distance and speed since the one before, and impossible jumps."""
-    paired = with_adjacent(
-        fixes(reports),
-        keys=["vehicle_id"],
-        order=["vehicle_timestamp"],
-        block=day_number("vehicle_timestamp"),
-        name="previous",
-        carry=POSITION,
-    )
     is_jump = F.coalesce(F.col("derived_kmh") > MAX_SPEED_KMH, F.lit(False))
-    return _measure(paired).withColumn("is_jump", is_jump).drop("previous")
+    return consecutive_fixes(reports).withColumn("is_jump", is_jump).drop("previous")
 
 
 def vehicle_daily_distance(reports: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetsite.functions.epochs import DAY_S
 from fleetsite.jobs import incremental
-from fleetsite.operators import charging, grid
+from fleetsite.operators import batteries, charging, grid
 from fleetsite.plans.inputs import CUTOFF, grid_demand, payload_table, report_history
 from fleetsite.sinks.versioned import Load
+from fleetsite.sources.tables import read_table
 from fleetsite.workspace import new_folder
 
 
@@ -50,3 +51,9 @@ def plan_depot_charging(
     """Who charges when and on which charger, to refill what was driven at the lowest grid demand."""
     needs = charging.charging_needs(report_history(spark, data_dir), setup)
     return charging.schedule_charging(needs, grid_demand(spark, data_dir), setup)
+
+
+def locate_charging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where today's duties would run batteries flat with the installed chargers, and the energy missing there."""
+    equipment = [read_table(spark, data_dir, name) for name in ("depot_chargers", "vehicle_specs")]
+    return batteries.locate_charging_gaps(report_history(spark, data_dir), *equipment)

@@ -15,6 +15,7 @@ from tests.builders import (
     file_name,
     grid_body,
     grid_poll,
+    numbered,
     report,
     snapshot,
     stored_file,
@@ -49,6 +50,14 @@ _ODD_VALUES = {
 # Gaps on both sides of every threshold: legs, dwells, sessions and parkings.
 _GAPS = [0, 1, 60, 60, 60, 65, 65, 70, 120, 195, 196, 299, 300, 300, 301, 900, 901]
 _SILENCES = [4 * HOUR - 1, 4 * HOUR, 9 * HOUR, 2 * DAY]
+_CHARGERS = [
+    *[(53.35, -6.26, 7.4), (53.3525, -6.261, 22.0), (53.355, -6.265, 0.0), (53.37, -6.29, None)],
+    *[(None, -6.26, 50.0), (53.3649, -6.2749, math.nan)],
+]
+_SPECS = [
+    *[(vehicle, 2.0, 1.5) for vehicle in "abcd"],
+    *[("a", 0.0, 1.0), ("b", 90.0, None), ("c", 1.0, 2.0), (None, 1.0, 1.0), ("never seen", 1.0, 1.0)],
+]
 
 
 def reports(seed: int = 7) -> list[dict]:
@@ -185,4 +194,6 @@ def write(folder: Path, seed: int = 7) -> str:
         lean_snapshots=lean_snapshots(sendable),
         feed_polls=feed_polls(sendable),
         grid_polls=grid_polls(),
+        depot_chargers=numbered("depot_chargers", *_CHARGERS),
+        vehicle_specs=numbered("vehicle_specs", *_SPECS),
     )

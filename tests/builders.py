@@ -48,6 +48,8 @@ COLUMNS = {
     },
     "feed_polls": {**_POLL, "payload": pa.binary()},
     "grid_polls": {**_POLL, "body": _TEXT},
+    "depot_chargers": {"charger_id": _LONG, **dict.fromkeys(["latitude", "longitude", "power_kw"], _DOUBLE)},
+    "vehicle_specs": {"spec_id": _LONG, "vehicle_id": _TEXT, "battery_kwh": _DOUBLE, "kwh_per_km": _DOUBLE},
 }
 
 
@@ -55,6 +57,11 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(COLUMNS[name]))
 
 
+def numbered(name: str, *rows: tuple) -> list[dict]:
+    """Rows of a table whose first column is a serial number, from the values of the others."""
+    return [dict(zip(COLUMNS[name], (number, *row))) for number, row in enumerate(rows)]
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A data folder with the given rows. Tables that are not named are empty."""
     folder.mkdir(exist_ok=True)
