@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from fleetsite.functions.epochs import DAY_S, HOUR_S, QUARTER_HOUR_S, day_number
 from fleetsite.functions.geo import CELL
 from fleetsite.functions.numeric import floor_to, is_finite, round_half_away
 from fleetsite.functions.speed import is_standing
-from fleetsite.operators.joins import broadcast_limit
+from fleetsite.operators.joins import broadcast_limit, join_lookup
 from fleetsite.operators.reports import located_and_timed, tracked
 from fleetsite.operators.stays import parkings
 from fleetsite.sources.polls import was_served
@@ -181,23 +181,26 @@ def offpeak_charging_windows(reports: DataFrame, demand: DataFrame, slots: int =
     window = F.struct(
         round_half_away("mean_demand_mw", 6).alias("cost"), "window_start", "mean_demand_mw"
     )
-    daily_windows = (
+    daily_windows = stage(
         demand.select(F.explode(starts).alias("window_start"), "demand_mw")
         .groupBy("window_start")
         .agg(F.avg("demand_mw").alias("mean_demand_mw"), F.count("*").alias("metered"))
         .where(F.col("metered") == slots)
         .groupBy(day_number("window_start").alias("day"))
-        .agg(F.sort_array(F.collect_list(window)).alias("windows"))
+        .agg(F.sort_array(F.collect_list(window)).alias("windows")),
+        entries=F.sum(F.size("windows")),
     )
     earliest, latest, day = F.col("parked_from"), F.col("latest_start"), F.col("day")
     fitting = F.filter("windows", lambda option: option["window_start"].between(earliest, latest))
     whole_day = (day > day_number(earliest)) & (day < day_number(latest))
     parking = ["vehicle_id", "parked_from", "parked_until"]
-    return (
+    parked_days = (
         parkings(tracked(reports))
         .withColumn("latest_start", F.col("parked_until") - length_s)
         .withColumn("day", F.explode(F.sequence(day_number(earliest), day_number(latest))))
-        .join(daily_windows, "day", "left")
+    )
+    return (
+        join_lookup(parked_days, replace(daily_windows, rows=daily_windows.metrics["entries"] or 0), ["day"])
         .select(*parking, F.when(whole_day, F.get("windows", 0)).otherwise(F.get(fitting, 0)).alias("best"))
         .groupBy(*parking)
         .agg(F.min("best").alias("best"))

@@ -24,6 +24,7 @@ def broadcast_limit(table: Staged) -> int:
 def join_lookup(rows: DataFrame, lookup: Staged, keys: Sequence[str]) -> DataFrame:
     """Left-join ``lookup``, which has one narrow row per key, with null matching null.
 
+    If its rows hold lists, give the number of their entries as its ``rows``.
     A lookup of a checked, small size is broadcast, and ``rows`` is never shuffled. Of a larger one
     only the keys that are commonest in a sample of ``rows`` are broadcast, whether or not the lookup
     has them. Their rows are then complete, and are salted so that they pass evenly through the
