@@ -3,10 +3,10 @@
 Every pair of documents that shares a band is decided, yet no bucket is expanded into its pairs:
 
 1. Documents with the same shingle set become one node.
-2. Each node is compared with the smallest node of each of its buckets. That links groups of near
-   copies, however large, in linear work.
-3. Buckets that still span several components are mostly made by boilerplate. A node leaves them if
-   too few of its shingles occur in other components for any link, which is an exact bound.
+2. Each bucket has a *pivot*, its most central node, and all its other nodes are compared with that.
+   This links a group of near copies, however large, in linear work.
+3. Where a pivot's followers still span several components, the cause is mostly boilerplate. A node
+   leaves them if too few of its shingles occur in other components for any link, an exact bound.
 4. What remains is compared in tiles of bounded size, which return spanning links only.
 """
 
@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsite.llm.components import components, unite, with_component
@@ -45,7 +45,7 @@ class MinHashSettings:
     """Documents link if their ``shingle_words``-word shingles have a Jaccard index of ``percent``.
 
     With the default bands, a pair at exactly 80% shares none of them three times in a million.
-    ``tile_shingles`` is about how many shingles a task takes from each side of an unsettled bucket.
+    ``tile_shingles`` is about how many shingles a task takes from each side of a tile.
     """
 
     shingle_words: int = 5
@@ -166,56 +166,66 @@ def _sketch(settings: MinHashSettings) -> Column:
     return text_function(sketch, "size BIGINT, digest BINARY, buckets ARRAY<BIGINT>")(F.col("text"))
 
 
-def _link(nodes: DataFrame, texts: DataFrame, settings: MinHashSettings) -> Staged:
-    """The components that verified links make of the nodes."""
+def _followers(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` once with each other node that is the ``pivot`` of one of its buckets, and their sizes.
+
+    The pivot is the node with the most company over all its buckets. Among edited copies that is the
+    one closest to the original, and it is the same in most bands, so a node meets few pivots.
+    """
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    # The hash breaks ties alike in every band, so that a node meets few different pivots.
-    smallness = F.shiftleft("size", 32) + F.hash("node")
-    pivots = entries.groupBy("bucket").agg(
-        F.min_by("node", smallness).alias("pivot"), F.min("size").alias("least"), F.count("*").alias("rows")
-    )
-    crowded = stored(pivots.where("rows > 1").drop("rows"))
-    followers = stored(entries.join(join_side(crowded), "bucket").where("node != pivot")).frame
+    crowded = stored(entries.groupBy("bucket").count().where("count > 1"))
+    company = F.sum("count").over(Window.partitionBy("node"))
+    # The hash breaks ties alike in every band.
+    centrality = F.shiftleft(company, 20) + F.pmod(F.hash("node"), F.lit(1 << 20))
+    members = stored(entries.join(join_side(crowded), "bucket").withColumn("centrality", centrality)).frame
+    best = F.max(F.struct("centrality", "node", "size"))
+    pivots = members.groupBy("bucket").agg(best["node"].alias("pivot"), best["size"].alias("pivot_size"))
+    followers = members.join(join_side(stored(pivots)), "bucket").where("node != pivot")
+    return stored(followers.select("node", "size", "pivot", "pivot_size").distinct()).frame
+
 
+def _link(nodes: DataFrame, texts: DataFrame, settings: MinHashSettings) -> Staged:
+    """The components that verified links make of the nodes."""
+    followers = _followers(nodes)
     involved = stored(followers.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
     shingles = text_function(lambda batch: settings.sets(batch).to_arrow(), "ARRAY<BIGINT>")(F.col("text"))
     candidates = texts.join(join_side(involved), "node", "left_semi")
     sets = stored(candidates.select("node", shingles.alias("shingles"))).frame.where(F.size("shingles") > 0)
 
-    pairs = followers.where(settings.reached(F.col("least"), F.col("size")))
+    pairs = followers.where(settings.reached(F.least("size", "pivot_size"), F.greatest("size", "pivot_size")))
     labels = components(_verified(pairs.select("node", F.col("pivot").alias("other")), sets, settings))
-    unsettled = stored(_in_mixed_buckets(with_component(followers, labels), settings))
+    unsettled = stored(_in_mixed_groups(with_component(followers, labels), settings))
     if not unsettled.rows:
         return labels
     hopeful = _could_link(unsettled.frame, sets, settings)
     if not hopeful.rows:
         return labels
-    remaining = _in_mixed_buckets(unsettled.frame.join(join_side(hopeful), "node", "left_semi"), settings)
+    remaining = _in_mixed_groups(unsettled.frame.join(join_side(hopeful), "node", "left_semi"), settings)
     bridges = stored(_compare_in_tiles(remaining, sets, settings))
     return components(bridges.frame.union(labels.frame)) if bridges.rows else labels
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    both = pairs.distinct().join(sets, "node").join(sets.toDF("other", "theirs"), "other")
+    both = pairs.join(sets, "node").join(sets.toDF("other", "theirs"), "other")
     common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("theirs")
     return both.where(common * (100 + settings.percent) >= sizes * settings.percent).select("node", "other")
 
 
-def _in_mixed_buckets(entries: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The entries of buckets that span several components, and how to tile each such bucket.
+def _in_mixed_groups(followers: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The followers of each pivot whose followers span several components, and how to tile that group.
 
-    A bucket's tiles are a grid: all its entries ``down``, and ``across`` those outside its ``main``
-    component. One stray beside a huge component thus costs one pass over that component.
+    Its tiles are a grid: all followers ``down``, and ``across`` those outside its ``main`` component.
+    One stray beside a huge component thus costs one pass over that component.
     """
-    entries = entries.select("bucket", "node", "size", "component")
-    parts = entries.groupBy("bucket", "component").agg(F.sum(F.col("size") + _ROW_WEIGHT).alias("weight"))
-    grids = parts.groupBy("bucket").agg(
+    followers = followers.select("pivot", "node", "size", "component")
+    parts = followers.groupBy("pivot", "component").agg(F.sum(F.col("size") + _ROW_WEIGHT).alias("weight"))
+    grids = parts.groupBy("pivot").agg(
         F.max_by("component", "weight").alias("main"),
         F.ceil(F.sum("weight") / settings.tile_shingles).alias("down"),
         F.ceil((F.sum("weight") - F.max("weight")) / settings.tile_shingles).alias("across"),
     )
-    return entries.join(join_side(stored(grids.where("across > 0"))), "bucket")
+    return followers.join(join_side(stored(grids.where("across > 0"))), "pivot")
 
 
 def _could_link(entries: DataFrame, sets: DataFrame, settings: MinHashSettings) -> Staged:
@@ -239,11 +249,11 @@ def _compare_in_tiles(entries: DataFrame, sets: DataFrame, settings: MinHashSett
 
     def placed(rows: DataFrame, row: Column, column: Column, probes: bool) -> DataFrame:
         tile = row.alias("row"), column.alias("column"), F.lit(probes).alias("probes")
-        return rows.select("bucket", "node", "component", *tile)
+        return rows.select("pivot", "node", "component", *tile)
 
     targets = placed(entries, own("down"), every("across"), False)
     probes = placed(entries.where("component != main"), every("down"), own("across"), True)
-    tiles = targets.union(probes).join(sets, "node").groupBy("bucket", "row", "column")
+    tiles = targets.union(probes).join(sets, "node").groupBy("pivot", "row", "column")
     return tiles.applyInArrow(lambda tile: _spanning_links(tile, settings), "node BIGINT, other BIGINT")
 
 
