@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -20,15 +21,16 @@ from pyspark.sql import functions as F
 
 from fleetsite.llm.fitting import MOST_CLASSES, Linear, draw_sample, fetch_sample, fit_logistic, softplus
 from fleetsite.llm.frames import with_fields
-from fleetsite.llm.texts import Ragged, fold, slices, struct_array, text_function, word_table
+from fleetsite.llm.texts import Ragged, fold, struct_array, text_function, word_table
 
 UNDETERMINED = "und"
 
-_GRAM_BYTES = (2, 4)
+# The n-grams at a place are its next two bytes and its next four.
+_GRAM_MASKS = np.uint32([[0xFFFF], [0xFFFFFFFF]])
 _BUCKET_BITS = 16
 _LETTERS_ONLY = word_table(string.whitespace + string.punctuation + string.digits)
 _MOST_EXHAUSTIVE = 6
-_GRAMS_AT_ONCE = 1 << 16
+_PLACES_AT_ONCE = 1 << 15
 
 
 def codewords(classes: int) -> np.ndarray:
@@ -47,30 +49,25 @@ def least_distance(code: np.ndarray) -> int:
     return int(distances[np.triu_indices(len(code), 1)].min(initial=code.shape[1]))
 
 
-def gram_buckets(texts: Sequence[bytes]) -> Ragged:
-    """The hashed n-grams of each text's lower-cased words, with single spaces between them."""
-    spaced = [b" ".join([b"", *fold(text).translate(_LETTERS_ONLY).split(), b" "]) for text in texts]
-    data = b"".join(spaced)
-    ahead = np.ndarray(len(data), "<u4", data + b"    ", strides=(1,)).copy()
-    lengths = np.array([len(text) for text in spaced])
-    # The last two places of a text would reach into the next one.
-    ahead = np.delete(ahead, (np.cumsum(lengths) - [[1], [2]]).ravel())
-    buckets = np.empty((len(ahead), len(_GRAM_BYTES)), np.intp)
-    for column, size in enumerate(_GRAM_BYTES):
-        grams = ahead & np.uint32((1 << 8 * size) - 1)
-        buckets[:, column] = grams * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS
-    return Ragged.of_lengths(buckets.ravel(), (lengths - 2) * len(_GRAM_BYTES))
+def gram_buckets(text: bytes) -> Iterator[np.ndarray]:
+    """The hashed n-grams of a text's lower-cased words with single spaces between them, some at a time."""
+    spaced = b" %b " % fold(text).translate(_LETTERS_ONLY)
+    while b"  " in spaced:
+        spaced = spaced.replace(b"  ", b" ")
+    four_ahead = np.ndarray(len(spaced) - 1, "<u4", spaced + b"   ", strides=(1,))
+    for start in range(0, len(four_ahead), _PLACES_AT_ONCE):
+        grams = four_ahead[start : start + _PLACES_AT_ONCE] & _GRAM_MASKS
+        yield (grams * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS).ravel().astype(np.intp)
 
 
 def _evidence(texts: Sequence[bytes], log_ratios: np.ndarray) -> np.ndarray:
     """Per text, each bit's summed log-ratio and lastly the number of n-grams, over its square root."""
-    grams = gram_buckets(texts)
-    sums, ones = np.zeros((len(texts), log_ratios.shape[1])), np.ones(_GRAMS_AT_ONCE, np.float32)
-    for total, buckets in zip(sums, grams):
-        for start in range(0, len(buckets), _GRAMS_AT_ONCE):
-            ratios = log_ratios.take(buckets[start : start + _GRAMS_AT_ONCE], axis=0)
-            total += ones[: len(ratios)] @ ratios
-    return np.column_stack([sums, grams.lengths()]) / np.sqrt(np.maximum(grams.lengths(), 1))[:, None]
+    sums = np.zeros((len(texts), log_ratios.shape[1] + 1))
+    for total, text in zip(sums, texts):
+        for buckets in gram_buckets(text):
+            total[:-1] += np.ones(len(buckets), np.float32) @ log_ratios.take(buckets, axis=0)
+            total[-1] += len(buckets)
+    return sums / np.sqrt(np.maximum(sums[:, -1:], 1))
 
 
 def _bit_margins(evidence: np.ndarray, classifiers: Sequence[Linear]) -> np.ndarray:
@@ -150,7 +147,12 @@ def keep_languages(
     text: str = "text",
     least_lead: float = 0.1,
 ) -> DataFrame:
-    """The rows, unchanged, that are not ambiguous and are in one of ``languages`` (by default, any)."""
+    """The rows, unchanged, that are not ambiguous and are in one of ``languages`` (by default, any).
+
+    A model that knows no language has no ground to reject a text, so then all with a letter stay.
+    """
+    if languages is None and not model.languages:
+        return docs.where(_has_letter(F.col(text)))
     verdict = _verdict(F.col(text), model, least_lead)
     wanted = model.languages if languages is None else languages
     return docs.where(~verdict["ambiguous"] & verdict["lang_pred"].isin(list(wanted)))
@@ -188,13 +190,11 @@ def _count_grams(rows: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(1 << _BUCKET_BITS, np.int64))
     for batch in batches:
-        labels = batch["lang"].dictionary_encode()
-        for number, language in enumerate(labels.dictionary.to_pylist()):
-            for texts in slices(batch["text"].filter(labels.indices.to_numpy() == number)):
-                seen = np.bincount(gram_buckets(texts).values, minlength=1 << _BUCKET_BITS)
-                counts[language] = counts.get(language, 0) + seen
+        for language, text in zip(*batch.columns):
+            for buckets in gram_buckets(text.as_py()):
+                np.add.at(counts[language.as_py()], buckets, 1)
     for language, seen in counts.items():
         buckets = np.flatnonzero(seen)
         yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "grams": seen[buckets]})

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1024
 
+_WORDS_AT_ONCE = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SPACE = ord(" ")
@@ -121,13 +122,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each non-empty ``data[start:end]``, read eight bytes at a time."""
+def _span_hashes(eights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each non-empty span of a text, given the eight bytes from each of its places on."""
     counts = (ends - starts + 7) >> 3
     through = np.cumsum(counts)
     places = np.repeat(starts - 8 * (through - counts), counts) + 8 * np.arange(counts.sum())
     remaining = np.repeat(ends, counts) - places
-    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
     pieces = eights[places] & _LOW_BYTES[np.minimum(remaining, 8)]
     totals = np.cumsum(mix(pieces + remaining.view(np.uint64) * _ODD))
     return np.diff(totals[through - 1], prepend=np.uint64(0))
@@ -160,7 +160,11 @@ def word_hashes(texts: Sequence[bytes], table: bytes) -> Ragged:
     borders = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = borders[::2], borders[1::2]
     text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    return Ragged(span_hashes(data, starts, ends), np.searchsorted(starts, text_starts))
+    eights, hashes = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,)), np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        some = slice(first, first + _WORDS_AT_ONCE)
+        hashes[some] = _span_hashes(eights, starts[some], ends[some])
+    return Ragged(hashes, np.searchsorted(starts, text_starts))
 
 
 def plain_words(texts: Sequence[bytes]) -> Ragged:

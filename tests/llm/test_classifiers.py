@@ -127,6 +127,11 @@ def test_a_single_language_is_always_predicted(spark):
     assert tuple(language.identify_language(documents(spark, ["другой"]), model).first())[-3:] == ("aa", 1.0, False)
 
 
+def test_without_a_known_language_only_texts_without_letters_go(spark):
+    texts = documents(spark, ["no label", None, "12"])
+    assert column(language.keep_languages(texts, language.train_language_model(texts)), "doc_id") == [0]
+
+
 def test_held_out_languages_are_predicted_and_never_read(spark, sample_dir, tmp_path):
     docs, found = stored(sample_dir, "documents"), queries.document_languages(spark, sample_dir).toArrow()
     truth = {row["doc_id"]: row["lang"] for row in docs if remainder(row["doc_id"], 4) == 2}

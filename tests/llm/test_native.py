@@ -7,6 +7,8 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetsite.llm import queries, urls
@@ -43,6 +45,13 @@ def test_the_most_specific_statement_prevails(spark):
     assert column(scan_licenses(documents(spark, STATEMENTS)), "licenses") == list(STATEMENTS.values())
 
 
+@settings(deadline=None, max_examples=2000)
+@given(st.sampled_from(RULES), st.data())
+def test_no_rule_can_match_a_text_that_its_keywords_turn_away(rule, data):
+    text = data.draw(st.from_regex(rule.pattern, fullmatch=True))
+    assert set(rule.keywords) & set(text.split(" "))
+
+
 def test_keywords_gate_rules_and_containment_comes_before_priority(spark):
     table = "inner 99 b b\nouter 10 a a b c\nleft 50 x x y\nright 60 z y z\ntwin 60 z y z\nungated 90 absent q"
     (detections,) = column(scan_licenses(documents(spark, ["a b c, b, x y z q"]), parse_rules(table)), "detections")
