@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsite.llm.fitting import draw_sample, fetch_sample, fit_logistic, sigmoid, softplus
+from fleetsite.llm.fitting import draw_sample, fetch_sample, fit_logistic, sigmoid
 from fleetsite.llm.texts import SPLIT_AT_SPACE, Ragged, run_hashes, text_function, word_hashes
 
 _BYTE_CLASSES = [
@@ -121,27 +121,31 @@ def best_bin_prior(good_counts: np.ndarray, mixed_counts: np.ndarray) -> float:
     """The share of good texts in a mixture, from both samples' counts in bins of rising score.
 
     Above a score that no bad text reaches, the ratio of the two tails is that share. The tail with
-    the lowest upper confidence bound on the ratio is used.
+    the lowest upper confidence bound on the ratio is used. The result leans low by its sampling error:
+    too high a prior has the model call bad texts good, whereas one slightly too low does no harm.
     """
     good, mixed = (np.cumsum(counts[::-1])[::-1] / counts.sum() for counts in (good_counts, mixed_counts))
     doubt = np.sqrt(0.5 / good_counts.sum()) + np.sqrt(0.5 / mixed_counts.sum())
     best = np.argmin((mixed + doubt) / np.maximum(good, 1e-12))
-    return float(np.clip(mixed[best] / good[best], 0.01, 0.99))
+    return float(np.clip(mixed[best] / (good[best] + doubt), 0.01, 0.99))
 
 
 def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> list[np.ndarray]:
-    """The layers that minimise the non-negative positive-unlabelled logistic risk, found with Adam."""
+    """The layers that minimise the non-negative positive-unlabelled risk, found with Adam.
+
+    The loss is the sigmoid, which is bounded. Under an unbounded one, confident scores would multiply
+    a small error in the prior into a large error in the risk.
+    """
     inputs = np.vstack([good, mixed])
     as_good = np.repeat(np.float32([prior / len(good), 0]), [len(good), len(mixed)])
     as_bad = np.repeat(np.float32([-prior / len(good), 1 / len(mixed)]), [len(good), len(mixed)])
-    layers, decay = _initial_layers(inputs.shape[1]), 1e-3 + 3 / len(good)
+    layers, decay = _initial_layers(inputs.shape[1]), 2e-4 + 0.3 / len(good)
     speeds, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
     for step in range(1, _STEPS + 1):
         hidden, margins = _forward(inputs, layers)
         shares = sigmoid(margins)
         # A negative risk on bad texts is overfitting, which the step undoes instead of descending.
-        overfitted = as_bad @ softplus(margins) < 0
-        errors = as_good * (shares - 1) + as_bad * shares * (-1 if overfitted else 1)
+        errors = (-as_bad if as_bad @ shares < 0 else as_bad - as_good) * shares * (1 - shares)
         inner = np.outer(errors, layers[2]) * (1 - hidden**2)
         slopes = [inputs.T @ inner + decay * layers[0], inner.sum(axis=0), hidden.T @ errors + decay * layers[2]]
         for layer, slope, speed, square in zip(layers, [*slopes, errors.sum()], speeds, squares):

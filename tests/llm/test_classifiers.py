@@ -49,6 +49,15 @@ def test_quality_prior_and_scores_need_no_bad_examples(spark):
     assert scores[200:] == [0, 0]
 
 
+@pytest.mark.parametrize("prior", [0.75, 0.85, 0.865])
+def test_a_small_error_in_the_prior_does_not_lift_bad_texts(prior):
+    points = np.random.default_rng(0).normal(size=(20_000, 4)).astype(np.float32)
+    points[-1500:, 0] += 7
+    layers = quality.minimise_risk(points[:10_000], points[10_000:], prior)
+    scores = sigmoid(np.tanh(points @ layers[0] + layers[1]) @ layers[2] + layers[3])
+    assert np.mean(scores[-1500:] < 0.3) >= 0.9 and np.mean(scores[:-1500] >= 0.3) >= 0.95
+
+
 def test_held_out_quality_is_predicted_and_its_labels_are_never_read(spark, sample_dir, tmp_path):
     found = queries.quality_scores(spark, sample_dir).toArrow()
     labels = {row["doc_id"]: row["quality"] for row in stored(sample_dir, "labels")}
