@@ -10,6 +10,7 @@ _SHORTHANDS = {
     "LICENSE": "licen[cs]e",
     "LICENSED": "(?:licen[cs]ed|released|distributed|available|published|provided)",
     "VERSION": "(?:version |ver |v ?)?",
+    "V": "(?: version | ver | v | ?v?)",
     "LATER": "or (?:at your option )?(?:any )?later(?: version)?",
     "BY_THE_FSF": "as published by the free software foundation (?:either )?",
     "CC": "(?:cc|creative commons)",
