@@ -197,11 +197,10 @@ def _link(nodes: DataFrame, texts: DataFrame, settings: MinHashSettings) -> Stag
     unsettled = stored(_in_mixed_groups(with_component(followers, labels), settings))
     if not unsettled.rows:
         return labels
-    hopeful = _could_link(unsettled.frame, sets, settings)
+    hopeful = stored(_could_link(unsettled.frame, sets, settings))
     if not hopeful.rows:
         return labels
-    remaining = _in_mixed_groups(unsettled.frame.join(join_side(hopeful), "node", "left_semi"), settings)
-    bridges = stored(_compare_in_tiles(remaining, sets, settings))
+    bridges = stored(_compare_in_tiles(_in_mixed_groups(hopeful.frame, settings), sets, settings))
     return components(bridges.frame.union(labels.frame)) if bridges.rows else labels
 
 
@@ -216,28 +215,39 @@ def _in_mixed_groups(followers: DataFrame, settings: MinHashSettings) -> DataFra
     """The followers of each pivot whose followers span several components, and how to tile that group.
 
     Its tiles are a grid: all followers ``down``, and ``across`` those outside its ``main`` component.
-    One stray beside a huge component thus costs one pass over that component.
+    One stray beside a huge component thus costs one pass over that component. ``least`` is the size
+    of the group's smallest set.
     """
     followers = followers.select("pivot", "node", "size", "component")
-    parts = followers.groupBy("pivot", "component").agg(F.sum(F.col("size") + _ROW_WEIGHT).alias("weight"))
+    parts = followers.groupBy("pivot", "component").agg(
+        F.sum(F.col("size") + _ROW_WEIGHT).alias("weight"), F.min("size").alias("least")
+    )
+    strays, most = F.sum("weight") - F.max("weight"), F.lit(settings.tile_shingles)
+    # Where strays are few, copying them to many tiles costs no more than the group itself.
     grids = parts.groupBy("pivot").agg(
         F.max_by("component", "weight").alias("main"),
-        F.ceil(F.sum("weight") / settings.tile_shingles).alias("down"),
-        F.ceil((F.sum("weight") - F.max("weight")) / settings.tile_shingles).alias("across"),
+        F.ceil(F.sum("weight") / F.least(F.greatest(strays, most / 16), most)).alias("down"),
+        F.ceil(strays / most).alias("across"),
+        F.min("least").alias("least"),
     )
     return followers.join(join_side(stored(grids.where("across > 0"))), "pivot")
 
 
-def _could_link(entries: DataFrame, sets: DataFrame, settings: MinHashSettings) -> Staged:
-    """The nodes with enough shingles that also occur in another component."""
+def _could_link(entries: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The entries that could link with another component of their group.
+
+    At best, a partner has all the node's shingles that occur in other components, and as few others
+    as the ``least`` size in the group allows.
+    """
     nodes = stored(entries.select("node", "component").distinct())
     uses = sets.join(join_side(nodes), "node").select(
         "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     spread = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
     crossing = stored(spread.where("crosses").select("shingle"))
-    shared = uses.join(join_side(crossing), "shingle", "left_semi").groupBy("node", "size").count()
-    return stored(shared.where(settings.reached(F.col("count"), F.col("size").cast("long"))).select("node"))
+    shared = stored(uses.join(join_side(crossing), "shingle", "left_semi").groupBy("node").count())
+    smallest_union = F.col("size") + F.greatest(F.col("least") - F.col("count"), F.lit(0))
+    return entries.join(join_side(shared), "node").where(settings.reached(F.col("count"), smallest_union))
 
 
 def _compare_in_tiles(entries: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:

@@ -53,6 +53,8 @@ def test_crowded_buckets_lose_no_link(spark, no_room_to_broadcast):
     families = [boilerplate + words(chance.randint(17, 30), family) for family in range(60) for _ in range(2)]
     chain = [story[start : start + 100] for start in range(0, 300, 9)]
     copies = [story[:150] + [str(number)] for number in range(80)]
+    # Edited copies on both sides of the threshold, some of which share their edits.
+    copies += [["x" if chance.random() < 0.03 else word for word in words(120, "edited")] for _ in range(300)]
     threshold = [words(13, "edge"), words(11, "edge"), words(13, "past"), words(10, "past")]
     texts = [" ".join(text) for text in [boilerplate, *families, *chain, *copies, *threshold]]
     texts += ["One two", "one\tTWO\n", "É", "é", "", " ", None, None]
