@@ -39,14 +39,14 @@ SQL_SETTINGS = {
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this module's settings, and with ``settings`` on top of them."""
     spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_defaults(spark, {**SMALL_FILE_SETTINGS, **SQL_SETTINGS})
+    set_defaults(spark, {**SMALL_FILE_SETTINGS, **SQL_SETTINGS})
     return spark
 
 
 @contextmanager
 def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
     """Use the ``SMALL_FILE_SETTINGS`` in any session for a while. No reader option can set them."""
-    added = _set_defaults(spark, SMALL_FILE_SETTINGS)
+    added = set_defaults(spark, SMALL_FILE_SETTINGS)
     try:
         yield
     finally:
@@ -54,7 +54,8 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> set[str]:
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> set[str]:
+    """Apply those settings that the session has no value for, and return their names."""
     unset = defaults.keys() - spark.conf.getAll.keys()
     for name in unset:
         spark.conf.set(name, defaults[name])
