@@ -21,7 +21,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop texts that are null, have no letter, or lie between languages.
 
     The languages are learned from the documents' own ``lang``. A row whose ``lang`` is null is judged
-    like any other, but if all are null no language is known and nothing stays. Repeated rows stay.
+    like any other, and if all are null every text with a letter stays. Repeated rows stay.
     """
     return language.keep_languages(docs, language.train_language_model(docs))
 
@@ -46,8 +46,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, its token ``ids`` and their number. A null or empty text has none."""
-    return bpe.encode(docs, tokenizer_file()).select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    """Each row's ``doc_id``, its token ``ids``, their number, and a digest of the text that they decode to.
+
+    A null or empty text has no tokens.
+    """
+    return bpe.round_trip(docs, tokenizer_file()).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [
