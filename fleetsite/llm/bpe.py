@@ -9,6 +9,7 @@ it. The ids are read off backwards, in time linear in the length of the word.
 
 from __future__ import annotations
 
+import gc
 import json
 import math
 import re
@@ -235,6 +236,8 @@ class Codec:
     def _prepare(self) -> None:
         if self._pieces is not None:
             return
+        # A reused worker may still hold its last task's automaton, whose states refer to each other.
+        gc.collect()
         spec = json.loads(self._source)
         encoder, splitter = WordEncoder(spec["model"]), WordSplitter(spec)
         words = _Memo(lambda word: array("i", encoder.encode(word)).tobytes())

@@ -11,12 +11,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsite.session import set_defaults
+
 # A task works on so much text at once, or on one longer text. That keeps its arrays in cache.
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1024
+# Both the JVM and Python hold several copies of a batch, so these are kept small unless the session says otherwise.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _WORDS_AT_ONCE = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -47,6 +51,7 @@ def text_function(work: Callable[[list[bytes]], pa.Array], returns: str) -> Call
         for batch in batches:
             yield from map(work, slices(batch))
 
+    set_defaults(SparkSession.active(), BATCH_SETTINGS)
     function = F.arrow_udf(evaluate, returns)
     return lambda text: function(text.cast("string").cast("binary"))
 
