@@ -113,14 +113,14 @@ def _with_slots(needs: DataFrame, setup: ChargingSetup) -> DataFrame:
         )
 
     day_starts = F.sequence(day_of(first), day_of(F.greatest(end - 1, first)), F.lit(SLOTS_PER_DAY))
-    # Vehicles that park alike start their search for equally cheap slots at different places.
+    # Among equally cheap slots each kind of parking starts at a random one, and its vehicles follow in turn.
     alike = F.row_number().over(Window.partitionBy(first, end, slots).orderBy("vehicle_id")) - 1
     return needs.withColumns(
         {
             "beyond_battery_kwh": F.col("need_kwh") - refill,
             "slots_needed": slots,
             "missing": slots,
-            "search_from": first + alike * slots,
+            "search_from": F.hash(first, end, slots) + alike * slots,
             "slot_count": F.greatest(end - first, F.lit(1)),
             "days": F.transform(day_starts, day),
         }

@@ -140,6 +140,7 @@ def feed_field_census(files: DataFrame) -> DataFrame:
 
     No schema is assumed. Documents are unfolded level by level in the JVM and reduced to counts per
     file before the shuffle. What is still nested after one pass goes through another, to any depth.
+    Of members with the same name the last one counts, as everywhere in this library.
     """
     value = F.col("value")
     documents = with_variant(files.where(F.col("file_name").endswith(".json")), "body", "value")

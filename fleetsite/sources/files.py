@@ -58,10 +58,10 @@ def sweep_files(spark: SparkSession, folder: str, side_table: str) -> None:
     if not exists(spark, side_table):
         empty_frame(spark, SCHEMAS["feed_files"]).write.parquet(side_table)
     if overlooked := _Overlooked.list(spark, folder, SNAPSHOT_FILES, keep_empty=True):
-        taken = spark.read.schema(SCHEMAS["feed_files"]).parquet(side_table).withColumn("is_empty", F.col("body") == "")
+        taken = spark.read.schema("file_name STRING, is_empty BOOLEAN").parquet(side_table)
         new = overlooked.entries.join(taken, ["file_name", "is_empty"], "left_anti")
         if not new.isEmpty():
-            overlooked.read(new).write.parquet(side_table, mode="append")
+            overlooked.read(new).withColumn("is_empty", F.col("body") == "").write.parquet(side_table, mode="append")
 
 
 @dataclass(frozen=True)

@@ -93,6 +93,11 @@ def test_equally_cheap_slots_are_filled_evenly(spark, needs):
     assert len(booked) == booked.slot_start.nunique() == 48
 
 
+def test_vehicles_that_arrive_together_do_not_all_charge_at_once(spark):
+    booked = plan(spark, [(1, 44, 100 + number, 1) for number in range(44)], [100] * 144)
+    assert len(booked) == 44 and booked.groupby("slot_start").size().max() <= 2
+
+
 def test_the_fleets_own_load_fills_a_valley_only_to_the_brim(spark):
     booked = plan(spark, [(site, 0, 3, 1) for site in range(1, 41)], [101, 100, 103])
     assert list(booked.groupby("slot_start").size()) == [15, 25]
