@@ -50,7 +50,7 @@ class GridSettings:
 def near_duplicate_vectors(
     rows: DataFrame, settings: GridSettings = GridSettings(), key: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
-    """One row per vector: ``key``, ``n_links``, ``component_id`` and ``kept``.
+    """One row per vector: its integer ``key``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other rows whose cosine, in double precision, is at least the threshold.
     ``component_id`` is the lowest key that links reach, and that row is ``kept``. Equal vectors,

@@ -96,8 +96,8 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on at most ``sample_rows`` distinct texts of each input.
 
-    Unless it is given, the ``prior`` is estimated over all of ``unlabelled``. If either input is
-    empty there is nothing to tell apart, and every text scores 0.5.
+    Unless it is given, the ``prior`` is estimated over all distinct texts of ``unlabelled``. If either
+    input is empty there is nothing to tell apart, and every text scores 0.5.
     """
     good, mixed = (_sample_features(rows, text, sample_rows) for rows in (trusted, unlabelled))
     if not len(good) or not len(mixed):
@@ -186,6 +186,8 @@ def _estimate_prior(
     def bins(texts: list[bytes]) -> pa.Array:
         return pa.array(np.searchsorted(edges, ranker.margins((text_features(texts) - centre) / scale)))
 
-    counted = dict(corpus.groupBy(text_function(bins, "BIGINT")(F.col("text"))).count().collect())
+    # Copies count once, as they do in the samples that the prior will be applied to.
+    binned = corpus.groupBy(text_function(bins, "BIGINT")(F.col("text")))
+    counted = dict(binned.agg(F.count_distinct(F.xxhash64("text"))).collect())
     corpus_counts = np.array([counted.get(number, 0) for number in range(_SCORE_BINS)])
     return best_bin_prior(np.bincount(np.searchsorted(edges, margins), minlength=_SCORE_BINS), corpus_counts)

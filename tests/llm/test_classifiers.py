@@ -41,8 +41,9 @@ def test_quality_prior_and_scores_need_no_bad_examples(spark):
         texts = [words(30 + number % 50, (name, number)) for number in range(count)]
         return [junk[n % 3](text) if n < bad_share * count else " ".join(text) + "." for n, text in enumerate(texts)]
 
-    trusted, web = (documents(spark, corpus(*recipe)) for recipe in [("trusted", 600, 0), ("web", 1500, 0.6)])
-    model = quality.train_quality_model(trusted, web)
+    # A third of the web is copies of one good text.
+    web = corpus("web", 1500, 0.6) + corpus("copied", 1, 0) * 750
+    model = quality.train_quality_model(documents(spark, corpus("trusted", 600, 0)), documents(spark, web))
     assert model.prior == pytest.approx(0.4, abs=0.05)
     scores = column(quality.score_quality(documents(spark, [*corpus("new", 200, 0.5), None, " "]), model), "score")
     assert np.mean((np.array(scores[:200]) >= 0.5) == (np.arange(200) >= 100)) >= 0.98
