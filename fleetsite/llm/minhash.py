@@ -45,7 +45,7 @@ class MinHashSettings:
     """Documents link if their ``shingle_words``-word shingles have a Jaccard index of ``percent``.
 
     With the default bands, a pair at exactly 80% shares none of them three times in a million.
-    ``tile_shingles`` is about how many shingles a task takes from each side of a tile.
+    ``tile_shingles`` is about the most shingles that a task takes from each side of a tile.
     """
 
     shingle_words: int = 5
@@ -102,7 +102,7 @@ class CirculantMinHash:
 def near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row per document: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per document: its integer ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are runs between ASCII white space, with A-Z lower-cased. A text of fewer words than a
     shingle is one shingle, and texts of any length count whole. Links are confirmed on the full
@@ -222,12 +222,13 @@ def _in_mixed_groups(followers: DataFrame, settings: MinHashSettings) -> DataFra
     parts = followers.groupBy("pivot", "component").agg(
         F.sum(F.col("size") + _ROW_WEIGHT).alias("weight"), F.min("size").alias("least")
     )
-    strays, most = F.sum("weight") - F.max("weight"), F.lit(settings.tile_shingles)
-    # Where strays are few, copying them to many tiles costs no more than the group itself.
+    strays = F.sum("weight") - F.max("weight")
+    # Even a group that would fit in one tile is cut finer, where that copies its rows only a few times.
+    side = F.least(F.greatest(strays / 4, F.lit(settings.tile_shingles / 32)), F.lit(settings.tile_shingles))
     grids = parts.groupBy("pivot").agg(
         F.max_by("component", "weight").alias("main"),
-        F.ceil(F.sum("weight") / F.least(F.greatest(strays, most / 16), most)).alias("down"),
-        F.ceil(strays / most).alias("across"),
+        F.ceil(F.sum("weight") / side).alias("down"),
+        F.ceil(strays / side).alias("across"),
         F.min("least").alias("least"),
     )
     return followers.join(join_side(stored(grids.where("across > 0"))), "pivot")
