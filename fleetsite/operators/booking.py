@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_KIND = ("end_slot", "first_slot", "asked", "can_wait")
+_KIND = ("end_slot", "first_slot", "asked", "priority")
 _SHARE_FIELDS = ("slot", "vehicles", "dealt", "chargers_before")
 _SHARES = pa.list_(pa.list_(pa.struct(dict.fromkeys(_SHARE_FIELDS, pa.int64()))))
 # A day's load is placed in about this many portions at most, each at the price of the moment.
@@ -27,7 +27,7 @@ def book_slots(requests: DataFrame, offers: DataFrame, by: Sequence[str], charge
 
     ``offers`` has a row per group ``by``, with its ``chargers`` and a list of each slot's ``prices``.
     A booked charger adds ``charger_mw`` to its slot's price. A group gets as many slots as can be had,
-    those who ``can_wait`` for another day last, and the slots that raise the prices least.
+    requests of higher ``priority`` first, and the slots that raise the prices least.
     """
 
     @F.arrow_udf(f"ARRAY<ARRAY<STRUCT<{', '.join(f'{name} BIGINT' for name in _SHARE_FIELDS)}>>>")
@@ -66,7 +66,7 @@ def book_slots(requests: DataFrame, offers: DataFrame, by: Sequence[str], charge
 
 def _plan_day(kinds: list[dict], chargers: int, prices: list[float], charger_mw: float) -> list[list[tuple]]:
     """Each kind's ``_SHARE_FIELDS`` for the slots in which some of its vehicles charge."""
-    end, first, asked, can_wait, count = np.array([list(kind.values()) for kind in kinds], np.int64).T
+    end, first, asked, priority, count = np.array([list(kind.values()) for kind in kinds], np.int64).T
     slots = np.arange(len(prices))[:, None]
     parked = count * ((first <= slots) & (slots < end))
 
@@ -80,7 +80,8 @@ def _plan_day(kinds: list[dict], chargers: int, prices: list[float], charger_mw:
     charging = booked(wanted)
     if charging.sum() < wanted.sum():
         # Who is served and which slots are used can be chosen independently of each other.
-        charging = booked(booked(wanted * (1 - can_wait), wanted * can_wait).sum(axis=0))
+        served = booked(*[wanted * (priority == level) for level in np.unique(priority)[::-1]]).sum(axis=0)
+        charging = booked(served)
     dealt, before = (charging.cumsum(axis=axis) - charging for axis in (0, 1))
     shares: list[list[tuple]] = [[] for _ in kinds]
     for slot, kind in np.argwhere(charging):

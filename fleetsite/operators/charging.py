@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,16 +15,18 @@ from fleetsite.operators.booking import book_slots
 from fleetsite.operators.joins import join_lookup
 from fleetsite.operators.movement import fixes, steps
 from fleetsite.operators.stays import parkings
-from fleetsite.workspace import materialize, stage
+from fleetsite.workspace import Staged, materialize, spool, stage
 
 SLOTS_PER_DAY = DAY_S // QUARTER_HOUR_S
 SLOT_HOURS = QUARTER_HOUR_S / 3600
 
 _PARKING = ("vehicle_id", "parked_from", "parked_until", *AREA, "site_chargers", "need_kwh", "beyond_battery_kwh")
-_STATE = (*_PARKING, "slots_needed", "search_from", "slot_count")
+_STATE = (*_PARKING, "slots_needed", "search_from", "slot_count", "promotions")
 _SITE_DAY = (*AREA, "day_start")
-# The price of a slot whose demand is unknown, and the chargers of a fleet that is not short of any.
+# The price of a slot whose demand is unknown, and a count or priority that nothing exceeds.
 _LAST_RESORT_MW, _UNLIMITED = 1e7, 1 << 40
+# Booking ends after so many attempts in a row that met no further need.
+_VAIN_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -64,23 +67,17 @@ def schedule_charging(needs: DataFrame, demand: DataFrame, setup: ChargingSetup)
     slots, on whichever days those are. Days run from noon to noon UTC. Each is planned for the whole
     fleet as if chargers were plentiful, and then for each site with its chargers, against the load of
     all others. What a day refuses is asked of the parking's other days, until none has room left.
+    Those still short then ask again with a higher priority, which moves others on to their other
+    days, for as long as that meets more of the need.
     """
-    charger_mw = setup.charger_kw / 1000
     parked = materialize(_with_slots(needs, setup))
     parked = join_lookup(parked, stage(_sized_sites(parked, setup)), AREA)
     # One row per day of the century at most.
     grid = F.broadcast(materialize(_daily_demand(parked.select(F.inline("days")), demand)))
-    while True:
-        requests = materialize(_requests(parked, grid))
-        booked = book_slots(requests, _site_offers(requests, grid, charger_mw), _SITE_DAY, charger_mw)
-        outcome = stage(_per_parking(booked), hopeful=F.count_if(_can_get_more()))
-        parked = outcome.frame
-        if not outcome.metrics["hopeful"]:
-            break
-
     per_slot_kwh = F.zeroifnull(F.try_divide(F.col("need_kwh") - F.col("beyond_battery_kwh"), "slots_needed"))
     return (
-        parked.select("*", F.inline_outer(F.filter("days", lambda day: day["granted"] > 0)))
+        _ask_around(parked, grid, setup.charger_kw / 1000)
+        .select("*", F.inline_outer(F.filter("days", lambda day: day["granted"] > 0)))
         .select("*", F.inline_outer("bookings"))
         .join(grid, "day_start", "left")
         .select(
@@ -120,6 +117,7 @@ def _with_slots(needs: DataFrame, setup: ChargingSetup) -> DataFrame:
             "beyond_battery_kwh": F.col("need_kwh") - refill,
             "slots_needed": slots,
             "missing": slots,
+            "promotions": F.lit(0),
             "search_from": F.hash(first, end, slots) + alike * slots,
             "slot_count": F.greatest(end - first, F.lit(1)),
             "days": F.transform(day_starts, day),
@@ -155,7 +153,37 @@ def _daily_demand(days: DataFrame, demand: DataFrame) -> DataFrame:
     )
 
 
-def _requests(parked: DataFrame, grid: DataFrame) -> DataFrame:
+def _ask_around(parked: DataFrame, grid: DataFrame, charger_mw: float) -> Staged:
+    """Book again and again, until nobody can ask for more or asking has stopped paying."""
+    shortfalls = []
+    for attempt in itertools.count():
+        # Asking ever more days at once keeps the attempts few, however long a full depot's parkings are.
+        requests = materialize(_requests(parked, grid, days_at_once=3.0**attempt))
+        outcome = stage(
+            _per_parking(book_slots(requests, _site_offers(requests, grid, charger_mw), _SITE_DAY, charger_mw)),
+            # A checkpoint would keep the joins' size estimates, which multiply from attempt to attempt.
+            spool,
+            untried=F.count_if((F.col("missing") > 0) & (F.col("promotions") == 0) & F.exists("days", _has_room)),
+            crowded_out=F.count_if(_is_crowded_out()),
+            missing=F.sum("missing"),
+        )
+        shortfalls.append(outcome.metrics["missing"])
+        still_paying = outcome.metrics["crowded_out"] and shortfalls.count(shortfalls[-1]) <= _VAIN_ATTEMPTS
+        if not outcome.metrics["untried"] and not still_paying:
+            return outcome.frame
+        parked = _promoted(outcome.frame)
+
+
+def _promoted(parked: DataFrame) -> DataFrame:
+    """Let the parkings that all their days have refused ask afresh, with a higher priority."""
+    stuck = _is_crowded_out() & ~F.exists("days", _has_room)
+    afresh = F.transform("days", lambda day: day.withField("refused", F.lit(False)))
+    return parked.withColumns(
+        {"days": F.when(stuck, afresh).otherwise(F.col("days")), "promotions": F.col("promotions") + stuck.cast("int")}
+    )
+
+
+def _requests(parked: DataFrame, grid: DataFrame, days_at_once: float) -> DataFrame:
     """One row per parking and day, with the slots ``asked``: those granted, and its part of the missing ones."""
 
     def option(slot: Column) -> Column:
@@ -164,11 +192,16 @@ def _requests(parked: DataFrame, grid: DataFrame) -> DataFrame:
 
     missing = F.col("missing").cast("int")
     slots = F.array_remove(F.sequence("first_slot", F.greatest("first_slot", "end_slot")), F.col("end_slot"))
-    unused = F.slice(F.sort_array(F.transform(slots, option)), F.col("granted") + 1, missing)
+    unused = F.slice(F.sort_array(F.transform(slots, option)), F.col("granted") + 1, F.col("per_day"))
+    days_to_ask = F.least(F.size(F.filter("days", _has_room)), F.lit(days_at_once))
+    per_day = F.ceil(F.try_divide(missing, days_to_ask)).cast("int").alias("per_day")
     day = F.struct("day_start", "first_slot", "end_slot", "granted", "refused")
+    is_last_chance = F.col("open_days") <= (~F.col("refused")).cast("int")
+    urgency = 2 * F.col("promotions") + is_last_chance.cast("int")
     on_this_day = F.size(F.filter("chosen", lambda chosen: chosen == F.col("day_start")))
     return (
-        parked.select(*_STATE, "missing", F.inline("days"))
+        parked.select("*", per_day)
+        .select(*_STATE, "missing", "per_day", F.inline("days"))
         .join(grid, "day_start")
         .groupBy(*_STATE, "missing")
         .agg(
@@ -177,10 +210,10 @@ def _requests(parked: DataFrame, grid: DataFrame) -> DataFrame:
         )
         .withColumn("chosen", F.slice(F.sort_array("options"), 1, missing)["day_start"])
         .withColumn("open_days", F.size(F.filter("days", lambda other: ~other["refused"])))
-        .select(*_STATE, "chosen", "open_days", F.inline("days"))
+        .select(*_STATE, "chosen", "open_days", F.size("days").alias("all_days"), F.inline("days"))
         .withColumn("asked", F.col("granted") + on_this_day)
-        .withColumn("can_wait", F.col("open_days") > (~F.col("refused")).cast("int"))
-        .drop("chosen", "open_days", "granted")
+        .withColumn("priority", F.when(F.col("all_days") == 1, _UNLIMITED).otherwise(urgency))
+        .drop("chosen", "open_days", "all_days", "granted")
     )
 
 
@@ -215,5 +248,5 @@ def _has_room(day: Column) -> Column:
     return ~day["refused"] & (day["granted"] < day["end_slot"] - day["first_slot"])
 
 
-def _can_get_more() -> Column:
-    return (F.col("missing") > 0) & F.exists("days", _has_room)
+def _is_crowded_out() -> Column:
+    return (F.col("missing") > 0) & (F.size("days") > 1) & F.array_contains("days.refused", True)

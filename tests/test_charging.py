@@ -118,6 +118,17 @@ def test_a_vehicle_that_can_wait_gives_way_and_charges_on_another_day(spark):
     assert booked.groupby("vehicle_id").grid_demand_mw.sum().to_dict() == {"0": 200, "1": 400}
 
 
+def test_long_parkings_share_out_all_days_of_a_full_depot(spark):
+    one_charger = ChargingSetup(vehicles_per_charger=60)
+    assert len(plan(spark, [(1, 48, 48 + 960, 16)] * 60, range(3000, 4100), one_charger)) == 960
+
+
+def test_parkings_that_span_two_days_move_up_to_make_room(spark):
+    # One charger, which is enough only if the second parking moves to its later day.
+    needs = [(1, 32, 49, 16), (1, 32, 65, 16), (1, 49, 145, 16)] + [(1, 65, 144, 16)] * 4
+    assert len(plan(spark, needs, range(100, 300), ChargingSetup(vehicles_per_charger=60))) == 7 * 16
+
+
 def test_energy_beyond_the_battery_is_reported_as_unmet(spark):
     booked = plan(spark, [(1, 0, 40, 20)], [100] * 96)
     assert (len(booked), *booked[["unmet_kwh", "beyond_battery_kwh"]].iloc[0]) == (16, 100, 100)
