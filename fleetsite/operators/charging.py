@@ -210,7 +210,8 @@ def _requests(parked: DataFrame, grid: DataFrame, days_at_once: float) -> DataFr
         )
         .withColumn("chosen", F.slice(F.sort_array("options"), 1, missing)["day_start"])
         .withColumn("open_days", F.size(F.filter("days", lambda other: ~other["refused"])))
-        .select(*_STATE, "chosen", "open_days", F.size("days").alias("all_days"), F.inline("days"))
+        .withColumn("all_days", F.size("days"))
+        .select(*_STATE, "chosen", "open_days", "all_days", F.inline("days"))
         .withColumn("asked", F.col("granted") + on_this_day)
         .withColumn("priority", F.when(F.col("all_days") == 1, _UNLIMITED).otherwise(urgency))
         .drop("chosen", "open_days", "all_days", "granted")

@@ -19,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
