@@ -36,6 +36,8 @@ from fleetsite.workspace import spool
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _WINDOWS_AT_ONCE = 1 << 14
+# Enough text that each table of the index is used many times while it is in cache.
+_SLICE_BYTES = 2 << 20
 _MATCHES = "ARRAY<STRUCT<item_id STRING, similarity DOUBLE, first_word BIGINT>>"
 
 
@@ -58,14 +60,15 @@ class SimHasher:
     """Fingerprints of any runs of one sequence of features, from running counts of their bits."""
 
     def __init__(self, features: np.ndarray, widest: int):
-        bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
-        # The counts may wrap around, since only their differences over one window are used.
-        self._counts = np.zeros((len(features) + 1, 64), np.min_scalar_type(widest))
-        np.cumsum(bits, axis=0, dtype=self._counts.dtype, out=self._counts[1:])
+        self._counter = np.min_scalar_type(widest)
+        bits = np.unpackbits(features.view(np.uint8)).astype(self._counter, copy=False).reshape(-1, 64)
+        # Several counts share one integer. Their carries cancel out in the difference over a window.
+        self._counts = np.zeros((len(features) + 1, 64), self._counter).view(np.uint64)
+        np.cumsum(bits.view(np.uint64), axis=0, out=self._counts[1:])
 
     def fingerprints(self, starts: np.ndarray, width: int) -> np.ndarray:
         ones = self._counts.take(starts + width, axis=0) - self._counts.take(starts, axis=0)
-        return np.packbits(ones > width // 2).view(np.uint64)
+        return np.packbits(ones.view(self._counter) > width // 2).view(np.uint64)
 
 
 class HammingIndex:
@@ -86,25 +89,27 @@ class HammingIndex:
         listed, tried = (flips, flips[:1]) if len(flips) * stored <= self._most_entries else (flips[:1], flips)
         keys = (self._block(self._fingerprints, block)[:, None] ^ listed).ravel()
         owners = (np.argsort(keys, kind="stable") // len(listed)).astype(np.min_scalar_type(stored))
-        counts = np.bincount(keys, minlength=_BLOCK_VALUES).astype(np.int32)
-        return tried, np.cumsum(counts, dtype=np.int32) - counts, counts, owners
+        counts = np.bincount(keys, minlength=_BLOCK_VALUES)
+        return tried, counts > 0, np.append(0, np.cumsum(counts)).astype(np.int32), owners
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the query and of the stored fingerprint in each pair within the radius."""
         # The tables are far larger than the fingerprints, so each task builds its own.
         self._tables = self._tables or [self._table(block) for block in range(min(_BLOCKS, self._radius + 1))]
         work = sum(len(tried) * (1 + len(owners) / _BLOCK_VALUES) for tried, *_, owners in self._tables)
-        at_once, stored, pairs = math.ceil((1 << 20) / work), len(self._fingerprints), [np.empty(0, np.int64)]
-        for first in range(0, len(queries), at_once):
-            some = queries[first : first + at_once]
-            for block, (tried, starts, counts, owners) in enumerate(self._tables):
+        at_once, stored, pairs = math.ceil((1 << 18) / work), len(self._fingerprints), [np.empty(0, np.int64)]
+        for block, (tried, filled, starts, owners) in enumerate(self._tables):
+            for first in range(0, len(queries), at_once):
+                some = queries[first : first + at_once]
                 keys = (self._block(some, block)[:, None] ^ tried).ravel().astype(np.intp)
-                found = counts[keys]
-                asked = np.repeat(np.arange(len(keys)) // len(tried), found)
-                listed = owners[ranges(starts[keys], found)]
-                distances = np.bitwise_count(some[asked] ^ self._fingerprints.take(listed))
+                hits = np.flatnonzero(filled.take(keys))
+                keys, asked = keys.take(hits), hits // len(tried)
+                found = starts[1:].take(keys) - starts.take(keys)
+                through, hit = np.cumsum(found), np.repeat(np.arange(len(hits)), found)
+                listed = owners.take((starts[1:].take(keys) - through).take(hit) + np.arange(len(hit)))
+                distances = np.bitwise_count(some.take(asked).take(hit) ^ self._fingerprints.take(listed))
                 near = np.flatnonzero(distances <= self._radius)
-                pairs.append((asked[near] + first) * stored + listed[near])
+                pairs.append((asked[hit[near]] + first) * stored + listed[near])
         return np.divmod(np.unique(np.concatenate(pairs)), stored)
 
     @staticmethod
@@ -120,6 +125,12 @@ def window_for(features: int) -> tuple[int, int]:
     return width, step
 
 
+def _stepped(starts: np.ndarray, lengths: np.ndarray, step: int) -> np.ndarray:
+    """Every ``step``-th place of each range, beginning with its first."""
+    counts = np.maximum(-(-lengths // step), 0)
+    return np.repeat(starts - step * (np.cumsum(counts) - counts), counts) + step * np.arange(counts.sum())
+
+
 class BenchmarkIndex:
     """The windows and weighted shingles of some items. A window's features are its word pairs.
 
@@ -167,16 +178,18 @@ class BenchmarkIndex:
 
     def _candidates(self, words: Ragged) -> Iterator[np.ndarray]:
         """Rows of document, item and the word at which the item would start."""
-        features, docs = run_hashes(words.values, 2), words.owners()
+        features, lengths = run_hashes(words.values, 2), words.lengths()
+        windows = [_stepped(words.offsets[:-1], lengths - width, step) for width, step, *_ in self._ladder]
+        fingerprints = [np.empty(len(starts), np.uint64) for starts in windows]
         for first in range(0, len(features), _WINDOWS_AT_ONCE):
-            stretch = features[first : first + _WINDOWS_AT_ONCE + self._widest]
-            hasher = SimHasher(stretch, self._widest)
-            places = np.arange(first, min(first + _WINDOWS_AT_ONCE, len(features)))
-            before, after = places - words.offsets[docs[places]], words.offsets[docs[places] + 1] - places
-            for width, step, index, owners, shifts in self._ladder:
-                starts = places[(before // step * step == before) & (after > width)]
-                asked, listed = index.search(hasher.fingerprints(starts - first, width))
-                yield np.stack([docs[starts[asked]], owners[listed], starts[asked] - shifts[listed]])
+            hasher = SimHasher(features[first : first + _WINDOWS_AT_ONCE + self._widest], self._widest)
+            for (width, *_), starts, prints in zip(self._ladder, windows, fingerprints):
+                some = slice(*np.searchsorted(starts, [first, first + _WINDOWS_AT_ONCE]))
+                prints[some] = hasher.fingerprints(starts[some] - first, width)
+        for (*_, index, owners, shifts), starts, prints in zip(self._ladder, windows, fingerprints):
+            asked, listed = index.search(prints)
+            docs = np.searchsorted(words.offsets, starts[asked], "right") - 1
+            yield np.stack([docs, owners[listed], starts[asked] - shifts[listed]])
 
     def _verify(self, words: Ragged, docs: np.ndarray, items: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         """The share of each item's weight in its passage, and the first word of the passage that matches.
@@ -247,7 +260,7 @@ def _with_matches(
 ) -> DataFrame:
     docs = docs.withColumn(name, F.array().cast(_MATCHES))
     for number, items in enumerate(_item_shards(benchmark, settings)):
-        found = text_function(BenchmarkIndex(items, settings).matches, _MATCHES)(F.col(text))
+        found = text_function(BenchmarkIndex(items, settings).matches, _MATCHES, _SLICE_BYTES)(F.col(text))
         # Storing each earlier pass keeps one index in an executor's memory at a time.
         docs = (spool(docs) if number else docs).withColumn(name, F.concat(name, found))
     return docs

@@ -31,25 +31,27 @@ _BREAKS = re.compile(r"[\u00a1-\u00bf\u2000-\u206f\u3000-\u9fff]")
 _FIRST_UNSPACED = chr(0x3040)
 
 
-def slices(batch: pa.Array) -> Iterator[list[bytes]]:
+def slices(batch: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
     """A binary column as consecutive lists of whole texts, with null as empty."""
     texts, size = [], 0
     for value in batch:
         texts.append(value.as_py() or b"")
         size += len(texts[-1])
-        if size >= SLICE_BYTES or len(texts) == SLICE_ROWS:
+        if size >= slice_bytes or len(texts) == SLICE_ROWS:
             yield texts
             texts, size = [], 0
     if texts:
         yield texts
 
 
-def text_function(work: Callable[[list[bytes]], pa.Array], returns: str) -> Callable[[Column], Column]:
+def text_function(
+    work: Callable[[list[bytes]], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
     """A column function that gives ``work`` the ``slices`` of a text column, in UTF-8."""
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(work, slices(batch))
+            yield from map(work, slices(batch, slice_bytes))
 
     set_defaults(SparkSession.active(), BATCH_SETTINGS)
     function = F.arrow_udf(evaluate, returns)

@@ -41,6 +41,13 @@ def test_a_fingerprint_has_the_majority_of_each_bit(width):
     assert SimHasher(features, width).fingerprints(np.array([1500]), width) == [expected]
 
 
+@pytest.mark.parametrize("width", [255, 257])
+def test_running_counts_that_overflow_do_not_disturb_their_neighbours(width):
+    feature = 0xF0F0_00FF_AAAA_0001
+    hasher = SimHasher(np.full(70_000, feature, np.uint64), width)
+    assert set(hasher.fingerprints(np.arange(70_000 - width), width).tolist()) == {feature}
+
+
 def test_windows_are_nearly_item_sized_and_cannot_step_over_an_item():
     for features in range(4, 3000):
         width, step = window_for(features)
