@@ -5,17 +5,18 @@ their joint text encodes as these two (Berglund and van der Merwe, "Formalizing
 2023). So the encoding of a prefix is that of a shorter prefix and one more token. An automaton lists
 the tokens that end at each byte, and exactly one of them is compatible with the last token before
 it. The ids are read off backwards, in time linear in the length of the word.
+
+A task encodes each distinct word of a megabyte of text once, and advances all these words
+together, a byte at a time, in arrays. Its tables are of fixed size, whatever it has read.
 """
 
 from __future__ import annotations
 
-import gc
 import json
 import math
 import re
-from array import array
-from collections.abc import Callable, Hashable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -31,37 +32,42 @@ from fleetsite.llm.texts import Ragged, struct_array, text_function
 
 # Symbols are bytes, and where the vocabulary marks word ends, a word's last byte plus 256.
 _WORD_END = 256
-_NO_TOKEN = -1
-_MEMO_ENTRIES = 400_000
-_LONGEST_REMEMBERED = 64
-# Below this character, all Unicode versions agree on classes and case, and nothing composes.
-_PAST_LATIN = chr(0x180)
+# States and tokens are numbered within so many bits, so that three fit into one integer.
+_ID_BITS = 21
+_NO_TOKEN = (1 << _ID_BITS) - 1
+_TABLE_BITS = 20
+_SLICE_BYTES = 1 << 20
+# Longer words are too rare to fill arrays, and are read one by one.
+_LONGEST_IN_STEP = 256
+# Below U+0180, all Unicode versions agree on classes and case, and nothing composes.
+_PAST_LATIN = r"[\xC6-\xFF]"
 _BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
 
 
-class _Lazy(dict):
-    """The results of a function, each computed when it is first looked up."""
-
-    __slots__ = ("_compute",)
+class _Tabulated:
+    """A function from two ids to a third, which remembers a bounded number of its results."""
 
-    def __init__(self, compute: Callable[[Any], Any]):
-        self._compute = compute
+    def __init__(self, compute: Callable[[int, int], int]):
+        self._compute, self._entries = compute, np.full(1 << _TABLE_BITS, -1)
+        self.of_one = lru_cache(1 << 16)(compute)
 
-    def __missing__(self, key: Hashable) -> Any:
-        value = self[key] = self._compute(key)
-        return value
+    def of_arrays(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        keys = firsts << _ID_BITS | seconds
+        slots = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 64 - _TABLE_BITS).view(np.int64)
+        entries = self._entries.take(slots)
+        missed = np.flatnonzero(entries >> _ID_BITS != keys)
+        if len(missed):
+            new, places = np.unique(keys[missed], return_inverse=True)
+            results = map(self._compute, (new >> _ID_BITS).tolist(), (new & _NO_TOKEN).tolist())
+            self._entries[slots[missed]] = entries[missed] = (new << _ID_BITS | np.fromiter(results, np.int64))[places]
+        return entries & _NO_TOKEN
 
 
-class _Memo(_Lazy):
-    """As ``_Lazy``, but of bounded size: it keeps short texts only, and starts afresh when full."""
-
-    def __missing__(self, key: bytes) -> Any:
-        value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _LONGEST_REMEMBERED:
-            self[key] = value
-        return value
+def _joined_ids(lists: pa.ListArray, encode_items: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each list, the ids of its items one after the other. Each distinct item is encoded once."""
+    items = lists.values.dictionary_encode()
+    ids = encode_items(items.dictionary).take(items.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
 
 
 def _suffixes(symbols: str) -> Iterator[str]:
@@ -76,7 +82,7 @@ def _byte_alphabet() -> dict[int, int]:
 
 
 class WordEncoder:
-    """Encodes one word with the BPE ``model`` of a tokenizer file."""
+    """Encodes words with the BPE ``model`` of a tokenizer file."""
 
     def __init__(self, model: dict[str, Any]):
         vocabulary, self._suffix = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -90,52 +96,82 @@ class WordEncoder:
             if left in self._origin and right in self._origin and self._stay_apart(left, right, rank):
                 self._origin[vocabulary["".join(pairs[rank])]] = (rank, left, right)
 
-        self._tokens = {}
+        tokens = {}
         for name, token in vocabulary.items():
             if token in self._origin:
                 stem = name.removesuffix(self._suffix)
-                self._tokens[self._symbols(stem.translate(alphabet), stem != name)] = token
-        self._lengths = {token: len(symbols) for symbols, token in self._tokens.items()}
-        self._beginnings = {symbols[:end] for symbols in self._tokens for end in range(len(symbols) + 1)}
-        self._forget()
-
-    def encode(self, word: bytes) -> list[int]:
-        if self._learned > _MEMO_ENTRIES:
-            self._forget()
-        (moves, _), last = self._states[""], [_NO_TOKEN]
-        for symbol in self._symbols(word.decode("latin-1"), bool(self._suffix)):
-            moves, endings = moves[symbol]
-            for token, back, may_follow in endings:
-                if may_follow[last[back]]:
-                    break
-            last.append(token)
-        ids, end = [], len(word)
-        while end:
-            ids.append(last[end])
-            end -= self._lengths[last[end]]
-        return ids[::-1]
-
-    def _forget(self) -> None:
-        """Empty the automaton and the table of compatible pairs, which are both filled in on demand."""
-        self._learned = 0
-        self._states = _Lazy(self._state)
-        self._may_follow = _Lazy(lambda right: _Lazy(partial(self._compatible, right=right)))
-
-    def _state(self, read: str) -> tuple[_Lazy, list[tuple[int, int, _Lazy]]]:
-        """The state for ``read``, the longest suffix of the input that begins some token.
-
-        It has its moves by symbol, and the tokens that end here, longest first, each with the offset
-        of the prefix that it would follow.
-        """
-        ends = [self._tokens[suffix] for suffix in _suffixes(read) if suffix in self._tokens]
-        return _Lazy(partial(self._move, read)), [(end, -self._lengths[end], self._may_follow[end]) for end in ends]
-
-    def _move(self, read: str, symbol: str) -> tuple[_Lazy, list[tuple[int, int, _Lazy]]]:
-        self._learned += 1
-        return self._states[next(suffix for suffix in _suffixes(read + symbol) if suffix in self._beginnings)]
+                tokens[self._symbols(stem.translate(alphabet), stem != name)] = token
+        # A state of the automaton is the longest suffix of the input that begins some token.
+        self._beginnings = sorted({symbols[:end] for symbols in tokens for end in range(len(symbols) + 1)})
+        self._states = {read: state for state, read in enumerate(self._beginnings)}
+        if max(len(self._states), *self._origin) >= _NO_TOKEN:
+            raise ValueError("The vocabulary is too large")
+
+        def longest_ending(read: str) -> int:
+            return next((tokens[suffix] for suffix in _suffixes(read) if suffix in tokens), _NO_TOKEN)
+
+        # The tokens that end in a state form a chain, from the longest to ever shorter ones.
+        self._longest = np.array([longest_ending(read) for read in self._beginnings])
+        self._shorter, self._lengths = np.zeros((2, max(self._origin) + 1), np.int64)
+        for symbols, token in tokens.items():
+            self._shorter[token], self._lengths[token] = longest_ending(symbols[1:]), len(symbols)
+        self._moves, self._may_follow = _Tabulated(self._move), _Tabulated(self._compatible)
+
+    def encode(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each word. No word may be empty."""
+        lengths = pc.binary_length(words).to_numpy()
+        letters = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_py()
+        symbols = np.frombuffer(letters, np.uint8).astype(np.int64)
+        last = Ragged.of_lengths(np.zeros_like(symbols), lengths)
+        symbols[last.offsets[1:] - 1] += _WORD_END * bool(self._suffix)
+        starts, short, chosen = last.offsets[:-1], lengths <= _LONGEST_IN_STEP, np.zeros(len(symbols), bool)
+        self._read_in_step(symbols, starts[short], lengths[short], last.values, chosen)
+        for word in map(slice, starts[~short], last.offsets[1:][~short]):
+            self._read_alone(symbols[word].data, last.values[word].data, chosen[word].data)
+        return last.where(chosen).to_arrow().cast(pa.list_(pa.int32()))
+
+    def _read_in_step(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, last: np.ndarray, chosen: np.ndarray
+    ) -> None:
+        """Store the ``last`` token of each prefix of some words, and mark those ``chosen`` for the whole words."""
+        order = np.argsort(-lengths)
+        starts, lengths, states = starts[order], lengths[order], np.zeros_like(starts)
+        for read in range(lengths.max(initial=0)):
+            places = starts[: np.count_nonzero(lengths > read)] + read
+            states = self._moves.of_arrays(states[: len(places)], symbols[places])
+            tokens = self._longest[states]
+            while len(places):
+                last[places], sizes = tokens, self._lengths[tokens]
+                before = np.where(sizes > read, _NO_TOKEN, last[places - sizes])
+                refused = np.flatnonzero(self._may_follow.of_arrays(before, tokens) == 0)
+                places, tokens = places[refused], self._shorter[tokens[refused]]
+        places = starts + lengths - 1
+        while len(places):
+            chosen[places] = True
+            places -= self._lengths[last[places]]
+            unfinished = np.flatnonzero(places >= starts)
+            places, starts = places[unfinished], starts[unfinished]
+
+    def _read_alone(self, symbols: memoryview, last: memoryview, chosen: memoryview) -> None:
+        """As ``_read_in_step``, for one word."""
+        longest, shorter, lengths, state = self._longest.data, self._shorter.data, self._lengths.data, 0
+        for place, symbol in enumerate(symbols):
+            state = self._moves.of_one(state, symbol)
+            token = longest[state]
+            while lengths[token] <= place and not self._may_follow.of_one(last[place - lengths[token]], token):
+                token = shorter[token]
+            last[place] = token
+        while place >= 0:
+            chosen[place] = True
+            place -= lengths[last[place]]
+
+    def _move(self, state: int, symbol: int) -> int:
+        read = self._beginnings[state] + chr(symbol)
+        while read not in self._states:
+            read = read[1:]
+        return self._states[read]
 
     def _compatible(self, left: int, right: int) -> bool:
-        self._learned += 1
         return left == _NO_TOKEN or self._stay_apart(left, right, math.inf)
 
     def _stay_apart(self, left: int, right: int, limit: float) -> bool:
@@ -160,7 +196,7 @@ class WordEncoder:
 
 
 class WordSplitter:
-    """Normalises a piece of text and cuts it into words, as the tokenizer file prescribes.
+    """Normalises pieces of text and cuts them into words, as the tokenizer file prescribes.
 
     Which characters are letters, and how they compose, depends on the Unicode version. So this step
     is left to the ``tokenizers`` library, except for Latin text under the commonest recipe.
@@ -170,7 +206,7 @@ class WordSplitter:
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         steps = Tokenizer.from_str(json.dumps(spec | {"model": no_model, "added_tokens": []}))
         self._normalizer, self._cutter, self._alphabet = steps.normalizer, steps.pre_tokenizer, _byte_alphabet()
-        self._pattern = None
+        self.keeps_spaces, self._pattern = bool(self._by_library(" ")), None
         match (spec["normalizer"] or {}).get("normalizers"), spec["pre_tokenizer"].get("pretokenizers"):
             case (
                 [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
@@ -178,28 +214,86 @@ class WordSplitter:
                     {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
                 ],
-            ) if not self.words(" "):
-                self._pattern = regex.compile(pattern)
-
-    def words(self, piece: str) -> list[bytes]:
-        if self._pattern and max(piece) < _PAST_LATIN:
-            return [word.encode() for word in self._pattern.findall(piece.lower())]
+            ) if not self.keeps_spaces:
+                self._pattern = regex.compile(f" |{pattern}")
+
+    def words(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The words of each piece."""
+        other = pc.match_substring_regex(pieces, _PAST_LATIN if self._pattern else "")
+        cut = [self._by_library(piece.decode(errors="replace")) for piece in pieces.filter(other).to_pylist()]
+        both = [self._by_pattern(pieces.filter(pc.invert(other))), pa.array(cut, pa.list_(pa.binary()))]
+        return pa.concat_arrays(both).take(pc.rank(other).to_numpy() - 1)
+
+    def _by_pattern(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """Cut all pieces in one search, in which a space stands before each."""
+        line = b" ".join([b"", *pieces.to_numpy(zero_copy_only=False)]).decode(errors="replace").lower()
+        found = pa.array(self._pattern.findall(line, concurrent=False) if line else [], pa.binary())
+        is_word = pc.not_equal(found, b" ").to_numpy(zero_copy_only=False)
+        offsets = np.append(np.flatnonzero(~is_word), len(found)) - np.arange(len(pieces) + 1)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), found.filter(is_word))
+
+    def _by_library(self, piece: str) -> list[bytes]:
         normal = self._normalizer.normalize_str(piece) if self._normalizer else piece
         cut = self._cutter.pre_tokenize_str(normal)
         return [word.translate(self._alphabet).encode("latin-1") for word, _ in cut]
 
 
+class _TextEncoder:
+    """Cuts texts at special tokens and spaces into pieces, and these into words, and encodes them."""
+
+    def __init__(self, spec: dict[str, Any]):
+        self._encoder, self._splitter = WordEncoder(spec["model"]), WordSplitter(spec)
+        self._cut = _BEFORE_SPACE.split if self._splitter.keeps_spaces else bytes.split
+        added = {token["content"].encode(): [token["id"]] for token in spec["added_tokens"]}
+        self._special = pa.array(added.keys(), pa.binary())
+        self._special_ids = pa.array(added.values(), pa.list_(pa.int32()))
+        choices = b"|".join(map(re.escape, sorted(added, key=len, reverse=True))) or b"(?!)"
+        self._special_pattern = re.compile(b"(" + choices + b")")
+
+    def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
+        lists = pa.list_(pa.binary())
+        pieces = pa.chunked_array((pa.array([self._pieces(text)], lists) for text in texts), lists)
+        return _joined_ids(pieces.combine_chunks(), self._encode_pieces)
+
+    def _pieces(self, text: bytes) -> list[bytes]:
+        pieces = []
+        for place, part in enumerate(self._special_pattern.split(text)):
+            pieces += [part] if place % 2 else self._cut(part)
+        return pieces
+
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        ordinary = _joined_ids(self._splitter.words(pieces), self._encoder.encode)
+        places = pc.coalesce(pc.index_in(pieces, self._special), np.arange(len(pieces)) + len(self._special))
+        return pa.concat_arrays([self._special_ids, ordinary]).take(places)
+
+
+@lru_cache(1)
+def _text_encoder(source: str) -> _TextEncoder:
+    return _TextEncoder(json.loads(source))
+
+
+@lru_cache(1)
+def _spellings(source: str) -> pa.BinaryArray:
+    """What each id of a tokenizer file decodes to."""
+    spec, alphabet = json.loads(source), _byte_alphabet()
+    spellings = {
+        token: name.translate(alphabet).encode("latin-1") if spec["decoder"] else name.encode()
+        for name, token in spec["model"]["vocab"].items()
+    } | {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+    return pa.array([spellings.get(token, b"") for token in range(max(spellings) + 1)])
+
+
 class Codec:
     """Texts to ids and back, with a byte-level BPE file of the ``tokenizers`` library.
 
-    Only the file's text travels to tasks; each builds its tables when it first needs them.
+    Only the file's text travels to tasks. A worker builds its tables once, when it first needs them.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self._source = file.read()
-        self._pieces = None
         spec = json.loads(self._source)
+        self._separator = b"" if spec["decoder"] else b" "
         model, cutter = spec["model"], json.dumps(spec["pre_tokenizer"])
         unsupported = [
             model.get("type", "BPE") != "BPE",
@@ -213,51 +307,16 @@ class Codec:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
-        self._prepare()
-        encoded = [self._packed_ids(text) for text in texts]
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        return Ragged.of_lengths(ids, [len(packed) // 4 for packed in encoded]).to_arrow()
+        return _text_encoder(self._source).encode(texts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        self._prepare()
-        numbers = ids.flatten().fill_null(_NO_TOKEN).to_numpy()
+        spellings, numbers = _spellings(self._source), ids.flatten().fill_null(_NO_TOKEN).to_numpy()
         rows = Ragged.of_lengths(numbers, ids.value_lengths().fill_null(0).to_numpy())
-        known = rows.where((numbers >= 0) & (numbers < len(self._spellings))).to_arrow()
-        tokens = pa.ListArray.from_arrays(known.offsets, self._spellings.take(known.values))
+        known = rows.where((numbers >= 0) & (numbers < len(spellings))).to_arrow()
+        tokens = pa.ListArray.from_arrays(known.offsets, spellings.take(known.values))
         joined = pc.binary_join(tokens, pa.scalar(self._separator))
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _packed_ids(self, text: bytes) -> bytes:
-        parts = self._special_pattern.split(text)
-        parts[::2] = [b"".join(map(self._pieces.__getitem__, self._cut(part))) for part in parts[::2]]
-        parts[1::2] = [self._special[part] for part in parts[1::2]]
-        return b"".join(parts)
-
-    def _prepare(self) -> None:
-        if self._pieces is not None:
-            return
-        # A reused worker may still hold its last task's automaton, whose states refer to each other.
-        gc.collect()
-        spec = json.loads(self._source)
-        encoder, splitter = WordEncoder(spec["model"]), WordSplitter(spec)
-        words = _Memo(lambda word: array("i", encoder.encode(word)).tobytes())
-        self._pieces = _Memo(
-            lambda piece: b"".join([words[word] for word in splitter.words(piece.decode(errors="replace"))])
-        )
-        self._cut = _BEFORE_SPACE.split if splitter.words(" ") else bytes.split
-        added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        self._special = {content: array("i", [token]).tobytes() for content, token in added.items()}
-        choices = b"|".join(map(re.escape, sorted(added, key=len, reverse=True))) or b"(?!)"
-        self._special_pattern = re.compile(b"(" + choices + b")")
-
-        alphabet, as_bytes = _byte_alphabet(), bool(spec["decoder"])
-        spellings = {
-            token: name.translate(alphabet).encode("latin-1") if as_bytes else name.encode()
-            for name, token in spec["model"]["vocab"].items()
-        } | {token: content for content, token in added.items()}
-        self._spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 1)])
-        self._separator = b"" if as_bytes else b" "
-
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """``docs`` with ``ids``: the tokens that the ``tokenizers`` library gives for the whole text.
@@ -265,7 +324,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
     Nothing is added, cut or padded, however long a text or a word is, and a special token's
     spelling becomes its id. A null or empty text has no ids.
     """
-    return docs.withColumn("ids", text_function(Codec(tokenizer_file).encode, "ARRAY<INT>")(F.col(text)))
+    return docs.withColumn("ids", text_function(Codec(tokenizer_file).encode, "ARRAY<INT>", _SLICE_BYTES)(F.col(text)))
 
 
 def decode(rows: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFrame:
@@ -290,4 +349,4 @@ def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Data
         ids = codec.encode(texts)
         return struct_array(ids=ids, decoded=codec.decode(ids))
 
-    return with_fields(docs, text_function(both, "ids ARRAY<INT>, decoded STRING")(F.col(text)))
+    return with_fields(docs, text_function(both, "ids ARRAY<INT>, decoded STRING", _SLICE_BYTES)(F.col(text)))

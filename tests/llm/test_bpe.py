@@ -50,6 +50,13 @@ def test_long_and_repetitive_words_encode_as_in_the_library(agrees):
     agrees([*runs, *scrambles, "".join(scrambles), "a" * 50_001])
 
 
+def test_words_of_every_length_and_texts_without_words_share_a_batch(agrees):
+    chance = random.Random(2)
+    words = ["".join(chance.choices("aeinst", k=length)) for length in range(1, 400)]
+    agrees(["", " \n", "<|endoftext|>" * 2, "\xa0 \u2003", *words, "", " ".join([*words, "公交车" * 40, "\0"])])
+    agrees([])
+
+
 def test_sample_matches_the_library(spark, sample_dir):
     library, expected = Tokenizer.from_file(queries.tokenizer_file()), []
     for row in stored(sample_dir, "documents"):
