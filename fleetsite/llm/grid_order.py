@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from fleetsite.llm.components import components, unite, with_component
 from fleetsite.llm.frames import join_side, stored
@@ -29,6 +30,8 @@ from fleetsite.workspace import spool
 
 _FAN_OUT = 16
 _LEAF_ROWS = 512
+# What a row takes in a block besides its vector.
+_ROW_BYTES = 64
 # More than rounding can move a distance, or a cosine in single precision.
 _SLACK = 1e-3
 _PARTITION_SHIFT = 33
@@ -60,7 +63,8 @@ def near_duplicate_vectors(
     with nothing, and nor do vectors of different lengths link. An empty table gives no rows. Other
     columns are ignored.
     """
-    given = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    values = F.col(vector).cast("array<float>" if _is_single(rows.select(vector)) else "array<double>")
+    given = rows.select(F.col(key).cast("long").alias("id"), values.alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = (F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)).eqNullSafe(True)
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
@@ -82,17 +86,25 @@ def near_duplicate_vectors(
     return result.withColumn("kept", kept).toDF(key, "n_links", "component_id", "kept")
 
 
+def _is_single(vectors: DataFrame) -> bool:
+    """Whether the one column is in single precision. Such vectors are widened only inside tasks."""
+    return getattr(vectors.schema[0].dataType, "elementType", None) == FloatType()
+
+
 def _join_in_grid_order(nodes: DataFrame, count: int, width: int, settings: GridSettings) -> DataFrame:
     """Per pair of blocks and ``node``: its ``links`` there, and an ``other`` node that it reaches."""
-    block_rows = max(2, settings.block_bytes // (8 * (width + settings.axes)))
-    sequence = _numbered(_with_points(nodes, width, settings), settings.epsilon)
+    row_bytes = _ROW_BYTES + width * (4 if _is_single(nodes.select("vector")) else 8)
+    block_rows, axes = max(2, settings.block_bytes // row_bytes), _principal_axes(nodes, width, settings.axes)
+    sequence = _numbered(_with_points(nodes, axes, settings.epsilon), settings.epsilon)
     sequence = sequence.withColumn("block", F.floor(F.col("place") / block_rows))
-    pairs = _near_blocks(sequence, math.ceil(count / block_rows), 1 + min(settings.axes, width), settings.epsilon)
+    pairs = _near_blocks(sequence, math.ceil(count / block_rows), 1 + axes.shape[1], settings.epsilon)
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
+    # A block is sent to each of its partners, so its points are projected again there, not sent along.
     return (
-        sequence.join(sides, "block")
+        sequence.drop("point")
+        .join(sides, "block")
         .groupBy("first", "second")
-        .applyInArrow(lambda tile: _join_blocks(tile, width, settings), "node BIGINT, other BIGINT, links BIGINT")
+        .applyInArrow(lambda tile: _join_blocks(tile, axes, settings), "node BIGINT, other BIGINT, links BIGINT")
     )
 
 
@@ -121,15 +133,17 @@ def _principal_axes(nodes: DataFrame, width: int, count: int) -> np.ndarray:
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :count]
 
 
-def _with_points(nodes: DataFrame, width: int, settings: GridSettings) -> DataFrame:
-    """Add each vector's ``point`` on the axes. An extra first axis keeps different lengths apart."""
-    axes = _principal_axes(nodes, width, settings.axes)
+def _points(vectors: pa.Array | pa.ChunkedArray, axes: np.ndarray, epsilon: float) -> np.ndarray:
+    """The unit vectors' coordinates on the axes. An extra first axis keeps different lengths apart."""
+    lengths = 2 * epsilon * Ragged.from_arrow(vectors).lengths()
+    return np.column_stack([lengths, np.divide(*_matrix(vectors, len(axes))) @ axes]).astype(np.float32)
+
 
+def _with_points(nodes: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
     def project(vectors: pa.Array) -> pa.Array:
-        lengths = 2 * settings.epsilon * vectors.value_lengths().to_numpy()
-        return Ragged.of_matrix(np.column_stack([lengths, np.divide(*_matrix(vectors, width)) @ axes])).to_arrow()
+        return Ragged.of_matrix(_points(vectors, axes, epsilon)).to_arrow()
 
-    return nodes.withColumn("point", F.arrow_udf(project, "ARRAY<DOUBLE>")("vector"))
+    return nodes.withColumn("point", F.arrow_udf(project, "ARRAY<FLOAT>")("vector"))
 
 
 def _numbered(points: DataFrame, epsilon: float) -> DataFrame:
@@ -191,12 +205,12 @@ def _halves(interval: range) -> tuple[range, ...]:
     return (interval[:middle], interval[middle:]) if len(interval) > _LEAF_ROWS else (interval,)
 
 
-def _join_blocks(tile: pa.Table, width: int, settings: GridSettings) -> pa.Table:
+def _join_blocks(tile: pa.Table, axes: np.ndarray, settings: GridSettings) -> pa.Table:
     tile = tile.sort_by("place")
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    vectors, norms = _matrix(tile["vector"], width)
+    vectors, norms = _matrix(tile["vector"], len(axes))
     units = (vectors / norms).astype(np.float32)
-    points = Ragged.from_arrow(tile["point"]).values.reshape(len(tile), -1)
+    points = _points(tile["vector"], axes, settings.epsilon)
     first = range(np.count_nonzero(blocks == blocks[0]))
     second = range(len(first), len(tile)) or first
 

@@ -32,6 +32,18 @@ def test_clusters_chains_and_odd_vectors_match_brute_force(spark, block_bytes):
     assert_same_rows(found, brute_force.vector_duplicates(keyed))
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    random = np.random.default_rng(2)
+    # Pairs whose cosines differ from the threshold by less than single precision can tell.
+    ones, across = np.linalg.qr(random.normal(size=(200, 16, 2))).Q.transpose(2, 0, 1)
+    vectors = np.vstack([ones, 0.95 * ones + math.sqrt(1 - 0.95**2) * across]).astype(np.float32)
+    keyed = dict(enumerate(vectors.tolist()))
+    rows = spark.createDataFrame(keyed.items(), "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    expected = brute_force.vector_duplicates(keyed)
+    assert 100 < sum(row[1] for row in expected) < 300
+    assert_same_rows(near_duplicate_vectors(rows, GridSettings(block_bytes=10_000)), expected)
+
+
 def test_extreme_magnitudes_repeated_rows_and_null_keys(spark):
     rows = [(1, [1e300, 1e300]), (2, [1e-300, 1e-300]), (3, [1.0, -1.0]), (3, [1.0, -1.0]), (None, [1.0, 1.0])]
     expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (3, 1, 3, True), (None, 0, None, True)]
