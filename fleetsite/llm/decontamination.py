@@ -1,4 +1,4 @@
-"""Finding benchmark items inside documents, by SimHash over item-sized windows.
+"""Finding benchmark items inside documents, by SimHash over item-sized windows and by shared shingles.
 
 Items are grouped on a ladder of window sizes, each window at least about three quarters of its
 items. Every window of an item is indexed, and documents are stepped through so that each copy of an
@@ -8,6 +8,10 @@ different item lengths.
 A multi-index over the four blocks of a fingerprint (Norouzi et al., "Fast Search in Hamming Space
 with Multi-Index Hashing", 2012) returns every indexed window within the radius. Each such candidate
 is then verified on the weighted shingles of the whole item.
+
+Edits can move a fingerprint beyond any useful radius, so the shingle at every word is also looked up
+among the items' *anchors*: their rarest shingles, so many that the others fall short of the threshold.
+Every matching passage holds an anchor, and the best passage around each anchor is a candidate too.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ from fleetsite.workspace import spool
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _WINDOWS_AT_ONCE = 1 << 14
+_PLACES_AT_ONCE = 1 << 18
+_SIEVE_BITS = 20
 # Enough text that each table of the index is used many times while it is in cache.
 _SLICE_BYTES = 2 << 20
 _MATCHES = "ARRAY<STRUCT<item_id STRING, similarity DOUBLE, first_word BIGINT>>"
@@ -46,8 +52,8 @@ class DecontaminationSettings:
     """A passage matches if it holds ``threshold`` of the weight of an item's shingles.
 
     ``radius`` is the most bits, of 64, in which a candidate window's fingerprint differs from an
-    item's. ``index_bytes`` is about the most benchmark text that one index holds; a larger benchmark
-    takes several passes over the documents.
+    item's; passages beyond it are found by their anchors. ``index_bytes`` is about the most benchmark
+    text that one index holds; a larger benchmark takes several passes over the documents.
     """
 
     shingle_words: int = 5
@@ -131,6 +137,11 @@ def _stepped(starts: np.ndarray, lengths: np.ndarray, step: int) -> np.ndarray:
     return np.repeat(starts - step * (np.cumsum(counts) - counts), counts) + step * np.arange(counts.sum())
 
 
+def _batches(sizes: np.ndarray) -> list[np.ndarray]:
+    """All places of ``sizes``, in runs that add up to about ``_PLACES_AT_ONCE``."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // _PLACES_AT_ONCE)) + 1)
+
+
 class BenchmarkIndex:
     """The windows and weighted shingles of some items. A window's features are its word pairs.
 
@@ -159,12 +170,25 @@ class BenchmarkIndex:
         self._keys, self._weights = keys[order], weights[order]
         self._totals = np.bincount(shingles.owners(), weights, len(shingles))
 
+        holders = shingles.owners()
+        rarest_first = np.lexsort((shingles.values, -weights, holders))
+        shares = weights[rarest_first] / self._totals[holders]
+        before = np.cumsum(shares) - shares
+        # Rounding may add an anchor, but must not lose one.
+        needed = rarest_first[before - before[shingles.offsets[holders]] <= 1 - settings.threshold + 1e-6]
+        needed = needed[np.argsort(shingles.values[needed].view(np.uint64))]
+        self._anchors, self._anchored = shingles.values[needed].view(np.uint64), holders[needed]
+        # The number of shingles in a passage with its margins.
+        self._reaches = self._lengths + 2 * (self._lengths // 4) - settings.shingle_words + 1
+
     def matches(self, texts: Sequence[bytes]) -> pa.ListArray:
         """For each text, the best passage for every item that it holds."""
         words = plain_words(texts)
+        shingles = run_hashes(words.values, self._settings.shingle_words)
         found = [np.empty((3, 0), np.int64), *self._candidates(words)]
+        found += [self._best_passages(shingles, *stretches) for stretches in self._around_anchors(words, shingles)]
         docs, items, starts = np.unique(np.hstack(found), axis=1)
-        similarity, starts = self._verify(words, docs, items, starts)
+        similarity, starts = self._verify(words, shingles, docs, items, starts)
         order = np.lexsort((starts, -similarity))
         order = order[similarity[order] >= self._settings.threshold]
         best = order[np.unique((docs * len(self._ids) + items)[order], return_index=True)[1]]
@@ -191,7 +215,48 @@ class BenchmarkIndex:
             docs = np.searchsorted(words.offsets, starts[asked], "right") - 1
             yield np.stack([docs, owners[listed], starts[asked] - shifts[listed]])
 
-    def _verify(self, words: Ragged, docs: np.ndarray, items: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    def _around_anchors(self, words: Ragged, shingles: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of document, item, first shingle and length of stretches that cover all passages with an anchor."""
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[self._anchors >> 64 - _SIEVE_BITS] = True
+        sifted = np.flatnonzero(sieve[shingles >> 64 - _SIEVE_BITS])
+        lows, highs = (np.searchsorted(self._anchors, shingles[sifted], side) for side in ("left", "right"))
+        for some in _batches(highs - lows):
+            counts = highs[some] - lows[some]
+            items, places = self._anchored[ranges(lows[some], counts)], np.repeat(sifted[some], counts)
+            order = np.argsort(items, kind="stable")
+            items, places = items[order], places[order]
+            docs = np.searchsorted(words.offsets, places, "right") - 1
+            firsts = np.maximum(places - self._reaches[items] + 1, words.offsets[docs])
+            ends = np.minimum(places + self._reaches[items], words.offsets[docs + 1] - self._settings.shingle_words + 1)
+            apart = np.ones(len(places) + 1, bool)
+            apart[1:-1] = (items[1:] != items[:-1]) | (docs[1:] != docs[:-1]) | (firsts[1:] > ends[:-1])
+            opens, closes = apart[:-1], apart[1:]
+            stretches = np.stack([docs[opens], items[opens], firsts[opens], (ends[closes] - firsts[opens]).clip(0)])
+            yield from (stretches[:, batch] for batch in _batches(stretches[3]))
+
+    def _best_passages(
+        self, shingles: np.ndarray, docs: np.ndarray, items: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """As ``_candidates``, for the first of the passages in each stretch that hold most of its item."""
+        stretches, places = np.repeat(np.arange(len(docs)), counts), ranges(firsts, counts)
+        hit, slots = self._look_up(shingles[places], items[stretches])
+        stretches, places, slots = stretches[hit], places[hit], slots[hit]
+        owners, line = items[stretches], stretches << 32 | places
+        # A passage is tried from each hit on. A hit counts in those that reach it and begin after its last copy.
+        since = np.searchsorted(line, line - self._reaches[owners], "right")
+        order = np.argsort(slots, kind="stable")
+        again = np.flatnonzero(np.diff(slots[order]) == 0)
+        np.maximum.at(since, order[again + 1], order[again] + 1)
+        shares = self._weights[slots] / self._totals[owners]
+        held = np.cumsum(np.bincount(since, shares, len(shares)) - shares)
+        order = np.lexsort((-np.round(held, 9), stretches))
+        best = order[np.unique(stretches, return_index=True)[1]]
+        return np.stack([docs[stretches[best]], owners[best], places[best] + self._lengths[owners[best]] // 4])
+
+    def _verify(
+        self, words: Ragged, shingles: np.ndarray, docs: np.ndarray, items: np.ndarray, starts: np.ndarray
+    ) -> list[np.ndarray]:
         """The share of each item's weight in its passage, and the first word of the passage that matches.
 
         A passage reaches a quarter of the item's length beyond either end, to allow for inserted words.
@@ -200,17 +265,21 @@ class BenchmarkIndex:
         firsts = np.maximum(starts - lengths // 4, words.offsets[docs])
         ends = np.minimum(starts + lengths + lengths // 4, words.offsets[docs + 1])
         counts = np.maximum(ends - firsts - width + 1, 0)
-        shingles, weights, first_match = run_hashes(words.values, width), np.zeros(len(docs)), ends.copy()
+        weights, first_match = np.zeros(len(docs)), ends.copy()
         for some in np.array_split(np.arange(len(docs)), 1 + counts.sum() // (1 << 20)):
             passages, places = np.repeat(some, counts[some]), ranges(firsts[some], counts[some])
-            keys = self._keyed(shingles[places], items[passages])
-            slots = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-            hit = self._keys[slots] == keys
+            hit, slots = self._look_up(shingles[places], items[passages])
             held = np.unique(passages[hit] << 32 | slots[hit])
             np.add.at(weights, held >> 32, self._weights[held & 0xFFFFFFFF])
             np.minimum.at(first_match, passages[hit], places[hit])
         return [np.round(weights / self._totals[items], 9), first_match]
 
+    def _look_up(self, shingles: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each item holds its shingle, and if so the place of the shingle's weight."""
+        keys = self._keyed(shingles, items)
+        slots = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return self._keys[slots] == keys, slots
+
     @staticmethod
     def _keyed(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
         return shingles ^ mix(items.astype(np.uint64))
@@ -226,8 +295,8 @@ def find_contamination(
 
     ``matches`` lists ``item_id``, ``similarity`` and ``first_word`` for each item found, most similar
     first, then by id. Of equally good passages the first is given. Case and punctuation are ignored,
-    and texts of any length are searched whole. A verbatim copy is always found, and an edited one if
-    a window of it stays within the radius.
+    and texts of any length are searched whole. Every passage that reaches the threshold is found,
+    however it was edited. A passage is at most one and a half times as long as its item.
 
     A null or empty document is clean. An item that is null or shorter than a shingle matches
     nothing, a repeated item counts once, and an empty benchmark leaves all documents clean.

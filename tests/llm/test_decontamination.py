@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -22,6 +25,28 @@ def matches(spark, texts, items, **settings):
     return [[tuple(match.values()) for match in listed] for listed in column(found, "matches")]
 
 
+def matches_of_every_passage(texts, items):
+    """What ``matches`` should give for these lists of words, by weighing the passage from each word on."""
+
+    def shingles(text):
+        return [tuple(text[start : start + 5]) for start in range(len(text) - 4)]
+
+    sets = [set(shingles(item)) for item in items]
+    holders = Counter(shingle for own in sets for shingle in own)
+
+    def weight(held):
+        return math.fsum(1 / (1 + math.log(holders[shingle])) for shingle in held)
+
+    def best(text, item):
+        own, reach = sets[item], len(items[item]) + 2 * (len(items[item]) // 4) - 4
+        starts = [start for start, shingle in enumerate(text) if shingle in own]
+        shares = [round(weight(own.intersection(text[start : start + reach])) / weight(own), 9) for start in starts]
+        return item, max(shares), starts[shares.index(max(shares))]
+
+    found = [[best(text, n) for n, own in enumerate(sets) if not own.isdisjoint(text)] for text in map(shingles, texts)]
+    return [sorted((match for match in listed if match[1] >= 0.8), key=lambda match: -match[1]) for listed in found]
+
+
 @pytest.mark.parametrize("radius", [0, 2, 7, 12])
 @pytest.mark.parametrize("most_entries", [0, 1 << 20])
 def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius, most_entries):
@@ -79,6 +104,37 @@ def test_edited_copies_are_found_and_fragments_are_not(spark):
     assert not found[4:].any()
 
 
+@pytest.mark.parametrize("length, removed, inserted", [(38, 0, 8), (38, 0, 5), (51, 5, 5), (100, 15, 15), (60, 6, 0)])
+def test_every_copy_with_several_edited_words_is_found(spark, length, removed, inserted):
+    # The items and their damaged copies are made up for the test.
+    items, cut = [words(length, item, "cc") for item in range(100)], length // 2
+    texts = [
+        [*words(n % 20, n), *item[:cut], *words(inserted, (n, "new")), *item[cut + removed :], *words(n % 7, -n)]
+        for n, item in enumerate(items * 3)
+    ]
+    expected = matches_of_every_passage(texts, items)
+    found = matches(spark, [" ".join(text) for text in texts], map(" ".join, items))
+    assert sum(map(bool, found)) == len(texts)
+    assert found == expected
+
+
+def test_spliced_and_repetitive_texts_match_as_if_every_passage_were_weighed(spark):
+    # Made up for the test: items that repeat themselves or share a prompt, and texts spliced from them.
+    random = np.random.default_rng(0)
+    items = [words(length, length, "cc") for length in range(5, 85, 4)]
+    items += [words(4, item) * 5 + words(item, -item) for item in range(1, 9)]
+    items += [words(40, "prompt") + words(item, (item, "own")) for item in range(1, 13)]
+    texts = []
+    for number, item in enumerate(items * 15):
+        texts.append([])
+        for piece in range(random.integers(1, 5)):
+            start, end = random.integers(-len(item) // 2, len(item) // 2, 2).clip(0)
+            texts[-1] += item[start : len(item) - end] + words(random.choice([0, 1, 6, 90]), (number, piece))
+    expected = matches_of_every_passage(texts, items)
+    assert any(expected) and not all(expected)
+    assert matches(spark, [" ".join(text) for text in texts], map(" ".join, items)) == expected
+
+
 def test_a_prompt_that_items_share_weighs_little(spark):
     prompt = prose(50, "prompt")
     items = [f"{prompt} {prose(8, item)}" for item in range(40)]
