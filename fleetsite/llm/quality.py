@@ -5,21 +5,27 @@ al., "Mixture Proportion Estimation and PU Learning", 2021). With that prior, th
 can be written in terms of the two samples. A small network minimises that unbiased risk, held at or
 above zero so that it cannot profit from memorising (Kiryo et al., "Positive-Unlabeled Learning with
 Non-Negative Risk Estimator", 2017).
+
+The features of all distinct unlabelled texts are stored once, and every step sums over all of them.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsite.llm.fitting import draw_sample, fetch_sample, fit_logistic, sigmoid
+from fleetsite.llm.fitting import Linear, draw_sample, fetch_sample, minimise, sigmoid, softplus
 from fleetsite.llm.texts import SPLIT_AT_SPACE, Ragged, run_hashes, text_function, word_hashes
+from fleetsite.workspace import spool, stage
 
 _BYTE_CLASSES = [
     string.ascii_lowercase.encode() + bytes(range(128, 256)),
@@ -34,6 +40,8 @@ FEATURES = len(_BYTE_CLASSES) + len(_REPEAT_WIDTHS) + _LINE_AND_SIZE_FEATURES
 
 _HIDDEN_UNITS, _STEPS, _STEP_SIZE = 12, 300, 0.03
 _SCORE_BINS = 50
+# About 12 MB of features.
+_ROWS_PER_TASK = 1 << 16
 
 
 def text_features(texts: Sequence[bytes]) -> np.ndarray:
@@ -94,19 +102,24 @@ def train_quality_model(
     sample_rows: int = 20_000,
     prior: float | None = None,
 ) -> QualityModel:
-    """Fit on at most ``sample_rows`` distinct texts of each input.
+    """Fit on all distinct texts of ``unlabelled``, and at most ``sample_rows`` distinct ``trusted`` ones.
 
-    Unless it is given, the ``prior`` is estimated over all distinct texts of ``unlabelled``. If either
-    input is empty there is nothing to tell apart, and every text scores 0.5.
+    Unless it is given, the ``prior`` is estimated from the same texts. If either input is empty there
+    is nothing to tell apart, and every text scores 0.5.
     """
-    good, mixed = (_sample_features(rows, text, sample_rows) for rows in (trusted, unlabelled))
-    if not len(good) or not len(mixed):
+    good = _sample_features(trusted, text, sample_rows)
+    if not len(good) or unlabelled.isEmpty():
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), [0 * layer for layer in _initial_layers()], 0.5)
-    centre, scale = good.mean(axis=0), mixed.std(axis=0) + np.float32(0.05)
-    good, mixed = (good - centre) / scale, (mixed - centre) / scale
-    if prior is None:
-        prior = _estimate_prior(good, mixed, centre, scale, unlabelled.select(F.col(text).alias("text")))
-    return QualityModel(centre, scale, minimise_risk(good, mixed, prior), prior)
+    with _all_features(unlabelled, text) as mixed:
+        centre, scale = good.mean(axis=0), _deviations(mixed) + np.float32(0.05)
+
+        def scaled(block: np.ndarray) -> np.ndarray:
+            return (block - centre) / scale
+
+        good, mixed = scaled(good), mixed.map(scaled) if isinstance(mixed, RDD) else scaled(mixed)
+        if prior is None:
+            prior = _estimate_prior(good, mixed)
+        return QualityModel(centre, scale, minimise_risk(good, mixed, prior), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -130,25 +143,22 @@ def best_bin_prior(good_counts: np.ndarray, mixed_counts: np.ndarray) -> float:
     return float(np.clip(mixed[best] / (good[best] + doubt), 0.01, 0.99))
 
 
-def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> list[np.ndarray]:
+def minimise_risk(good: np.ndarray, mixed: np.ndarray | RDD, prior: float) -> list[np.ndarray]:
     """The layers that minimise the non-negative positive-unlabelled risk, found with Adam.
 
     The loss is the sigmoid, which is bounded. Under an unbounded one, confident scores would multiply
     a small error in the prior into a large error in the risk.
     """
-    inputs = np.vstack([good, mixed])
-    as_good = np.repeat(np.float32([prior / len(good), 0]), [len(good), len(mixed)])
-    as_bad = np.repeat(np.float32([-prior / len(good), 1 / len(mixed)]), [len(good), len(mixed)])
-    layers, decay = _initial_layers(inputs.shape[1]), 2e-4 + 0.3 / len(good)
+    layers, decay, count = _initial_layers(good.shape[1]), 2e-4 + 0.3 / len(good), _total(mixed, len)
     speeds, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
+    borders = np.cumsum([1, *(layer.size for layer in layers[:-1])])
     for step in range(1, _STEPS + 1):
-        hidden, margins = _forward(inputs, layers)
-        shares = sigmoid(margins)
+        as_good = prior * _score_sums(good, layers) / len(good)
+        as_bad = _total(mixed, lambda block: _score_sums(block, layers)) / count - as_good
         # A negative risk on bad texts is overfitting, which the step undoes instead of descending.
-        errors = (-as_bad if as_bad @ shares < 0 else as_bad - as_good) * shares * (1 - shares)
-        inner = np.outer(errors, layers[2]) * (1 - hidden**2)
-        slopes = [inputs.T @ inner + decay * layers[0], inner.sum(axis=0), hidden.T @ errors + decay * layers[2]]
-        for layer, slope, speed, square in zip(layers, [*slopes, errors.sum()], speeds, squares):
+        _, *slopes = np.split(-as_bad if as_bad[0] < 0 else as_bad - as_good, borders)
+        for layer, slope, pull, speed, square in zip(layers, slopes, (decay, 0, decay, 0), speeds, squares):
+            slope = slope.reshape(layer.shape) + pull * layer
             speed += 0.1 * (slope - speed)
             square += 0.01 * (slope**2 - square)
             size = _STEP_SIZE * (1 - step / _STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -167,27 +177,85 @@ def _forward(inputs: np.ndarray, layers: Sequence[np.ndarray]) -> tuple[np.ndarr
     return hidden, hidden @ layers[2] + layers[3]
 
 
-def _sample_features(rows: DataFrame, text: str, size: int) -> np.ndarray:
+def _score_sums(inputs: np.ndarray, layers: Sequence[np.ndarray]) -> np.ndarray:
+    """The sum of the inputs' scores, followed by its slope in each weight of each layer."""
+    hidden, margins = _forward(inputs, layers)
+    shares = sigmoid(margins)
+    errors = shares * (1 - shares)
+    inner = np.outer(errors, layers[2]) * (1 - hidden**2)
+    sums = [shares.sum(), (inputs.T @ inner).ravel(), inner.sum(axis=0), hidden.T @ errors, errors.sum()]
+    return np.hstack(sums, dtype=float)
+
+
+def _measured(text: str) -> Column:
     measure = text_function(lambda texts: Ragged.of_matrix(text_features(texts)).to_arrow(), "ARRAY<FLOAT>")
+    return measure(F.col(text)).alias("features")
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return Ragged.from_arrow(rows["features"]).values.reshape(-1, FEATURES)
+
+
+def _sample_features(rows: DataFrame, text: str, size: int) -> np.ndarray:
     drawn = draw_sample(rows.select(F.col(text).alias("text")), size)
-    sample = fetch_sample(drawn, size, measure(F.col("text")).alias("features"))
-    return Ragged.from_arrow(sample["features"]).values.reshape(-1, FEATURES)
+    return _matrix(fetch_sample(drawn, size, _measured("text")))
+
+
+@contextmanager
+def _all_features(rows: DataFrame, text: str) -> Iterator[np.ndarray | RDD]:
+    """The features of every distinct text: as matrices on the executors, or as one if they fill only one task."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"block": [_matrix(batch).tobytes()]}) for batch in batches)
 
-def _estimate_prior(
-    good: np.ndarray, mixed: np.ndarray, centre: np.ndarray, scale: np.ndarray, corpus: DataFrame
-) -> float:
+    stored = stage(rows.select(F.xxhash64(text).alias("key"), _measured(text)).dropDuplicates(["key"]), spool)
+    if stored.rows <= _ROWS_PER_TASK:
+        yield _matrix(stored.frame.toArrow().sort_by("key"))
+        return
+    dealt = stored.frame.repartition(math.ceil(stored.rows / _ROWS_PER_TASK), "key").sortWithinPartitions("key")
+    packed = dealt.mapInArrow(pack, "block BINARY").rdd
+    # An RDD, so that the hundreds of short passes need no planning and no conversion of rows.
+    blocks = packed.map(lambda row: np.frombuffer(row.block, np.float32).reshape(-1, FEATURES))
+    try:
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        blocks.unpersist()
+
+
+def _total(features: np.ndarray | RDD, measure: Callable[[np.ndarray], np.ndarray | int]) -> np.ndarray | int:
+    """The sum of ``measure`` over all blocks of the features."""
+    return features.map(measure).sum() if isinstance(features, RDD) else measure(features)
+
+
+def _deviations(features: np.ndarray | RDD) -> np.ndarray:
+    count = _total(features, len)
+    mean = _total(features, lambda block: block.sum(axis=0, dtype=float)) / count
+    return np.sqrt(_total(features, lambda block: ((block - mean) ** 2).sum(axis=0)) / count).astype(np.float32)
+
+
+def _fit_ranker(good: np.ndarray, mixed: np.ndarray | RDD, ridge: float) -> Linear:
+    """Logistic regression of the good texts against all mixed ones."""
+
+    def loss_and_slope(block: np.ndarray, point: np.ndarray, target: int) -> np.ndarray:
+        margins = block @ point[:-1] + point[-1]
+        errors = sigmoid(margins) - target
+        return np.hstack([np.sum(softplus(margins) - target * margins), errors @ block, errors.sum()])
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = loss_and_slope(good, point, 1) + _total(mixed, lambda block: loss_and_slope(block, point, 0))
+        pull = np.append(ridge * point[:-1], 2e-3 * point[-1])
+        return sums[0] + pull @ point / 2, sums[1:] + pull
+
+    best = minimise(objective, np.zeros(FEATURES + 1))
+    return Linear(best[:-1], float(best[-1]))
+
+
+def _estimate_prior(good: np.ndarray, mixed: np.ndarray | RDD) -> float:
     """Score the whole corpus with a ranker fitted to half the good texts, and compare with the others."""
-    fitted, held_out = good[1::2], good[::2]
-    ranker = fit_logistic(np.vstack([fitted, mixed]), np.repeat([1, 0], [len(fitted), len(mixed)]), ridge=20)
-    margins = ranker.margins(held_out)
-    edges = np.quantile(margins, np.arange(1, _SCORE_BINS) / _SCORE_BINS) - 1e-6
-
-    def bins(texts: list[bytes]) -> pa.Array:
-        return pa.array(np.searchsorted(edges, ranker.margins((text_features(texts) - centre) / scale)))
-
-    # Copies count once, as they do in the samples that the prior will be applied to.
-    binned = corpus.groupBy(text_function(bins, "BIGINT")(F.col("text")))
-    counted = dict(binned.agg(F.count_distinct(F.xxhash64("text"))).collect())
-    corpus_counts = np.array([counted.get(number, 0) for number in range(_SCORE_BINS)])
-    return best_bin_prior(np.bincount(np.searchsorted(edges, margins), minlength=_SCORE_BINS), corpus_counts)
+    ranker = _fit_ranker(good[1::2], mixed, ridge=20)
+    edges = np.quantile(ranker.margins(good[::2]), np.arange(1, _SCORE_BINS) / _SCORE_BINS) - 1e-6
+
+    def counts(block: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(edges, ranker.margins(block)), minlength=_SCORE_BINS)
+
+    return best_bin_prior(counts(good[::2]), _total(mixed, counts))

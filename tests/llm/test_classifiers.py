@@ -50,6 +50,21 @@ def test_quality_prior_and_scores_need_no_bad_examples(spark):
     assert scores[200:] == [0, 0]
 
 
+@pytest.mark.parametrize("rows_per_task", [300, 1000])
+def test_quality_is_learned_from_every_unlabelled_text(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(quality, "_ROWS_PER_TASK", rows_per_task, raising=False)
+    trusted = [prose(30 + n % 50, ("trusted", n)) for n in range(80)]
+    # The junk is made up for the test: a common kind, and one too rare for a sample to hold.
+    junk = [" | ".join(words(40, n)) for n in range(200)] + ["#$% 0101 " * 40]
+    web = [prose(30 + n % 50, ("web", n)) for n in range(399)] + junk
+    model = quality.train_quality_model(documents(spark, trusted), documents(spark, web + web[:50]), sample_rows=100)
+    good, mixed = (quality.text_features([text.encode() for text in texts]) for texts in (trusted, web))
+    assert model.scale == pytest.approx(mixed.std(axis=0) + 0.05, abs=1e-5)
+    layers = quality.minimise_risk(*((rows - model.centre) / model.scale for rows in (good, mixed)), model.prior)
+    whole, texts = quality.QualityModel(model.centre, model.scale, layers, model.prior), list(map(str.encode, web))
+    assert model.scores(texts).to_pylist() == pytest.approx(whole.scores(texts).to_pylist(), abs=0.01)
+
+
 @pytest.mark.parametrize("prior", [0.75, 0.85, 0.865])
 def test_a_small_error_in_the_prior_does_not_lift_bad_texts(prior):
     points = np.random.default_rng(0).normal(size=(20_000, 4)).astype(np.float32)
