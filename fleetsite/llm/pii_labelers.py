@@ -81,7 +81,7 @@ _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DIGIT, _WORD = re.compile("[0-9]"), re.compile(r"[^\W\d_]+")
 _KEY_FORMATS = re.compile(
-    r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{30,255}|sk-[\w-]{20,255}|xox[abp]-[\w-]{10,255}|AIza[\w-]{35}"
+    r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{30,}+|sk-[\w-]{20,}+|xox[abp]-[\w-]{10,}+|AIza[\w-]{35}"
 )
 _KEY_MARKS = ("AKIA", "ASIA", "_", "sk-", "xox", "AIza")
 _CAPITALISED = r"[A-ZÀ-Þ][a-zß-ÿ]{1,20}+"
@@ -115,7 +115,7 @@ _PATTERNS = [
         ),
         ("name", " ", rf"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]{{1,20}}+(?: [A-Z]\.)?(?: {_CAPITALISED}\b){{1,3}}"),
         ("secret", _KEY_MARKS, rf"\b(?:{_KEY_FORMATS.pattern})"),
-        ("secret", "=:", r"""[=:] ?["']?+(?!/)([^\s"',;]{7,255}[^\s"',;.])"""),
+        ("secret", "=:", r"""[=:] ?["']?+(?!/)([^\s"',;]{7}(?:\.*+[^\s"',;.]++)++)"""),
     ]
 ]
 
