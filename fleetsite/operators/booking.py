@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 _KIND = ("end_slot", "first_slot", "asked", "priority")
 _SHARE_FIELDS = ("slot", "vehicles", "dealt", "chargers_before")
 _SHARES = pa.list_(pa.list_(pa.struct(dict.fromkeys(_SHARE_FIELDS, pa.int64()))))
-# A day's load is placed in about this many portions at most, each at the price of the moment.
+# A day's load is first placed in about this many portions, then refined to single chargers.
 _PORTIONS = 4_000
 
 
@@ -73,7 +73,7 @@ def _plan_day(kinds: list[dict], chargers: int, prices: list[float], charger_mw:
     def booked(*portions: np.ndarray) -> np.ndarray:
         charging = np.zeros_like(parked)
         for missing in portions:
-            _fill(charging, parked, missing.copy(), chargers, prices, charger_mw)
+            _fill(charging, parked, missing.copy(), chargers, prices, charger_mw, 1 + missing.sum() // _PORTIONS)
         return charging
 
     wanted = count * asked
@@ -82,6 +82,14 @@ def _plan_day(kinds: list[dict], chargers: int, prices: list[float], charger_mw:
         # Who is served and which slots are used can be chosen independently of each other.
         served = booked(*[wanted * (priority == level) for level in np.unique(priority)[::-1]]).sum(axis=0)
         charging = booked(served)
+    # No slot is more than a portion above its best load, so that much is placed again in halves (Hochbaum,
+    # "Lower and Upper Bounds for the Allocation Problem and Other Nonlinear Optimization Problems", 1994).
+    portion = 1 + charging.sum() // _PORTIONS
+    while portion > 1:
+        freed = np.clip(portion - charging.cumsum(axis=1) + charging, 0, charging)
+        charging -= freed
+        portion = (portion + 1) // 2
+        _fill(charging, parked, freed.sum(axis=0), chargers, prices, charger_mw, portion)
     dealt, before = (charging.cumsum(axis=axis) - charging for axis in (0, 1))
     shares: list[list[tuple]] = [[] for _ in kinds]
     for slot, kind in np.argwhere(charging):
@@ -90,10 +98,19 @@ def _plan_day(kinds: list[dict], chargers: int, prices: list[float], charger_mw:
 
 
 def _fill(
-    charging: np.ndarray, parked: np.ndarray, missing: np.ndarray, chargers: int, prices: list[float], charger_mw: float
+    charging: np.ndarray,
+    parked: np.ndarray,
+    missing: np.ndarray,
+    chargers: int,
+    prices: list[float],
+    charger_mw: float,
+    portion: int,
 ) -> None:
-    """Keep adding to the cheapest slot that can take more. Feasible loads form a polymatroid, so this is optimal."""
-    portion, load = 1 + missing.sum() // _PORTIONS, charging.sum(axis=1)
+    """Keep adding up to ``portion`` to the cheapest slot that can take more.
+
+    Feasible loads form a polymatroid, so this books all that can be had, and a portion of 1 is optimal.
+    """
+    load = charging.sum(axis=1)
     queue = sorted((prices[slot] + load[slot] * charger_mw, slot) for slot in np.flatnonzero(parked.any(axis=1)))
     while queue and missing.any():
         _, slot = heapq.heappop(queue)

@@ -10,6 +10,7 @@ from statistics import quantiles
 import pyarrow as pa
 import pytest
 
+from fleetsite.operators import booking
 from fleetsite.operators.charging import ChargingSetup, charging_needs, schedule_charging
 from fleetsite.plans import grid
 from tests.brute_force import demand_series, select
@@ -142,3 +143,29 @@ def test_need_is_what_was_driven_since_the_last_parking(spark):
     needs = charging_needs(annotated(spark, [*rows, report(time=MONDAY + 30 * HOUR)]), SETUP)
     found = [row.need_kwh for row in needs.orderBy("parked_from").collect()]
     assert found == pytest.approx([2 * SETUP.kwh_per_km, 6 * SETUP.kwh_per_km], rel=0.01)
+
+
+def day_loads(kinds, chargers, prices):
+    """The chargers in use in each slot, for (end slot, first slot, slots asked, priority, vehicles) tuples."""
+    loads = [0] * len(prices)
+    for shares in booking._plan_day([dict(enumerate(kind)) for kind in kinds], chargers, prices, 0.15):
+        for slot, vehicles, *_ in shares:
+            loads[slot] += int(vehicles)
+    return loads
+
+
+def test_a_large_fleet_is_spread_evenly_over_equal_prices():
+    assert day_loads([(96, 0, 10, 0, 96_000)], 10**9, [4000.0] * 96) == [10_000] * 96
+
+
+@pytest.mark.parametrize("chargers", [400, 10**9])
+@pytest.mark.parametrize("seed", range(4))
+def test_a_large_day_has_the_loads_of_booking_one_charger_at_a_time(monkeypatch, seed, chargers):
+    draw = random.Random(seed)
+    spans = [sorted(draw.sample(range(25), 2)) for _ in range(20)]
+    kinds = [(end, first, draw.randint(1, end - first), end % 3, draw.randint(1, 300)) for first, end in spans]
+    prices = [draw.uniform(4000, 4050) for _ in range(24)]
+    loads = day_loads(kinds, chargers, prices)
+    assert sum(loads) > booking._PORTIONS
+    monkeypatch.setattr(booking, "_PORTIONS", 10**9)
+    assert loads == day_loads(kinds, chargers, prices)
