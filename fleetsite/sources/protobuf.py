@@ -10,11 +10,14 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from fleetsite.functions.batches import in_slices
+
 try:
     from google.protobuf import (
         descriptor,
@@ -27,6 +30,9 @@ try:
 except ImportError:
     descriptor_pb2 = None
 
+# As Python objects, messages are tens of times their size, so only this much is decoded at a time.
+_SLICE_BYTES = 256 << 10
+
 _PACKAGE = "transit_realtime"
 # The vehicle-position part of the GTFS-Realtime standard: (number, name, type) of each field.
 _MESSAGES = {
@@ -142,12 +148,18 @@ def message_to_struct(payload: Column | str, layout: MessageLayout, schema: str)
             except (message.DecodeError, UnicodeDecodeError):
                 return None
 
-        for batch in batches:
-            yield pa.array(map(members, batch.to_pylist()), wanted)
+        for payloads in _few_at_a_time(batches):
+            yield pa.array(map(members, payloads), wanted)
 
     return decode.asNondeterministic()(payload)
 
 
+def _few_at_a_time(batches: Iterator[pa.Array]) -> Iterator[list[bytes | None]]:
+    for batch in batches:
+        for payloads in in_slices(batch, pc.binary_length(batch), _SLICE_BYTES):
+            yield payloads.to_pylist()
+
+
 def _picker(described: descriptor.Descriptor, wanted: pa.StructType) -> Callable[[message.Message], dict]:
     """A function that takes the wanted members from a message, skipping those of another shape."""
 
