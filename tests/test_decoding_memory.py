@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetsite.functions.batches import in_slices
-from fleetsite.plans import streams
-from tests.builders import MONDAY, report, snapshot, vehicle_poll, write_tables
+from fleetsite.operators.reports import decode_feed_protobuf
+from fleetsite.plans import feeds, streams
+from fleetsite.sources.protobuf import vehicle_feed_layout
+from tests.builders import MONDAY, frame, report, snapshot, vehicle_poll, write_tables
 
 POLL = vehicle_poll(1, MONDAY, snapshot(*[report(f"bus {n}", vehicle_label="x" * 200) for n in range(20)]))
 
@@ -47,3 +49,19 @@ def test_live_polls_are_scored_in_bounded_memory(spark, tmp_path, memory_growth)
     data = write_tables(tmp_path, feed_polls=[POLL], vehicle_reports=[report()])
     assert [row.density for row in streams.stream_score_against_history(spark, data).collect()] == [1] * 20
     assert memory_growth() < 1.5
+
+
+def test_archived_polls_are_decoded_in_bounded_memory(spark, tmp_path, memory_growth):
+    assert feeds.decode_feed_protobuf(spark, write_tables(tmp_path, feed_polls=[POLL])).count() == 20
+    assert memory_growth() < 1.5
+
+
+def test_reports_stay_with_their_poll_across_slices(spark):
+    lengths = [100_000, 10, None, 400_000, 100_000, 100_000, None, 100_000]
+    polls = [
+        vehicle_poll(number, MONDAY, length and snapshot(report(str(number), vehicle_label="x" * length)))
+        for number, length in enumerate(lengths)
+    ]
+    decoded = decode_feed_protobuf(frame(spark, "feed_polls", polls).coalesce(1), vehicle_feed_layout())
+    found = sorted(decoded.select("poll_id", "vehicle_id", F.length("vehicle_label")).collect())
+    assert found == [(number, str(number), length) for number, length in enumerate(lengths) if length]
