@@ -12,6 +12,8 @@ from fleetsite.workspace import Staged
 BROADCAST_ROWS_SETTING = "spark.fleetsite.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 MOST_HOT_KEYS = 10_000
+# A hash table cannot spill, so a lookup with more rows than this per shuffle partition is sorted instead.
+MOST_HASHED_ROWS = 2_000_000
 _HOT_KEY_SAMPLE = 0.05
 
 
@@ -28,7 +30,8 @@ def join_lookup(rows: DataFrame, lookup: Staged, keys: Sequence[str]) -> DataFra
     A lookup of a checked, small size is broadcast, and ``rows`` is never shuffled. Of a larger one
     only the keys that are commonest in a sample of ``rows`` are broadcast, whether or not the lookup
     has them. Their rows are then complete, and are salted so that they pass evenly through the
-    shuffled join that serves all other keys.
+    shuffled join that serves all other keys. There a task holds only its share of the lookup, and
+    ``rows`` stream past it unsorted.
     """
     limit = broadcast_limit(lookup)
     values = [name for name in lookup.frame.columns if name not in keys]
@@ -49,6 +52,8 @@ def join_lookup(rows: DataFrame, lookup: Staged, keys: Sequence[str]) -> DataFra
     salt = F.when(F.isnull("_hot__key"), 0).otherwise(F.spark_partition_id() + 1)
     # The lookup's salt is 0. As a constant it would be folded into a filter and leave the join key.
     unsalted = table.withColumn("_any_salt", F.explode(F.array(F.lit(0))))
+    if lookup.rows <= MOST_HASHED_ROWS * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        unsalted = unsalted.hint("shuffle_hash")
     return (
         rows.join(F.broadcast(prefixed(heaviest, "_hot_", heaviest.columns)), matches("_hot_"), "left")
         .withColumn("_salt", salt)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetsite.operators.joins import BROADCAST_ROWS_SETTING, join_lookup
-from fleetsite.plans import dashboard, feeds, grid, learning, movement, viability
+from fleetsite.plans import dashboard, feeds, grid, ingredients, learning, movement, viability
 from fleetsite.plans.inputs import grid_demand
 from fleetsite.plans.statements import statement
 from fleetsite.workspace import stage
@@ -59,6 +61,20 @@ def test_scoring_never_shuffles_or_sorts_the_reports(spark, sample_dir, plan_of,
         assert node not in plan
 
 
+@pytest.mark.parametrize("query", [ingredients.ev_viability_prob])
+def test_reports_are_not_sorted_to_join_a_large_map(spark, awkward_dir, no_room_to_broadcast, plan_of, query):
+    scored = query(spark, awkward_dir)
+    (join,) = [line for line in plan_of(scored).splitlines() if "Join" in line and "_salt" in line]
+    assert "ShuffledHashJoin" in join and "BuildRight" in join
+    assert_same_rows(scored, run_sql(statement(query.__name__), awkward_dir))
+
+
+def test_a_lookup_too_large_to_hash_gets_a_join_that_can_spill(spark, no_room_to_broadcast, plan_of):
+    rows = spark.range(10)
+    lookup = replace(stage(rows.withColumn("value", F.col("id"))), rows=10**12)
+    assert "ShuffledHashJoin" not in plan_of(join_lookup(rows, lookup, ["id"]))
+
+
 def test_position_filters_and_few_columns_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(dashboard.map_zoom_levels(spark, sample_dir))
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude)" in plan
