@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsite.functions.batches import in_slices
 from fleetsite.functions.epochs import HOUR_S, day_number
 from fleetsite.functions.geo import CELL, POSITION, distance_m, geo_bin, is_located, unit_vector
 from fleetsite.functions.numeric import is_finite
-from fleetsite.operators.joins import join_lookup
+from fleetsite.operators.joins import broadcast_limit, join_lookup
 from fleetsite.operators.movement import MAX_SPEED_KMH, consecutive_fixes
 from fleetsite.operators.spatial import CUBE, home_cube, in_nearby_cubes
-from fleetsite.workspace import spool, stage
+from fleetsite.workspace import Staged, spool, stage
 
 CHARGER_REACH_M = 200
 # Less than this is rounding, not a shortfall.
 NEGLIGIBLE_KWH = 1e-6
 
+# Bounds on distances are this much wider, so that rounding never rules out a charger in reach.
+_SLACK_M = 0.001
+# A task replays about so many steps at a time.
+_SLICE_STEPS = 16_384
+
 _EFFECT = ("shift", "low", "high")
+# Both follow a ``vehicle_id``.
+_STRETCH_COLUMNS = (
+    "battery_kwh DOUBLE, start BIGINT, shift DOUBLE, low DOUBLE, high DOUBLE, "
+    "shifts ARRAY<DOUBLE>, latitudes ARRAY<DOUBLE>, longitudes ARRAY<DOUBLE>"
+)
+_SHORT_LEG_COLUMNS = "latitude DOUBLE, longitude DOUBLE, shortfall_kwh DOUBLE, ran_flat BOOLEAN"
 
 
 def usable_chargers(chargers: DataFrame) -> DataFrame:
@@ -44,35 +59,28 @@ def locate_charging_gaps(
     A battery starts full. Between two fixes within ``reach_m`` of the same charger it charges at the
     best such charger's power, and any other leg drains it. Vehicles without a spec are left out.
 
-    Each step maps a charge to ``clamp(charge + shift, low, high)``, and such maps compose. So days
-    are replayed side by side, and only one map per day is chained through a vehicle's history.
+    Each step maps a charge to ``clamp(charge + shift, low, high)``, and such maps compose. So stretches
+    of up to a day are replayed side by side, and only one map for each is chained through a vehicle's history.
     """
-    limits = F.lit(0.0).alias("low"), F.col("battery_kwh").alias("high")
-    step = F.struct("vehicle_timestamp", "shift", *limits, *POSITION)
-    days = spool(
-        _energy_changes(reports, chargers, specs, reach_m)
-        .groupBy("vehicle_id", "battery_kwh", day_number("vehicle_timestamp").alias("day"))
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .withColumn("so_far", _composed("steps"))
-    )
-    whole_day = F.struct("day", *[F.element_at("so_far", -1)[name].alias(name) for name in _EFFECT])
-    mornings = (
-        days.groupBy("vehicle_id", "battery_kwh")
-        .agg(F.sort_array(F.collect_list(whole_day)).alias("days"))
-        .withColumn("so_far", _composed("days"))
-        .select("vehicle_id", F.inline(_with_charge_before("days", F.col("battery_kwh"))))
-        .select("vehicle_id", "day", F.col("before").alias("morning"))
+    vehicle = f"vehicle_id {reports.schema['vehicle_id'].dataType.simpleString()}"
+    changes = _energy_changes(reports, chargers, specs, reach_m)
+    stretches = spool(changes.mapInArrow(_stretches, f"{vehicle}, {_STRETCH_COLUMNS}"))
+    openings = (
+        stretches.groupBy("vehicle_id", "battery_kwh")
+        .agg(F.sort_array(F.collect_list(F.struct("start", *_EFFECT))).alias("stretches"))
+        .withColumn("so_far", _composed("stretches"))
+        .select("vehicle_id", F.inline(_with_charge_before("stretches", F.col("battery_kwh"))))
+        .select("vehicle_id", "start", F.col("before").alias("opening"))
     )
-    short = F.filter(_with_charge_before("steps", F.col("morning")), lambda leg: _shortfall(leg) > NEGLIGIBLE_KWH)
-    leg = F.col("leg")
     return (
-        days.join(mornings, ["vehicle_id", "day"])
-        .select("vehicle_id", F.explode(short).alias("leg"))
-        .groupBy(*[geo_bin(leg[axis]).alias(name) for axis, name in zip(POSITION, CELL)])
+        stretches.drop(*_EFFECT)
+        .join(openings, ["vehicle_id", "start"])
+        .mapInArrow(_short_legs, f"{vehicle}, {_SHORT_LEG_COLUMNS}")
+        .groupBy(*[geo_bin(axis).alias(name) for axis, name in zip(POSITION, CELL)])
         .agg(
-            F.sum(_shortfall(leg)).alias("shortfall_kwh"),
+            F.sum("shortfall_kwh").alias("shortfall_kwh"),
             F.count_distinct("vehicle_id").alias("distinct_vehicles"),
-            F.count_if(leg["before"] > 0).alias("flat_count"),
+            F.count_if("ran_flat").alias("flat_count"),
         )
     )
 
@@ -81,34 +89,108 @@ def _is_positive(name: str) -> Column:
     return is_finite(name) & (F.col(name) > 0)
 
 
-def _shortfall(leg: Column) -> Column:
-    return -leg["shift"] - leg["before"]
+def _banks_by_cube(chargers: DataFrame, reach_m: float) -> Staged:
+    """For each cube, the ``banks`` that may be within reach, strongest first.
 
-
-def _energy_changes(reports: DataFrame, chargers: DataFrame, specs: DataFrame, reach_m: float) -> DataFrame:
-    """Each fix of a vehicle with a spec at which its charge would ``shift``, were the battery endless."""
+    A bank is the ``chargers`` of one power that stand close together, with a circle that holds them all.
+    """
+    points = usable_chargers(chargers).withColumns(unit_vector(*POSITION))
+    plot = F.struct(*home_cube(reach_m / 2).values()).alias("plot")
+    spans = F.transform("chargers", lambda charger: distance_m(*[charger[name] for name in POSITION], *POSITION))
+    bank = F.struct("power_kw", *POSITION, F.array_max(spans).alias("radius_m"), "chargers")
     cubes = stage(
-        in_nearby_cubes(usable_chargers(chargers).withColumns(unit_vector(*POSITION)), 2 * reach_m, reach_m)
+        in_nearby_cubes(points, 2 * reach_m, reach_m)
+        .groupBy(*CUBE, plot, "power_kw")
+        .agg(F.collect_set(F.struct(*POSITION)).alias("chargers"), *[F.avg(name).alias(name) for name in POSITION])
         .groupBy(*CUBE)
-        .agg(F.sort_array(F.collect_set(F.struct("power_kw", *POSITION)), asc=False).alias("chargers")),
-        entries=F.sum(F.size("chargers")),
+        .agg(F.sort_array(F.collect_list(bank), asc=False).alias("banks")),
+        entries=F.sum(F.size("banks") + F.size(F.flatten("banks.chargers"))),
     )
+    return replace(cubes, rows=cubes.metrics["entries"] or 0)
+
+
+def _best_power(reach_m: float) -> Column:
+    """The highest power in ``banks`` of a charger that has a fix and its previous one within reach."""
 
-    def power_if_near(best: Column, charger: Column) -> Column:
-        site = [charger[name] for name in POSITION]
-        gaps = distance_m(*site, *POSITION), distance_m(*site, "previous.latitude", "previous.longitude")
-        return F.coalesce(best, F.when(F.greatest(*gaps) <= reach_m, charger["power_kw"]))
+    def has_both_within(site: Column, metres: Column | float) -> Column:
+        place = [site[name] for name in POSITION]
+        gaps = distance_m(*place, *POSITION), distance_m(*place, "previous.latitude", "previous.longitude")
+        return (gaps[0] <= metres) & (gaps[1] <= metres)
 
-    gained = F.aggregate("chargers", F.lit(None).cast("double"), power_if_near) * (F.col("gap_s") / HOUR_S)
+    # A distant bank is ruled out by its circle, and a near one is settled by its first charger in reach.
+    def power_if_near(best: Column, bank: Column) -> Column:
+        may_serve = has_both_within(bank, bank["radius_m"] + (reach_m + _SLACK_M))
+        serves = F.exists(bank["chargers"], lambda charger: has_both_within(charger, reach_m))
+        return F.coalesce(best, F.when(may_serve & serves, bank["power_kw"]))
+
+    stayed_close = F.col("distance_m") <= 2 * reach_m + _SLACK_M
+    return F.when(stayed_close, F.aggregate("banks", F.lit(None).cast("double"), power_if_near))
+
+
+def _energy_changes(reports: DataFrame, chargers: DataFrame, specs: DataFrame, reach_m: float) -> DataFrame:
+    """Each fix of a vehicle with a spec, and the ``shift`` of an endless battery ``since`` the fix before.
+
+    The fixes of a vehicle's ``day`` come together and in time order.
+    """
+    vehicles, banks = stage(current_specs(specs)), _banks_by_cube(chargers, reach_m)
+    gained = _best_power(reach_m) * (F.col("gap_s") / HOUR_S)
     used = F.when(F.col("derived_kmh") <= MAX_SPEED_KMH, F.col("distance_m") / 1000 * F.col("kwh_per_km"))
-    pairs = join_lookup(consecutive_fixes(reports), stage(current_specs(specs)), ["vehicle_id"])
+    pairs = join_lookup(consecutive_fixes(reports), vehicles, ["vehicle_id"])
     pairs = pairs.where(F.isnotnull("battery_kwh")).withColumns(unit_vector(*POSITION))
-    nearby = replace(cubes, rows=cubes.metrics["entries"] or 0)
-    return (
-        join_lookup(pairs.withColumns(home_cube(2 * reach_m)), nearby, CUBE)
-        .withColumn("shift", F.coalesce(gained, -used))
-        .where("shift != 0")
+    changes = join_lookup(pairs.withColumns(home_cube(2 * reach_m)), banks, CUBE).select(
+        "vehicle_id",
+        day_number("vehicle_timestamp").alias("day"),
+        "vehicle_timestamp",
+        F.col("previous.vehicle_timestamp").alias("since"),
+        F.coalesce(gained, -used, F.lit(0.0)).alias("shift"),
+        *[F.col(name).cast("double") for name in ("battery_kwh", *POSITION)],
     )
+    # Broadcast joins keep the order in which the fixes were paired.
+    if max(vehicles.rows, banks.rows) <= broadcast_limit(banks):
+        return changes
+    return changes.repartition("vehicle_id", "day").sortWithinPartitions("vehicle_id", "day", "vehicle_timestamp")
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack each unbroken run of a vehicle's fixes on one day into a row, with the map of the whole run.
+
+    Steps that change nothing are left out. A run may be cut anywhere, such as at the end of a batch.
+    """
+    for batch in filter(len, batches):
+        later, earlier = batch.slice(1), batch.slice(0, len(batch) - 1)
+        links = [("vehicle_id", "vehicle_id"), ("day", "day"), ("since", "vehicle_timestamp")]
+        follows = reduce(pc.and_, [pc.equal(later[own], earlier[other]) for own, other in links])
+        run = np.append(0, np.cumsum(~follows.fill_null(False).to_numpy(zero_copy_only=False)))
+        changes = batch["shift"].to_numpy() != 0
+        steps = batch.filter(changes)
+        offsets = np.append(np.flatnonzero(np.diff(run[changes], prepend=-1)), len(steps)).astype(np.int32)
+        maps = _scan(offsets, steps["shift"], np.zeros(len(steps)), steps["battery_kwh"])
+        firsts = steps.take(offsets[:-1])
+        yield pa.record_batch(
+            {name: firsts[name] for name in ("vehicle_id", "battery_kwh")}
+            | {"start": firsts["vehicle_timestamp"].cast(pa.int64())}
+            | {name: part[offsets[1:] - 1] for name, part in zip(_EFFECT, maps)}
+            | {f"{name}s": pa.ListArray.from_arrays(offsets, steps[name]) for name in ("shift", *POSITION)}
+        )
+
+
+def _short_legs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay stretches from their ``opening`` charge, and give the legs that the battery could not supply."""
+    for batch in batches:
+        for stretches in in_slices(batch, batch["shifts"].value_lengths(), _SLICE_STEPS):
+            offsets, shifts = _offsets(stretches["shifts"]), stretches["shifts"].flatten().to_numpy()
+            owner = np.repeat(np.arange(len(stretches)), np.diff(offsets))
+            opening, battery = (stretches[name].to_numpy()[owner] for name in ("opening", "battery_kwh"))
+            shift, low, high = _scan(offsets, shifts, np.zeros(len(shifts)), battery)
+            before = np.roll(np.clip(opening + shift, low, high), 1)
+            before[offsets[:-1]] = opening[offsets[:-1]]
+            missing = -shifts - before
+            short = np.flatnonzero(missing > NEGLIGIBLE_KWH)
+            yield pa.record_batch(
+                {"vehicle_id": stretches["vehicle_id"].take(owner[short])}
+                | {name: stretches[f"{name}s"].flatten().take(short) for name in POSITION}
+                | {"shortfall_kwh": missing[short], "ran_flat": before[short] > 0}
+            )
 
 
 def _with_charge_before(steps: str, start: Column) -> Column:
@@ -127,16 +209,25 @@ def _composed(steps: str) -> Column:
 
     @F.arrow_udf(f"ARRAY<STRUCT<{', '.join(f'{name} DOUBLE' for name in _EFFECT)}>>")
     def scan(*parts: pa.Array) -> pa.Array:
-        shift, low, high = (part.flatten().to_numpy().copy() for part in parts)
-        offsets = np.append(0, parts[0].value_lengths().to_numpy().cumsum())
-        place, reach = np.arange(len(shift)) - np.repeat(offsets[:-1], np.diff(offsets)), 1
-        # Every pass doubles the run of steps that each entry covers.
-        while len(late := np.flatnonzero(place >= reach)):
-            early = late - reach
-            low[late], high[late] = np.clip([low[early], high[early]] + shift[late], low[late], high[late])
-            shift[late] += shift[early]
-            reach *= 2
-        maps = pa.StructArray.from_arrays([shift, low, high], _EFFECT)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), maps)
+        offsets = _offsets(parts[0])
+        maps = _scan(offsets, *[part.flatten() for part in parts])
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(maps, _EFFECT))
 
     return scan(*[f"{steps}.{name}" for name in _EFFECT])
+
+
+def _offsets(lists: pa.Array) -> np.ndarray:
+    return np.append(0, lists.value_lengths().to_numpy().cumsum()).astype(np.int32)
+
+
+def _scan(offsets: np.ndarray, *maps: pa.Array | np.ndarray) -> list[np.ndarray]:
+    """Compose each clamping map with all before it in its list. The lists lie end to end, from their ``offsets``."""
+    shift, low, high = (np.asarray(part).copy() for part in maps)
+    place, reach = np.arange(len(shift)) - np.repeat(offsets[:-1], np.diff(offsets)), 1
+    # Every pass doubles the run of steps that each entry covers.
+    while len(late := np.flatnonzero(place >= reach)):
+        early = late - reach
+        low[late], high[late] = np.clip([low[early], high[early]] + shift[late], low[late], high[late])
+        shift[late] += shift[early]
+        reach *= 2
+    return [shift, low, high]

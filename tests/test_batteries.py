@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
+from fleetsite.operators import batteries
+from fleetsite.operators.joins import BROADCAST_ROWS_SETTING
 from fleetsite.plans import grid
+from fleetsite.workspace import spool
 from tests.brute_force import distances, select
 from tests.builders import HOUR, MONDAY, numbered, report, write_tables
 from tests.compare import assert_same_rows
@@ -62,3 +66,48 @@ def test_a_battery_carries_its_charge_over_midnight_and_fills_only_to_its_brim(s
     second, third = sorted(grid.locate_charging_gaps(spark, data).collect())
     assert second == pytest.approx((53.018, -6.0, 1.003, 1, 2), abs=1e-3)
     assert third == pytest.approx((53.027, -6.0, 1.001, 1, 0), abs=1e-3)
+
+
+@pytest.fixture
+def crowded_depot(tmp_path):
+    """Three buses that roam over midnight in and around a depot with hundreds of chargers."""
+    chance = random.Random(1)
+
+    def place(spread):
+        return 53 + chance.uniform(-spread, spread), -6 + chance.uniform(-spread, spread)
+
+    chargers = [(*place(0.001), chance.choice([3.7, 7.4, 11.0])) for _ in range(300)]
+    return write_tables(
+        tmp_path,
+        vehicle_reports=[report(bus, MONDAY + 60 * n, place(0.004)) for bus in "abc" for n in range(-100, 100)],
+        depot_chargers=numbered("depot_chargers", *chargers),
+        vehicle_specs=numbered("vehicle_specs", ("a", 0.5, 1.0), ("b", 2.0, 0.4), ("c", 9.0, 1.0)),
+    )
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The frames that the replay stores on its way."""
+    frames = []
+    monkeypatch.setattr(batteries, "spool", lambda frame: frames.append(frame) or spool(frame))
+    return frames
+
+
+@pytest.mark.parametrize("broadcast_rows", [2, 50_000])
+def test_a_crowded_depot_is_searched_once_and_each_day_is_one_row(spark, crowded_depot, stored, capsys, broadcast_rows):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, broadcast_rows)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_rows(grid.locate_charging_gaps(session, crowded_depot), replayed(crowded_depot))
+    (days,) = stored
+    days.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("aggregate(") == 1
+    assert "collect_list" not in plan
+    assert days.count() == 6
+
+
+def test_a_day_may_be_cut_at_the_end_of_any_batch(spark, crowded_depot):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    assert_same_rows(grid.locate_charging_gaps(session, crowded_depot), replayed(crowded_depot))
