@@ -125,8 +125,8 @@ def message_to_json(payload: Column | str, layout: MessageLayout) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _JsonDecoder(layout.message_class())
-        for batch in batches:
-            yield pa.array([decoder.decode(raw) for raw in batch.to_pylist()], pa.string())
+        for payloads in _few_at_a_time(batches):
+            yield pa.array([decoder.decode(raw) for raw in payloads], pa.string())
 
     # Without this mark, a filter on the result would be pushed down and decode everything twice.
     return decode.asNondeterministic()(payload)

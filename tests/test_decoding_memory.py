@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetsite.functions.batches import in_slices
 from fleetsite.operators.reports import decode_feed_protobuf
-from fleetsite.plans import feeds, streams
+from fleetsite.plans import feeds, streams, viability
 from fleetsite.sources.protobuf import vehicle_feed_layout
 from tests.builders import MONDAY, frame, report, snapshot, vehicle_poll, write_tables
 
@@ -65,3 +65,9 @@ def test_reports_stay_with_their_poll_across_slices(spark):
     decoded = decode_feed_protobuf(frame(spark, "feed_polls", polls).coalesce(1), vehicle_feed_layout())
     found = sorted(decoded.select("poll_id", "vehicle_id", F.length("vehicle_label")).collect())
     assert found == [(number, str(number), length) for number, length in enumerate(lengths) if length]
+
+
+def test_polls_are_landed_in_bounded_memory(spark, tmp_path, memory_growth):
+    data = write_tables(tmp_path, feed_polls=[POLL], feed_files=[], grid_polls=[])
+    assert [row.report_count for row in viability.ingest_then_transform(spark, data).collect()] == [20]
+    assert memory_growth() < 1.5
