@@ -61,7 +61,7 @@ def test_scoring_never_shuffles_or_sorts_the_reports(spark, sample_dir, plan_of,
         assert node not in plan
 
 
-@pytest.mark.parametrize("query", [ingredients.ev_viability_prob])
+@pytest.mark.parametrize("query", [ingredients.ev_viability_prob, viability.score_report_history])
 def test_reports_are_not_sorted_to_join_a_large_map(spark, awkward_dir, no_room_to_broadcast, plan_of, query):
     scored = query(spark, awkward_dir)
     (join,) = [line for line in plan_of(scored).splitlines() if "Join" in line and "_salt" in line]
