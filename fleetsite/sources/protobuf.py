@@ -7,6 +7,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ except ImportError:
 
 # As Python objects, messages are tens of times their size, so only this much is decoded at a time.
 _SLICE_BYTES = 256 << 10
+# Of a larger message, only this many entries of a list are Python objects at a time.
+_SLICE_ENTRIES = 1_000
 
 _PACKAGE = "transit_realtime"
 # The vehicle-position part of the GTFS-Realtime standard: (number, name, type) of each field.
@@ -140,7 +143,8 @@ def message_to_struct(payload: Column | str, layout: MessageLayout, schema: str)
     @F.arrow_udf(schema)
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         message_class = layout.message_class()
-        pick = _picker(message_class.DESCRIPTOR, wanted)
+        pick = _picker(message_class.DESCRIPTOR, wanted, _each)
+        pick_lazily = _picker(message_class.DESCRIPTOR, wanted, map)
 
         def members(raw: bytes | None) -> dict | None:
             try:
@@ -148,8 +152,15 @@ def message_to_struct(payload: Column | str, layout: MessageLayout, schema: str)
             except (message.DecodeError, UnicodeDecodeError):
                 return None
 
+        def in_parts(raw: bytes) -> pa.Array:
+            try:
+                return _packed_row(pick_lazily(message_class.FromString(raw)), wanted)
+            except (message.DecodeError, UnicodeDecodeError):
+                return pa.array([None], wanted)
+
         for payloads in _few_at_a_time(batches):
-            yield pa.array(map(members, payloads), wanted)
+            is_large = len(payloads[0] or b"") > _SLICE_BYTES
+            yield in_parts(*payloads) if is_large else pa.array(map(members, payloads), wanted)
 
     return decode.asNondeterministic()(payload)
 
@@ -160,12 +171,31 @@ def _few_at_a_time(batches: Iterator[pa.Array]) -> Iterator[list[bytes | None]]:
             yield payloads.to_pylist()
 
 
-def _picker(described: descriptor.Descriptor, wanted: pa.StructType) -> Callable[[message.Message], dict]:
-    """A function that takes the wanted members from a message, skipping those of another shape."""
+def _packed_row(members: dict, wanted: pa.StructType) -> pa.Array:
+    """One row of ``members``. Lists that are given as iterators move to Arrow a part at a time."""
+
+    def column(value: object, kind: pa.DataType) -> pa.Array:
+        if not isinstance(value, Iterator):
+            return pa.array([value], kind)
+        parts = iter(lambda: list(islice(value, _SLICE_ENTRIES)), [])
+        entries = pa.concat_arrays([pa.array(part, kind.value_type) for part in parts])
+        return pa.ListArray.from_arrays([0, len(entries)], entries, kind)
+
+    columns = [column(members.get(field.name), field.type) for field in wanted]
+    return pa.StructArray.from_arrays(columns, fields=list(wanted))
+
+
+def _picker(
+    described: descriptor.Descriptor, wanted: pa.StructType, each: Callable
+) -> Callable[[message.Message], dict]:
+    """A function that takes the wanted members from a message, skipping those of another shape.
+
+    ``each`` applies a converter to the entries of one of the message's own repeated fields.
+    """
 
     def converter(field: descriptor.FieldDescriptor, kind: pa.DataType) -> Callable | None:
         if field.message_type:
-            return _picker(field.message_type, kind) if pa.types.is_struct(kind) else None
+            return _picker(field.message_type, kind, _each) if pa.types.is_struct(kind) else None
         if not pa.types.is_string(kind):
             return None
         if field.enum_type:
@@ -177,7 +207,7 @@ def _picker(described: descriptor.Descriptor, wanted: pa.StructType) -> Callable
         kind = wanted.field(field.json_name).type
         if field.is_repeated == pa.types.is_list(kind):
             if convert := converter(field, kind.value_type if field.is_repeated else kind):
-                forms[field.number] = field.json_name, partial(_each, convert) if field.is_repeated else convert
+                forms[field.number] = field.json_name, partial(each, convert) if field.is_repeated else convert
 
     def pick(parsed: message.Message) -> dict:
         return {form[0]: form[1](value) for field, value in parsed.ListFields() if (form := forms.get(field.number))}

@@ -71,3 +71,35 @@ def test_polls_are_landed_in_bounded_memory(spark, tmp_path, memory_growth):
     data = write_tables(tmp_path, feed_polls=[POLL], feed_files=[], grid_polls=[])
     assert [row.report_count for row in viability.ingest_then_transform(spark, data).collect()] == [20]
     assert memory_growth() < 1.5
+
+
+def fleet_poll(number, vehicles):
+    return vehicle_poll(number, MONDAY, snapshot(*[report(f"bus {n}") for n in range(vehicles)]))
+
+
+def test_a_large_poll_is_never_held_whole_as_python_objects(spark, monkeypatch):
+    decoders, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda decode: decoders.append(decode) or arrow_udf(kind)(decode))
+    decode_feed_protobuf(frame(spark, "feed_polls", [POLL]), vehicle_feed_layout())
+    payload = fleet_poll(1, 20_000)["payload"]
+    batch = pa.array([payload])
+    tracemalloc.start()
+    try:
+        (decoded,) = decoders[-1](iter([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(decoded[0]["entity"]) == 20_000
+    assert peak < 4 * len(payload)
+
+
+def test_a_large_poll_gives_all_its_reports_in_order_or_none(spark):
+    large = fleet_poll(1, 6_500)
+    assert len(large["payload"]) > 256 << 10
+    # Made up for the test: a payload that is cut off, and one whose last vehicle is not named in UTF-8.
+    damaged = [large["payload"][:-1], large["payload"].replace(b"bus 6499", b"bus\xff6499")]
+    polls = [large, fleet_poll(2, 3), *({**large, "poll_id": 3, "payload": payload} for payload in damaged)]
+    rows = decode_feed_protobuf(frame(spark, "feed_polls", polls).coalesce(1), vehicle_feed_layout()).collect()
+    expected = [(poll, n + 1, f"bus {n}") for poll, vehicles in [(1, 6_500), (2, 3)] for n in range(vehicles)]
+    assert [(row.poll_id, row.entity_no, row.vehicle_id) for row in rows] == expected
+    assert [row[1:] for row in rows[:3]] == [row[1:] for row in rows[-3:]]
