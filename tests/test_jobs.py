@@ -14,6 +14,7 @@ from fleetsite.operators.density import Scoring
 from fleetsite.operators.grid import ReadingPaths
 from fleetsite.plans import viability
 from fleetsite.plans.catalogue import all_queries
+from fleetsite.session import SMALL_FILE_SETTINGS
 from fleetsite.sinks.files import write_raw_snapshots
 from fleetsite.sinks.jdbc import embedded_database
 from fleetsite.sinks.parquet import ParquetStore
@@ -66,6 +67,25 @@ def test_load_takes_zone_cell_size_penalties_and_weights(spark, tmp_path):
     assert_same_rows(database.read(spark, results.HOURLY), [(13, 1), (12, 2)])
 
 
+def test_load_packs_small_snapshots_into_few_files_and_keeps_odd_reports(spark, raw, tmp_path):
+    rows = [report(), report(), report(None), report(time=None, at=(None, None), speed=None)]
+    for poll in range(1, 101):
+        (raw / file_name(MONDAY + poll)).write_text(json.dumps(snapshot(*rows)))
+    # Made-up downloads without any content, and without entities.
+    (raw / "empty.json").touch()
+    (raw / "bare.json").write_text("{}")
+    session, store = spark.newSession(), ParquetStore(str(tmp_path / "out"))
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+
+    run = results.transform_and_load(session, str(raw), store, "overwrite")
+    assert len(run.reports.inputFiles()) == 1
+    assert not SMALL_FILE_SETTINGS.keys() & session.conf.getAll.keys()
+    assert (run.row_counts[results.HUBS], run.malformed_files) == (403, 2)
+    cells = [(53.35, -6.26, 18.0, 202), (54.0, -7.0, 18.0, 1), (None, None, None, 100)]
+    assert_same_rows(store.read(spark, results.BOTTLENECKS), cells)
+    assert_same_rows(store.read(spark, results.HOURLY), [(0, 203), (None, 100)])
+
+
 def test_a_second_appending_run_keeps_one_row_per_cell_and_hour(spark, awkward_dir, tmp_path):
     first = as_tuples(viability.ingest_then_transform(spark, awkward_dir, str(tmp_path), "append"))
     second = viability.ingest_then_transform(spark, awkward_dir, str(tmp_path), "append")
