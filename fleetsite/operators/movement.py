derived_speeds: shuffle positions once, by vehicle and day

Symptom: For 48 MB of reports the query wrote 146 MB of shuffle and read 206 MB.
Evidence: Positions were shuffled by vehicle and second to pick the fixes (60 MB, read twice), then by vehicle and day to pair them (80 MB).
Fix: One shuffle by vehicle and day serves both steps. A scan of ids and times finds crowded days, or a history of mostly repeats, and those are still reduced to fixes first, so no task fills up.
Effect: at 1 GB of input CPU 357 -> 296 s, shuffle 1.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.56 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 269 MB; at 6 GB of input CPU 1458 -> 1039 s, shuffle 11.01 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 6.24 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 470 -> 404 MB; with hot keys, at 1 GB of input CPU 400 -> 324 s, shuffle 1.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.56 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 269 MB.

@@ -4,8 +4,8 @@ A *fix* is a vehicle's one position at one second. A *leg* joins two consecutive
 close enough in time and space to have been driven.
 
 A shared placeholder id can hold a large part of all reports, so no window here spans a vehicle's
-reports. Reports are reduced to fixes first, which leaves at most 86,400 rows per vehicle and day,
-and windows run over one such day or over one summary row per day.
+reports. A crowded day's reports are reduced to fixes first, which leaves at most 86,400 rows per
+vehicle and day, and windows run over one day or over one summary row per day.
 """
 
 from __future__ import annotations
@@ -21,14 +21,26 @@ from fleetsite.functions.numeric import floor_to
 from fleetsite.functions.speed import KMH_PER_MPS
 from fleetsite.operators.ordering import with_adjacent
 from fleetsite.operators.reports import tracked
+from fleetsite.operators.skew import split_crowded
 from fleetsite.workspace import materialize
 
 MAX_GAP_S = 300
 MAX_SPEED_KMH = 130
 
 
-def fixes(reports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One position per vehicle and second: the lowest latitude, then longitude, it reported."""
+def fixes(reports: DataFrame, carry: Sequence[str] = (), by_day: bool = False) -> DataFrame:
+    """One position per vehicle and second: the lowest latitude, then longitude, it reported.
+
+    Reports that come ``by_day``, as from ``positions_by_day``, keep their ``day`` and need only a sort.
+    """
+    if by_day:
+        lowest_first = vehicle_day().orderBy("vehicle_timestamp", *POSITION, *carry)
+        return (
+            tracked(reports)
+            .withColumn("_earlier", F.lag("vehicle_timestamp").over(lowest_first))
+            .where("vehicle_timestamp IS DISTINCT FROM _earlier")
+            .select("vehicle_id", "day", "vehicle_timestamp", *POSITION, *carry)
+        )
     return (
         tracked(reports)
         .groupBy("vehicle_id", "vehicle_timestamp")
@@ -74,10 +86,27 @@ def _measure(paired: DataFrame) -> DataFrame:
     ).withColumn("derived_kmh", F.when(F.col("gap_s") <= MAX_GAP_S, speed))
 
 
+def positions_by_day(reports: DataFrame) -> DataFrame:
+    """The tracked positions with their ``day``, partitioned by vehicle and day.
+
+    That one shuffle serves both ``fixes`` and the windows over them. It combines nothing, so a day with
+    more reports than seconds is reduced to its fixes before it meets in one task.
+    """
+    fix_key = ["vehicle_id", "vehicle_timestamp"]
+    ordinary, crowded = split_crowded(reports, ["vehicle_id", "report_date"], DAY_S, identity=fix_key)
+    positions = tracked(ordinary).select(*fix_key, *POSITION).unionByName(fixes(crowded))
+    # ``with_adjacent`` would make a new key of a nullable day, and shuffle again.
+    day = F.coalesce(day_number("vehicle_timestamp"), F.lit(0))
+    return positions.repartition("vehicle_id", day).withColumns(
+        {"day": day, "is_located": F.lit(True), "is_timed": F.lit(True)}
+    )
+
+
 def consecutive_fixes(reports: DataFrame) -> DataFrame:
     """Each fix with its ``previous`` one, however old, and the time, distance and speed since then."""
-    day = day_number("vehicle_timestamp")
-    return _measure(with_adjacent(fixes(reports), ["vehicle_id"], ["vehicle_timestamp"], day, "previous", POSITION))
+    daily = fixes(positions_by_day(reports), by_day=True)
+    paired = with_adjacent(daily, ["vehicle_id"], ["vehicle_timestamp"], F.col("day"), "previous", POSITION)
+    return _measure(paired.drop("day"))
 
 
 def derived_speeds(reports: DataFrame) -> DataFrame:

@@ -56,6 +56,20 @@ def test_derived_speeds(check):
     check(movement.derived_speeds, rows, expected)
 
 
+def test_derived_speeds_of_repeated_and_unusable_reports(check):
+    unusable = seen(None, [0, 30]) + [report("", None), report("", 0), report("", 2**63 - 1)]
+    unusable += [report("", MONDAY + 5, at) for at in [(None, 1.0), (math.nan, 1.0), (0.0, 1.0), (91.0, 1.0)]]
+    rows = seen("", [-1, 3 * DAY, 3 * DAY], NORTH) + seen("", [-1, -1]) + seen(" ", [0])
+    expected = [
+        ("", MONDAY - 1, *HERE, None, None, None, False),
+        ("", MONDAY + 3 * DAY, *NORTH, 3 * DAY + 1, STEP_M, None, False),
+        (" ", MONDAY, *HERE, None, None, None, False),
+    ]
+    check(movement.derived_speeds, rows + unusable, expected)
+    check(movement.derived_speeds, unusable, [])
+    check(movement.derived_speeds, [], [])
+
+
 def test_vehicle_daily_distance(check):
     # The legs: over midnight, standing, too slow to count, 133 km/h, and 129 km/h.
     rows = seen("a", [DAY - 100, DAY + 561, DAY + 622]) + seen("a", [DAY + 200, DAY + 260, DAY + 591], NORTH)

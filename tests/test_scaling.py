@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetsite.operators.joins import BROADCAST_ROWS_SETTING, join_lookup
+from fleetsite.operators.movement import derived_speeds, positions_by_day
+from fleetsite.operators.reports import annotate
+from fleetsite.operators.skew import split_crowded
 from fleetsite.plans import dashboard, feeds, grid, ingredients, learning, movement, viability
 from fleetsite.plans.inputs import grid_demand
 from fleetsite.plans.statements import statement
 from fleetsite.workspace import stage
+from tests.builders import DAY, MONDAY, frame, report
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -96,6 +100,45 @@ def test_no_window_spans_all_fixes_of_a_vehicle(spark, sample_dir, plan_of, quer
     assert all("day#" in partitioning or "_block#" in partitioning for partitioning in over_fixes)
 
 
+def with_crowd(spark, crowd, times):
+    """The raw reports of ``crowd`` many ``times`` over, beside 300,000 that have no copy."""
+    numbers = spark.range(300_000, numPartitions=4)
+    copies = numbers.where(F.col("id") < times).crossJoin(F.broadcast(frame(spark, "vehicle_reports", crowd)))
+    fleet = numbers.crossJoin(F.broadcast(frame(spark, "vehicle_reports", [report()]))).withColumns(
+        {"vehicle_id": (F.col("id") % 100).cast("string"), "vehicle_timestamp": MONDAY - DAY + F.col("id")}
+    )
+    return copies.union(fleet).drop("id")
+
+
+def test_crowded_keys_are_set_apart_whole(spark):
+    rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    ordinary, crowded = split_crowded(rows, ["key"], 1_000, identity=["id"])
+    assert_same_rows(crowded.groupBy("key").count(), [(-1, 10_000)])
+    assert_same_rows(ordinary.agg(F.count("*"), F.count("key"), F.min("key")), [(20_000, 10_000, 1)])
+
+
+@pytest.mark.parametrize(("copies", "sizes"), [(1, [3_000, 0]), (3, [0, 3_000])])
+def test_all_rows_are_crowded_where_most_are_repeats(spark, copies, sizes):
+    rows = spark.range(3_000).selectExpr(f"id DIV {copies} AS key")
+    assert [part.count() for part in split_crowded(rows, ["key"], 1_000, identity=["key"])] == sizes
+
+
+def test_positions_are_shuffled_once_to_derive_speeds(spark, sample_dir, no_room_to_broadcast, plan_of):
+    speeds = movement.derived_speeds(spark, sample_dir)
+    speeds.collect()
+    as_run = plan_of(speeds).partition("== Initial Plan ==")[0]
+    assert as_run.count("FileScan") == 1
+    assert as_run.partition("FileScan")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_a_crowded_day_is_reduced_before_it_meets_in_one_task(spark):
+    crowd = [report("0", MONDAY + second, (north, -6.26)) for second in (0, 60, DAY - 1) for north in (53.36, 53.34)]
+    reports, once = (annotate(with_crowd(spark, crowd, times)) for times in (30_000, 1))
+    # The crowd adds two seconds to those that its vehicle reports anyway.
+    assert positions_by_day(reports).count() == 300_002
+    assert_same_rows(*(derived_speeds(rows).where("vehicle_id = '0'") for rows in (reports, once)))
+
+
 def test_each_payload_is_parsed_once(spark, sample_dir, plan_of):
     flattening = plan_of(feeds.flatten_vehicle_positions(spark, sample_dir))
     assert flattening.count("from_json(StructField(_sealed") == 1
