deduplicate_reports: shuffle reports instead of their summaries

Symptom: For 48 MB of reports the query wrote and read 146 MB of shuffle.
Evidence: Aggregating before the shuffle only cut 2,898,299 rows to 2,686,759, and each of those carried three structs with its position in them.
Fix: The six needed columns are shuffled first and summarised afterwards. Pairs with very many copies, or a history of mostly repeats, are found by a scan of the keys and still combined first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 370 -> 314 s, shuffle 1.53 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.45 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1136 -> 1181 s, shuffle 9.22 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.70 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 327 -> 346 s, shuffle 1.53 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.45 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -13,6 +13,7 @@ from fleetsite.functions.geo import POSITION
 from fleetsite.functions.scores import TRUST_RULES, TrustRule
 from fleetsite.functions.speed import has_plausible_speed
 from fleetsite.operators.ordering import exact_percentiles, value_counts
+from fleetsite.operators.skew import split_crowded
 from fleetsite.workspace import stage
 
 POLL_INTERVAL_S = 65
@@ -21,6 +22,8 @@ VALID = "valid"
 
 # Levels of nesting that one pass over the documents unfolds. A vehicle feed has five below its top.
 _LEVELS_PER_PASS = 5
+# So many copies of one report are still little for a task. A tracker with a stopped clock can send far more.
+_MOST_SHUFFLED_COPIES = 10_000
 
 
 def trust_rule_breakdown(reports: DataFrame, rules: Sequence[TrustRule] = TRUST_RULES) -> DataFrame:
@@ -64,20 +67,26 @@ def _lacks_position() -> Column:
 
 
 def deduplicate_reports(raw_reports: DataFrame) -> DataFrame:
-    """One row per vehicle and measurement time: its first serving, and what the copies were like."""
-    kept = ["feed_timestamp", *POSITION, "speed_mps"]
+    """One row per vehicle and measurement time: its first serving, and what the copies were like.
+
+    A partial summary is three times as wide as a report, so only reports with many copies are
+    summarised before the shuffle.
+    """
+    pair, kept = ["vehicle_id", "vehicle_timestamp"], ["feed_timestamp", *POSITION, "speed_mps"]
     nulls_last = [key for name in kept for key in (F.isnull(name).alias(f"no_{name}"), name)]
     position = F.struct(*POSITION)
-    return (
-        raw_reports.where("vehicle_id IS NOT NULL AND vehicle_timestamp IS NOT NULL")
-        .groupBy("vehicle_id", "vehicle_timestamp")
-        .agg(
+
+    def summarised(reports: DataFrame) -> DataFrame:
+        return reports.groupBy(*pair).agg(
             *[F.min(F.struct(*nulls_last))[name].alias(name) for name in kept],
             F.count("*").alias("copy_count"),
             F.max("feed_timestamp").alias("last_feed_timestamp"),
             (F.min(position) != F.max(position)).alias("positions_differ"),
         )
-    )
+
+    identified = raw_reports.select(*pair, *kept).where("vehicle_id IS NOT NULL AND vehicle_timestamp IS NOT NULL")
+    ordinary, crowded = split_crowded(identified, pair, _MOST_SHUFFLED_COPIES, identity=pair)
+    return summarised(ordinary.repartition(*pair)).union(summarised(crowded))
 
 
 def feed_coverage_gaps(

@@ -139,6 +139,17 @@ def test_deduplicate_reports(check):
     check(quality.deduplicate_reports, rows, expected)
 
 
+def test_deduplicate_odd_reports_among_many_without_a_copy(check):
+    keyless = [report(None, 0), report(None, 0), report("a", None)]
+    rows = [report("a", -1, (latitude, 1.0), feed_timestamp=5) for latitude in (None, math.nan, 9.0)]
+    rows += [report("", 0, (None, None), None, feed_timestamp=None)] * 2 + seen("b", range(10))
+    expected = [("a", -1, 5, 9.0, 1.0, 5.0, 3, 5, True), ("", 0, None, None, None, None, 2, None, False)]
+    expected += [("b", time, time + 10, *HERE, 5.0, 1, time + 10, False) for time in range(MONDAY, MONDAY + 10)]
+    check(quality.deduplicate_reports, rows + keyless, expected)
+    check(quality.deduplicate_reports, keyless, [])
+    check(quality.deduplicate_reports, [], [])
+
+
 def test_feed_coverage_gaps(check):
     times = [None, 0, MONDAY - 295, MONDAY - 100, MONDAY - 100, MONDAY + 96, MONDAY + 96 + 2 * DAY]
     expected = [(MONDAY - 100, MONDAY + 96, 196, 2, 2, 1), (MONDAY + 96, times[-1], 2 * DAY, 2657, 1, 1)]

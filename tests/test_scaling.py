@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetsite.operators.joins import BROADCAST_ROWS_SETTING, join_lookup
 from fleetsite.operators.movement import derived_speeds, positions_by_day
+from fleetsite.operators.quality import deduplicate_reports
 from fleetsite.operators.reports import annotate
 from fleetsite.operators.skew import split_crowded
-from fleetsite.plans import dashboard, feeds, grid, ingredients, learning, movement, viability
+from fleetsite.plans import dashboard, feeds, grid, ingredients, learning, movement, quality, viability
 from fleetsite.plans.inputs import grid_demand
 from fleetsite.plans.statements import statement
 from fleetsite.workspace import stage
@@ -139,6 +140,20 @@ def test_a_crowded_day_is_reduced_before_it_meets_in_one_task(spark):
     assert_same_rows(*(derived_speeds(rows).where("vehicle_id = '0'") for rows in (reports, once)))
 
 
+def test_reports_with_few_copies_are_shuffled_without_their_summary(spark, sample_dir, plan_of):
+    _, before_shuffle = plan_of(quality.deduplicate_reports(spark, sample_dir)).split("Exchange")
+    assert "Aggregate" not in before_shuffle
+    assert "entity_id" not in before_shuffle
+
+
+def test_very_many_copies_are_summarised_before_the_shuffle(spark, plan_of):
+    crowd = [report("0", 0, (None, 1.0), feed_timestamp=5), report("0", 0, (2.0, 1.0), feed_timestamp=7)]
+    distinct = deduplicate_reports(with_crowd(spark, crowd, 20_000))
+    assert "partial_count" in plan_of(distinct).partition("ENSURE_REQUIREMENTS")[2].splitlines()[1]
+    assert_same_rows(distinct.where("copy_count > 1"), [("0", 0, 5, None, 1.0, 5.0, 40_000, 7, True)])
+    assert distinct.count() == 300_001
+
+
 def test_each_payload_is_parsed_once(spark, sample_dir, plan_of):
     flattening = plan_of(feeds.flatten_vehicle_positions(spark, sample_dir))
     assert flattening.count("from_json(StructField(_sealed") == 1
